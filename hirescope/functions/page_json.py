@@ -4,8 +4,11 @@ A page is decoded in two steps, first into the texts of its postings and then ea
 malformed element costs only that element. Decoded in one step, it would take the rest of the page with it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirescope import schemas
 
@@ -29,21 +32,16 @@ def posting_count(page: Column) -> Column:
     return F.coalesce(F.array_size(page["data"]), F.lit(0))
 
 
-def parse_posting(text: Column | str) -> Column:
-    """A struct of the bronze fields. Absent and mistyped fields are null; unknown ones are ignored."""
-    return F.from_json(text, schemas.BRONZE, _STRICT)
-
-
-def parse_posting_id(text: str) -> Column:
-    """The ``id`` that ``posting_columns`` gives, without decoding the other fields."""
-    return _plain_number(F.from_json(text, "id string", _STRICT)["id"], "id", F.col(text))
+def parse_posting(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of these bronze ``fields``. Absent and mistyped fields are null; all others are ignored."""
+    return F.from_json(text, StructType([schemas.BRONZE[name] for name in fields]), _STRICT)
 
 
-def posting_columns(posting: Column, text: Column) -> list[Column]:
-    """The bronze columns of ``posting``, which was parsed from ``text``."""
+def posting_columns(posting: Column, text: Column, fields: Sequence[str]) -> list[Column]:
+    """The ``fields`` of ``posting``, which was parsed from ``text``, as bronze columns."""
     return [
         (_plain_number(posting[name], name, text) if name in _NUMERIC_FIELDS else posting[name]).alias(name)
-        for name in schemas.BRONZE.names
+        for name in fields
     ]
 
 

@@ -83,6 +83,17 @@ def vacancy_groups(silver: DataFrame) -> DataFrame:
     )
 
 
+def vacancy_demand(silver: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """Per skill, the job ids and the ``vacancy_groups`` that ask for it, and the share of the ids that are reposts."""
+    asked = silver.select("job_id", F.explode(skills()).alias("skill")).distinct()
+    counts = (
+        asked.join(vacancies, "job_id")
+        .groupBy("skill")
+        .agg(F.count("*").alias("job_count"), F.count_distinct("vacancy_id").alias("vacancy_count"))
+    )
+    return counts.withColumn("repost_share", 1 - F.col("vacancy_count") / F.col("job_count"))
+
+
 def hiring_bursts(deliveries: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
     """Each company's runs of deliveries that follow one another within ``max_gap``.
 

@@ -15,10 +15,16 @@ _PAGE_COLUMNS = ("file_id", "page_number", "fetched_at")
 
 def flatten_postings(pages: DataFrame, keep: Sequence[Column | str] = _PAGE_COLUMNS) -> DataFrame:
     """One row per posting of each readable page: the page's ``keep`` columns, ``position``, and the bronze columns."""
-    texts = pages.select(*keep, F.posexplode(page_json.parse_page("body")["data"]).alias("position", "_text"))
+    texts = pages.select(*keep, F.posexplode(page_json.parse_page("body")["data"]).alias("position", "text"))
+    return _decode(texts, schemas.BRONZE.names)
+
+
+def _decode(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace the ``text`` of a posting by its ``fields``."""
     # A generator fences the parse in: filters and field accesses above it cannot make Spark repeat it.
-    parsed = texts.select("*", F.explode(F.array(page_json.parse_posting("_text"))).alias("_posting"))
-    return parsed.select(*texts.columns[:-1], *page_json.posting_columns(F.col("_posting"), F.col("_text")))
+    parsed = texts.withColumn("posting", F.explode(F.array(page_json.parse_posting("text", fields))))
+    columns = page_json.posting_columns(F.col("posting"), F.col("text"), fields)
+    return parsed.select("*", *columns).drop("text", "posting")
 
 
 def to_bronze(pages: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     elements = parsed.select(
         "ingest_date", F.col("page").isNotNull().alias("readable"), F.posexplode_outer("page.data").alias("at", "text")
     )
-    tallies = elements.groupBy("ingest_date", page_json.parse_posting_id("text").alias("id")).agg(
+    tallies = _decode(elements, ["id"]).groupBy("ingest_date", "id").agg(
         F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("pages"),
         F.count_if(~F.col("readable")).alias("unreadable_pages"),
         F.count_if(F.col("readable") & F.col("at").isNull()).alias("empty_pages"),

@@ -77,7 +77,8 @@ def approx_frequent_pairs(silver: DataFrame, min_support: float = 0.005, max_err
             F.concat_ws(",", "first", "second").alias("pair"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group")
         )
         sketches = pairs.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
-        merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        # Without a grouping key, Spark would also combine a partition that has no sketch, and fail on it.
+        merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))").select(
             F.substring_index("item", ",", 1), F.substring_index("item", ",", -1), "count"
         )

@@ -102,6 +102,18 @@ SELECT job_id, min(other) AS vacancy_id, count(*) OVER (PARTITION BY min(other))
 FROM reach GROUP BY job_id"""
 
 
+def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand with each vacancy counted once, beside the count that reposts inflate."""
+    silver = read_input(spark, data_dir, "silver_jobs")
+    return employers.vacancy_demand(silver, employers.vacancy_groups(silver))
+
+
+VACANCY_SKILL_DEMAND_SQL = f"""
+SELECT skill, count(DISTINCT job_id) AS job_count, count(DISTINCT vacancy_id) AS vacancy_count,
+       1 - vacancy_count / job_count AS repost_share
+FROM {sql.MENTIONS} JOIN ({VACANCY_GROUPS_SQL}) USING (job_id) GROUP BY skill"""
+
+
 def country_rolling_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily, trailing and cumulative number of postings."""
     return skill_market.country_rolling_volume(read_input(spark, data_dir, "silver_jobs"))

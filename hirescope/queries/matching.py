@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import defaults
 from hirescope.operators import gold, profiles, skill_fit
+from hirescope.operators.similar_jobs import most_similar_jobs
 from hirescope.queries import sql_parts as sql
 from hirescope.sources.inputs import read_input
 
@@ -95,3 +96,8 @@ FROM one_short JOIN {sql.SKILL_COUNTS} USING (skill) GROUP BY profile_id, skill,
 def skill_learning_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten skills for the default profile to learn in order, each completing the most further postings."""
     return skill_fit.learning_path(read_input(spark, data_dir, "silver_jobs"))
+
+
+def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every job, up to five others that ask for much the same skills."""
+    return most_similar_jobs(read_input(spark, data_dir, "silver_jobs"))

@@ -46,6 +46,10 @@ class Lookup:
         """The same rows with columns dropped, renamed or nested, which the measured size still covers."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: Column | str) -> "Lookup":
+        """Some of the rows. The measured size stays, as an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame | Lookup, keys: Sequence[str], how: str = "inner", *, null_safe: bool = True
