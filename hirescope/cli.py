@@ -20,7 +20,8 @@ from hirescope.sources.raw_zone import read_page_files
 from hirescope.streaming import alerts, bursts, counts, upserts
 from hirescope.streaming.batches import read_inbox
 
-_FEED_JOBS = {
+_STREAM_JOBS = {
+    "bronze": upserts.ingest_pages,
     "silver": upserts.upsert_deliveries,
     "skill-demand": counts.track_skill_demand,
     "country-windows": counts.track_country_windows,
@@ -85,7 +86,7 @@ def _gold(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
-    job, schema = (upserts.ingest_pages, schemas.PAGE) if args.job == "bronze" else (_FEED_JOBS[args.job], schemas.DELIVERY)
+    job, schema = _STREAM_JOBS[args.job], schemas.PAGE if args.job == "bronze" else schemas.DELIVERY
     options = {"processingTime": args.every} if args.every else {"availableNow": True}
     if job is alerts.alert_profiles:
         if not args.profiles:
@@ -175,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--date", type=date.fromisoformat, help="only this date")
 
     stream = command("stream", _stream, lake)
-    stream.add_argument("job", choices=["bronze", *_FEED_JOBS])
+    stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="folder of raw pages (bronze) or of feed deliveries")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop when caught up")
     stream.add_argument("--max-batch-bytes", type=int)

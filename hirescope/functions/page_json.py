@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from hirescope import schemas
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRAMED_PAGE = "page struct<data: array<string>, metadata: struct<next_cursor: string>>, complete boolean"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
+_PAGE = "struct<data: array<string>, metadata: struct<next_cursor: string>>"
 
 # Text fields that the service also sends as JSON numbers.
 _NUMERIC_FIELDS = ("id", "min_annual_salary_usd", "max_annual_salary_usd")
@@ -21,10 +21,18 @@ _NUMERIC_FIELDS = ("id", "min_annual_salary_usd", "max_annual_salary_usd")
 
 def parse_page(body: Column | str) -> Column:
     """A struct of ``data`` (one JSON text per posting) and ``metadata``; null unless ``body`` is one whole object."""
+
+    def whole_page(frame: Column) -> Column:
+        # Spark reads on past a mistyped field, and past some syntax errors too. The rare text that it marks as
+        # suspect is skimmed again without types, which only broken syntax can fail.
+        well_formed = frame["suspect"].isNull() | F.from_json(frame["suspect"], "complete boolean", _STRICT)["complete"]
+        return F.when(frame["complete"] & (F.size(frame["pages"]) == 1) & well_formed, F.get(frame["pages"], 0))
+
     # The flag after the body is reached only if the body neither breaks off nor has anything trailing it.
-    framed = F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"complete":true}')), _FRAMED_PAGE, _STRICT)
+    framed = F.concat(F.lit('{"pages":['), body, F.lit('],"complete":true}'))
+    decoded = F.from_json(framed, f"pages array<{_PAGE}>, complete boolean, suspect string", _STRICT)
     # Passing the result through a lambda keeps Spark from decoding the body once for each field used.
-    return F.transform(F.array(framed), lambda frame: F.when(frame["complete"], frame["page"]))[0]
+    return F.transform(F.array(decoded), whole_page)[0]
 
 
 def posting_count(page: Column) -> Column:

@@ -132,32 +132,40 @@ def find_substitutes(silver: DataFrame, length: int = 5, min_jobs: int = 10, min
     model = SkillRules.fit(silver)
     rules = model.rules.frame.join(model.shares.where(F.col("job_count") >= min_jobs), "skill", "left_semi")
     gains = F.map_from_entries(F.sort_array(F.collect_list(F.struct("candidate", "gain"))))
-    contexts = Lookup.of(rules.groupBy("skill").agg(gains.alias("gains")))
+    contexts = rules.groupBy("skill").agg(gains.alias("gains"))
+    contexts = Lookup.of(contexts.withColumn("square", _dot_product(F.col("gains"), F.col("gains"))))
 
     # Whatever stands in for a skill is pointed to by that skill's own companions, two rules away.
-    onward = model.rules.select(F.col("skill").alias("candidate"), F.col("candidate").alias("target"))
+    onward = model.rules.select("skill", "candidate").renamed(skill="candidate", candidate="target")
     pairs = lookup_join(rules, onward, ["candidate"]).select(F.col("skill").alias("source"), "target")
     pairs = pairs.where("source <> target").distinct().join(model.links, ["source", "target"], "left")
     for end in ("source", "target"):
-        pairs = lookup_join(pairs, contexts.select(F.col("skill").alias(end), F.col("gains").alias(f"{end}_gains")), [end])
+        pairs = lookup_join(pairs, contexts.renamed(skill=end, gains=f"{end}_gains", square=f"{end}_square"), [end])
 
-    def product(left: str, right: str) -> Column:
-        third = F.map_filter(left, lambda skill, _: (skill != F.col("source")) & (skill != F.col("target")))
-        terms = F.transform_values(third, lambda skill, gain: gain * F.coalesce(F.col(right)[skill], F.lit(0.0)))
-        return F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
+    def length_apart_from(end: str, other: str) -> Column:
+        mutual = F.coalesce(F.col(f"{end}_gains")[F.col(other)], F.lit(0.0))
+        return F.sqrt(F.col(f"{end}_square") - mutual * mutual)
 
-    lengths = F.sqrt(product("source_gains", "source_gains") * product("target_gains", "target_gains"))
+    lengths = length_apart_from("source", "target") * length_apart_from("target", "source")
     scored = pairs.select(
         F.col("source").alias("skill"),
         F.col("target").alias("substitute"),
-        F.try_divide(product("source_gains", "target_gains"), lengths).alias("context_similarity"),
+        F.try_divide(_dot_product(F.col("source_gains"), F.col("target_gains")), lengths).alias("context_similarity"),
         F.coalesce(F.col("together") / F.least("source_jobs", "target_jobs"), F.lit(0.0)).alias("overlap"),
     ).withColumn("score", F.col("context_similarity") * (1 - F.col("overlap")))
     best = top_per_group(scored, ["skill"], [F.desc("score"), "substitute"], length).where(F.col("score") >= min_score)
     return best.select("skill", "rank", "substitute", "score", "context_similarity", "overlap")
 
 
-def credit_substitutes(silver: DataFrame, substitutes: DataFrame, profile: Sequence[str] = defaults.PROFILE) -> DataFrame:
+def _dot_product(one: Column, other: Column) -> Column:
+    """Of two sparse vectors, each a map from skill to value."""
+    terms = F.transform_values(one, lambda skill, value: value * F.coalesce(other[skill], F.lit(0.0)))
+    return F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
+
+
+def credit_substitutes(
+    silver: DataFrame, substitutes: DataFrame, profile: Sequence[str] = defaults.PROFILE
+) -> DataFrame:
     """Each row's coverage by ``profile``, plain and with a missing skill credited by its best known substitute."""
     stand_ins = substitutes.where(F.col("substitute").isin(list(profile)) & ~F.col("skill").isin(list(profile)))
     credits = stand_ins.groupBy("skill").agg(F.max("score").alias("credit"))

@@ -20,7 +20,7 @@ def split_by_date(target: str, cutoff: date) -> Column:
 
 def words(text: str) -> Column:
     """The lower-cased words of the whole ``text``; none if it is null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{LD}+"), 0)
 
 
 def tagged(tag: str, terms: Column) -> Column:

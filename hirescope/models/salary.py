@@ -12,6 +12,7 @@ from hirescope import defaults
 from hirescope.functions.numbers import stated_salary
 from hirescope.functions.skills import folded, skills
 from hirescope.models.features import split_by_date, tagged, words
+from hirescope.scale.lookup import Lookup
 
 _CATEGORIES = ("country", "seniority", "employment_status", "work_arrangement")
 # With this many terms the normal equations fit in 4 MB per task and are solved after one pass over the data.
@@ -23,7 +24,9 @@ _PRIOR_ROWS = 10
 _PLAUSIBLE_FACTOR = 8
 
 
-def estimate_salaries(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF, fallback: float = 100_000) -> DataFrame:
+def estimate_salaries(
+    silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF, fallback: float = 100_000
+) -> DataFrame:
     """``(job_id, split, salary, estimated_salary, baseline_salary)`` for every row.
 
     The model is a ridge regression of log salary on country, seniority, terms of work, title words and skills,
@@ -36,19 +39,21 @@ def estimate_salaries(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF
     train = rows.where("split = 'train'")
     median = train.agg(F.percentile_approx("salary", 0.5)).first()[0] or float(fallback)
     reach = math.log(_PLAUSIBLE_FACTOR)
-    plausible = train.withColumn("label", F.log(F.col("salary") / median)).where(F.abs("label") <= reach)
+    labelled = train.select(F.log(F.col("salary") / median).alias("label"), "terms")
+    plausible = Lookup.of(labelled.where(F.abs("label") <= reach))
 
     encoder = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=_MODEL_TERMS, minDF=_MIN_ROWS_PER_TERM, binary=True
-    ).fit(plausible)
+    ).fit(plausible.frame)
     if encoder.vocabulary:
-        regression = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / plausible.count(), standardization=False)
-        scored = regression.fit(encoder.transform(plausible)).transform(encoder.transform(rows))
+        ridge = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / plausible.row_count, standardization=False)
+        scored = ridge.fit(encoder.transform(plausible.frame)).transform(encoder.transform(rows))
     else:
         scored = rows.withColumn("prediction", F.lit(0.0))
 
     estimate = median * F.exp(F.greatest(F.least("prediction", F.lit(reach)), F.lit(-reach)))
-    return scored.select("job_id", "split", "salary", estimate.alias("estimated_salary"), F.lit(median).alias("baseline_salary"))
+    answers = estimate.alias("estimated_salary"), F.lit(median).alias("baseline_salary")
+    return scored.select("job_id", "split", "salary", *answers)
 
 
 def error_report(estimates: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def segment_postings(silver: DataFrame, segments: int = 12, iterations: int = 10
 
     # Among very few points the parallel seeding can come up short of centres, which Spark does not survive.
     seeding = "k-means||" if points.row_count >= _POINTS_PER_SEED * clusters else "random"
-    k_means = KMeans(k=clusters, initMode=seeding, maxIter=iterations, seed=seed, weightCol="count", predictionCol="segment")
+    k_means = KMeans(
+        k=clusters, initMode=seeding, maxIter=iterations, seed=seed, weightCol="count", predictionCol="segment"
+    )
     return k_means.fit(points.frame).transform(encoder.transform(rows)).drop("features")
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -27,20 +28,21 @@ def predict_seniority(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF
     rows = silver.withColumn("label", folded("seniority")).select(
         "job_id", split_by_date("label", cutoff).alias("split"), "label", terms.alias("terms")
     )
-    by_frequency = rows.where("split = 'train'").groupBy("label").count().orderBy(F.desc("count"), "label")
+    train = rows.where("split = 'train'")
+    by_frequency = train.groupBy("label").count().orderBy(F.desc("count"), "label")
     labels = [row.label for row in by_frequency.take(_MODEL_CLASSES)]
     classes = text_array(labels)
 
     if labels:
-        encoded = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(rows)
-        train = encoded.withColumn("class", F.array_position(classes, F.col("label")) - 1).where("split = 'train' AND class >= 0")
-        model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(train)
-        scored = model.transform(encoded)
+        encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+        bayes = NaiveBayes(labelCol="class", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+        numbered = train.withColumn("class", F.array_position(classes, F.col("label")) - 1).where("class >= 0")
+        scored = Pipeline(stages=[encoder, bayes]).fit(numbered).transform(rows)
     else:
         scored = rows.withColumn("prediction", F.lit(0))
 
-    predicted, commonest = F.get(classes, F.col("prediction").cast("int")), F.get(classes, 0)
-    return scored.select("job_id", "split", "label", predicted.alias("predicted_label"), commonest.alias("baseline_label"))
+    predicted = F.get(classes, F.col("prediction").cast("int")).alias("predicted_label")
+    return scored.select("job_id", "split", "label", predicted, F.get(classes, 0).alias("baseline_label"))
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per id, its rows in each layer and whether it is ``bronze_only``, ``silver_only``, the ``same`` or ``differs``."""
+    """Per id, its rows in each layer and its status: bronze_only, silver_only, same or differs."""
     content = F.struct("job_title", "company", "country", "remote", "hybrid", "technologies").alias("content")
     layers = {"bronze": bronze.withColumns({"job_id": F.col("id"), "technologies": join_slugs()}), "silver": silver}
     rows = stack("layer", {name: layer.select("job_id", content) for name, layer in layers.items()})

@@ -29,7 +29,8 @@ def clean_postings(bronze: DataFrame, keep: Sequence[Column | str] = ()) -> Data
         "source": F.get("sources", 0)["provider"],
         **{name: parse(text) for name, (text, parse) in _CONVERSIONS.items()},
     }
-    return bronze.select(*(derived[name].alias(name) if name in derived else name for name in schemas.SILVER.names), *keep)
+    columns = (derived[name].alias(name) if name in derived else name for name in schemas.SILVER.names)
+    return bronze.select(*columns, *keep)
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:

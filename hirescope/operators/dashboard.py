@@ -21,7 +21,11 @@ def market_kpis(silver: DataFrame) -> DataFrame:
 
 
 def top_lists(
-    skill_demand: DataFrame, skill_gaps: DataFrame, co_occurrence: DataFrame, recommendations: DataFrame, length: int = 10
+    skill_demand: DataFrame,
+    skill_gaps: DataFrame,
+    co_occurrence: DataFrame,
+    recommendations: DataFrame,
+    length: int = 10,
 ) -> DataFrame:
     """The ``length`` most demanded rows of each of four gold tables, in one ranked list."""
     order = [F.desc("job_count"), "skill", "paired_skill"]

@@ -101,9 +101,8 @@ def recommendations(
 def rate_gaps(gaps: DataFrame, silver: DataFrame, role: str = defaults.ROLE) -> DataFrame:
     """``recommendations`` from ``skill_gaps`` that are already at hand."""
     role_jobs = row_count(silver.where(title_has(role)).select("job_id").distinct())
-    return gaps.select(
-        F.col("missing_skill").alias("skill"), "job_count", percentage("job_count", role_jobs).alias("demand_percentage")
-    )
+    rated = gaps.withColumn("demand_percentage", percentage("job_count", role_jobs))
+    return rated.withColumnRenamed("missing_skill", "skill")
 
 
 def _tokens(silver: DataFrame, clean: bool) -> Column:

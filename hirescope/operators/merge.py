@@ -22,25 +22,30 @@ def upsert(
     added. Nothing is deleted, so a key stored twice stays twice. A null key is inserted anew by each merge
     unless ``null_safe`` is set. With ``recency``, a stored row yields only to one greater in those columns.
     """
-    columns = stored.columns
-    batch = Lookup.of(batch).select(*columns)
-    incoming = F.col("_incoming")
+    batch = Lookup.of(batch).select(*stored.columns)
+    incoming, batch_keys = F.col("_incoming"), batch.select(*keys)
     replaces = incoming.isNotNull()
     if recency:
         replaces &= F.struct(*(incoming[name].alias(name) for name in recency)) > F.struct(*recency)
+    survivor = F.when(replaces, incoming).otherwise(F.struct(*stored.columns)).alias("_row")
 
-    offers = batch.select(*keys, F.struct(*columns).alias("_incoming"))
-    matched = lookup_join(stored, offers, keys, "left", null_safe=null_safe)
-    updated = matched.select(F.when(replaces, incoming).otherwise(F.struct(*columns)).alias("_row")).select("_row.*")
-    inserted = join_on(batch.frame, stored.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
-    return updated.unionByName(inserted)
+    def merged(rows: DataFrame) -> DataFrame:
+        matched = lookup_join(rows, batch.packed(keys, "_incoming"), keys, "left", null_safe=null_safe)
+        inserted = join_on(batch.frame, rows.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
+        return matched.select(survivor).select("_row.*").unionByName(inserted)
+
+    if batch.fits_broadcast or not batch_keys.fits_broadcast:
+        return merged(stored)
+    # The keys often fit a broadcast when the rows do not, which keeps the rows that stay out of the shuffle.
+    untouched = lookup_join(stored, batch_keys, keys, "left_anti", null_safe=null_safe)
+    return untouched.unionByName(merged(lookup_join(stored, batch_keys, keys, "left_semi", null_safe=null_safe)))
 
 
 def preview_upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch key, what ``upsert`` would do: insert, update or leave unchanged, and which columns would change."""
     batch = Lookup.of(batch.select(*stored.columns))
     values = [name for name in stored.columns if name not in keys]
-    matched = lookup_join(stored, batch.select(*keys, F.struct(*values).alias("_incoming")), keys, null_safe=False)
+    matched = lookup_join(stored, batch.packed(keys, "_incoming"), keys, null_safe=False)
     changed = [F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("_incoming")[name])), name) for name in values]
     compared = matched.groupBy(*keys).agg(F.count("*").alias("stored_rows"), F.array(*changed).alias("changed"))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope import defaults, schemas
@@ -31,33 +31,23 @@ def walk_cursors(searches: DataFrame, service: ListingService, max_pages: int =
     """
     if max_pages < 1:
         raise ValueError("max_pages must be at least 1")
-    requests = searches.select(
-        *schemas.SEARCH.names,
-        F.lit(None).cast("string").alias("request_cursor"),
-        F.array().cast("array<string>").alias("used_cursors"),
-    )
-    steps = []
-    for page_number in range(1, max_pages + 1):
-        steps.append(checkpoint(_judge(service(requests), page_number, is_last=page_number == max_pages)))
-        requests = (
-            steps[-1]
-            .where(F.col("outcome").isNull())
-            .select(
-                *schemas.SEARCH.names,
-                F.col("next_cursor").alias("request_cursor"),
-                F.array_append("used_cursors", F.col("next_cursor")).alias("used_cursors"),
-            )
-        )
-        if page_number == max_pages or requests.isEmpty():
-            break
+    next_cursor = F.col("next_cursor")
+    first = {"request_cursor": F.lit(None).cast("string"), "used_cursors": F.array().cast("array<string>")}
+    onward = next_cursor.alias("request_cursor"), F.array_append("used_cursors", next_cursor).alias("used_cursors")
+    page, verdicts = F.when(F.col("status_code") == 200, parse_page("body")), _verdicts(max_pages)
+
+    requests, steps = searches.select(*schemas.SEARCH.names).withColumns(first), []
+    while not steps or (len(steps) < max_pages and not requests.isEmpty()):
+        steps.append(checkpoint(service(requests).withColumn("page", page).withColumns(verdicts).drop("page")))
+        requests = steps[-1].where("outcome IS NULL").select(*schemas.SEARCH.names, *onward)
     return reduce(DataFrame.unionByName, steps).select(
         "search_id", "page_number", "response_id", "status_code", "fetched_at", "body", "job_count", "outcome"
     )
 
 
-def _judge(answers: DataFrame, page_number: int, is_last: bool) -> DataFrame:
-    """Decide for each answer whether it is a page, and whether its search goes on."""
-    page, status = F.col("page"), F.col("status_code")
+def _verdicts(max_pages: int) -> dict[str, Column]:
+    """The columns that tell of an answer, parsed into ``page``, what it brought and whether its search goes on."""
+    page, status, page_number = F.col("page"), F.col("status_code"), F.size("used_cursors") + 1
     cursor = page["metadata"]["next_cursor"]
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -65,16 +55,15 @@ def _judge(answers: DataFrame, page_number: int, is_last: bool) -> DataFrame:
         .when(page.isNull(), "bad_body")
         .when(cursor.isNull() | (cursor == ""), "last_page")
         .when(F.array_contains("used_cursors", cursor), "repeated_cursor")
-        .when(F.lit(is_last), "page_cap")
+        .when(page_number == max_pages, "page_cap")
     )
-    verdicts = {
-        "page_number": F.lit(page_number),
+    return {
+        "page_number": page_number,
         "body": F.when(page.isNotNull(), F.col("body")),
         "job_count": F.when(page.isNotNull(), posting_count(page)),
         "next_cursor": cursor,
         "outcome": outcome,
     }
-    return answers.withColumn("page", F.when(status == 200, parse_page("body"))).withColumns(verdicts).drop("page")
 
 
 def obtained_pages(requests: DataFrame) -> DataFrame:

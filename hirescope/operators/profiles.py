@@ -4,7 +4,7 @@ Profiles are indexed by skill, so a posting meets only profiles that know someth
 may lack at most m of a posting's skills, it must know one of any m + 1 of them, so only that many are looked up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import listed_skills, skills
@@ -28,7 +28,10 @@ def overlaps(postings: DataFrame, index: Lookup, probes: Column) -> DataFrame:
 
 
 def fitting_profiles(postings: DataFrame, index: Lookup, min_skills: int = 3, min_percent: float = 60) -> DataFrame:
-    """The profiles that know at least ``min_skills`` and ``min_percent`` of a posting's ``skills``. Works on streams."""
+    """The profiles that know at least ``min_skills`` and ``min_percent`` of a posting's ``skills``.
+
+    ``postings`` may be a stream.
+    """
     if min_skills < 1:
         raise ValueError("min_skills must be at least 1")
     asked = F.size("skills")
@@ -61,30 +64,33 @@ def next_skills(profiles: DataFrame, silver: DataFrame, length: int = 5) -> Data
     """Each profile's ``length`` best single skills to learn, by the postings in which it lacks nothing else."""
     skill_sets = checkpoint(silver.groupBy(F.sort_array(skills()).alias("skills")).agg(F.count("*").alias("jobs")))
     index = index_profiles(profiles)
-    demand = Lookup.of(
-        skill_sets.withColumn("skill", F.explode("skills"))
-        .groupBy("skill")
-        .agg(F.sum("jobs").alias("job_count"), F.sum(F.when(F.size("skills") == 1, F.col("jobs")).otherwise(0)).alias("alone"))
-    )
-    one_short = _lacking_at_most(1, skill_sets, index).where(F.size("lacking") == 1)
-    completing = one_short.select("profile_id", F.get("lacking", 0).alias("skill"), "jobs")
-
-    # A posting of a single skill is unlocked for everyone who lacks it. Those counts are the same for all
-    # profiles, so a profile needs only the head of that list, extended by the number of skills it knows.
-    most_known = index.frame.agg(F.max(F.size("known"))).first()[0] or 0
-    head = demand.frame.where("alone > 0").orderBy(F.desc("alone"), "skill").limit(length + most_known)
-    leading = head.agg(F.sort_array(F.collect_list(F.struct(-F.col("alone"), "skill")))["skill"]).scalar()
-    unknown = profiles.select("profile_id", F.array_except(leading, listed_skills("skills")).alias("leading"))
-    standalone = unknown.select("profile_id", F.explode(F.slice("leading", 1, length)).alias("skill"), F.lit(0).alias("jobs"))
-
-    candidates = completing.unionByName(standalone).groupBy("profile_id", "skill").agg(F.sum("jobs").alias("jobs"))
-    unlocked = lookup_join(candidates, demand, ["skill"]).withColumn("unlocked_jobs", F.col("jobs") + F.col("alone"))
+    asked_alone = F.when(F.size("skills") == 1, F.col("jobs")).otherwise(0)
+    by_skill = skill_sets.withColumn("skill", F.explode("skills")).groupBy("skill")
+    demand = Lookup.of(by_skill.agg(F.sum("jobs").alias("job_count"), F.sum(asked_alone).alias("alone")))
+
+    one_short = _lacking_at_most(1, skill_sets, index).select("profile_id", F.explode("lacking").alias("skill"), "jobs")
+    candidates = one_short.unionByName(_lone_skills(profiles, demand.frame, length).withColumn("jobs", F.lit(0)))
+    completed = candidates.groupBy("profile_id", "skill").agg(F.sum("jobs").alias("jobs"))
+    unlocked = lookup_join(completed, demand, ["skill"]).withColumn("unlocked_jobs", F.col("jobs") + F.col("alone"))
     best = top_per_group(unlocked, ["profile_id"], [F.desc("unlocked_jobs"), "skill"], length)
     return best.select("profile_id", "rank", "skill", "unlocked_jobs", "job_count")
 
 
+def _lone_skills(profiles: DataFrame, demand: DataFrame, length: int) -> DataFrame:
+    """For each profile, the ``length`` unknown skills that are most often a posting's only one.
+
+    Such a posting is unlocked for everyone who lacks its skill, so all profiles draw on the head of one ranking.
+    """
+    known = profiles.select("profile_id", listed_skills("skills").alias("known"))
+    most_known = known.agg(F.max(F.size("known"))).first()[0] or 0
+    head = demand.where("alone > 0").orderBy(F.desc("alone"), "skill").limit(length + most_known)
+    leading = head.agg(F.sort_array(F.collect_list(F.struct(-F.col("alone"), "skill")))["skill"]).scalar()
+    unknown = known.withColumn("leading", F.slice(F.array_except(leading, "known"), 1, length))
+    return unknown.select("profile_id", F.explode("leading").alias("skill"))
+
+
 def _lacking_at_most(allowed: int, skill_sets: DataFrame, index: Lookup) -> DataFrame:
-    """Pairs of a distinct skill set and a profile that shares a skill with it and is ``lacking`` at most ``allowed``."""
+    """Each distinct skill set with the profiles that know part of it and are ``lacking`` at most ``allowed``."""
     holders = index.frame.groupBy("skill").agg(F.count("*").alias("holders"))
     mentions = lookup_join(skill_sets.withColumn("skill", F.explode("skills")), holders, ["skill"], "left")
     # Probing with the skills that the fewest profiles know finds the same pairs among far fewer candidates.
@@ -95,6 +101,7 @@ def _lacking_at_most(allowed: int, skill_sets: DataFrame, index: Lookup) -> Data
 
 
 def _best_jobs(pairs: DataFrame, length: int) -> DataFrame:
+    """Rank the jobs behind pairs of a profile and a skill set; a job with several skill sets counts by its best."""
     match_count = F.size(F.array_intersect("skills", "known"))
     scored = pairs.select("profile_id", "job_ids", match_count.alias("match_count"), F.size("skills").alias("asked"))
     jobs = scored.select(
@@ -103,6 +110,9 @@ def _best_jobs(pairs: DataFrame, length: int) -> DataFrame:
         "match_count",
         (F.col("match_count") / F.col("asked")).alias("coverage"),
     )
-    best_rows = newest_per_key(jobs, ["profile_id", "job_id"], ["coverage", "match_count"])
+    # Only the smallest ids at each score can be listed, and each task drops the others before the shuffle.
+    among_equals = F.dense_rank().over(Window.partitionBy("profile_id", "coverage", "match_count").orderBy("job_id"))
+    contenders = jobs.withColumn("place", among_equals).where(F.col("place") <= length).drop("place")
+    best_rows = newest_per_key(contenders, ["profile_id", "job_id"], ["coverage", "match_count"])
     ranked = top_per_group(best_rows, ["profile_id"], [F.desc("coverage"), F.desc("match_count"), "job_id"], length)
     return ranked.select("profile_id", "rank", "job_id", "match_count", "coverage")

@@ -1,6 +1,6 @@
 """What postings pay. A posting's salary is the midpoint of its range, and only sound ranges count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import stated_salary
@@ -23,16 +23,17 @@ def with_peers(silver: DataFrame) -> DataFrame:
     """The salaried rows, with the ``peer_count`` and exact ``peer_median`` of their country and seniority."""
     rows = salaried(silver)
     peers = exact_quantiles(rows, PEER_GROUP, "salary", {"peer_median": 0.5})
-    return lookup_join(rows, peers.select(*PEER_GROUP, F.col("value_count").alias("peer_count"), "peer_median"), PEER_GROUP)
+    return lookup_join(rows, peers.drop("value_mean").withColumnRenamed("value_count", "peer_count"), PEER_GROUP)
 
 
 def salary_summary(silver: DataFrame) -> DataFrame:
     """Mean and exact quartiles by country and seniority, by each alone, and overall."""
-    groups = [
-        F.struct(F.lit(grain).alias("grain"), *(F.when(F.lit(name in kept), F.col(name)).alias(name) for name in PEER_GROUP))
-        for grain, kept in _GRAINS.items()
-    ]
-    rows = salaried(silver).select(F.inline(F.array(*groups)), "salary")
+
+    def group(grain: str) -> Column:
+        keys = (F.when(F.lit(name in _GRAINS[grain]), F.col(name)).alias(name) for name in PEER_GROUP)
+        return F.struct(F.lit(grain).alias("grain"), *keys)
+
+    rows = salaried(silver).select(F.inline(F.array(*map(group, _GRAINS))), "salary")
     quartiles = {"p25_salary": 0.25, "median_salary": 0.5, "p75_salary": 0.75}
     summary = exact_quantiles(rows, ["grain", *PEER_GROUP], "salary", quartiles)
     return summary.withColumnsRenamed({"value_count": "job_count", "value_mean": "mean_salary"})

@@ -12,5 +12,5 @@ def most_similar_jobs(silver: DataFrame, length: int = 5, min_similarity: float
 
     A job has the skills of all its rows. The result is exact, apart from which of equally similar jobs are listed.
     """
-    asked = silver.where(F.col("job_id").isNotNull()).select(F.col("job_id").alias("id"), F.explode(skills()).alias("item"))
+    asked = silver.select(F.col("job_id").alias("id"), F.explode(skills()).alias("item")).where("id IS NOT NULL")
     return nearest_neighbours(asked, length, min_similarity).toDF("job_id", "rank", "similar_job_id", "similarity")

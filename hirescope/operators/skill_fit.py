@@ -27,10 +27,11 @@ def role_recommendations(
         .where(title_has(F.col("role")))
     )
     role_jobs = role_rows.groupBy("role").agg(F.count_distinct("job_id").alias("role_jobs"))
-    lacking = role_rows.select("role", "job_id", F.explode(F.array_except(skills(), text_array(profile))).alias("skill"))
+    lacking = role_rows.withColumn("skill", F.explode(F.array_except(skills(), text_array(profile))))
     gaps = lacking.groupBy("role", "skill").agg(F.count_distinct("job_id").alias("job_count"))
     # The broadcast has one row per entry of ``roles``.
-    return gaps.join(F.broadcast(role_jobs), "role").withColumn("demand_percentage", percentage("job_count", "role_jobs"))
+    sized = gaps.join(F.broadcast(role_jobs), "role")
+    return sized.withColumn("demand_percentage", percentage("job_count", "role_jobs"))
 
 
 def weighted_job_matches(silver: DataFrame, profile: Sequence[str] = defaults.PROFILE) -> DataFrame:
@@ -38,7 +39,7 @@ def weighted_job_matches(silver: DataFrame, profile: Sequence[str] = defaults.PR
     # Job ids may repeat, so rows get numbers of their own, which the checkpoint fixes.
     rows = Lookup.of(silver.select(F.monotonically_increasing_id().alias("row"), "job_id", "technologies"))
     mentions = rows.frame.select("row", "job_id", F.explode_outer(skills()).alias("skill"))
-    weights = mentions.dropna(subset="skill").groupBy("skill").agg(F.log1p(rows.row_count / F.count("*")).alias("weight"))
+    weights = mentions.groupBy("skill").agg(F.log1p(rows.row_count / F.count("*")).alias("weight")).dropna()
 
     sums = (
         lookup_join(mentions, weights, ["skill"], "left")

@@ -73,7 +73,8 @@ def rising_skills(silver: DataFrame, days: int = 90) -> DataFrame:
     earlier_from, recent_from = (
         silver.agg(F.timestamp_micros((day_after_latest - back) * micros(day))).scalar() for back in (2 * days, days)
     )
-    rows = silver.where(F.col("discovered_at") >= earlier_from).withColumn("recent", F.col("discovered_at") >= recent_from)
+    discovered = F.col("discovered_at")
+    rows = silver.where(discovered >= earlier_from).withColumn("recent", discovered >= recent_from)
 
     split_counts = F.count_if("recent").alias("recent_jobs"), F.count_if(~F.col("recent")).alias("earlier_jobs")
     recent_rows, earlier_rows = (rows.agg(count).scalar() for count in split_counts)

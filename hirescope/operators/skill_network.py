@@ -20,7 +20,7 @@ def skill_links(silver: DataFrame, counts: Lookup, min_together: int) -> DataFra
     pairs = count_pairs_in_rows(silver, skills()).where(F.col("together") >= min_together)
     links = graphs.both_ways(pairs.toDF("source", "target", "together"))
     for end in ("source", "target"):
-        links = lookup_join(links, counts.select(F.col("skill").alias(end), F.col("job_count").alias(f"{end}_jobs")), [end])
+        links = lookup_join(links, counts.renamed(skill=end, job_count=f"{end}_jobs"), [end])
     return links
 
 

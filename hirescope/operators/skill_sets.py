@@ -45,7 +45,7 @@ def frequent_skill_sets(silver: DataFrame, min_jobs: int = 10, min_support: floa
 
     holders = grow(baskets.withColumn("skill_set", F.lit(None).cast("string")))
     levels = [frequent(holders)]
-    common_skills = levels[0].select(F.col("skill_set").alias("last"))
+    common_skills = levels[0].renamed(skill_set="last")
     while len(levels) == 1 or levels[-1].row_count > len(levels):
         # A frequent set of n + 1 skills has n + 1 frequent subsets of n skills, so fewer than that end the search.
         extended = grow(lookup_join(holders, levels[-1], ["skill_set"], "left_semi"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from hirescope import schemas
 from hirescope.operators.pages import flatten_postings
 from hirescope.plans.merges import upsert_into
+from hirescope.scale.lookup import Lookup
 from hirescope.scale.ranking import newest_per_key
 from hirescope.scale.totals import row_count, with_running_total
-from hirescope.session import checkpoint
+from hirescope.session import checkpoint, run_together
 from hirescope.sources.lake import Lake
 
 _COUNTS = ("pages", "postings", "batch_rows", "updated", "inserted", "table_rows")
@@ -31,8 +33,9 @@ def backfill_bronze(lake: Lake, until: date | None = None, dates_per_merge: int
         pages = lake.raw.read(dates)
         daily = checkpoint(_daily_batches(pages))
         # The log describes bronze before the merge, so it goes first. A repeated attempt replaces its rows.
-        upsert_into(log, _load_log(pages, daily, lake.bronze.read()), ["ingest_date"])
-        upsert_into(lake.bronze, _net_batch(daily), ["id"], _stamp(dates))
+        write_log = partial(upsert_into, log, _load_log(pages, daily, lake.bronze.read()), ["ingest_date"])
+        _, batch = run_together(lake.spark, [write_log, partial(Lookup.of, _net_batch(daily))])
+        upsert_into(lake.bronze, batch, ["id"], _stamp(dates))
     return log.read()
 
 
@@ -49,7 +52,7 @@ def _daily_batches(pages: DataFrame) -> DataFrame:
 
 def _net_batch(daily: DataFrame) -> DataFrame:
     """Each id's row of its last date. A null id matches nothing, so every date's row for it is inserted."""
-    slots = daily.select("id", F.when(F.col("id").isNull(), F.col("ingest_date")).alias("slot"), "ingest_date", "posting")
+    slots = daily.drop("copies").withColumn("slot", F.when(F.col("id").isNull(), F.col("ingest_date")))
     return newest_per_key(slots, ["id", "slot"], ["ingest_date"]).select("posting.*")
 
 
@@ -57,7 +60,8 @@ def _load_log(pages: DataFrame, daily: DataFrame, bronze: DataFrame) -> DataFram
     # An id has one row per date here, so neither the window nor the join has a hot key.
     seen_earlier = F.col("ingest_date") > F.min("ingest_date").over(Window.partitionBy("id"))
     stored = bronze.select("id").distinct().withColumn("stored", F.lit(True))
-    flagged = daily.join(stored, "id", "left").withColumn("known", F.col("id").isNotNull() & (F.col("stored") | seen_earlier))
+    known = F.col("id").isNotNull() & (F.col("stored") | seen_earlier)
+    flagged = daily.join(stored, "id", "left").withColumn("known", known)
     loads = flagged.groupBy("ingest_date").agg(
         F.sum("copies").alias("postings"), F.count("*").alias("batch_rows"), F.count_if("known").alias("updated")
     )

@@ -27,13 +27,8 @@ def load_new_discoveries(lake: Lake) -> DataFrame:
     mark = silver.agg(F.unix_micros(F.max("discovered_at"))).first()[0]
     batch = Lookup.of(cleaning.to_silver(bronze.where(F.col("id").isNotNull() & _discovered_after(mark))))
 
-    reason = (
-        F.when(F.col("id").isNull(), "missing_id")
-        .when(F.col("discovered_at").isNull(), "missing_discovery_time")
-        .when(parse_time("discovered_at").isNull(), "unreadable_discovery_time")
-    )
     skipped = lake.report("skipped_discoveries")
-    actions = [lambda: skipped.overwrite(bronze.groupBy(reason.alias("reason")).agg(F.count("*").alias("rows")).dropna())]
+    actions = [lambda: skipped.overwrite(_unplaceable(bronze))]
     if batch.row_count:
         actions.append(lambda: upsert_into(lake.silver, batch, ["job_id"]))
     run_together(lake.spark, actions)
@@ -44,6 +39,15 @@ def load_new_discoveries(lake: Lake) -> DataFrame:
     return applied.fillna("insert", "merge_action")
 
 
+def _unplaceable(bronze: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("id").isNull(), "missing_id")
+        .when(F.col("discovered_at").isNull(), "missing_discovery_time")
+        .when(parse_time("discovered_at").isNull(), "unreadable_discovery_time")
+    )
+    return bronze.groupBy(reason.alias("reason")).agg(F.count("*").alias("rows")).dropna()
+
+
 def _discovered_after(mark: int | None) -> Column:
     """Whether a bronze row has a readable discovery time later than ``mark``, in microseconds since 1970."""
     text, discovered = F.col("discovered_at"), F.unix_micros(parse_time("discovered_at"))
@@ -75,7 +79,7 @@ def refresh_skill_demand(lake: Lake, changed: DataFrame, batch_id: str) -> DataF
 
 def _demand_changes(silver: DataFrame, batch: Lookup) -> DataFrame:
     """The signed change in mentions per technology. An id stored twice is replaced, and so counted, twice."""
-    incoming = batch.select("job_id", F.col("technologies").alias("new"))
+    incoming = batch.select("job_id", "technologies").renamed(technologies="new")
     replaced = lookup_join(silver.select("job_id", F.col("technologies").alias("old")), incoming, ["job_id"])
     swaps = replaced.groupBy("job_id", "old", "new").agg(F.count("*").alias("rows"))
     added = incoming.frame.join(swaps.select("job_id").distinct(), "job_id", "left_anti").withColumn("rows", F.lit(1))

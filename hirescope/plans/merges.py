@@ -21,6 +21,9 @@ def upsert_into(
     """Apply ``hirescope.operators.merge.upsert`` to ``table``, unless it already has ``stamp``."""
     if table.has(stamp):
         return
+    if not table.exists():
+        table.append((batch.frame if isinstance(batch, Lookup) else batch).select(*table.read().columns), stamp)
+        return
     batch = Lookup.of(batch)
     table.rewrite(
         affected=lambda stored: lookup_join(stored, batch.select(*keys), keys, "left_semi", null_safe=null_safe),

@@ -17,8 +17,8 @@ from hirescope.sources.lake import Lake
 def quarantine_failing_rows(lake: Lake) -> DataFrame:
     """Split silver into the tables ``silver_sound`` and ``silver_quarantine``, and return the latter."""
     sound, failing = quality.split_by_quality(lake.silver.read())
-    quarantine = lake.table("silver_quarantine")
-    run_together(lake.spark, [lambda: lake.table("silver_sound").overwrite(sound), lambda: quarantine.overwrite(failing)])
+    accepted, quarantine = lake.table("silver_sound"), lake.table("silver_quarantine")
+    run_together(lake.spark, [lambda: accepted.overwrite(sound), lambda: quarantine.overwrite(failing)])
     return quarantine.read()
 
 

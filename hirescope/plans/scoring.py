@@ -12,8 +12,10 @@ _LOGGED_ROWS = 50
 log = logging.getLogger(__name__)
 
 
-def publish_predictions(lake: Lake, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Overwrite ``gold/<name>`` with ``predictions`` and ``reports/<name>`` with their assessment; return the former."""
+def publish_predictions(
+    lake: Lake, name: str, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store ``predictions`` in ``gold/<name>`` and their assessment in ``reports/<name>``; return the former."""
     table, report = lake.gold(name), lake.report(name)
     table.overwrite(predictions)
     report.overwrite(assess(table.read()))

@@ -8,6 +8,7 @@ writes it has already made.
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -34,17 +35,18 @@ class QualityError(RuntimeError):
     """A batch failed its quality checks and was not merged."""
 
 
-def fetch_pages(lake: Lake, searches: DataFrame, service: ListingService, max_pages: int = defaults.MAX_PAGES) -> Summary:
+def fetch_pages(
+    lake: Lake, searches: DataFrame, service: ListingService, max_pages: int = defaults.MAX_PAGES
+) -> Summary:
     """Page through ``searches`` and land every page. Failed searches go to ``reports/failed_searches``."""
     requests = paging.walk_cursors(searches, service, max_pages)
     failed = F.col("outcome").isin(*paging.FAILURES)
+    landing_date = F.when(F.col("job_count").isNotNull(), utc_date("fetched_at").cast("string"))
     totals = requests.agg(
         F.count("outcome").alias("searches"),
         F.count_if(failed).alias("failed_searches"),
         F.count("job_count").alias("pages"),
-        F.sort_array(F.collect_set(F.when(F.col("job_count").isNotNull(), utc_date("fetched_at"))))
-        .cast("array<string>")
-        .alias("ingest_dates"),
+        F.sort_array(F.collect_set(landing_date)).alias("ingest_dates"),
     )
     summary, *_ = run_together(
         lake.spark,
@@ -91,23 +93,12 @@ def load_silver(lake: Lake, run_id: str | None = None, *, fail_on_error: bool =
     Verdicts go to ``reports/silver_quality`` and category values to ``reports/silver_categories``. Failed checks
     are only reported, unless ``fail_on_error`` makes them raise ``QualityError`` before anything is merged.
     """
-    stamp, verdicts = _stamp(run_id, "silver"), lake.report("silver_quality")
-    merged = lake.silver.has(stamp)
-    if not merged:
+    stamp = _stamp(run_id, "silver")
+    if lake.silver.has(stamp):
+        checks = _stored_verdicts(lake)
+    else:
         batch = Lookup.of(cleaning.to_silver(lake.bronze.read()))
-        run_together(
-            lake.spark,
-            [
-                lambda: verdicts.overwrite(quality.quality_report(batch.frame)),
-                lambda: lake.report("silver_categories").overwrite(quality.category_values(batch.frame)),
-            ],
-        )
-    checks = {name: {"violations": count, "status": status} for name, count, status in verdicts.read().collect()}
-    failed = sorted(name for name, verdict in checks.items() if verdict["status"] == "FAIL")
-    _logged("silver checks", checks, troubled=bool(failed))
-    if not merged:
-        if failed and fail_on_error:
-            raise QualityError(f"the batch failed these checks: {', '.join(failed)}")
+        checks = _check_batch(lake, batch.frame, fail_on_error)
         upsert_into(lake.silver, batch, ["job_id"], stamp)
 
     audit = audits.key_audit(lake.silver.read(), "job_id").first().asDict()
@@ -115,6 +106,22 @@ def load_silver(lake: Lake, run_id: str | None = None, *, fail_on_error: bool =
     return {"checks": checks, **audit}
 
 
+def _check_batch(lake: Lake, batch: DataFrame, fail_on_error: bool) -> Summary:
+    reports = {"silver_quality": quality.quality_report(batch), "silver_categories": quality.category_values(batch)}
+    run_together(lake.spark, [partial(lake.report(name).overwrite, rows) for name, rows in reports.items()])
+    checks = _stored_verdicts(lake)
+    failed = [name for name, verdict in checks.items() if verdict["status"] == "FAIL"]
+    _logged("silver checks", checks, troubled=bool(failed))
+    if failed and fail_on_error:
+        raise QualityError(f"the batch failed these checks: {', '.join(failed)}")
+    return checks
+
+
+def _stored_verdicts(lake: Lake) -> Summary:
+    one_per_check = lake.report("silver_quality").read().collect()
+    return {name: {"violations": violations, "status": status} for name, violations, status in one_per_check}
+
+
 def publish_gold(
     lake: Lake,
     run_id: str | None = None,
@@ -134,16 +141,17 @@ def publish_gold(
         "recommendations": lambda: gold.rate_gaps(lake.gold("skill_gaps").read(), silver, role),
     }
 
-    def publisher(*names: str) -> Callable[[], None]:
-        def publish() -> None:
-            for name in names:
-                lake.gold(name).overwrite(builders[name](), stamp)
-
-        return publish
-
-    # Recommendations are read from the stored gaps, so those two always go in order.
-    chains = [("co_occurrence",), ("skill_gaps", "recommendations"), ("job_matches",), ("skill_demand",), ("country_market",)]
-    run_together(lake.spark, [publisher(*chain) for chain in (chains if together else [GOLD_TABLES])])
+    def publish(*names: str) -> None:
+        for name in names:
+            lake.gold(name).overwrite(builders[name](), stamp)
+
+    if together:
+        # Recommendations are read from the stored gaps, so those two go in order.
+        in_order = ("skill_gaps", "recommendations")
+        others = (partial(publish, name) for name in GOLD_TABLES if name not in in_order)
+        run_together(lake.spark, [partial(publish, *in_order), *others])
+    else:
+        publish(*GOLD_TABLES)
     return _logged("gold", dict(gold_counts(lake).collect()))
 
 

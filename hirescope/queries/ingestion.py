@@ -80,7 +80,8 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FETCH_OUTCOMES_SQL = f"""
 SELECT search_id, any_value(outcome) AS outcome, count(job_count)::INT AS pages,
-       coalesce(sum(job_count), 0)::BIGINT AS postings, any_value(status_code) FILTER (outcome IS NOT NULL) AS last_status
+       coalesce(sum(job_count), 0)::BIGINT AS postings,
+       any_value(status_code) FILTER (outcome IS NOT NULL) AS last_status
 FROM {_REQUESTS} GROUP BY search_id"""
 
 

@@ -47,7 +47,8 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_BACKFILL_SQL = f"""
 WITH batches AS (
     SELECT ingest_date, count(*) AS copies,
-           id IS NOT NULL AND (id IN (SELECT id FROM bronze_jobs) OR ingest_date > min(ingest_date) OVER same_id) AS known
+           id IS NOT NULL
+           AND (id IN (SELECT id FROM bronze_jobs) OR ingest_date > min(ingest_date) OVER same_id) AS known
     FROM ({PAGE_POSTINGS_SQL}) GROUP BY ingest_date, id WINDOW same_id AS (PARTITION BY id)),
 dates AS (SELECT {sql.utc_date("fetched_at")} AS ingest_date, count(*) AS pages FROM raw_pages GROUP BY ALL),
 loads AS (
@@ -120,7 +121,8 @@ def workflow_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     attempt(stop_after="silver")
     attempt(stop_after=f"gold/{stages.GOLD_TABLES[2]}")
     done = attempt(stop_after=None)
-    return audits.table_counts({"bronze": done.bronze.read(), "silver": done.silver.read()}).union(stages.gold_counts(done))
+    layers = {"bronze": done.bronze.read(), "silver": done.silver.read()}
+    return audits.table_counts(layers).union(stages.gold_counts(done))
 
 
 WORKFLOW_RESTART_SQL = sql.over(
@@ -152,7 +154,8 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SILVER_AFTER_FEED_SQL = f"""
-WITH batch AS ({sql.cleaned(sql.LATEST_DELIVERIES)} WHERE id IS NOT NULL) {sql.upserted("silver_jobs", "batch", "job_id")}"""
+WITH batch AS ({sql.cleaned(sql.LATEST_DELIVERIES)} WHERE id IS NOT NULL)
+{sql.upserted("silver_jobs", "batch", "job_id")}"""
 
 INCREMENTAL_GOLD_REFRESH_SQL = f"""
 SELECT technology, coalesce(earlier.job_count, 0) AS previous_count, coalesce(rebuilt.job_count, 0) AS job_count

@@ -33,7 +33,8 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKILL_SALARY_PREMIUM_SQL = f"""
 SELECT skill, count(*) AS job_count, median(salary) AS median_salary, median(salary / peer_median) AS premium
-FROM (SELECT salary, peer_median, unnest({sql.SKILLS}) AS skill FROM {_WITH_PEERS}) GROUP BY skill HAVING count(*) >= 10"""
+FROM (SELECT salary, peer_median, unnest({sql.SKILLS}) AS skill FROM {_WITH_PEERS})
+GROUP BY skill HAVING count(*) >= 10"""
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ anchored (job_id, anchor) AS (
     WHERE company || job_title || location IS NOT NULL),
 links (source, target) AS MATERIALIZED (FROM anchored UNION SELECT anchor, job_id FROM anchored),
 reach (job_id, other) AS (
-    SELECT job_id, job_id FROM named UNION SELECT target, other FROM reach JOIN links ON source = job_id AND other < target)
+    SELECT job_id, job_id FROM named
+    UNION SELECT target, other FROM reach JOIN links ON source = job_id AND other < target)
 SELECT job_id, min(other) AS vacancy_id, count(*) OVER (PARTITION BY min(other)) AS group_size
 FROM reach GROUP BY job_id"""
 
@@ -139,7 +141,8 @@ _TRACKED = ", ".join(feed.TRACKED_COLUMNS)
 POSTING_HISTORY_SQL = f"""
 WITH marked AS (
     SELECT *, row_number() OVER arrival = 1 OR ({_TRACKED}) IS DISTINCT FROM lag(({_TRACKED})) OVER arrival AS starts
-    FROM {sql.DISTINCT_DELIVERIES} WHERE id IS NOT NULL WINDOW arrival AS (PARTITION BY id ORDER BY fetched_at, delivery_id)),
+    FROM {sql.DISTINCT_DELIVERIES} WHERE id IS NOT NULL
+    WINDOW arrival AS (PARTITION BY id ORDER BY fetched_at, delivery_id)),
 numbered AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY id ORDER BY fetched_at, delivery_id)::INT AS version FROM marked)
 SELECT id, version, {_TRACKED}, min(fetched_at) AS valid_from,

@@ -12,7 +12,8 @@ from hirescope.sources.inputs import read_input
 def job_matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default profile matched with bronze's slug lists, free of empty, repeated and comma-split tokens."""
     bronze = read_input(spark, data_dir, "bronze_jobs")
-    matches = gold.job_matches(bronze.withColumnsRenamed({"id": "job_id", "technology_slugs": "technologies"}), clean=True)
+    postings = bronze.withColumnsRenamed({"id": "job_id", "technology_slugs": "technologies"})
+    matches = gold.job_matches(postings, clean=True)
     return matches.select("job_id", "matched_skills", "missing_skills", "job_skill_coverage", "profile_skill_match")
 
 
@@ -35,7 +36,8 @@ def role_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLE_RECOMMENDATIONS_SQL = f"""
 WITH role_rows AS (
     SELECT role, job_id, technologies, count(DISTINCT job_id) OVER (PARTITION BY role) AS role_jobs
-    FROM silver_jobs JOIN (SELECT unnest({sql.text_list(defaults.ROLES)}) AS role) ON contains(lower(job_title), lower(role))
+    FROM silver_jobs
+    JOIN (SELECT unnest({sql.text_list(defaults.ROLES)}) AS role) ON contains(lower(job_title), lower(role))
     WHERE job_id IS NOT NULL)
 SELECT role, skill, count(DISTINCT job_id) AS job_count, role_jobs,
        {sql.percentage("job_count", "role_jobs")} AS demand_percentage
@@ -58,7 +60,8 @@ UNION ALL SELECT job_id, 0, 0, 0 FROM silver_jobs WHERE len({sql.SKILLS}) = 0"""
 
 def profile_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-fitting jobs of each profile."""
-    return profiles.top_jobs(read_input(spark, data_dir, "skill_profiles"), read_input(spark, data_dir, "silver_jobs"))
+    people = read_input(spark, data_dir, "skill_profiles")
+    return profiles.top_jobs(people, read_input(spark, data_dir, "silver_jobs"))
 
 
 PROFILE_TOP_JOBS_SQL = f"""
@@ -67,14 +70,16 @@ WITH scored AS (
     FROM (SELECT row_id, job_id, skill, count(*) OVER (PARTITION BY row_id) AS asked FROM {sql.MENTIONS})
     JOIN {sql.KNOWN_SKILLS} USING (skill) WHERE job_id IS NOT NULL GROUP BY profile_id, row_id, job_id, asked
     QUALIFY row_number() OVER (PARTITION BY profile_id, job_id ORDER BY coverage DESC, match_count DESC) = 1)
-SELECT profile_id, row_number() OVER (PARTITION BY profile_id ORDER BY coverage DESC, match_count DESC, job_id)::INT AS rank,
+SELECT profile_id,
+       row_number() OVER (PARTITION BY profile_id ORDER BY coverage DESC, match_count DESC, job_id)::INT AS rank,
        job_id, match_count, coverage
 FROM scored QUALIFY rank <= 10"""
 
 
 def profile_next_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each profile, the five single skills that would complete its match for the most postings."""
-    return profiles.next_skills(read_input(spark, data_dir, "skill_profiles"), read_input(spark, data_dir, "silver_jobs"))
+    people = read_input(spark, data_dir, "skill_profiles")
+    return profiles.next_skills(people, read_input(spark, data_dir, "silver_jobs"))
 
 
 PROFILE_NEXT_SKILLS_SQL = f"""

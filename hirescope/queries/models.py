@@ -10,14 +10,14 @@ from hirescope.sources.lake import Lake
 
 def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of every posting's pay, whether or not it states any."""
-    estimates = salary.estimate_salaries(read_input(spark, data_dir, "silver_jobs"))
+    estimates = salary.estimate_salaries(read_input(spark, data_dir, "silver_jobs", spread=True))
     stored = publish_predictions(Lake.scratch(spark), "salary_estimates", estimates, salary.error_report)
     return stored.drop("baseline_salary")
 
 
 def seniority_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting's seniority as told by its title and description."""
-    predictions = seniority.predict_seniority(read_input(spark, data_dir, "silver_jobs"))
+    predictions = seniority.predict_seniority(read_input(spark, data_dir, "silver_jobs", spread=True))
     stored = publish_predictions(Lake.scratch(spark), "seniority_predictions", predictions, seniority.accuracy_report)
     return stored.drop("baseline_label")
 

@@ -124,7 +124,8 @@ CONVERSION_FAILURES_SQL = " UNION ALL ".join(
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each id, whether it is missing from bronze or silver, or differs between them."""
-    return audits.reconcile_layers(read_input(spark, data_dir, "bronze_jobs"), read_input(spark, data_dir, "silver_jobs"))
+    bronze, silver = read_input(spark, data_dir, "bronze_jobs"), read_input(spark, data_dir, "silver_jobs")
+    return audits.reconcile_layers(bronze, silver)
 
 
 LAYER_RECONCILIATION_SQL = f"""

@@ -95,7 +95,8 @@ strong AS MATERIALIZED (
     SELECT source, target FROM {sql.SKILL_LINKS} JOIN counts a ON a.skill = source JOIN counts b ON b.skill = target
     WHERE together >= 5 AND 10 * together >= a.job_count + b.job_count - together),
 reach (skill, other) AS (
-    SELECT skill, skill FROM counts UNION SELECT target, other FROM reach JOIN strong ON source = skill AND other < target)
+    SELECT skill, skill FROM counts
+    UNION SELECT target, other FROM reach JOIN strong ON source = skill AND other < target)
 SELECT skill, min(other) AS stack, count(*) OVER (PARTITION BY min(other)) AS stack_size FROM reach GROUP BY skill"""
 
 

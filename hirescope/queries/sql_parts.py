@@ -24,13 +24,16 @@ def first_appearances(items: str) -> str:
 def read_time(column: str) -> str:
     text, clock = f"trim({column}, ' ')", r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
     return rf"""CASE
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d({clock})?') THEN timezone('UTC', try_cast({text} AS TIMESTAMP))
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d{clock}(Z|[+-]\d\d(:?\d\d)?)') THEN try_cast({text} AS TIMESTAMPTZ)
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d({clock})?')
+        THEN timezone('UTC', try_cast({text} AS TIMESTAMP))
+        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d{clock}(Z|[+-]\d\d(:?\d\d)?)')
+        THEN try_cast({text} AS TIMESTAMPTZ)
     END"""
 
 
 def read_number(column: str) -> str:
-    return rf"CASE WHEN regexp_full_match({column}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN {column}::DOUBLE END"
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    return f"CASE WHEN regexp_full_match({column}, '{decimal}') THEN {column}::DOUBLE END"
 
 
 def cleaned(bronze: str, *keep: str) -> str:
@@ -91,7 +94,8 @@ SALARY = """CASE WHEN min_salary_usd > 0 AND min_salary_usd <= max_salary_usd AN
 SALARIED = f"(SELECT *, {SALARY} AS salary FROM silver_jobs WHERE salary IS NOT NULL)"
 
 LATEST_DELIVERIES = """(
-    SELECT * FROM posting_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, delivery_id DESC) = 1)"""
+    SELECT * FROM posting_feed
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, delivery_id DESC) = 1)"""
 
 DISTINCT_DELIVERIES = "(SELECT DISTINCT * FROM posting_feed)"
 

@@ -103,7 +103,8 @@ WITH gaps AS (
     SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY company ORDER BY fetched_at) AS gap
     FROM {sql.DISTINCT_DELIVERIES} WHERE company IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 6 HOURS) OVER (PARTITION BY company ORDER BY fetched_at) AS burst FROM gaps)
+    SELECT *, count(*) FILTER (gap > INTERVAL 6 HOURS) OVER (PARTITION BY company ORDER BY fetched_at) AS burst
+    FROM gaps)
 SELECT company, min(fetched_at) AS burst_start, max(fetched_at) AS burst_end, count(*) AS deliveries,
        count(DISTINCT id) AS job_count
 FROM numbered GROUP BY company, burst"""

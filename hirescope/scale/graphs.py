@@ -57,32 +57,33 @@ def _precedence(node: Column, seed: int) -> Column:
 
 def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    led = lookup_join(rows, mapping, [column], "left", null_safe=False)
+    led = lookup_join(rows, leaders.renamed(node=column, leader="_leader"), [column], "left", null_safe=False)
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, degree, score)`` over undirected ``(source, target, weight)`` edges, each given once.
 
-    Scores start equal and sum to 1. While the nodes fit a broadcast, the edges are never shuffled again.
+    Scores start equal and sum to 1. While the nodes fit a broadcast, which also bounds any node's links, the links
+    are partitioned by target once and no iteration shuffles. Beyond that, each iteration is a salted join.
     """
     links = both_ways(checkpoint(edges))
-    nodes = Lookup.of(links.groupBy("source").agg(F.sum("weight").alias("strength")))
-    uniform = 1 / max(nodes.row_count, 1)
+    totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
+    nodes = Lookup.of(links.groupBy("source").agg(*totals))
+    if nodes.fits_broadcast:
+        links = links.repartition("target").persist()
 
-    scores = nodes.frame.withColumn("score", F.lit(uniform))
+    uniform = 1 / max(nodes.row_count, 1)
+    received = ((1 - damping) * uniform + damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("score")
+    scores = nodes.frame.withColumnRenamed("source", "target").withColumn("score", F.lit(uniform))
     for iteration in range(1, iterations + 1):
-        offers = scores.select("source", (F.col("score") / F.col("strength")).alias("per_weight"))
+        offers = scores.selectExpr("target AS source", "score / strength AS per_weight")
         if nodes.fits_broadcast:
             offered = links.join(F.broadcast(offers), "source")
         else:
             offered = lookup_join(links, offers, ["source"])
-        scores = offered.groupBy(F.col("target").alias("source")).agg(
-            F.sum("weight").alias("strength"),
-            F.count("*").alias("degree"),
-            ((1 - damping) * uniform + damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("score"),
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+        scores = offered.groupBy("target").agg(*totals, received)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             scores = checkpoint(scores)
-    return scores.select(F.col("source").alias("node"), "degree", "score")
+    links.unpersist()
+    return scores.select(F.col("target").alias("node"), "degree", "score")

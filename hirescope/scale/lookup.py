@@ -1,9 +1,9 @@
 """Joining many rows to a table that has few rows per key: by broadcast if it is measured small, else salted."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,33 +22,37 @@ _BYTES_PER_VALUE = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed frame and its size, measured while it was written."""
+    """A checkpointed frame, with its rows and each column's bytes as measured while it was written."""
 
     frame: DataFrame
     row_count: int
-    byte_count: int
+    column_bytes: Mapping[str, int]
 
     @classmethod
     def of(cls, frame: "DataFrame | Lookup") -> "Lookup":
         if isinstance(frame, Lookup):
             return frame
-        size = Observation()
-        measures = F.count("*").alias("rows"), F.sum(_row_bytes(frame.schema)).alias("bytes")
-        stored = checkpoint(frame.observe(size, *measures))
-        measured = size.get
-        return cls(stored, measured.get("rows") or 0, measured.get("bytes") or 0)
+        observation = Observation()
+        sizes = F.expr(f"array({', '.join(_column_bytes(field) for field in frame.schema)}) AS bytes")
+        stored = checkpoint(frame.observe(observation, F.count("*").alias("rows"), sizes))
+        measured = observation.get
+        return cls(stored, measured["rows"], dict(zip(frame.columns, measured["bytes"])))
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.byte_count <= _setting(self.frame, BROADCAST_BYTES_SETTING, _BROADCAST_BYTES)
+        return sum(self.column_bytes.values()) <= _setting(self.frame, BROADCAST_BYTES_SETTING, _BROADCAST_BYTES)
 
-    def select(self, *columns: Column | str) -> "Lookup":
-        """The same rows with columns dropped, renamed or nested, which the measured size still covers."""
-        return replace(self, frame=self.frame.select(*columns))
+    def select(self, *columns: str) -> "Lookup":
+        return Lookup(self.frame.select(*columns), self.row_count, {name: self.column_bytes[name] for name in columns})
 
-    def where(self, condition: Column | str) -> "Lookup":
-        """Some of the rows. The measured size stays, as an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
+    def renamed(self, **new_names: str) -> "Lookup":
+        sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
+        return Lookup(self.frame.toDF(*sizes), self.row_count, sizes)
+
+    def packed(self, keys: Sequence[str], name: str) -> "Lookup":
+        """The ``keys`` and the whole row as the struct ``name``, to be joined with rows that have the same columns."""
+        sizes = {**{key: self.column_bytes[key] for key in keys}, name: sum(self.column_bytes.values())}
+        return Lookup(self.frame.select(*keys, F.struct("*").alias(name)), self.row_count, sizes)
 
 
 def lookup_join(
@@ -93,15 +97,15 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(hot.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
 
 
-def _row_bytes(schema: T.StructType) -> Column:
-    """About how much memory a row takes: a fixed cost per column plus its text and nested content."""
-    size = F.lit(_BYTES_PER_VALUE * len(schema)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(2 * F.octet_length(F.to_json(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return size
+def _column_bytes(field: T.StructField) -> str:
+    """A SQL aggregate of about how much memory a column takes: a fixed cost per value plus its content."""
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        content = f"2 * octet_length(to_json(`{field.name}`))"
+    elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        content = f"octet_length(`{field.name}`)"
+    else:
+        content = "0"
+    return f"{_BYTES_PER_VALUE} * count(*) + coalesce(sum({content}), 0)"
 
 
 def _setting(frame: DataFrame, name: str, default: int) -> int:

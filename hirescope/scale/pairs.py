@@ -9,8 +9,9 @@ _ITEMS_PER_BLOCK = 256
 
 def pairs_in_row(rows: DataFrame, items: Column | str) -> DataFrame:
     """``(first, second)`` with first < second for the distinct ``items`` of each single row. No shuffle."""
+    ordered = rows.select(F.sort_array(items).alias("items"))
     # With the outer form, Spark does not derive a size filter, which would evaluate ``items`` twice more.
-    firsts = rows.select(F.sort_array(items).alias("items")).select("*", F.posexplode_outer("items").alias("at", "first"))
+    firsts = ordered.select("items", F.posexplode_outer("items").alias("at", "first"))
     return firsts.select("first", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("second"))
 
 
@@ -35,7 +36,8 @@ def count_pairs_in_baskets(rows: DataFrame, basket: str, items: Column, block: i
             "last_block": F.floor((F.count("*").over(whole) - 1) / block),
         }
     )
-    blocks = placed.groupBy(basket, "block", "last_block").agg(F.collect_list(F.struct("item", "count")).alias("tallies"))
+    tally = F.struct("item", "count")
+    blocks = placed.groupBy(basket, "block", "last_block").agg(F.collect_list(tally).alias("tallies"))
 
     tile = [basket, "low", "high"]
     sides = (

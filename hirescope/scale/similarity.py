@@ -2,10 +2,13 @@
 
 Equal sets are handled once, with their items ordered rarest first. Two sets can be similar enough only if they
 share an item near the front of both (prefix filtering; Bayardo, Ma and Srikant, 2007), so a set joins one
-*bucket* for each such item. A bucket that fits a task is scored there with one matrix product, and only each
-set's best partners leave the task. A crowded bucket is split again by the next shared item, and so on. Its
-members are also offered its smallest sets, which are at least as similar as any partner that shares nothing
-further. So no qualifying partner is lost, and sets of bounded length cost a bounded amount each.
+*bucket* for each such item, taking along the items after it. A bucket that fits a task is scored there with one
+matrix product, and only each set's best partners leave the task. A crowded bucket is split again by the next
+shared item, and so on. Its members are also offered its smallest sets, which are at least as similar as any
+partner that shares nothing further. So sets of bounded length cost a bounded amount each.
+
+A bucket ignores the items that its members passed over, so it may underrate a pair. The result is still exact:
+the bucket of a pair's first shared items rates it truly, and offers it or else enough partners that are no worse.
 """
 
 from collections.abc import Callable
@@ -27,6 +30,8 @@ _LONGEST_ARRAY = 256
 # Keeps a bound such as 0.7 * 10 from landing on the wrong side of a whole number.
 _SLACK = 1e-4
 
+_TILE_COLUMNS = ("bucket", "tile", "set", "ids", "size", "rest")
+
 
 def nearest_neighbours(
     members: DataFrame,
@@ -45,25 +50,33 @@ def nearest_neighbours(
     members = checkpoint(members.distinct())
     sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     large = Lookup.of(sizes.where(F.col("size") >= threshold * longest_array))
-    oversized = large.where(F.col("size") > longest_array)
+    ordinary = members
+    if large.row_count:
+        ordinary = lookup_join(members, large.frame.where(F.col("size") > longest_array), ["id"], "left_anti")
 
-    held = lookup_join(lookup_join(members, oversized, ["id"], "left_anti"), members.groupBy("item").count(), ["item"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    pairs = _array_neighbours(checkpoint(held.groupBy("id").agg(rarest_first.alias("items"))), count, threshold, sets_per_task)
+    codes = members.groupBy("item").count().orderBy("count", "item").select("item", _numbered("code"))
+    coded = lookup_join(ordinary, codes, ["item"], null_safe=False)
+    arrays = checkpoint(coded.groupBy("id").agg(F.sort_array(F.collect_list("code")).alias("items")))
+
+    pairs = _array_neighbours(arrays, count, threshold, sets_per_task)
     if large.row_count:
         candidates = pairs.drop("rank").unionByName(_oversized_pairs(members, large, longest_array, threshold))
         pairs = top_per_group(candidates, ["source"], [F.desc("similarity"), "target"], count)
     return pairs.select("source", "rank", "target", "similarity")
 
 
+def _numbered(name: str) -> Column:
+    return F.monotonically_increasing_id().alias(name)
+
+
 def _oversized_pairs(members: DataFrame, large: Lookup, longest_array: int, threshold: float) -> DataFrame:
-    """The pairs with a set too long to hold in one row. Only ``large`` sets can match those, and are joined by item."""
-    rows = lookup_join(members, large, ["id"])
-    longer = rows.where(F.col("size") > longest_array).select("item", F.col("id").alias("target"), F.col("size").alias("other"))
+    """The pairs with a set too long for one row. Only ``large`` sets can match those, and are joined item by item."""
+    rows = lookup_join(members, large, ["id"]).withColumnRenamed("id", "source")
+    longer = rows.where(F.col("size") > longest_array).withColumnsRenamed({"source": "target", "size": "other"})
     shared = (
         lookup_join(rows, longer, ["item"])
-        .where(F.struct("size", "id") < F.struct("other", "target"))
-        .groupBy(F.col("id").alias("source"), "target", (F.col("size") + F.col("other")).alias("sizes"))
+        .where(F.struct("size", "source") < F.struct("other", "target"))
+        .groupBy("source", "target", (F.col("size") + F.col("other")).alias("sizes"))
         .count()
     )
     similarity = (F.col("count") / (F.col("sizes") - F.col("count"))).alias("similarity")
@@ -73,73 +86,91 @@ def _oversized_pairs(members: DataFrame, large: Lookup, longest_array: int, thre
 def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_task: int) -> DataFrame:
     """Neighbours among ``(id, items)`` rows: found for the distinct sets, then handed to every id that has the set."""
     # One id more than is listed stands for a set, since an id is not its own neighbour.
-    standing = top_per_group(rows, ["items"], ["id"], count + 1)
-    sets = Lookup.of(standing.groupBy("items").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-
-    twins = sets.frame.where(F.size("ids") > 1).withColumn("similarity", F.lit(1.0))
-    offers = _similar_sets(sets, count, threshold, sets_per_task).where(F.col("similarity") >= threshold)
-    targets = offers.unionByName(twins).select("items", F.explode("ids").alias("target"), "similarity").distinct()
-    best = top_per_group(targets, ["items"], [F.desc("similarity"), "target"], count + 1)
-    lists = best.groupBy("items").agg(F.sort_array(F.collect_list(F.struct("rank", "target", "similarity"))).alias("best"))
-
-    others = F.slice(F.filter("best", lambda entry: entry["target"] != F.col("id")), 1, count)
-    listed = lookup_join(rows, lists, ["items"], null_safe=False).select("id", F.posexplode(others).alias("at", "entry"))
-    return listed.select(F.col("id").alias("source"), (F.col("at") + 1).alias("rank"), "entry.target", "entry.similarity")
+    standing = top_per_group(rows, ["items"], ["id"], count + 1).groupBy("items")
+    sets = Lookup.of(standing.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("*", _numbered("set")))
+
+    twins = sets.frame.where(F.size("ids") > 1).select("set", "ids", F.lit(1.0).alias("similarity"))
+    targets = (
+        _similar_sets(sets, count, threshold, sets_per_task)
+        .where(F.col("similarity") >= threshold)
+        .unionByName(twins)
+        .withColumn("target", F.explode("ids"))
+        .repartition("set")
+        .groupBy("set", "target")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    best = top_per_group(targets, ["set"], [F.desc("similarity"), "target"], count + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "target", "similarity")))
+    lists = best.groupBy("set").agg(in_order.alias("best")).join(sets.frame, "set").select("items", "best")
+
+    others = F.slice(F.filter("best", lambda entry: entry["target"] != F.col("source")), 1, count)
+    listed = lookup_join(rows.withColumnRenamed("id", "source"), lists, ["items"], null_safe=False)
+    return listed.select("source", F.posexplode(others).alias("at", "entry")).select(
+        "source", (F.col("at") + 1).alias("rank"), "entry.target", "entry.similarity"
+    )
 
 
 def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int) -> DataFrame:
-    """``(items, ids, similarity)``: for each set, the ids of other sets, among them its ``count`` most similar."""
-    start = {"bucket": F.array().cast("array<string>"), "passed": F.lit(0), "crowd": F.lit(sets.row_count)}
-    crowded, tiles, offers = sets.frame.withColumns(start), [], []
+    """``(set, ids, similarity)``: for each set, the ids of other sets, among them its ``count`` most similar."""
+    size = F.size("items")
+    crowded = sets.frame.select(
+        "set",
+        "ids",
+        size.alias("size"),
+        F.array().cast("array<long>").alias("bucket"),
+        F.lit(sets.row_count).alias("crowd"),
+        F.col("items").alias("rest"),
+        (size - F.ceil(threshold * size - _SLACK)).cast("int").alias("may_skip"),
+    )
+    tiles, offers = [], []
     while True:
-        parts = _split(crowded, threshold)
-        sized = parts.groupBy("parent", "crowd", "bucket").agg(
-            F.count("*").alias("part"), F.avg(F.size("items") - F.col("passed")).alias("items_left")
-        )
+        parts = _split(crowded)
+        measures = F.count("*").alias("part"), F.avg(F.size("rest")).alias("items_left")
+        sized = parts.groupBy("parent", "crowd", "bucket").agg(*measures)
         crowded_parts = Lookup.of(sized.where(F.col("part") > sets_per_task))
         if not crowded_parts.row_count:
             tiles.append(_whole_tiles(parts))
             break
 
-        # Long sets that are all much alike would be split into ever more buckets, each hardly smaller.
-        no_saving = F.sum(F.pow(F.col("part") / F.col("crowd"), 2)) >= 1
-        no_end = F.max("items_left") > F.log2("crowd")
-        verdicts = crowded_parts.frame.groupBy("parent", "crowd").agg((no_saving & no_end).alias("futile"))
-        futile = Lookup.of(verdicts.where("futile").select("parent"))
+        futile = Lookup.of(_futile_splits(crowded_parts.frame))
         if futile.row_count:
-            unsplit = lookup_join(crowded, futile.select(F.col("parent").alias("bucket")), ["bucket"], "left_semi")
+            unsplit = lookup_join(crowded, futile.renamed(parent="bucket"), ["bucket"], "left_semi")
             tiles.append(_block_tiles(unsplit, sets_per_task))
             parts = lookup_join(parts, futile, ["parent"], "left_anti")
 
-        new_crowds = crowded_parts.select("bucket", F.col("part").alias("crowd"))
-        parts = checkpoint(lookup_join(parts.drop("parent", "crowd"), new_crowds, ["bucket"], "left"))
+        new_crowds = crowded_parts.select("bucket", "part").renamed(part="crowd")
+        parts = checkpoint(lookup_join(parts.drop("parent", "crowd"), new_crowds, ["bucket"], "left", null_safe=False))
         crowded = parts.where(F.col("crowd").isNotNull())
         tiles.append(_whole_tiles(parts.where(F.col("crowd").isNull())))
         offers.append(_smallest_sets(crowded, count, threshold))
 
-    scored = reduce(DataFrame.unionByName, tiles).groupBy("bucket", "tile").applyInArrow(
-        _tile_scorer(count, threshold), "items array<string>, ids array<string>, similarity double"
-    )
+    by_tile = reduce(DataFrame.unionByName, tiles).groupBy("bucket", "tile")
+    scored = by_tile.applyInArrow(_tile_scorer(count, threshold), "set long, ids array<string>, similarity double")
     return reduce(DataFrame.unionByName, offers, scored)
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
+def _split(members: DataFrame) -> DataFrame:
     """Put each member into a sub-bucket for every item that could be the next one it shares with a partner."""
-    size = F.size("items")
-    may_differ = size - F.ceil(threshold * size - _SLACK).cast("int")
-    choices = F.slice("items", F.col("passed") + 1, may_differ + F.size("bucket") + 1 - F.col("passed"))
-    return members.select("*", F.posexplode(choices).alias("at", "item")).select(
-        "items",
-        "ids",
-        "crowd",
-        F.col("bucket").alias("parent"),
-        F.array_append("bucket", F.col("item")).alias("bucket"),
-        (F.col("passed") + F.col("at") + 1).alias("passed"),
-    )
+    choices = F.posexplode(F.slice("rest", 1, F.col("may_skip") + 1)).alias("skipped", "item")
+    moved = {
+        "parent": F.col("bucket"),
+        "bucket": F.array_append("bucket", F.col("item")),
+        "rest": F.slice("rest", F.col("skipped") + 2, F.col("size")),
+        "may_skip": F.col("may_skip") - F.col("skipped"),
+    }
+    return members.select("*", choices).withColumns(moved).drop("skipped", "item")
+
+
+def _futile_splits(crowded_parts: DataFrame) -> DataFrame:
+    """The buckets of long sets that are all much alike, which would split into ever more parts, each hardly smaller."""
+    no_saving = F.sum(F.pow(F.col("part") / F.col("crowd"), 2)) >= 1
+    no_end = F.max("items_left") > F.log2("crowd")
+    verdicts = crowded_parts.groupBy("parent", "crowd").agg((no_saving & no_end).alias("futile"))
+    return verdicts.where("futile").select("parent")
 
 
 def _whole_tiles(members: DataFrame) -> DataFrame:
-    return members.select("bucket", F.array(F.lit(0).cast("long")).alias("tile"), "items", "ids")
+    return members.withColumn("tile", F.lit(0).cast("long")).select(*_TILE_COLUMNS)
 
 
 def _block_tiles(members: DataFrame, sets_per_task: int) -> DataFrame:
@@ -147,46 +178,43 @@ def _block_tiles(members: DataFrame, sets_per_task: int) -> DataFrame:
     blocks = F.ceil(2 * F.col("crowd") / sets_per_task)
     own = F.pmod(F.xxhash64("ids"), blocks)
     paired = members.withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), blocks - 1), own)))
-    return paired.select("bucket", F.sort_array(F.array(own, "other")).alias("tile"), "items", "ids")
+    return paired.withColumn("tile", F.least(own, "other") * blocks + F.greatest(own, "other")).select(*_TILE_COLUMNS)
 
 
 def _smallest_sets(members: DataFrame, count: int, threshold: float) -> DataFrame:
     """Offer each bucket's smallest sets to the members that are short enough to qualify on the bucket's items alone."""
-    short = members.where(F.size("bucket") >= threshold * F.size("items") - _SLACK)
-    smallest = top_per_group(short, ["bucket"], [F.size("items"), "ids"], count + 1)
-    offered = smallest.select("bucket", F.col("items").alias("other"), "ids")
-    pairs = lookup_join(short.select("bucket", "items"), offered, ["bucket"]).where("items <> other")
-    return pairs.select("items", "ids", _jaccard("items", "other").alias("similarity"))
-
-
-def _jaccard(one: str, other: str) -> Column:
-    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+    common = F.size("bucket")
+    short = members.where(common >= threshold * F.col("size") - _SLACK)
+    smallest = top_per_group(short, ["bucket"], ["size", "ids"], count + 1)
+    offered = smallest.select("bucket", F.col("set").alias("other"), F.col("size").alias("other_size"), "ids")
+    pairs = lookup_join(short.drop("ids"), offered, ["bucket"], null_safe=False).where("set <> other")
+    return pairs.select("set", "ids", (common / (F.col("size") + F.col("other_size") - common)).alias("similarity"))
 
 
 def _tile_scorer(count: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
     """The function that gives each set of a tile its ``count`` best partners within the tile."""
     share_needed = threshold / (1 + threshold) - _SLACK
-    result = pa.schema({"items": pa.list_(pa.string()), "ids": pa.list_(pa.string()), "similarity": pa.float64()})
+    result = pa.schema({"set": pa.int64(), "ids": pa.list_(pa.string()), "similarity": pa.float64()})
 
     def score(tile: pa.Table) -> pa.Table:
         # A fixed order makes a retried task break ties in the same way.
         tile = tile.take(pc.sort_indices(pc.list_element(tile["ids"], 0)))
-        items = tile["items"].combine_chunks()
-        sizes = items.value_lengths().to_numpy()
-        codes = items.flatten().dictionary_encode().indices.to_numpy()
+        rest, sizes, depth = tile["rest"].combine_chunks(), tile["size"].to_numpy(), len(tile["bucket"][0])
+        codes = rest.flatten().dictionary_encode().indices.to_numpy()
         # Only items that occur twice get a column; the others land in column 0, which is left out of the product.
         repeated = np.bincount(codes) > 1
         holds = np.zeros((len(sizes), repeated.sum() + 1), np.float32)
-        holds[np.repeat(np.arange(len(sizes)), sizes), (repeated.cumsum() * repeated)[codes]] = 1
-        shared = holds[:, 1:] @ holds[:, 1:].T
-        np.fill_diagonal(shared, 0)
+        holds[rest.value_parent_indices(), (repeated.cumsum() * repeated)[codes]] = 1
+        further = holds[:, 1:] @ holds[:, 1:].T.copy()
+        np.fill_diagonal(further, -np.inf)
 
-        needed = (share_needed * sizes).astype(np.float32)
-        source, target = np.nonzero(shared >= needed[:, None] + needed)
-        common = shared[source, target].astype(np.float64)
+        needed = (share_needed * sizes - depth / 2).astype(np.float32)
+        source, target = np.divmod(np.flatnonzero(further >= needed[:, None] + needed), len(sizes))
+        common = further[source, target].astype(np.float64) + depth
         similarity = common / (sizes[source] + sizes[target] - common)
-        by_merit = np.lexsort((-similarity, source))
+        by_merit = np.argsort(source - similarity / 2, kind="stable")
         best = by_merit[np.arange(len(source)) - np.searchsorted(source, source) < count]
-        return pa.table([items.take(source[best]), tile["ids"].take(target[best]), similarity[best]], schema=result)
+        columns = [tile["set"].take(source[best]), tile["ids"].take(target[best]), similarity[best]]
+        return pa.table(columns, schema=result)
 
     return score

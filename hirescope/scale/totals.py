@@ -10,6 +10,6 @@ def row_count(rows: DataFrame) -> Column:
 
 
 def with_running_total(daily: DataFrame, day: str, amount: str, name: str, start: Column) -> DataFrame:
-    """Add ``start`` plus the ``amount`` of all days so far. ``daily`` has one row per day, so the calendar bounds it."""
+    """Add ``start`` plus the ``amount`` of all days so far. The window holds one row per day of the calendar."""
     summed = daily.withColumn(name, F.sum(amount).over(Window.orderBy(day)))
     return summed.withColumn(name, start + F.col(name))

@@ -21,8 +21,15 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The input table ``name``.
+
+    For jobs that do much work per row, ``spread`` deals a table that would leave most cores idle over all of them.
+    A larger table is never shuffled for this.
+    """
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:

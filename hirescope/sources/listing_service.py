@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirescope import defaults, schemas
-from hirescope.scale.lookup import Lookup, lookup_join
+from hirescope.scale.lookup import Lookup, join_on, lookup_join
 
 ListingService = Callable[[DataFrame], DataFrame]
 
@@ -110,4 +110,8 @@ class RecordedService:
         self._answers = Lookup.of(first.select(*_REQUEST_KEYS, "answer.*"))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        return lookup_join(requests, self._answers, _REQUEST_KEYS, "left")
+        if self._answers.fits_broadcast:
+            return lookup_join(requests, self._answers, _REQUEST_KEYS, "left")
+        # Both sides have one row per key. Picking the answers first keeps the other bodies out of the shuffle.
+        asked = lookup_join(self._answers.frame, requests.select(*_REQUEST_KEYS), _REQUEST_KEYS, "left_semi")
+        return join_on(requests, asked, _REQUEST_KEYS, "left")

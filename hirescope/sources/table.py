@@ -21,8 +21,11 @@ from hirescope.sources.files import Files
 # It is saved together with the write, and a write whose stamp the table has already reached is skipped.
 Stamp = Mapping[str, int]
 
-# Up to this size, rewriting a whole table is cheaper than searching it for the files to rewrite.
-SMALL_TABLE_SETTING, _SMALL_TABLE_BYTES = "spark.hirescope.smallTableBytes", 128 * 1024**2
+_FILE_BYTES = 128 * 1024**2
+# When frequent writes have left more small files than this, the next write packs them together.
+_MOST_SMALL_FILES = 64
+# Up to this size, one file's worth by default, a table is rewritten whole and not searched for the files to rewrite.
+SMALL_TABLE_SETTING = "spark.hirescope.smallTableBytes"
 
 
 @dataclass(frozen=True)
@@ -106,20 +109,24 @@ class Table:
         if version.has(stamp):
             return
         paths = list(version.files)
-        if sum(version.files.values()) > int(self.spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES))):
+        if sum(version.files.values()) > int(self.spark.conf.get(SMALL_TABLE_SETTING, str(_FILE_BYTES))):
             located = affected(self._scan(version, paths).withColumn("_file", F.col("_metadata.file_name")))
             names = {unquote(name) for (name,) in located.select("_file").distinct().collect()}
             paths = [path for path in paths if path.rpartition("/")[2] in names]
         self._replace(version, paths, change(self._scan(version, paths)), stamp)
 
     def compact(self) -> None:
-        """Rewrite the same rows into evenly sized files, after many small writes."""
+        """Rewrite the same rows into one folder of evenly sized files."""
         self.overwrite(self.read().hint("rebalance"))
 
     def _replace(self, version: _Version, paths: list[str], rows: DataFrame, stamp: Stamp | None) -> None:
         if version.schema and rows.schema.simpleString() != version.schema.simpleString():
             raise ValueError(f"{self.path} holds {version.schema.simpleString()}, not {rows.schema.simpleString()}")
         kept = {path: version.files[path] for path in sorted(version.files.keys() - set(paths))}
+        small = [path for path, size in kept.items() if size < _FILE_BYTES // 8]
+        if len(small) > _MOST_SMALL_FILES:
+            file_count = sum(kept.pop(path) for path in small) // _FILE_BYTES + 1
+            rows = rows.unionByName(self._scan(version, small).coalesce(file_count))
         self._publish(version, rows.schema, kept | self._write(rows), stamp)
 
     def _scan(self, version: _Version, paths: list[str]) -> DataFrame:

@@ -1,22 +1,27 @@
-"""Each employer's bursts of deliveries, kept current."""
+"""Each employer's bursts of deliveries, kept current.
+
+A session window would need a watermark, which drops late rows, and cannot count distinct postings. Instead, time
+is cut into *slots* as long as the gap that ends a burst, so that a slot's deliveries always share a burst. Per
+company and slot, a table keeps the first and last time, the deliveries, and the postings by the slot in which each
+was seen before. A burst's distinct postings are those not seen before within it. All of that can be added to, so
+a batch never reads earlier deliveries, and the calendar bounds the rows of even the busiest employer.
+"""
 
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.functions.times import micros
-from hirescope.operators.employers import hiring_bursts
+from hirescope.functions.times import micros, period_number
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.schemas import INSTANT, LONG, TEXT, record
-from hirescope.session import run_together
 from hirescope.sources.lake import Lake
 from hirescope.sources.table import Stamp, Table
 from hirescope.streaming.batches import for_each_batch
 
-_SIGHTING = record(company=TEXT, fetched_at=INSTANT, delivery_id=LONG, id=TEXT)
+_SLOTS = record(company=TEXT, slot=LONG, seen_before=LONG, first=INSTANT, last=INSTANT, deliveries=LONG, jobs=LONG)
 
 
 def live_bursts(lake: Lake) -> Table:
@@ -27,40 +32,83 @@ def live_bursts(lake: Lake) -> Table:
 def track_hiring_bursts(
     lake: Lake, feed: DataFrame, max_gap: timedelta = timedelta(hours=6), **trigger: Any
 ) -> StreamingQuery:
-    """Keep ``live_bursts`` current, joining bursts when a late delivery bridges the gap between them.
+    """Keep in ``live_bursts`` each company's runs of deliveries that follow one another within ``max_gap``.
 
-    A session window would need a watermark, which drops late rows, and cannot count distinct postings. So a
-    narrow log of deliveries is kept, and each batch rebuilds from it only the bursts that it can reach.
+    A late delivery that bridges the gap between two bursts joins them. ``max_gap`` must not change on a restart.
     """
-    bursts, sightings = live_bursts(lake), lake.table("live/company_deliveries", _SIGHTING)
+    bursts, slots = live_bursts(lake), lake.table("live/company_slots", _SLOTS)
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        if bursts.has(stamp):
-            return
-        horizons, _ = run_together(
-            lake.spark, [lambda: _horizons(batch, bursts.read(), max_gap), lambda: sightings.append(batch, stamp)]
-        )
+        changes = Lookup.of(_summed(_slot_changes(batch)))
 
-        def with_horizon(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, horizons, ["company"], "left")
-
-        # The earliest horizon of all reaches the scan, which skips the older part of the log.
-        recent = sightings.read().where(F.col("fetched_at") >= horizons.frame.agg(F.min("since")).scalar())
-        rebuilt = hiring_bursts(with_horizon(recent).where("fetched_at >= since"), max_gap)
-        outdated = (F.col("burst_start") >= F.col("since")).eqNullSafe(True)
-        bursts.rewrite(
-            affected=lambda stored: with_horizon(stored).where(outdated),
-            change=lambda stored: with_horizon(stored).where(~outdated).drop("since").unionByName(rebuilt),
-            stamp=stamp,
-        )
+        def of_batch(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return lookup_join(rows, changes.select("company"), ["company"], how)
+
+        slots.rewrite(of_batch, lambda stored: _summed(stored.unionByName(changes.frame)), stamp)
+        rebuilt = _bursts(of_batch(slots.read()), max_gap)
+        bursts.rewrite(of_batch, lambda stored: of_batch(stored, "left_anti").unionByName(rebuilt), stamp)
+
+    return for_each_batch(lake, "track_hiring_bursts", _slots_seen(feed, max_gap), handle, trigger)
+
+
+def _slots_seen(feed: DataFrame, max_gap: timedelta) -> DataFrame:
+    """For each delivery and for each posting in a batch, the slots it had been seen in ``before`` and ``after`` it."""
+    as_delivery = F.expr("struct(delivery_id, fetched_at, NULL AS id)")
+    as_posting = F.expr("struct(NULL AS delivery_id, NULL AS fetched_at, id)")
+    sighting = F.struct(period_number("fetched_at", max_gap).alias("slot"), F.current_timestamp().alias("batch"))
+    seen = (
+        feed.where(F.col("company").isNotNull())
+        .select("company", sighting.alias("sighting"), F.inline(F.array(as_delivery, as_posting)))
+        .where("delivery_id IS NOT NULL OR id IS NOT NULL")
+        .groupBy("company", "delivery_id", "fetched_at", "id")
+        .agg(F.collect_set("sighting").alias("sightings"))
+        .withColumn("batch", F.current_timestamp())
+    )
+    earlier = F.filter("sightings", lambda each: each["batch"] != F.col("batch"))
+    sides = {"before": earlier["slot"], "after": F.col("sightings.slot")}
+    return seen.withColumns({name: F.sort_array(F.array_distinct(side)) for name, side in sides.items()})
 
-    deliveries = feed.where(F.col("company").isNotNull()).select(*_SIGHTING.names)
-    return for_each_batch(lake, "track_hiring_bursts", deliveries, handle, trigger)
 
+def _slot_changes(seen: DataFrame) -> DataFrame:
+    """Signed rows for the slot table: what was counted ``before`` is taken back, and what holds ``after`` is added."""
 
-def _horizons(batch: DataFrame, bursts: DataFrame, max_gap: timedelta) -> Lookup:
-    """Per company in ``batch``, the time ``since`` which its bursts may change."""
-    earliest = batch.groupBy("company").agg(F.min("fetched_at").alias("earliest"))
-    in_reach = F.unix_micros("earliest") - F.unix_micros("burst_end") <= micros(max_gap)
-    since = F.least("earliest", F.when(in_reach, F.col("burst_start")))
-    return Lookup.of(earliest.join(bursts, "company", "left").groupBy("company").agg(F.min(since).alias("since")))
+    def entries(side: str, sign: int) -> Column:
+        def entry(slot: Column, at: Column) -> Column:
+            return F.struct(slot.alias("slot"), F.get(side, at - 1).alias("seen_before"), F.lit(sign).alias("sign"))
+
+        return F.transform(side, entry)
+
+    signed = seen.where("before <> after").select("*", F.inline(F.concat(entries("before", -1), entries("after", 1))))
+    return signed.withColumns(
+        {
+            "first": F.col("fetched_at"),
+            "last": F.col("fetched_at"),
+            "deliveries": F.when(F.col("id").isNull(), F.col("sign")).otherwise(0),
+            "jobs": F.when(F.col("id").isNotNull(), F.col("sign")).otherwise(0),
+        }
+    )
+
+
+def _summed(slots: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("deliveries", "jobs"))
+    times = F.min("first").alias("first"), F.max("last").alias("last")
+    return slots.groupBy("company", "slot", "seen_before").agg(*times, *counts).where("deliveries <> 0 OR jobs <> 0")
+
+
+def _bursts(slots: DataFrame, max_gap: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("company").orderBy("slot")
+    last_before = F.max("last").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+    opens = last_before.isNull() | (F.unix_micros("first") - F.unix_micros(last_before) > micros(max_gap))
+    new_in_burst = F.when(F.col("seen_before") >= F.col("burst"), 0).otherwise(F.col("jobs"))
+    return (
+        slots.withColumn("opening", F.when(opens, F.col("slot")))
+        .withColumn("burst", F.max("opening").over(in_time))
+        .groupBy("company", "burst")
+        .agg(
+            F.min("first").alias("burst_start"),
+            F.max("last").alias("burst_end"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(new_in_burst).alias("job_count"),
+        )
+        .drop("burst")
+    )

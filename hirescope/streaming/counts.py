@@ -30,7 +30,8 @@ def live_country_windows(lake: Lake) -> Table:
 
 
 def live_quality(lake: Lake) -> Table:
-    return lake.table("live/quality", record(fetch_date=DATE, check_name=TEXT, deliveries=LONG, violations=LONG, status=TEXT))
+    columns = record(fetch_date=DATE, check_name=TEXT, deliveries=LONG, violations=LONG, status=TEXT)
+    return lake.table("live/quality", columns)
 
 
 def track_skill_demand(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
@@ -50,9 +51,9 @@ def track_skill_demand(lake: Lake, feed: DataFrame, **trigger: Any) -> Streaming
 
 def _skill_changes(stored: DataFrame, newest: Lookup) -> DataFrame:
     """Every incoming copy adds its skills; where a copy was stored, the older of the two takes its own away."""
-    copy = F.struct(*DELIVERY_RECENCY, "skills")
-    contested = lookup_join(stored, newest.select("id", copy.alias("incoming")), ["id"])
-    withdrawn = contested.select(F.least(copy, "incoming")["skills"].alias("skills"), F.lit(-1).alias("change"))
+    contested = lookup_join(stored, newest.packed(["id"], "incoming"), ["id"])
+    older = F.least(F.struct("id", *DELIVERY_RECENCY, "skills"), "incoming")
+    withdrawn = contested.select(older["skills"].alias("skills"), F.lit(-1).alias("change"))
     signed = newest.frame.select("skills", F.lit(1).alias("change")).unionByName(withdrawn)
     return signed.withColumn("skill", F.explode("skills")).groupBy("skill").agg(F.sum("change").alias("job_count"))
 
@@ -86,7 +87,8 @@ def monitor_quality(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQue
     """Keep in ``live_quality`` the deliveries, violations and verdict of each check per UTC date."""
     table, keys = live_quality(lake), ["fetch_date", "check_name"]
     cleaned = clean_postings(feed, keep=["delivery_id", utc_date("fetched_at").alias("fetch_date")])
-    checked = cleaned.select("delivery_id", "fetch_date", *(rule.broken().alias(rule.name) for rule in CLEANED_ROW_RULES))
+    flags = (rule.broken().alias(rule.name) for rule in CLEANED_ROW_RULES)
+    checked = cleaned.select("delivery_id", "fetch_date", *flags)
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         results = batch.unpivot("fetch_date", [rule.name for rule in CLEANED_ROW_RULES], "check_name", "broken")

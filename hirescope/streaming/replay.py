@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirescope.session import settings
 from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
 from hirescope.streaming.batches import read_inbox
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     lake: Lake,
@@ -24,14 +27,19 @@ def replay(
     The job is started once per entry of ``batches_per_start``, given that many batches, and stopped; each later
     start knows only the saved progress. Rows are dealt in turn, so every batch holds both old and new ones.
     """
-    files, folder = Files(lake.spark), f"{lake.root}/replays/{uuid4().hex}"
+    spark, files, folder = lake.spark, Files(lake.spark), f"{lake.root}/replays/{uuid4().hex}"
     turn = F.monotonically_increasing_id() % sum(batches_per_start)
     archive.withColumn("turn", turn).write.partitionBy("turn").parquet(f"{folder}/waiting")
     files.make_folder(f"{folder}/inbox")
 
+    # A stream keeps one state store per partition and never merges them, so a small archive gets few.
+    useful = max(spark.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
+    partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
     waiting = iter(files.folders(f"{folder}/waiting"))
     for batch_count in batches_per_start:
-        query = job(lake, read_inbox(lake.spark, f"{folder}/inbox", archive.schema))
+        with settings(spark, {_SHUFFLE_PARTITIONS: partitions}):
+            query = job(lake, read_inbox(spark, f"{folder}/inbox", archive.schema))
         try:
             for name in islice(waiting, batch_count):
                 files.move(f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")

@@ -23,7 +23,8 @@ from hirescope.streaming.batches import for_each_batch
 
 
 def live_bronze(lake: Lake) -> Table:
-    return lake.table("live/bronze", record(schemas.BRONZE, file_id=LONG, fetched_at=INSTANT, page_number=INT, position=INT))
+    columns = record(schemas.BRONZE, file_id=LONG, fetched_at=INSTANT, page_number=INT, position=INT)
+    return lake.table("live/bronze", columns)
 
 
 def live_silver(lake: Lake) -> Table:
@@ -39,7 +40,8 @@ def ingest_pages(lake: Lake, pages: DataFrame, **trigger: Any) -> StreamingQuery
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         postings, _ = run_together(
-            lake.spark, [lambda: checkpoint(flatten_postings(batch)), lambda: bad_pages.append(unreadable_pages(batch), stamp)]
+            lake.spark,
+            [lambda: checkpoint(flatten_postings(batch)), lambda: bad_pages.append(unreadable_pages(batch), stamp)],
         )
         newest = newest_per_key(identified(postings), ["id"], PAGE_RECENCY)
         run_together(

@@ -30,16 +30,18 @@ def awkward_tables(data_dir: str) -> dict[str, list]:
             row.update({column: None for column in nullable if chance.random() < 0.02})
         tables[name] = rows + chance.sample(rows, 30) + [rows[0]] * 8
 
-    times = ["2026-06-01T10:00:00+05:30", " 2026-06-02 ", "2026-06-01 23:59:59.5", "2026-02-30", "2026", "10:30", "today"]
+    times = ["2026-06-01T10:00:00+05:30", " 2026-06-02 ", "2026-06-01 23:59:59.5"]
+    times += ["2026-02-30", "2026", "10:30", "today"]
     amounts = ["1e5", " +.5 ", "NaN", "Infinity", "85d", "0x10", "12."]
     tables["bronze_jobs"] += [
         {"id": f"edge{n}", "discovered_at": time, "date_posted": time, "min_annual_salary_usd": amount}
         for n, (time, amount) in enumerate(zip(times, amounts))
     ] + [{}, {"id": "", "technology_slugs": [None, "", " a,b ", "\tsql", "sql", "sql"], "sources": [None]}]
 
+    ragged = " , ,sql , sql,\tsql,É,é,\U0001f680,ｚ"
     tables["silver_jobs"] += [
         {"technologies": ""},
-        {"job_id": "", "job_title": "DATA ENGINEER", "technologies": " , ,sql , sql,\tsql,É,é,\U0001f680,ｚ", "company": ""},
+        {"job_id": "", "job_title": "DATA ENGINEER", "technologies": ragged, "company": ""},
         {"job_id": "nan", "technologies": "sql", "min_salary_usd": float("nan"), "max_salary_usd": 5.0},
         {"job_id": "inf", "technologies": "sql", "min_salary_usd": 5.0, "max_salary_usd": float("inf")},
         {"job_id": "old", "technologies": "cobol", "date_posted": at("1969-12-31T23:59:59.5"), "url": " "},
@@ -51,16 +53,18 @@ def awkward_tables(data_dir: str) -> dict[str, list]:
         for n, moment in enumerate(moments)
     ] + [delivery(-1, "2026-08-01", None), delivery(-2, "2026-08-02", "", company="")]
 
-    whole = page_body({"id": 7, "remote": "true", "hybrid": 1}, None, {"id": "7", "max_annual_salary_usd": 12500000.5}, {})
+    mistyped = {"id": 7, "remote": "true", "hybrid": 1}
+    whole = page_body(mistyped, None, {"id": "7", "max_annual_salary_usd": 12500000.5}, {})
     bodies = [whole, whole, whole[:-1], whole + "x", "", "null", "[]", "{}", '{"data": null}', page_body({"id": "hot"})]
     tables["raw_pages"] += [(10**9 + n, 1, at("2026-06-30T23:59:59.9"), body) for n, body in enumerate(bodies)]
-    tables["raw_pages"] += [(-1, 2, at("2026-06-01"), "<html>"), (-2, 1, at("2026-06-02"), page_body({}, {"id": "hot"}))]
+    tables["raw_pages"].append((-1, 2, at("2026-06-01"), "<html>"))
+    tables["raw_pages"].append((-2, 1, at("2026-06-02"), page_body({}, {"id": "hot"})))
 
     chains = {-1: [None, "a", "b", "a"], -2: [None, *"abcdefg"], -3: [None, ""], -4: [None, "lost"], -5: []}
     for search, cursors in chains.items():
         tables["job_searches"].append((search, ["Data Engineer"], 25))
-        tables["api_responses"] += [
-            (100 * search + n, search, sent, 200, at("2026-07-01T23:59:58") + timedelta(seconds=n), page_body({}, cursor=onward))
-            for n, (sent, onward) in enumerate(zip(cursors, cursors[1:]))
-        ]
+        for n, (sent, onward) in enumerate(zip(cursors, cursors[1:])):
+            answered = at("2026-07-01T23:59:58") + timedelta(seconds=n)
+            body = page_body({}, cursor=onward)
+            tables["api_responses"].append((100 * search + n, search, sent, 200, answered, body))
     return tables

@@ -51,11 +51,6 @@ def strained(spark: SparkSession) -> SparkSession:
     return session_with(spark, LARGE_DATA_SETTINGS)
 
 
-@pytest.fixture(params=["small data", "large data"])
-def either(request: pytest.FixtureRequest, spark: SparkSession, strained: SparkSession) -> SparkSession:
-    return spark if request.param == "small data" else strained
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

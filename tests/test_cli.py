@@ -9,7 +9,8 @@ from tests.rows import page_body
 
 
 def test_a_whole_run_publishes_views(spark, lake, tiny_data):
-    inputs = ["--searches", input_path(tiny_data, "job_searches"), "--responses", input_path(tiny_data, "api_responses")]
+    searches, responses = input_path(tiny_data, "job_searches"), input_path(tiny_data, "api_responses")
+    inputs = ["--searches", searches, "--responses", responses]
     main(["run", "--lake", lake.root, "--run-id", "first", "--database", "default", *inputs])
     assert spark.table("default.job_matches").count() == lake.silver.read().count() > 0
 

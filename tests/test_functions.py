@@ -41,7 +41,8 @@ def test_other_time_texts_become_null(evaluate):
 
 def test_only_decimal_numbers_are_read(evaluate):
     assert evaluate(numbers.parse_decimal, "string", ["9", " -1.5 ", "+.5", "2.", "1E3"]) == [9, -1.5, 0.5, 2, 1000]
-    assert set(evaluate(numbers.parse_decimal, "string", [None, "", "85k", "85d", "90,000", "NaN", "inf", "."])) == {None}
+    unreadable = [None, "", "85k", "85d", "90,000", "NaN", "inf", "."]
+    assert set(evaluate(numbers.parse_decimal, "string", unreadable)) == {None}
 
 
 def test_calendar_is_utc_on_both_sides_of_1970(evaluate):

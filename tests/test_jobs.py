@@ -2,9 +2,9 @@
 
 from collections import Counter
 from contextlib import suppress
+from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.operators import gold
@@ -43,7 +43,8 @@ def test_a_workflow_stopped_after_every_write_ends_like_one_that_was_not(spark,
 
 
 def test_stages_report_their_findings_and_a_failed_check_can_stop_the_run(spark, lake):
-    body = page_body({"id": "a", **SOUND}, {"id": "a", **SOUND, "seniority": "lead"}, {"id": "b", **SOUND, "company": None})
+    postings = [{"id": "a"}, {"id": "a", "seniority": "lead"}, {"id": "b", "company": None}]
+    body = page_body(*(SOUND | posting for posting in postings))
     lake.raw.land(frame(spark, schemas.PAGE, [(1, 1, at("2026-06-24"), body), (2, 2, at("2026-06-24"), "")]))
     with pytest.raises(stages.QualityError, match="required_fields"):
         Workflow(lake, "run-1", fail_on_error=True).run_from_raw(lake.raw.dates())
@@ -84,7 +85,8 @@ def test_only_new_discoveries_are_loaded_and_only_once(spark, lake):
         ("missing", None),
         (None, "2026-06-03"),
     ]
-    lake.bronze.overwrite(frame(spark, schemas.BRONZE, [{"id": key, "discovered_at": time} for key, time in discoveries]))
+    rows = [{"id": key, "discovered_at": time} for key, time in discoveries]
+    lake.bronze.overwrite(frame(spark, schemas.BRONZE, rows))
 
     applied = incremental.load_new_discoveries(lake).select("job_id", "merge_action")
     assert_same_rows(applied, [("stored", "update"), ("west", "insert"), ("padded", "insert")])
@@ -97,7 +99,8 @@ def test_refreshed_demand_equals_a_rebuild_and_a_repeated_batch_changes_nothing(
     lake.silver.overwrite(silver(spark, [{"job_id": "twice", "technologies": "cobol,sql"}] * 2 + ["sql"]))
     batch = silver(spark, [{"job_id": "twice", "technologies": "rust,rust"}, {"job_id": "new", "technologies": "sql"}])
 
-    assert_same_rows(incremental.refresh_skill_demand(lake, batch, "first"), [("cobol", 2, 0), ("rust", 0, 4), ("sql", 3, 2)])
+    changes = incremental.refresh_skill_demand(lake, batch, "first")
+    assert_same_rows(changes, [("cobol", 2, 0), ("rust", 0, 4), ("sql", 3, 2)])
     assert_same_rows(incremental.refresh_skill_demand(lake, batch, "again"), [("rust", 4, 4), ("sql", 2, 2)])
     assert_same_rows(lake.gold("skill_demand").read(), gold.skill_demand(lake.silver.read()))
 
@@ -111,10 +114,14 @@ def test_sound_and_quarantined_rows_together_are_the_input(spark, tiny_data):
 def test_a_bad_batch_is_held_whole_and_never_reaches_silver(spark, lake):
     failing = {**SOUND, "company": None}
     published = [delivery(1, "2026-06-01", "a", **SOUND), delivery(2, "2026-06-01", "b", **failing)]
-    held = [delivery(n, "2026-06-02", key, **fields) for n, key, fields in [(3, "a", failing), (4, None, SOUND), (5, "c", SOUND)]]
+    held = [
+        delivery(3, "2026-06-02", "a", **failing),
+        delivery(4, "2026-06-02", None, **SOUND),
+        delivery(5, "2026-06-02", "c", **SOUND),
+    ]
     feed = frame(spark, schemas.DELIVERY, published + held + held)
 
-    verdicts = quality_gates.load_gated_batches(lake, feed, max_failing_percent=50).withColumn("batch_date", F.day("batch_date"))
-    assert_same_rows(verdicts, [(1, 2, 1, "published", 2), (2, 3, 2, "held", 2)])
+    verdicts = quality_gates.load_gated_batches(lake, feed, max_failing_percent=50)
+    assert_same_rows(verdicts, [(date(2026, 6, 1), 2, 1, "published", 2), (date(2026, 6, 2), 3, 2, "held", 2)])
     assert_same_rows(lake.silver.read().select("job_id", "company"), [("a", "Acme"), ("b", None)])
     assert_same_rows(lake.table("held_deliveries").read(), frame(spark, schemas.DELIVERY, held))

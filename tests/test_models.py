@@ -27,7 +27,8 @@ def test_salaries_are_learned_from_plausible_earlier_rows_only(spark, lake):
     train = [paid("t", EARLY, 150e3, country="High")] * 200 + [paid("t", EARLY, 50e3, country="Low")] * 200
     hourly = [paid("t", EARLY, 70.0, country="High")] * 20
     later = [paid("later", LATE, 300e3, country="Low")] * 100
-    rows = silver(spark, train + hourly + later + [paid("silent", None, None, country="HIGH "), paid("unseen", None, None)])
+    unstated = [paid("silent", None, None, country="HIGH "), paid("unseen", None, None)]
+    rows = silver(spark, train + hourly + later + unstated)
 
     stored = publish_predictions(lake, "pay", salary.estimate_salaries(rows), salary.error_report)
     estimates = {row["job_id"]: row["estimated_salary"] for row in dicts(stored)}
@@ -39,7 +40,8 @@ def test_salaries_are_learned_from_plausible_earlier_rows_only(spark, lake):
 @pytest.mark.parametrize("copies, estimate", [(0, 1234.0), (1, 80e3), (50, 80e3)])
 def test_salaries_are_estimated_with_little_or_nothing_to_learn_from(spark, copies, estimate):
     rows = silver(spark, [paid("t", EARLY, 80e3)] * copies + [paid("later", LATE, 5e3)])
-    assert_same_rows(salary.estimate_salaries(rows, fallback=1234).select("estimated_salary"), [(estimate,)] * (copies + 1))
+    estimates = salary.estimate_salaries(rows, fallback=1234)
+    assert_same_rows(estimates.select("estimated_salary"), [(estimate,)] * (copies + 1))
 
 
 def test_seniority_is_read_from_the_end_of_a_long_description(spark):
@@ -66,8 +68,9 @@ def test_segments_follow_the_stacks(spark):
 
 def test_a_steady_rise_is_extended_whatever_came_after_the_cutoff(spark):
     months = [at(f"{2025 + month // 12}-{month % 12 + 1:02}-15") for month in range(2, 15)]
-    rows = [{"technologies": "rust", "date_posted": month} for month, n in zip(months, [*range(1, 13), 99]) for _ in range(n)]
-    expected = [("rust", date(2026, 3 + ahead, 1), 6.5, actual, 13.0 + ahead) for ahead, actual in enumerate([99, 0, 0])]
+    posted = [month for month, jobs in zip(months, [*range(1, 13), 99]) for _ in range(jobs)]
+    rows = [{"technologies": "rust", "date_posted": month} for month in posted]
+    expected = [("rust", date(2026, 3 + n, 1), 6.5, actual, 13.0 + n) for n, actual in enumerate([99, 0, 0])]
     assert_same_rows(forecast.forecast_demand(silver(spark, rows)), expected)
 
 
@@ -99,7 +102,8 @@ def test_the_learning_path_goes_on_through_steps_that_unlock_nothing(spark):
 
 
 def test_a_job_is_ranked_by_its_best_row(spark):
-    rows = [{"job_id": key, "technologies": listed} for key, listed in [("x", "a,z"), ("x", "a"), ("y", "a,b"), ("w", "b,z")]]
+    jobs = [("x", "a,z"), ("x", "a"), ("y", "a,b"), ("w", "b,z")]
+    rows = [{"job_id": key, "technologies": listed} for key, listed in jobs]
     people = frame(spark, schemas.SKILL_PROFILE, [(1, ["a", "b"]), (2, ["z"]), (3, [])])
     expected = [(1, 1, "y", 2, 1.0), (1, 2, "x", 1, 1.0), (2, 1, "w", 1, 0.5), (2, 2, "x", 1, 0.5)]
     assert_same_rows(profiles.top_jobs(people, silver(spark, rows), length=2), expected)

@@ -1,5 +1,7 @@
 """Decoding and archiving pages. The broken JSON is made up for the tests."""
 
+import json
+import random
 from datetime import date
 
 from hirescope import schemas
@@ -43,12 +45,38 @@ def test_only_a_whole_json_object_is_readable(spark):
     assert pages.flatten_postings(rows).count() == 1
 
 
+def test_randomly_damaged_pages_are_judged_as_a_strict_parser_judges_them(spark):
+    chance = random.Random(4)
+
+    def damaged() -> str:
+        text = '{"data":[{"id":1,"tags":["a","b"]},null],"metadata":{"next_cursor":"c"}}'
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text))
+            text = text[:place] + chance.choice(["", *'{}[],:"\\x1 \n']) + text[place + chance.randint(0, 1) :]
+        return text
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    bodies = [damaged() for _ in range(10_000)]
+    unreadable = pages.unreadable_pages(page_rows(spark, *bodies))
+    assert_same_rows(unreadable.select("body"), [(body,) for body in bodies if not is_object(body)])
+
+
 def test_the_newest_copy_goes_by_time_page_file_and_position(spark):
     def page(file_id: int, number: int, time: str, *ids: str) -> tuple:
         postings = ({"id": key, "url": f"{file_id}/{position}"} for position, key in enumerate(ids))
         return file_id, number, at(f"2026-06-24T{time}"), page_body(*postings)
 
-    rows = [page(9, 5, "08:00", "a"), page(8, 1, "09:00", "a", "b"), page(2, 2, "09:00", *"bcdd"), page(3, 2, "09:00", "c")]
+    rows = [
+        page(9, 5, "08:00", "a"),
+        page(8, 1, "09:00", "a", "b"),
+        page(2, 2, "09:00", "b", "c", "d", "d"),
+        page(3, 2, "09:00", "c"),
+    ]
     newest = pages.to_bronze(frame(spark, schemas.PAGE, rows))
     assert_same_rows(newest.select("id", "url"), [("a", "8/0"), ("b", "2/0"), ("c", "3/0"), ("d", "2/3")])
 

@@ -63,4 +63,6 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, tiny_data, postings, pla
 
 @pytest.mark.parametrize("reader", [pages.flatten_postings, pages.to_bronze, pages.audit_pages, pages.schema_drift])
 def test_a_page_and_a_posting_are_each_decoded_once(spark, tiny_data, plan_of, reader):
-    assert plan_of(reader(read_input(spark, tiny_data, "raw_pages"))).count("from_json(") == 2
+    plan = plan_of(reader(read_input(spark, tiny_data, "raw_pages")))
+    decodings = re.findall(r"from_json\((?!StructField\(complete,)", plan)
+    assert len(decodings) == 2 and plan.count("from_json(StructField(complete,") == 1

@@ -59,7 +59,8 @@ def data(request, spark, data_root, tiny_data, tmp_path_factory) -> Iterator[Dat
 
     cases = (item.callspec.params for item in request.session.items if item.originalname == "test_query")
     with ThreadPoolExecutor(4) as pool:
-        yield Dataset(kind, folder, {case["name"]: pool.submit(run, case["name"]) for case in cases if case["data"] == kind})
+        running = {case["name"]: pool.submit(run, case["name"]) for case in cases if case["data"] == kind}
+        yield Dataset(kind, folder, running)
         pool.shutdown(cancel_futures=True)
 
 
@@ -129,7 +130,8 @@ def check_approx_salary_quantiles(result, data):
         ordered = sorted(paid[skill])
         assert estimates == sorted(estimates)
         for quantile, estimate in zip((0.1, 0.5, 0.9), estimates):
-            low, high = max(math.floor((quantile - 0.01) * count), 1), min(math.ceil((quantile + 0.01) * count) + 1, count)
+            low = max(math.floor((quantile - 0.01) * count), 1)
+            high = min(math.ceil((quantile + 0.01) * count) + 1, count)
             assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
@@ -191,7 +193,8 @@ def check_seniority_predictions(result, data):
 def check_skill_completion(result, data):
     trained = Counter(skill for row in data.silver if is_training_row(row) for skill in row["skills"])
     held_out = [row for row in data.silver if not is_training_row(row) and len(row["skills"]) >= 3]
-    assert_same_rows(result.select(["job_id", "hidden_skill"]), [(row["job_id"], row["skills"][-1]) for row in held_out])
+    puzzles = [(row["job_id"], row["skills"][-1]) for row in held_out]
+    assert_same_rows(result.select(["job_id", "hidden_skill"]), puzzles)
 
     shown = defaultdict(list)
     for row in held_out:
@@ -203,7 +206,8 @@ def check_skill_completion(result, data):
 
     if data.is_large_enough_to_learn_from:
         popular = sorted(trained, key=lambda skill: (-trained[skill], skill))
-        baseline = sum(row["skills"][-1] in [s for s in popular if s not in row["skills"][:-1]][:10] for row in held_out)
+        lists = (row["skills"] for row in held_out)
+        baseline = sum(hidden in [skill for skill in popular if skill not in known][:10] for *known, hidden in lists)
         assert sum(result["hit"].to_pylist()) >= 1.2 * baseline
 
 
@@ -213,7 +217,8 @@ def check_posting_segments(result, data):
         return sum(count - count**2 / len(rows) for count in counts.values())
 
     rows = dicts(result)
-    assert_same_rows(result.drop_columns("segment"), [(r["job_id"], sorted(r["skills"])) for r in data.silver if r["skills"]])
+    with_skills = [(row["job_id"], sorted(row["skills"])) for row in data.silver if row["skills"]]
+    assert_same_rows(result.drop_columns("segment"), with_skills)
     assert {row["segment"] for row in rows} <= set(range(12))
     assert len({(*row["skills"], row["segment"]) for row in rows}) == len({tuple(row["skills"]) for row in rows})
     if data.is_large_enough_to_learn_from:
@@ -225,25 +230,29 @@ def check_skill_demand_forecast(result, data):
     monthly = Counter((skill, row["date_posted"].date().replace(day=1)) for row in dated for skill in row["skills"])
     history = Counter(skill for skill, month in monthly.elements() if date(2025, 3, 1) <= month < date(2026, 3, 1))
     months = [date(2026, month, 1) for month in (3, 4, 5)]
-    expected = [(s, month, jobs / 12, monthly[s, month]) for s, jobs in history.items() if jobs >= 24 for month in months]
+    established = [skill for skill, jobs in history.items() if jobs >= 24]
+    expected = [(skill, month, history[skill] / 12, monthly[skill, month]) for skill in established for month in months]
     assert_same_rows(result.drop_columns("forecast_jobs"), expected)
     rows = dicts(result)
     assert all(0 <= row["forecast_jobs"] < math.inf for row in rows)
     if data.is_large_enough_to_learn_from:
-        error, baseline = (sum(abs(row[name] - row["actual_jobs"]) for row in rows) for name in ("forecast_jobs", "baseline_jobs"))
+        error = sum(abs(row["forecast_jobs"] - row["actual_jobs"]) for row in rows)
+        baseline = sum(abs(row["baseline_jobs"] - row["actual_jobs"]) for row in rows)
         assert error <= 0.9 * baseline
 
 
 def check_profile_skill_recommender(result, data):
     profiles, market = known_skills(data), set().union(*data.baskets)
-    assert_same_rows(result.select(["profile_id", "rank"]), [(profile, n) for profile in profiles for n in range(1, 11)])
+    ten_each = [(profile, rank) for profile in profiles for rank in range(1, 11)]
+    assert_same_rows(result.select(["profile_id", "rank"]), ten_each)
     advice = {(profile, skill) for profile, _, skill, _ in tuples(result)}
     assert len(advice) == result.num_rows
     assert all(skill in market - profiles[profile] for profile, skill in advice)
 
 
 def check_skill_substitutes(result, data):
-    together, jobs = brute_force.pair_counts(data.baskets), Counter(skill for basket in data.baskets for skill in basket)
+    together = brute_force.pair_counts(data.baskets)
+    jobs = Counter(skill for basket in data.baskets for skill in basket)
     assert result.num_rows or not data.is_large_enough_to_learn_from
     for skill, rank, substitute, score, similarity, overlap in tuples(result):
         assert skill != substitute and 1 <= rank <= 5 and 0.5 <= score <= similarity <= 1 + 1e-9
@@ -252,7 +261,7 @@ def check_skill_substitutes(result, data):
 
 def check_substitute_coverage(result, data):
     profile = set(defaults.PROFILE)
-    plain = [(row["job_id"], len(profile.intersection(row["skills"])) / max(len(row["skills"]), 1)) for row in data.silver]
+    plain = [(row["job_id"], len(profile & set(row["skills"])) / max(len(row["skills"]), 1)) for row in data.silver]
     assert_same_rows(result.select(["job_id", "coverage"]), plain)
     for _, substituted, coverage, credited in tuples(result):
         assert coverage < credited <= 1 if substituted else credited == coverage

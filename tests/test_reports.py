@@ -87,7 +87,8 @@ def test_rows_without_an_id_count_as_one_role_job_and_as_no_gap_or_pair(spark, p
     rows = postings.unionByName(silver(spark, [{"job_title": "Data Engineer", "technologies": "kafka,rust"}] * 2))
     assert gold.skill_demand(rows).first() == ("kafka", 8)
     assert_same_rows(gold.co_occurrence(rows), gold.co_occurrence(postings))
-    assert_same_rows(gold.recommendations(rows), [("kafka", 5, 100.0), ("dbt", 2, 40.0), ("SQL", 1, 20.0), ("rust", 0, 0.0)])
+    expected = [("kafka", 5, 100.0), ("dbt", 2, 40.0), ("SQL", 1, 20.0), ("rust", 0, 0.0)]
+    assert_same_rows(gold.recommendations(rows), expected)
 
 
 def test_quality_report(postings):

@@ -48,7 +48,8 @@ def test_newest_row_is_whole_and_ties_go_by_content(spark):
 
 
 def test_a_group_cut_into_slices_is_numbered_like_a_window(strained):
-    rows = frame(strained, "key string, n int", [(key, n) for n, key in enumerate([None] * 30 + ["hot"] * 200 + [*"abcxyz"])])
+    keys = [None] * 30 + ["hot"] * 200 + [*"abcxyz"]
+    rows = frame(strained, "key string, n int", [(key, n) for n, key in enumerate(keys)])
     placed = sequences.in_sequence(sequences.into_slices(rows, ["key"], ["n"]), ["key"], ["n"], carry=["n"])
     assert placed.where("key = 'hot'").select(sequences.SLICE).distinct().count() == 4
 
@@ -67,7 +68,10 @@ def test_quantiles_are_exact(strained, rows):
         groups[key].append(value)
     wanted = {"least": 0.0, "lower": 0.25, "median": 0.5, "most": 1.0}
     values = frame(strained, "key string, value double", [*rows, ("a", None), ("none", None)])
-    expected = [(key, len(v), sum(v) / len(v), *np.quantile(v, [*wanted.values()]).tolist()) for key, v in groups.items()]
+    expected = [
+        (key, len(group), sum(group) / len(group), *np.quantile(group, [*wanted.values()]).tolist())
+        for key, group in groups.items()
+    ]
     assert_same_rows(sequences.exact_quantiles(values, ["key"], "value", wanted), expected)
 
 
@@ -75,7 +79,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = [(f"c{n:04}", f"c{n + 1:04}") for n in range(150)]
     star = [("s0500", f"s{n:04}") for n in range(1000)]
     found = graphs.connected_components(frame(spark, "source string, target string", chain + star + [("x", "x")]))
-    assert_same_rows(found, [(f"c{n:04}", "c0000", 151) for n in range(151)] + [(leaf, "s0000", 1000) for _, leaf in star])
+    expected = [(f"c{n:04}", "c0000", 151) for n in range(151)] + [(leaf, "s0000", 1000) for _, leaf in star]
+    assert_same_rows(found, expected)
 
 
 def test_basket_pairs_equal_a_self_join_also_across_blocks(spark):
@@ -83,7 +88,8 @@ def test_basket_pairs_equal_a_self_join_also_across_blocks(spark):
     rows = [(chance.choice(["hot", f"b{n}"]), chance.sample("abcdefghijklmn", chance.randint(0, 5))) for n in range(60)]
     mentions = [(basket, item) for basket, items in rows for item in items]
     expected = Counter((a, b) for one, a in mentions for other, b in mentions if one == other and a < b)
-    counted = pairs.count_pairs_in_baskets(frame(spark, "id string, items array<string>", rows), "id", F.col("items"), block=3)
+    baskets = frame(spark, "id string, items array<string>", rows)
+    counted = pairs.count_pairs_in_baskets(baskets, "id", F.col("items"), block=3)
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 

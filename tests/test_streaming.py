@@ -41,7 +41,8 @@ def test_an_older_page_never_replaces_a_newer_copy(stream):
         return number, 1, at(time), page_body(*({"id": key} for key in ids))
 
     late = [page(2, "2026-06-20", "a", "b", None), (3, 1, at("2026-06-20"), "")]
-    lake = stream(upserts.ingest_pages, [page(1, "2026-06-25", "a")], late, [page(4, "2026-06-21", "b")], schema=schemas.PAGE)
+    batches = [page(1, "2026-06-25", "a")], late, [page(4, "2026-06-21", "b")]
+    lake = stream(upserts.ingest_pages, *batches, schema=schemas.PAGE)
     assert_same_rows(upserts.live_bronze(lake).read().select("id", "file_id"), [("a", 1), ("b", 4)])
     assert_same_rows(lake.table("rejected/pages").read().select("file_id"), [(3,)])
     assert_same_rows(lake.table("rejected/postings").read().select("file_id", "position"), [(2, 2)])
@@ -65,7 +66,10 @@ def test_a_late_delivery_never_replaces_a_newer_one(stream):
 
 def test_an_edit_withdraws_skills_and_a_stale_copy_adds_none(stream):
     first = [delivery(1, "2026-06-02", "a", technology_slugs=["sql", "cobol"])]
-    edits = [delivery(2, "2026-06-03", "a", technology_slugs=["sql, rust"]), delivery(3, "2026-06-03", "b", technology_slugs=["sql"])]
+    edits = [
+        delivery(2, "2026-06-03", "a", technology_slugs=["sql, rust"]),
+        delivery(3, "2026-06-03", "b", technology_slugs=["sql"]),
+    ]
     stale = [delivery(4, "2026-06-01", "a", technology_slugs=["perl"]), *first, *edits]
     lake = stream(counts.track_skill_demand, first, edits, stale)
     assert_same_rows(counts.live_skill_demand(lake).read(), [("sql", 2), ("rust", 1)])
@@ -73,7 +77,8 @@ def test_an_edit_withdraws_skills_and_a_stale_copy_adds_none(stream):
 
 def test_windows_count_a_posting_once_across_batches(stream):
     first, second = delivery(1, "2026-06-02T00:00", "a"), delivery(2, "2026-06-02T05:59", "a", remote=True)
-    lake = stream(counts.track_country_windows, [first], [first, second], [second, delivery(3, "2026-06-02T03:00", None)])
+    nameless = delivery(3, "2026-06-02T03:00", None)
+    lake = stream(counts.track_country_windows, [first], [first, second], [second, nameless])
     starts = ["2026-06-01T06:00", "2026-06-01T12:00", "2026-06-01T18:00", "2026-06-02T00:00"]
     assert_same_rows(counts.live_country_windows(lake).read(), [(at(start), None, 3, 1, 1, 0) for start in starts])
 
@@ -87,7 +92,8 @@ def test_a_late_violation_changes_an_earlier_days_verdict(stream):
 
 def test_a_posting_is_announced_with_the_first_batch_that_holds_it(stream):
     second = [delivery(2, "2026-06-01", "a"), delivery(8, "2026-06-08", "b"), delivery(3, "2026-06-01", None)]
-    lake = stream(alerts.announce_postings, [delivery(9, "2026-06-09", "a")] * 2, second, [delivery(1, "2020-01-01", "b")])
+    first, third = [delivery(9, "2026-06-09", "a")] * 2, [delivery(1, "2020-01-01", "b")]
+    lake = stream(alerts.announce_postings, first, second, third)
     assert_same_rows(alerts.announcements(lake).read().select("id", "delivery_id"), [("a", 9), ("b", 8)])
 
 
@@ -106,7 +112,8 @@ def test_a_late_delivery_joins_the_bursts_on_either_side(stream):
     def seen(number: int, time: str, key: str, company: str = "Acme") -> dict:
         return delivery(number, f"2026-06-{time}", key, company=company)
 
-    first = [seen(1, "01T00:00", "a"), seen(2, "05T00:00", "a"), seen(3, "05T12:00", "a"), seen(4, "05T00:00", "z", "Bolt")]
+    first = [seen(1, "01T00:00", "a"), seen(2, "05T00:00", "a"), seen(3, "05T12:00", "a")]
+    first.append(seen(4, "05T00:00", "z", company="Bolt"))
     bridge = seen(5, "05T06:00", "b")
     lake = stream(bursts.track_hiring_bursts, first, [bridge], [bridge, seen(6, "05T18:00:01", "a")])
     expected = [

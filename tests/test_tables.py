@@ -11,6 +11,7 @@ from hirescope.schemas import LONG, TEXT, record
 from hirescope.sources.catalog import publish_view
 from hirescope.sources.table import Table
 from tests.comparing import assert_same_rows
+from tests.conftest import LARGE_DATA_SETTINGS, session_with
 from tests.rows import frame
 
 SCHEMA = record(key=TEXT, value=LONG)
@@ -25,9 +26,11 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "a table"), SCHEMA)
 
 
-def test_upsert_takes_nulls_keeps_repeats_and_deletes_nothing(either):
-    stored = rows(either, ("a", 1), ("b", 2), ("b", 3), (None, 4))
-    batch = rows(either, ("b", None), ("c", 5), (None, 6))
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "60", "0"], ids=["rows fit", "keys fit", "nothing fits"])
+def test_upsert_takes_nulls_keeps_repeats_and_deletes_nothing(spark, broadcast_bytes):
+    session = session_with(spark, {**LARGE_DATA_SETTINGS, "spark.hirescope.broadcastBytes": broadcast_bytes})
+    stored = rows(session, ("a", 1), ("b", 2), ("b", 3), (None, 4))
+    batch = rows(session, ("b", None), ("c", 5), (None, 6))
     keyed = [("a", 1), ("b", None), ("b", None), ("c", 5)]
     assert_same_rows(upsert(stored, batch, ["key"]), [*keyed, (None, 4), (None, 6)])
 
@@ -54,6 +57,14 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(strained, tmp_path):
     assert table.unused_files() == replaced
 
 
+def test_small_files_are_packed_together_by_a_later_write(spark, table):
+    many = spark.range(70, numPartitions=70).selectExpr("'a' AS key", "id AS value")
+    table.append(many)
+    table.append(rows(spark, ("b", 0)))
+    assert len(table.data_files()) <= 2
+    assert_same_rows(table.read(), [("a", n) for n in range(70)] + [("b", 0)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.overwrite(rows(spark, ("a", 1)))
     failing = spark.range(8).select(F.lit("b").alias("key"), F.expr("if(id = 7, raise_error('lost'), id) AS value"))
