@@ -22,7 +22,8 @@ def upsert_into(
     if table.has(stamp):
         return
     if not table.exists():
-        table.append((batch.frame if isinstance(batch, Lookup) else batch).select(*table.read().columns), stamp)
+        rows = batch.frame if isinstance(batch, Lookup) else batch
+        table.append(rows.select(*(table.schema or rows.schema).names), stamp)
         return
     batch = Lookup.of(batch)
     table.rewrite(

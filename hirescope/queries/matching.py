@@ -103,6 +103,21 @@ def skill_learning_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_fit.learning_path(read_input(spark, data_dir, "silver_jobs"))
 
 
+SKILL_LEARNING_PATH_SQL = f"""
+WITH RECURSIVE gaps AS MATERIALIZED (
+    SELECT list_filter({sql.SKILLS}, lambda s: s NOT IN {sql.PROFILE}) AS lacking
+    FROM silver_jobs WHERE len({sql.SKILLS}) > 0),
+wanted AS MATERIALIZED (SELECT lacking, unnest(lacking) AS candidate FROM gaps),
+path (step, skill, unlocked_jobs, covered_jobs, learned) AS (
+    SELECT 0, NULL::VARCHAR, 0::BIGINT, count(*), []::VARCHAR[] FROM gaps WHERE len(lacking) = 0
+    UNION ALL
+    SELECT step + 1, candidate, count(*) FILTER (list_has_all(list_append(learned, candidate), lacking)) AS gain,
+           covered_jobs + gain, list_append(learned, candidate)
+    FROM path JOIN wanted ON candidate NOT IN learned WHERE step < 10 GROUP BY step, candidate, covered_jobs, learned
+    QUALIFY row_number() OVER (ORDER BY gain DESC, candidate) = 1)
+SELECT step, skill, unlocked_jobs, covered_jobs FROM path WHERE step > 0"""
+
+
 def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every job, up to five others that ask for much the same skills."""
     return most_similar_jobs(read_input(spark, data_dir, "silver_jobs"))

@@ -84,6 +84,19 @@ def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_network.skill_centrality(read_input(spark, data_dir, "silver_jobs"))
 
 
+SKILL_CENTRALITY_SQL = f"""
+WITH RECURSIVE links AS MATERIALIZED (
+    SELECT source, target, together / sum(together) OVER (PARTITION BY source) AS part,
+           count(DISTINCT source) OVER () AS skills
+    FROM {sql.SKILL_LINKS}),
+scores (iteration, skill, degree, score) AS (
+    SELECT 0, source, count(*), 1 / skills FROM links GROUP BY source, skills
+    UNION ALL
+    SELECT iteration + 1, target, count(*), 0.15 / skills + 0.85 * sum(score * part)
+    FROM scores JOIN links ON source = skill WHERE iteration < 20 GROUP BY iteration, target, skills)
+SELECT skill, degree, score FROM scores WHERE iteration = 20"""
+
+
 def skill_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills grouped into stacks by chains of strong co-occurrence."""
     return skill_network.skill_stacks(read_input(spark, data_dir, "silver_jobs"))
@@ -105,6 +118,19 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_sets.frequent_skill_sets(read_input(spark, data_dir, "silver_jobs"))
 
 
+FREQUENT_SKILL_SETS_SQL = f"""
+WITH RECURSIVE mentions AS MATERIALIZED (
+    SELECT row_id, skill, (SELECT count(*) FROM silver_jobs) AS total FROM {sql.MENTIONS}),
+holders (row_id, skill_set, set_size, last_skill, all_rows) AS (
+    SELECT row_id, skill, 1, skill, total FROM mentions
+    UNION ALL
+    SELECT row_id, skill_set || ',' || skill, set_size + 1, skill, total
+    FROM holders JOIN mentions USING (row_id) WHERE skill > last_skill
+    QUALIFY count(*) OVER (PARTITION BY skill_set, skill) >= greatest(10, total / 200))
+SELECT skill_set, set_size, count(*) AS job_count, count(*) / all_rows AS support
+FROM holders WHERE set_size > 1 GROUP BY skill_set, set_size, all_rows"""
+
+
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common skill pairs, found with a sketch of bounded size."""
     return skill_sets.approx_frequent_pairs(read_input(spark, data_dir, "silver_jobs"))

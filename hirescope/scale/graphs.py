@@ -9,6 +9,7 @@ from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.session import checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_EDGES_PER_TASK = 25_000
 
 
 def both_ways(edges: DataFrame, source: str = "source", target: str = "target") -> DataFrame:
@@ -67,11 +68,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Scores start equal and sum to 1. While the nodes fit a broadcast, which also bounds any node's links, the links
     are partitioned by target once and no iteration shuffles. Beyond that, each iteration is a salted join.
     """
-    links = both_ways(checkpoint(edges))
+    stored = Lookup.of(edges)
+    links = both_ways(stored.frame)
     totals = F.count("*").alias("degree"), F.sum("weight").alias("strength")
     nodes = Lookup.of(links.groupBy("source").agg(*totals))
     if nodes.fits_broadcast:
-        links = links.repartition("target").persist()
+        # Cached partitions are not merged at run time, so a small graph is given few.
+        configured = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        links = links.repartition(min(configured, stored.row_count // _EDGES_PER_TASK + 1), "target").persist()
 
     uniform = 1 / max(nodes.row_count, 1)
     received = ((1 - damping) * uniform + damping * F.sum(F.col("weight") * F.col("per_weight"))).alias("score")

@@ -24,8 +24,9 @@ def count_pairs_in_baskets(rows: DataFrame, basket: str, items: Column, block: i
     """``(first, second, together)`` where a basket may span rows: its rows with one item times its rows with the other.
 
     That is what a self-join on ``basket`` would count, but rows are never paired: a basket is first reduced to
-    one tally per item, so a million copies cost no more than one. The tallies are cut into blocks, and a basket
-    of several blocks has its block pairs spread over the cluster.
+    one tally per item, so a million copies cost no more than one. Only those tallies are put in order, and they
+    number about the square root of the pairs they yield. They are cut into blocks, and a basket of several blocks
+    has its block pairs spread over the cluster.
     """
     tallies = rows.select(basket, F.explode(items).alias("item")).groupBy(basket, "item").count()
     in_order = Window.partitionBy(basket).orderBy("item")

@@ -55,7 +55,7 @@ def post(url: str, payload: bytes, headers: Mapping[str, str], timeout: float) -
 
 def token_from_environment(variable: str) -> Callable[[], str]:
     """Read the bearer token from each executor's own environment, so that it is never sent with a task."""
-    return lambda: os.environ[variable].strip()
+    return lambda: os.environ[variable]
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class HttpService:
 
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            headers = {"Authorization": f"Bearer {self.token()}", "Content-Type": "application/json"}
+            headers = self._headers()
             for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                 rows = batch.slice(start, _ANSWERS_IN_MEMORY)
                 answers = [self._answer(request, headers) for request in rows.to_pylist()]
@@ -86,6 +86,13 @@ class HttpService:
                     rows = rows.append_column(name, pa.array([answer[name] for answer in answers], kind))
                 yield rows
 
+    def _headers(self) -> dict[str, str]:
+        token = self.token().strip()
+        if not (token.isascii() and token.isprintable()):
+            # The HTTP library would refuse it too, but would quote it in the error and so in the logs.
+            raise ValueError("the token has characters that a header cannot carry")
+        return {"Authorization": f"Bearer {token}", "Content-Type": "application/json"}
+
     def _answer(self, request: dict, headers: Mapping[str, str]) -> dict:
         # The service's names for the title filter, the page size and the cursor.
         fields = {

@@ -55,6 +55,10 @@ class Table:
         self._on_write = on_write
         self._last_seen = _Version(schema=schema)
 
+    @property
+    def schema(self) -> StructType | None:
+        return self._current().schema
+
     def exists(self) -> bool:
         return self._current().number > 0
 
@@ -77,16 +81,17 @@ class Table:
         return sorted(written - set(self.data_files()))
 
     def adopt(self, parquet_path: str) -> None:
-        """Start the table from an existing Parquet file or flat folder, without copying or ever changing it."""
+        """Start the table from existing Parquet data, which is never changed. Only partitioned data is copied."""
         version = self._current()
         if version.number:
             raise FileExistsError(f"{self.path} already holds a table")
-        if self._files.folders(parquet_path):
-            raise ValueError(f"{parquet_path} has subfolders; read it with Spark and use overwrite")
         if not self._files.exists(parquet_path):
             raise FileNotFoundError(parquet_path)
         schema = version.schema or self.spark.read.parquet(parquet_path).schema
-        self._publish(version, schema, self._files.sizes(parquet_path), None)
+        if self._files.folders(parquet_path):
+            self.overwrite(self.spark.read.schema(schema).parquet(parquet_path).select(*schema.names))
+        else:
+            self._publish(version, schema, self._files.sizes(parquet_path), None)
 
     def overwrite(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         version = self._current()

@@ -27,7 +27,7 @@ def profile_alerts(lake: Lake) -> Table:
 def announce_postings(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
     """Append each posting to ``announcements`` when the feed first shows it."""
     table = announcements(lake)
-    new = first_arrivals(identified(feed).select(*table.read().columns), ["id"])
+    new = first_arrivals(identified(feed).select(*table.schema.names), ["id"])
     return _append_to(lake, table, "announce_postings", new, trigger)
 
 
@@ -38,7 +38,7 @@ def alert_profiles(
     table = profile_alerts(lake)
     asked = identified(feed).select("id", "delivery_id", skills(join_slugs()).alias("skills"))
     fits = fitting_profiles(asked, index_profiles(profiles), min_skills, min_percent)
-    new = first_arrivals(fits.select(*table.read().columns), ["profile_id", "id"])
+    new = first_arrivals(fits.select(*table.schema.names), ["profile_id", "id"])
     return _append_to(lake, table, "alert_profiles", new, trigger)
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from hirescope import schemas
 from hirescope.operators import paging
@@ -75,6 +76,13 @@ def test_live_fetch_asks_once_lands_pages_and_stores_no_token(spark, lake, tmp_p
     assert lake.raw.read().select("file_id").distinct().count() == 3
 
 
+def test_a_malformed_token_is_refused_without_being_quoted(spark):
+    service = HttpService(URL, lambda: f"{TOKEN}\n{TOKEN}", connections=1)
+    with pytest.raises(PythonException, match="cannot carry") as refusal:
+        paging.walk_cursors(paging.title_searches(spark, ["Data Engineer"]), service)
+    assert TOKEN not in str(refusal.value)
+
+
 class Response(io.BytesIO):
     status = 200
 

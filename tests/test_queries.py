@@ -66,14 +66,15 @@ def data(request, spark, data_root, tiny_data, tmp_path_factory) -> Iterator[Dat
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(data: Dataset, name: str):
-    """A query gives the rows of its SQL or, where it has none, passes the ``check_<name>`` function below."""
-    result = data.results[name].result()
-    if statement := sql_of(name):
+    """A query gives the rows of its SQL and passes its ``check_<name>`` function below. It must have at least one."""
+    result, statement, check = data.results[name].result(), sql_of(name), globals().get(f"check_{name}")
+    assert statement or check
+    if statement:
         expected = run_sql(statement, data.folder)
         assert result.column_names == expected.column_names
         assert_same_rows(result, expected)
-    else:
-        globals()[f"check_{name}"](result, data)
+    if check:
+        check(result, data)
 
 
 def is_training_row(row: dict) -> bool:

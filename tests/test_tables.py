@@ -65,6 +65,16 @@ def test_small_files_are_packed_together_by_a_later_write(spark, table):
     assert_same_rows(table.read(), [("a", n) for n in range(70)] + [("b", 0)])
 
 
+@pytest.mark.parametrize("partitions", [[], ["key"]], ids=["flat", "partitioned"])
+def test_adopted_data_is_left_as_it_is(spark, table, tmp_path, partitions):
+    source = str(tmp_path / "source")
+    rows(spark, ("a", 1), ("b", 1)).write.parquet(source, partitionBy=partitions)
+    table.adopt(source)
+    upsert_into(table, rows(spark, ("a", 2)), ["key"])
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+    assert_same_rows(spark.read.parquet(source).select("key", "value"), [("a", 1), ("b", 1)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.overwrite(rows(spark, ("a", 1)))
     failing = spark.range(8).select(F.lit("b").alias("key"), F.expr("if(id = 7, raise_error('lost'), id) AS value"))
