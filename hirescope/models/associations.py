@@ -1,6 +1,5 @@
-"""Association rules between skills, used to complete skill lists, advise profiles and find substitutes."""
+"""Association rules between skills, used to complete skill lists and to advise profiles."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +11,6 @@ from hirescope.functions.skills import listed_skills, skills
 from hirescope.models.features import posted_before
 from hirescope.operators.skill_network import skill_counts, skill_links
 from hirescope.scale.lookup import Lookup, lookup_join
-from hirescope.scale.ranking import top_per_group
 from hirescope.scale.totals import row_count
 from hirescope.session import checkpoint
 
@@ -92,7 +90,7 @@ def recommend_skills(profiles: DataFrame, silver: DataFrame, length: int = 10) -
 
 
 def complete_skills(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF, length: int = 10) -> DataFrame:
-    """Learn from rows posted before ``cutoff``, then hide the last skill of each other row with three and guess it."""
+    """Learn from rows posted before ``cutoff``, then guess the last skill of each other row that has three or more."""
     asked = F.col("asked")
     held_out = silver.where(~posted_before(cutoff)).select("job_id", skills().alias("asked")).where(F.size(asked) >= 3)
     # Job ids may repeat, so rows get numbers of their own, which the checkpoint fixes.
@@ -121,61 +119,3 @@ def hit_report(completions: DataFrame) -> DataFrame:
         F.avg(F.col("hit").cast("int")).alias("model_hit_rate"),
         F.avg(F.col("baseline_hit").cast("int")).alias("baseline_hit_rate"),
     )
-
-
-def find_substitutes(silver: DataFrame, length: int = 5, min_jobs: int = 10, min_score: float = 0.5) -> DataFrame:
-    """For each skill in ``min_jobs`` rows, up to ``length`` others that keep the same company but seldom its own.
-
-    ``context_similarity`` is the cosine of the two skills' gains for third skills. ``overlap`` is the share of the
-    rarer skill's rows that hold both, which is high for companions. ``score`` is similarity times (1 - overlap).
-    """
-    model = SkillRules.fit(silver)
-    rules = model.rules.frame.join(model.shares.where(F.col("job_count") >= min_jobs), "skill", "left_semi")
-    gains = F.map_from_entries(F.sort_array(F.collect_list(F.struct("candidate", "gain"))))
-    contexts = rules.groupBy("skill").agg(gains.alias("gains"))
-    contexts = Lookup.of(contexts.withColumn("square", _dot_product(F.col("gains"), F.col("gains"))))
-
-    # Whatever stands in for a skill is pointed to by that skill's own companions, two rules away.
-    onward = model.rules.select("skill", "candidate").renamed(skill="candidate", candidate="target")
-    pairs = lookup_join(rules, onward, ["candidate"]).select(F.col("skill").alias("source"), "target")
-    pairs = pairs.where("source <> target").distinct().join(model.links, ["source", "target"], "left")
-    for end in ("source", "target"):
-        pairs = lookup_join(pairs, contexts.renamed(skill=end, gains=f"{end}_gains", square=f"{end}_square"), [end])
-
-    def length_apart_from(end: str, other: str) -> Column:
-        mutual = F.coalesce(F.col(f"{end}_gains")[F.col(other)], F.lit(0.0))
-        return F.sqrt(F.col(f"{end}_square") - mutual * mutual)
-
-    lengths = length_apart_from("source", "target") * length_apart_from("target", "source")
-    scored = pairs.select(
-        F.col("source").alias("skill"),
-        F.col("target").alias("substitute"),
-        F.try_divide(_dot_product(F.col("source_gains"), F.col("target_gains")), lengths).alias("context_similarity"),
-        F.coalesce(F.col("together") / F.least("source_jobs", "target_jobs"), F.lit(0.0)).alias("overlap"),
-    ).withColumn("score", F.col("context_similarity") * (1 - F.col("overlap")))
-    best = top_per_group(scored, ["skill"], [F.desc("score"), "substitute"], length).where(F.col("score") >= min_score)
-    return best.select("skill", "rank", "substitute", "score", "context_similarity", "overlap")
-
-
-def _dot_product(one: Column, other: Column) -> Column:
-    """Of two sparse vectors, each a map from skill to value."""
-    terms = F.transform_values(one, lambda skill, value: value * F.coalesce(other[skill], F.lit(0.0)))
-    return F.aggregate(F.map_values(terms), F.lit(0.0), lambda total, term: total + term)
-
-
-def credit_substitutes(
-    silver: DataFrame, substitutes: DataFrame, profile: Sequence[str] = defaults.PROFILE
-) -> DataFrame:
-    """Each row's coverage by ``profile``, plain and with a missing skill credited by its best known substitute."""
-    stand_ins = substitutes.where(F.col("substitute").isin(list(profile)) & ~F.col("skill").isin(list(profile)))
-    credits = stand_ins.groupBy("skill").agg(F.max("score").alias("credit"))
-
-    rows = checkpoint(silver.select(F.monotonically_increasing_id().alias("row"), "job_id", "technologies"))
-    mentions = lookup_join(rows.withColumn("skill", F.explode_outer(skills())), credits, ["skill"], "left")
-    known = F.coalesce(F.col("skill").isin(list(profile)).cast("double"), F.lit(0.0))
-    coverage = mentions.groupBy("row", "job_id").agg(
-        F.count("credit").cast("int").alias("substituted_skills"),
-        F.avg(known).alias("coverage"),
-        F.avg(F.coalesce("credit", known)).alias("credited_coverage"),
-    )
-    return coverage.drop("row")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import join_slugs
+from hirescope.scale.lookup import Lookup, lookup_join
 
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
@@ -41,13 +42,16 @@ def key_audit(rows: DataFrame, key: str, required: Sequence[str] = ("job_title",
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each key stored more than once, its rows, and how many of them differ; 1 means mere copies.
 
-    Rows are compared by SHA-256, so 32 bytes per row are shuffled and not whole descriptions.
+    Rows are compared by SHA-256, so 32 bytes per row are shuffled and not whole descriptions. Where few keys
+    repeat, only their rows are hashed.
     """
+    repeated = Lookup.of(rows.groupBy(key).count().where("count > 1"))
+    suspects = lookup_join(rows, repeated, [key], "left_semi") if repeated.fits_broadcast else rows
     # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
     values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*values), _TO_THE_MICROSECOND), 256))
-    per_key = rows.groupBy(key).agg(F.count("*").alias("row_count"), F.count_distinct(digest).alias("distinct_rows"))
-    return per_key.where("row_count > 1")
+    counts = F.count("*").alias("row_count"), F.count_distinct(digest).alias("distinct_rows")
+    return suspects.groupBy(key).agg(*counts).where("row_count > 1")
 
 
 def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import schemas
@@ -11,12 +11,15 @@ from hirescope.functions.times import utc_date
 from hirescope.scale.ranking import newest_per_key
 
 _PAGE_COLUMNS = ("file_id", "page_number", "fetched_at")
+_BRONZE_FIELDS = tuple(schemas.BRONZE.names)
 
 
-def flatten_postings(pages: DataFrame, keep: Sequence[Column | str] = _PAGE_COLUMNS) -> DataFrame:
-    """One row per posting of each readable page: the page's ``keep`` columns, ``position``, and the bronze columns."""
+def flatten_postings(
+    pages: DataFrame, keep: Sequence[str] = _PAGE_COLUMNS, fields: Sequence[str] = _BRONZE_FIELDS
+) -> DataFrame:
+    """One row per posting of each readable page: the page's ``keep`` columns, ``position``, and its ``fields``."""
     texts = pages.select(*keep, F.posexplode(page_json.parse_page("body")["data"]).alias("position", "text"))
-    return _decode(texts, schemas.BRONZE.names)
+    return _decode(texts, fields)
 
 
 def _decode(texts: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hirescope import defaults, schemas
 from hirescope.functions.page_json import parse_page, posting_count
+from hirescope.operators.pages import flatten_postings
+from hirescope.scale.lookup import lookup_join
 from hirescope.session import checkpoint
 from hirescope.sources.listing_service import ListingService
 
@@ -81,3 +83,25 @@ def search_outcomes(requests: DataFrame) -> DataFrame:
         F.coalesce(F.sum("job_count"), F.lit(0)).alias("postings"),
         F.max_by("status_code", "page_number").alias("last_status"),
     )
+
+
+def search_yield(requests: DataFrame, bronze: DataFrame) -> DataFrame:
+    """What each search of ``walk_cursors`` was worth, so that those that only use up the quota can be dropped.
+
+    ``found_jobs`` counts its distinct ids, ``new_jobs`` those not yet in ``bronze``, and ``exclusive_jobs`` the new
+    ones that no other search found.
+    """
+    postings = flatten_postings(obtained_pages(requests), ["search_id"], fields=["id"])
+    found = checkpoint(postings.select("search_id", "id").dropna().distinct())
+    finders = found.groupBy("id").agg(F.count("*").alias("finders"))
+    new = finders.join(bronze.select("id").distinct(), "id", "left_anti")
+    counts = (
+        lookup_join(found, new, ["id"], "left")
+        .groupBy("search_id")
+        .agg(
+            F.count("*").alias("found_jobs"),
+            F.count("finders").alias("new_jobs"),
+            F.count_if(F.col("finders") == 1).alias("exclusive_jobs"),
+        )
+    )
+    return requests.groupBy("search_id").agg(F.count("*").alias("requests")).join(counts, "search_id", "left").fillna(0)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hirescope import defaults
 from hirescope.functions.numbers import percentage
 from hirescope.functions.skills import skills, text_array, title_has
-from hirescope.scale.lookup import Lookup, lookup_join
+from hirescope.scale.lookup import lookup_join
+from hirescope.scale.totals import row_count
 from hirescope.session import checkpoint
 
 _PATH_SCHEMA = pa.schema(
@@ -34,12 +35,20 @@ def role_recommendations(
     return sized.withColumn("demand_percentage", percentage("job_count", "role_jobs"))
 
 
+def numbered_mentions(silver: DataFrame) -> DataFrame:
+    """``(row, job_id, skill)`` for each skill of each row, and once with a null skill for a row without any.
+
+    Job ids may repeat, so rows get numbers of their own, which a checkpoint fixes.
+    """
+    rows = checkpoint(silver.select(F.monotonically_increasing_id().alias("row"), "job_id", "technologies"))
+    return rows.select("row", "job_id", F.explode_outer(skills()).alias("skill"))
+
+
 def weighted_job_matches(silver: DataFrame, profile: Sequence[str] = defaults.PROFILE) -> DataFrame:
     """Each posting's coverage by ``profile``, where a skill found in n of N rows weighs ln(1 + N / n)."""
-    # Job ids may repeat, so rows get numbers of their own, which the checkpoint fixes.
-    rows = Lookup.of(silver.select(F.monotonically_increasing_id().alias("row"), "job_id", "technologies"))
-    mentions = rows.frame.select("row", "job_id", F.explode_outer(skills()).alias("skill"))
-    weights = mentions.groupBy("skill").agg(F.log1p(rows.row_count / F.count("*")).alias("weight")).dropna()
+    mentions = numbered_mentions(silver)
+    counts = mentions.dropna(subset="skill").groupBy("skill").count()
+    weights = counts.select("skill", F.log1p(row_count(silver) / F.col("count")).alias("weight"))
 
     sums = (
         lookup_join(mentions, weights, ["skill"], "left")

@@ -29,26 +29,18 @@ def frequent_skill_sets(silver: DataFrame, min_jobs: int = 10, min_support: floa
     """
     baskets = checkpoint(silver.groupBy(F.sort_array(skills()).alias("later")).agg(F.count("*").alias("jobs")))
     total = baskets.agg(F.sum("jobs")).first()[0] or 0
-    needed = max(min_jobs, math.ceil(Fraction(str(min_support)) * total))
+    needed = max(min_jobs, _rows_needed(min_support, total))
 
     def frequent(holders: DataFrame) -> Lookup:
         counts = holders.groupBy("skill_set").agg(F.sum("jobs").alias("job_count"))
         return Lookup.of(counts.where(F.col("job_count") >= needed))
 
-    def grow(holders: DataFrame) -> DataFrame:
-        return holders.select("*", F.posexplode("later").alias("at", "skill")).select(
-            F.concat_ws(",", "skill_set", "skill").alias("skill_set"),
-            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
-            F.col("skill").alias("last"),
-            "jobs",
-        )
-
-    holders = grow(baskets.withColumn("skill_set", F.lit(None).cast("string")))
+    holders = _grow(baskets.withColumn("skill_set", F.lit(None).cast("string")))
     levels = [frequent(holders)]
     common_skills = levels[0].renamed(skill_set="last")
+    # A frequent set of n + 1 skills has n + 1 frequent subsets of n skills, so fewer than that end the search.
     while len(levels) == 1 or levels[-1].row_count > len(levels):
-        # A frequent set of n + 1 skills has n + 1 frequent subsets of n skills, so fewer than that end the search.
-        extended = grow(lookup_join(holders, levels[-1], ["skill_set"], "left_semi"))
+        extended = _grow(lookup_join(holders, levels[-1], ["skill_set"], "left_semi"))
         holders = lookup_join(extended, common_skills, ["last"], "left_semi")
         levels.append(frequent(holders))
 
@@ -57,8 +49,23 @@ def frequent_skill_sets(silver: DataFrame, min_jobs: int = 10, min_support: floa
     return reduce(DataFrame.unionByName, sized).select("skill_set", "set_size", "job_count", support.alias("support"))
 
 
+def _grow(holders: DataFrame) -> DataFrame:
+    """Extend the ``skill_set`` that each basket holds by each of its ``later`` skills, which becomes the ``last``."""
+    return holders.select("skill_set", "later", "jobs", F.posexplode("later").alias("at", "last")).select(
+        F.concat_ws(",", "skill_set", "last").alias("skill_set"),
+        F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
+        "last",
+        "jobs",
+    )
+
+
+def _rows_needed(support: float, total: int) -> int:
+    """In exact arithmetic, since 0.07 * 100 is a little over 7 in floating point."""
+    return math.ceil(Fraction(str(support)) * total)
+
+
 def approx_frequent_pairs(silver: DataFrame, min_support: float = 0.005, max_error: float = 0.001) -> DataFrame:
-    """The skill pairs in ``min_support`` of all rows, from a frequent-items sketch whose size the data does not set.
+    """The skill pairs in ``min_support`` of all rows, from a sketch that does not grow with their number.
 
     Counts are too high by at most ``max_error`` of all rows, so no frequent pair is missed, and pairs within
     that distance of the threshold may slip in. The sketch is sized from the mean number of pairs per row. Should
@@ -82,5 +89,5 @@ def approx_frequent_pairs(silver: DataFrame, min_support: float = 0.005, max_err
         counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))").select(
             F.substring_index("item", ",", 1), F.substring_index("item", ",", -1), "count"
         )
-    needed = math.ceil(Fraction(str(min_support)) * total)
+    needed = _rows_needed(min_support, total)
     return counts.toDF("skill_1", "skill_2", "approx_count").where(F.col("approx_count") >= needed)

@@ -85,6 +85,23 @@ SELECT search_id, any_value(outcome) AS outcome, count(job_count)::INT AS pages,
 FROM {_REQUESTS} GROUP BY search_id"""
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that each search used, and the new postings that it alone or with others brought in."""
+    requests = paging.walk_cursors(read_input(spark, data_dir, "job_searches"), recorded_service(spark, data_dir))
+    return paging.search_yield(requests, read_input(spark, data_dir, "bronze_jobs"))
+
+
+SEARCH_YIELD_SQL = f"""
+WITH found AS (
+    SELECT search_id, r.page_number, id, id NOT IN (SELECT id FROM bronze_jobs WHERE id IS NOT NULL) AS is_new,
+           count(DISTINCT search_id) OVER (PARTITION BY id) AS finders
+    FROM {_REQUESTS} r LEFT JOIN ({sql.over(PAGE_POSTINGS_SQL, raw_pages=FETCHED_PAGES_SQL)}) ON file_id = response_id)
+SELECT search_id, count(DISTINCT page_number) AS requests, count(DISTINCT id) AS found_jobs,
+       count(DISTINCT id) FILTER (is_new) AS new_jobs,
+       count(DISTINCT id) FILTER (is_new AND finders = 1) AS exclusive_jobs
+FROM found GROUP BY search_id"""
+
+
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages by date, and fingerprint the bodies that are read back."""
     return pages.fingerprints(seeded_lake(spark, data_dir, "raw").raw.read())

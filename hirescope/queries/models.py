@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.models import associations, forecast, salary, segments, seniority
+from hirescope.models import associations, forecast, salary, segments, seniority, substitutes
 from hirescope.plans.scoring import publish_predictions
 from hirescope.sources.inputs import read_input
 from hirescope.sources.lake import Lake
@@ -48,10 +48,10 @@ def profile_skill_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each established skill, the five that most plausibly stand in for it."""
-    return associations.find_substitutes(read_input(spark, data_dir, "silver_jobs"))
+    return substitutes.find_substitutes(read_input(spark, data_dir, "silver_jobs"))
 
 
 def substitute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's coverage by the default profile when a close alternative earns part of a skill's credit."""
     silver = read_input(spark, data_dir, "silver_jobs")
-    return associations.credit_substitutes(silver, associations.find_substitutes(silver))
+    return substitutes.credit_substitutes(silver, substitutes.find_substitutes(silver))

@@ -1,6 +1,9 @@
-"""Making stored tables available by name, to SQL users and dashboards."""
+"""Tables by name: views of stored tables for SQL users and dashboards, and merging into a catalog's own tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
@@ -23,3 +26,10 @@ def publish_gold_views(lake: Lake, database: str, names: Iterable[str]) -> None:
     """Publish each named gold table as ``<database>.<name>``. The database must exist."""
     for name in names:
         publish_view(lake.gold(name), f"{database}.{name}")
+
+
+def merge_into_catalog(batch: DataFrame, name: str, keys: Sequence[str], *, null_safe: bool = False) -> None:
+    """Upsert ``batch`` into the table ``name`` of a catalog that supports ``MERGE``, which Spark's own does not."""
+    table, equals = name.rpartition(".")[2], "<=>" if null_safe else "="
+    same_key = F.expr(" AND ".join(f"{table}.`{key}` {equals} incoming.`{key}`" for key in keys))
+    batch.alias("incoming").mergeInto(name, same_key).whenMatched().updateAll().whenNotMatched().insertAll().merge()

@@ -59,7 +59,12 @@ def _skill_changes(stored: DataFrame, newest: Lookup) -> DataFrame:
 
 
 def track_country_windows(
-    lake: Lake, feed: DataFrame, length: str = "24 hours", every: str = "6 hours", **trigger: Any
+    lake: Lake,
+    feed: DataFrame,
+    length: str = "24 hours",
+    every: str = "6 hours",
+    max_lateness: str | None = None,
+    **trigger: Any,
 ) -> StreamingQuery:
     """Keep in ``live_country_windows`` the deliveries and distinct postings per country and sliding window.
 
@@ -72,27 +77,35 @@ def track_country_windows(
         "remote_jobs": F.when(F.col("remote"), F.col("id")),
         "hybrid_jobs": F.when(F.col("hybrid"), F.col("id")),
     }
-    windowed = feed.withColumn("window_start", F.window("fetched_at", length, every)["start"])
-    sightings = windowed.select(*keys, F.posexplode(F.array(*members.values())).alias("measure", "member"))
+    windowed = _forgetting(feed, max_lateness).select("*", F.window("fetched_at", length, every))
+    memberships = F.posexplode(F.array(*members.values())).alias("measure", "member")
+    sightings = windowed.select("window", "country", memberships)
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         counts = (F.count_if(F.col("measure") == number).alias(name) for number, name in enumerate(members))
-        add_counts_into(table, batch.groupBy(*keys).agg(*counts), keys, stamp)
+        changes = batch.withColumn("window_start", F.col("window.start")).groupBy(*keys).agg(*counts)
+        add_counts_into(table, changes, keys, stamp)
 
     unseen = first_arrivals(sightings.where(F.col("member").isNotNull()), sightings.columns)
     return for_each_batch(lake, "track_country_windows", unseen, handle, trigger)
 
 
-def monitor_quality(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
+def monitor_quality(lake: Lake, feed: DataFrame, max_lateness: str | None = None, **trigger: Any) -> StreamingQuery:
     """Keep in ``live_quality`` the deliveries, violations and verdict of each check per UTC date."""
     table, keys = live_quality(lake), ["fetch_date", "check_name"]
-    cleaned = clean_postings(feed, keep=["delivery_id", utc_date("fetched_at").alias("fetch_date")])
+    cleaned = clean_postings(_forgetting(feed, max_lateness), keep=DELIVERY_RECENCY)
     flags = (rule.broken().alias(rule.name) for rule in CLEANED_ROW_RULES)
-    checked = cleaned.select("delivery_id", "fetch_date", *flags)
+    checked = cleaned.select(*DELIVERY_RECENCY, *flags)
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        results = batch.unpivot("fetch_date", [rule.name for rule in CLEANED_ROW_RULES], "check_name", "broken")
+        dated = batch.withColumn("fetch_date", utc_date("fetched_at"))
+        results = dated.unpivot("fetch_date", [rule.name for rule in CLEANED_ROW_RULES], "check_name", "broken")
         counts = results.groupBy(*keys).agg(F.count("*").alias("deliveries"), F.count_if("broken").alias("violations"))
         add_counts_into(table, counts, keys, stamp, finish=partial(with_status, rules=CLEANED_ROW_RULES))
 
     return for_each_batch(lake, "monitor_quality", first_arrivals(checked, checked.columns), handle, trigger)
+
+
+def _forgetting(feed: DataFrame, max_lateness: str | None) -> DataFrame:
+    """With a ``max_lateness`` such as "14 days", older state is dropped, and so are deliveries later than that."""
+    return feed.withWatermark("fetched_at", max_lateness) if max_lateness else feed

@@ -7,6 +7,7 @@ import pytest
 
 from hirescope import schemas
 from hirescope.models import associations, forecast, salary, segments, seniority
+from hirescope.models.substitutes import credit_substitutes, find_substitutes
 from hirescope.operators import profiles, skill_fit, skill_sets
 from hirescope.plans.scoring import publish_predictions
 from tests import brute_force
@@ -89,10 +90,10 @@ def test_completion_suggests_only_what_it_was_trained_on(spark):
 
 
 def test_rivals_are_substitutes_and_companions_are_not(spark):
-    substitutes = associations.find_substitutes(silver(spark, MARKET))
+    substitutes = find_substitutes(silver(spark, MARKET))
     assert_same_rows(substitutes.select("skill", "substitute", "score"), [("aws", "gcp", 1.0), ("gcp", "aws", 1.0)])
 
-    credited = associations.credit_substitutes(silver(spark, ["gcp,docker", "aws,excel", ""]), substitutes, ["aws"])
+    credited = credit_substitutes(silver(spark, ["gcp,docker", "aws,excel", ""]), substitutes, ["aws"])
     assert_same_rows(credited, [("j000", 1, 0.0, 0.5), ("j001", 0, 0.5, 0.5), ("j002", 0, 0.0, 0.0)])
 
 

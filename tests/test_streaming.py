@@ -90,6 +90,23 @@ def test_a_late_violation_changes_an_earlier_days_verdict(stream):
     assert_same_rows(verdicts, [(date(2026, 6, 1), 2, 1, "FAIL"), (date(2026, 9, 1), 1, 0, "PASS")])
 
 
+@pytest.mark.parametrize(
+    "job, table, rows_each, keys_each",
+    [
+        (counts.track_country_windows, counts.live_country_windows, 4, 8),
+        (counts.monitor_quality, counts.live_quality, 6, 1),
+    ],
+)
+def test_a_maximum_lateness_bounds_the_state(spark, lake, tmp_path, job, table, rows_each, keys_each):
+    inbox = str(tmp_path / "inbox")
+    monthly = [delivery(month, f"2026-{month:02}-01", "a") for month in (1, 2, 3)]
+    frame(spark, schemas.DELIVERY, monthly).write.parquet(inbox)
+    query = job(lake, read_inbox(spark, inbox, schemas.DELIVERY), max_lateness="7 days", availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == keys_each
+    assert_same_rows(table(lake).read().select("deliveries"), [(1,)] * 3 * rows_each)
+
+
 def test_a_posting_is_announced_with_the_first_batch_that_holds_it(stream):
     second = [delivery(2, "2026-06-01", "a"), delivery(8, "2026-06-08", "b"), delivery(3, "2026-06-01", None)]
     first, third = [delivery(9, "2026-06-09", "a")] * 2, [delivery(1, "2020-01-01", "b")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.merge import upsert
 from hirescope.plans.merges import add_counts_into, upsert_into
 from hirescope.schemas import LONG, TEXT, record
-from hirescope.sources.catalog import publish_view
+from hirescope.sources.catalog import merge_into_catalog, publish_view
 from hirescope.sources.table import Table
 from tests.comparing import assert_same_rows
 from tests.conftest import LARGE_DATA_SETTINGS, session_with
@@ -132,3 +132,9 @@ def test_a_view_shows_the_table_by_name(spark, table):
     table.compact()
     publish_view(table, "default.shown")
     assert_same_rows(spark.table("default.shown"), [("a", 1), ("b", 2)])
+
+
+def test_a_catalog_merge_resolves_and_then_needs_a_catalog_that_supports_it(spark):
+    rows(spark, ("a", 1)).write.saveAsTable("default.plain_parquet")
+    with pytest.raises(Exception, match="does not support MERGE"):
+        merge_into_catalog(rows(spark, ("a", 2)), "default.plain_parquet", ["key"], null_safe=True)
