@@ -14,25 +14,41 @@ _PAGE_COLUMNS = ("file_id", "page_number", "fetched_at")
 _BRONZE_FIELDS = tuple(schemas.BRONZE.names)
 
 
+def decode_pages(
+    pages: DataFrame, keep: Sequence[str] = _PAGE_COLUMNS, fields: Sequence[str] = _BRONZE_FIELDS
+) -> DataFrame:
+    """One row per posting: its page's ``keep`` columns, ``readable``, its ``position`` and its ``fields``.
+
+    A page without postings gives one row with a null position, so a job can load and audit pages from one decoding.
+    """
+    parsed = pages.withColumn("page", page_json.parse_page("body")).withColumn("readable", F.col("page").isNotNull())
+    texts = parsed.select(*keep, "readable", F.posexplode_outer("page.data").alias("position", "text"))
+    # A generator fences the parse in: filters and field accesses above it cannot make Spark repeat it.
+    postings = texts.withColumn("posting", F.explode(F.array(page_json.parse_posting("text", fields))))
+    columns = page_json.posting_columns(F.col("posting"), F.col("text"), fields)
+    return postings.select(*keep, "readable", "position", *columns)
+
+
 def flatten_postings(
     pages: DataFrame, keep: Sequence[str] = _PAGE_COLUMNS, fields: Sequence[str] = _BRONZE_FIELDS
 ) -> DataFrame:
     """One row per posting of each readable page: the page's ``keep`` columns, ``position``, and its ``fields``."""
-    texts = pages.select(*keep, F.posexplode(page_json.parse_page("body")["data"]).alias("position", "text"))
-    return _decode(texts, fields)
+    return postings_among(decode_pages(pages, keep, fields))
 
 
-def _decode(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace the ``text`` of a posting by its ``fields``."""
-    # A generator fences the parse in: filters and field accesses above it cannot make Spark repeat it.
-    parsed = texts.withColumn("posting", F.explode(F.array(page_json.parse_posting("text", fields))))
-    columns = page_json.posting_columns(F.col("posting"), F.col("text"), fields)
-    return parsed.select("*", *columns).drop("text", "posting")
+def postings_among(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("position").isNotNull()).drop("readable")
+
+
+def newest_copies(decoded: DataFrame) -> DataFrame:
+    """Reduce ``decode_pages`` to the newest copy of each id, null being one id. Pages without postings all stay."""
+    marked = decoded.withColumn("bare_page", F.when(F.col("position").isNull(), F.col("file_id")))
+    return newest_per_key(marked, ["id", "bare_page"], schemas.PAGE_RECENCY).drop("bare_page")
 
 
 def to_bronze(pages: DataFrame) -> DataFrame:
-    """The newest copy of each id on ``pages``. Postings without an id count as one."""
-    return newest_per_key(flatten_postings(pages), ["id"], schemas.PAGE_RECENCY).select(*schemas.BRONZE.names)
+    """The newest copy of each id on ``pages``, in the bronze schema."""
+    return postings_among(newest_copies(decode_pages(pages))).select(*_BRONZE_FIELDS)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -48,16 +64,13 @@ def fingerprints(landed: DataFrame) -> DataFrame:
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Per ingestion date: pages landed, unreadable and empty, and the postings and ids on them."""
-    parsed = pages.select(utc_date("fetched_at").alias("ingest_date"), page_json.parse_page("body").alias("page"))
-    # A page without postings still gives one row, so pages and postings are counted in the same pass.
-    elements = parsed.select(
-        "ingest_date", F.col("page").isNotNull().alias("readable"), F.posexplode_outer("page.data").alias("at", "text")
-    )
-    tallies = _decode(elements, ["id"]).groupBy("ingest_date", "id").agg(
-        F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("pages"),
-        F.count_if(~F.col("readable")).alias("unreadable_pages"),
-        F.count_if(F.col("readable") & F.col("at").isNull()).alias("empty_pages"),
-        F.count("at").alias("postings"),
+    decoded = decode_pages(pages.withColumn("ingest_date", utc_date("fetched_at")), ["ingest_date"], ["id"])
+    position, readable = F.col("position"), F.col("readable")
+    tallies = decoded.groupBy("ingest_date", "id").agg(
+        F.count_if(position.isNull() | (position == 0)).alias("pages"),
+        F.count_if(~readable).alias("unreadable_pages"),
+        F.count_if(readable & position.isNull()).alias("empty_pages"),
+        F.count(position).alias("postings"),
     )
     return tallies.groupBy("ingest_date").agg(
         *(F.sum(name).alias(name) for name in ("pages", "unreadable_pages", "empty_pages", "postings")),

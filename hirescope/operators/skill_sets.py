@@ -3,15 +3,20 @@
 import math
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import skills
+from hirescope.operators.skill_network import skill_counts
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.pairs import count_pairs_in_rows, pairs_in_row
 from hirescope.session import checkpoint
 
+# A basket holds many small sets, which are cheaper to find again than to store, and few large ones.
+_FIRST_STORED_SIZE = 4
+
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all it has counted.
 _SKETCH_ERROR_FACTOR = 3.5
 # The most items that Spark lets one sketch track.
@@ -27,34 +32,35 @@ def frequent_skill_sets(silver: DataFrame, min_jobs: int = 10, min_support: floa
     counting pass that is combined inside the tasks, so no task holds the postings of a popular skill, as it
     would with the per-item trees of FP-growth.
     """
-    baskets = checkpoint(silver.groupBy(F.sort_array(skills()).alias("later")).agg(F.count("*").alias("jobs")))
-    total = baskets.agg(F.sum("jobs")).first()[0] or 0
+    if min_support <= 0:
+        raise ValueError("min_support must be positive")
+    total = silver.count()
     needed = max(min_jobs, _rows_needed(min_support, total))
-
-    def frequent(holders: DataFrame) -> Lookup:
-        counts = holders.groupBy("skill_set").agg(F.sum("jobs").alias("job_count"))
-        return Lookup.of(counts.where(F.col("job_count") >= needed))
-
-    holders = _grow(baskets.withColumn("skill_set", F.lit(None).cast("string")))
-    levels = [frequent(holders)]
-    common_skills = levels[0].renamed(skill_set="last")
-    # A frequent set of n + 1 skills has n + 1 frequent subsets of n skills, so fewer than that end the search.
-    while len(levels) == 1 or levels[-1].row_count > len(levels):
-        extended = _grow(lookup_join(holders, levels[-1], ["skill_set"], "left_semi"))
-        holders = lookup_join(extended, common_skills, ["last"], "left_semi")
-        levels.append(frequent(holders))
-
-    sized = (level.frame.withColumn("set_size", F.lit(size)) for size, level in enumerate(levels[1:], start=2))
-    support = F.try_divide("job_count", F.lit(total))
-    return reduce(DataFrame.unionByName, sized).select("skill_set", "set_size", "job_count", support.alias("support"))
+    # However many rows there are, at most (mean skills per row) / min_support skills are frequent.
+    common = [row.skill for row in skill_counts(silver).where(F.col("job_count") >= needed).collect()]
+    basket = F.sort_array(F.filter(skills(), lambda skill: skill.isin(common)))
+    baskets = checkpoint(silver.groupBy(basket.alias("later")).agg(F.count("*").alias("jobs")))
+
+    holders, levels = _grow(baskets.withColumn("skill_set", F.lit(None).cast("string"))), []
+    for size in count(2):
+        grown = _grow(holders)
+        counts = grown.groupBy("skill_set").agg(F.sum("jobs").alias("job_count"))
+        frequent = Lookup.of(counts.where(F.col("job_count") >= needed))
+        levels.append(frequent.frame.select("skill_set", F.lit(size).alias("set_size"), "job_count"))
+        # A frequent set of n + 1 skills has n + 1 frequent subsets of n skills, so fewer than that end the search.
+        if frequent.row_count <= size:
+            break
+        holders = lookup_join(grown, frequent, ["skill_set"], "left_semi", null_safe=False)
+        if size >= _FIRST_STORED_SIZE:
+            holders = checkpoint(holders)
+    return reduce(DataFrame.unionByName, levels).withColumn("support", F.try_divide("job_count", F.lit(total)))
 
 
 def _grow(holders: DataFrame) -> DataFrame:
-    """Extend the ``skill_set`` that each basket holds by each of its ``later`` skills, which becomes the ``last``."""
-    return holders.select("skill_set", "later", "jobs", F.posexplode("later").alias("at", "last")).select(
-        F.concat_ws(",", "skill_set", "last").alias("skill_set"),
+    """Extend the ``skill_set`` that each basket holds by each of the basket's ``later`` skills."""
+    return holders.select("*", F.posexplode("later").alias("at", "skill")).select(
+        F.concat_ws(",", "skill_set", "skill").alias("skill_set"),
         F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
-        "last",
         "jobs",
     )
 

@@ -59,31 +59,33 @@ def fetch_pages(
     return _logged("fetch", summary.asDict(), troubled=summary["failed_searches"] > 0)
 
 
-def report_unreadable_pages(lake: Lake, raw_pages: DataFrame, name: str = "unreadable_pages") -> int:
-    """List the pages that give no postings in ``reports/<name>``, and return how many there are."""
+def report_unreadable_pages(lake: Lake, unreadable: DataFrame, name: str = "unreadable_pages") -> int:
+    """List the ``unreadable`` pages in ``reports/<name>``, and return how many there are."""
     report = lake.report(name)
-    report.overwrite(pages.unreadable_pages(raw_pages).drop("body"))
-    unreadable = report.read().count()
-    if unreadable:
-        log.warning("%d unreadable pages are listed in %s", unreadable, report.path)
-    return unreadable
+    report.overwrite(unreadable.select("file_id", "page_number", "fetched_at"))
+    count = report.read().count()
+    if count:
+        log.warning("%d unreadable pages are listed in %s", count, report.path)
+    return count
 
 
 def load_bronze(lake: Lake, ingest_date: date, run_id: str | None = None) -> Summary:
     """Upsert the newest copy of each posting landed on ``ingest_date`` into bronze, and audit its keys."""
-    raw_pages = lake.raw.read([ingest_date])
-    batch, page_count, unreadable = run_together(
+    landed = lake.raw.read([ingest_date])
+    decoded = Lookup.of(pages.newest_copies(pages.decode_pages(landed)))
+    batch, unreadable = decoded.where("position IS NOT NULL"), decoded.frame.where("NOT readable")
+    _, page_count, unreadable_count, batch_rows = run_together(
         lake.spark,
         [
-            lambda: Lookup.of(pages.to_bronze(raw_pages)),
-            raw_pages.count,
-            lambda: report_unreadable_pages(lake, raw_pages, f"unreadable_pages/{ingest_date}"),
+            lambda: upsert_into(lake.bronze, batch, ["id"], _stamp(run_id, ingest_date)),
+            landed.count,
+            lambda: report_unreadable_pages(lake, unreadable, f"unreadable_pages/{ingest_date}"),
+            batch.frame.count,
         ],
     )
-    upsert_into(lake.bronze, batch, ["id"], _stamp(run_id, ingest_date))
 
     audit = audits.key_audit(lake.bronze.read(), "id").first().asDict()
-    summary = {"pages": page_count, "unreadable_pages": unreadable, "batch_rows": batch.row_count, **audit}
+    summary = {"pages": page_count, "unreadable_pages": unreadable_count, "batch_rows": batch_rows, **audit}
     return _logged(f"bronze {ingest_date}", summary, troubled=audit["duplicates"] > 0)
 
 

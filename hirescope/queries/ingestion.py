@@ -132,7 +132,7 @@ FROM by_page LEFT JOIN ({PAGE_POSTINGS_SQL}) USING (ingest_date) GROUP BY ALL"""
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each posting on each readable page. The unreadable pages are reported."""
     raw_pages = read_input(spark, data_dir, "raw_pages")
-    stages.report_unreadable_pages(Lake.scratch(spark), raw_pages)
+    stages.report_unreadable_pages(Lake.scratch(spark), pages.unreadable_pages(raw_pages))
     return pages.flatten_postings(raw_pages, keep=["file_id"])
 
 

@@ -45,6 +45,10 @@ class Lookup:
     def select(self, *columns: str) -> "Lookup":
         return Lookup(self.frame.select(*columns), self.row_count, {name: self.column_bytes[name] for name in columns})
 
+    def where(self, condition: str) -> "Lookup":
+        """Some of the rows. The measures stay as they are, now as upper bounds."""
+        return Lookup(self.frame.where(condition), self.row_count, self.column_bytes)
+
     def renamed(self, **new_names: str) -> "Lookup":
         sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
         return Lookup(self.frame.toDF(*sizes), self.row_count, sizes)

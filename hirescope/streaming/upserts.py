@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hirescope import schemas
 from hirescope.operators.cleaning import clean_postings
 from hirescope.operators.feed import identified, latest_deliveries
-from hirescope.operators.pages import flatten_postings, unreadable_pages
+from hirescope.operators.pages import decode_pages, postings_among
 from hirescope.plans.merges import upsert_into
+from hirescope.scale.lookup import lookup_join
 from hirescope.scale.ranking import newest_per_key
 from hirescope.schemas import DELIVERY_RECENCY, INSTANT, INT, LONG, PAGE_RECENCY, record
 from hirescope.session import checkpoint, run_together
@@ -39,15 +40,15 @@ def ingest_pages(lake: Lake, pages: DataFrame, **trigger: Any) -> StreamingQuery
     bronze, bad_pages, bad_postings = live_bronze(lake), lake.table("rejected/pages"), lake.table("rejected/postings")
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        postings, _ = run_together(
-            lake.spark,
-            [lambda: checkpoint(flatten_postings(batch)), lambda: bad_pages.append(unreadable_pages(batch), stamp)],
-        )
+        decoded = checkpoint(decode_pages(batch))
+        postings = postings_among(decoded)
         newest = newest_per_key(identified(postings), ["id"], PAGE_RECENCY)
+        unreadable = decoded.where("NOT readable").select("file_id")
         run_together(
             lake.spark,
             [
                 lambda: upsert_into(bronze, newest, ["id"], stamp, recency=PAGE_RECENCY),
+                lambda: bad_pages.append(lookup_join(batch, unreadable, ["file_id"], "left_semi"), stamp),
                 lambda: bad_postings.append(postings.where(F.col("id").isNull()), stamp),
             ],
         )
