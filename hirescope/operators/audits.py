@@ -36,6 +36,7 @@ def key_audit(rows: DataFrame, key: str, required: Sequence[str] = ("job_title",
         (total - F.count("*")).alias("duplicates"),
         F.count_if(F.col("copies") > 1).alias("repeated_ids"),
         F.coalesce(F.sum("incomplete"), F.lit(0)).alias("required_violations"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("copies"))), F.lit(0)).alias("missing_ids"),
     )
 
 

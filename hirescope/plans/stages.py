@@ -130,16 +130,20 @@ def publish_gold(
     *,
     profile: Sequence[str] = defaults.PROFILE,
     role: str = defaults.ROLE,
+    unique_ids: bool = False,
     together: bool = True,
 ) -> Summary:
-    """Overwrite the six gold tables from one version of silver, side by side unless ``together`` is off."""
+    """Overwrite the six gold tables from one version of silver, side by side unless ``together`` is off.
+
+    ``unique_ids`` promises that no job id is stored twice, which makes counting skill pairs several times cheaper.
+    """
     silver, stamp = lake.silver.read(), _stamp(run_id, "gold")
     builders: dict[str, Callable[[], DataFrame]] = {
         "skill_demand": lambda: gold.skill_demand(silver, ordered=False),
         "country_market": lambda: gold.country_market(silver, ordered=False),
         "job_matches": lambda: gold.job_matches(silver, profile),
         "skill_gaps": lambda: gold.skill_gaps(silver, profile, ordered=False),
-        "co_occurrence": lambda: gold.co_occurrence(silver, role, ordered=False),
+        "co_occurrence": lambda: gold.co_occurrence(silver, role, unique_ids=unique_ids, ordered=False),
         "recommendations": lambda: gold.rate_gaps(lake.gold("skill_gaps").read(), silver, role),
     }
 

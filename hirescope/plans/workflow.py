@@ -39,12 +39,16 @@ class Workflow:
     def run_from_raw(self, ingest_dates: Iterable[date]) -> dict[str, Summary]:
         """Load the landed pages of ``ingest_dates`` into bronze, oldest first, then refresh silver and gold."""
         lake, run_id = self.lake, self.run_id
-        plan = {f"bronze-{day}": partial(stages.load_bronze, lake, day, run_id) for day in sorted(ingest_dates)}
-        plan["silver"] = partial(stages.load_silver, lake, run_id, fail_on_error=self.fail_on_error)
-        plan["gold"] = partial(
-            stages.publish_gold, lake, run_id, profile=self.profile, role=self.role, together=self.gold_together
-        )
-        return {name: self._once(name, stage) for name, stage in plan.items()}
+        done = {}
+        for day in sorted(ingest_dates):
+            done[f"bronze-{day}"] = self._once(f"bronze-{day}", partial(stages.load_bronze, lake, day, run_id))
+        silver = self._once("silver", partial(stages.load_silver, lake, run_id, fail_on_error=self.fail_on_error))
+
+        # Rows without an id count as duplicates of each other, but play no part in skill pairs.
+        unique_ids = silver["duplicates"] == max(silver["missing_ids"] - 1, 0)
+        options = {"profile": self.profile, "role": self.role, "unique_ids": unique_ids, "together": self.gold_together}
+        gold = self._once("gold", partial(stages.publish_gold, lake, run_id, **options))
+        return {**done, "silver": silver, "gold": gold}
 
     def _once(self, name: str, stage: Callable[[], Summary]) -> Summary:
         files, record = Files(self.lake.spark), f"{self.lake.root}/runs/{self.run_id}/{name}.json"

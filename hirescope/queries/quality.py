@@ -91,7 +91,8 @@ SELECT 'silver', job_id, count(*), count(DISTINCT whole) FROM silver_jobs whole
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct ids, surplus rows and incomplete rows of bronze and of silver."""
     layers = _layers(spark, data_dir)
-    return audits.stack("layer", {name: audits.key_audit(rows, "job_id") for name, rows in layers.items()})
+    audited = {name: audits.key_audit(rows, "job_id") for name, rows in layers.items()}
+    return audits.stack("layer", audited).drop("missing_ids")
 
 
 KEY_AUDIT_SQL = " UNION ALL ".join(

@@ -60,6 +60,14 @@ def test_stages_report_their_findings_and_a_failed_check_can_stop_the_run(spark,
     assert_same_rows(lake.report("silver_categories").read(), categories)
 
 
+@pytest.mark.parametrize("ids, together", [(["a", "b", None, None], 2), (["a", "a", None], 4)])
+def test_the_workflow_takes_the_short_cut_for_pairs_only_if_no_id_repeats(spark, lake, ids, together):
+    rows = [{"job_id": key, "job_title": "Data Engineer", "technologies": "dbt,sql"} for key in ids]
+    lake.silver.overwrite(silver(spark, rows))
+    Workflow(lake, "run-1").run_from_raw([])
+    assert_same_rows(lake.gold("co_occurrence").read(), [("dbt", "sql", together)])
+
+
 def test_a_stopped_backfill_resumes_without_applying_a_date_twice(spark, tiny_data):
     root, stopper, log = seeded_lake(spark, tiny_data, "raw", "bronze").root, StopAfterEachTable(), None
     while log is None:

@@ -1,6 +1,8 @@
 """The gold tables, dashboard and quality checks on seven postings whose results were worked out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hirescope import schemas
@@ -91,6 +93,18 @@ def test_rows_without_an_id_count_as_one_role_job_and_as_no_gap_or_pair(spark, p
     assert_same_rows(gold.recommendations(rows), expected)
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("ab,, \t", max_size=12), min_size=15))
+def test_any_list_splits_into_matched_and_missing_and_gaps_are_the_unmatched_demand(spark, lists):
+    rows, profile = silver(spark, lists), ["a", "ab"]
+    distinct = [list(dict.fromkeys(piece.strip(" ") for piece in text.split(","))) for text in lists]
+    halves = [([t for t in tokens if t in profile], [t for t in tokens if t not in profile]) for tokens in distinct]
+    assert_same_rows(gold.job_matches(rows, profile).select("matched_skills", "missing_skills"), halves)
+
+    unmatched_demand = gold.skill_demand(rows, clean=True).where(~F.col("technology").isin(profile))
+    assert_same_rows(gold.skill_gaps(rows, profile), unmatched_demand)
+
+
 def test_quality_report(postings):
     assert_same_rows(
         quality.quality_report(postings),
