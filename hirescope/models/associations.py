@@ -12,7 +12,7 @@ from hirescope.models.features import posted_before
 from hirescope.operators.skill_network import skill_counts, skill_links
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.totals import row_count
-from hirescope.session import checkpoint
+from hirescope.session import checkpoint, useful_partitions
 
 # A pair's count is lowered by this many standard errors, so that a few chance meetings make no rule.
 _CAUTION = 1.5
@@ -50,8 +50,9 @@ class SkillRules:
         ``(negated_score, skill)``; ``popular`` lists the commonest unknown skills likewise, as a baseline.
         """
         is_new = ~F.array_contains("known", F.col("candidate"))
-        # Partitioning by row first keeps the many candidates of each row out of the shuffle.
-        mentions = rows.repartition(key).withColumn("skill", F.explode_outer("known"))
+        # Partitioning by row first keeps the many candidates of each row out of the shuffle. The number is given
+        # because Spark would size the partitions by the few bytes that go in.
+        mentions = rows.repartition(useful_partitions(rows), key).withColumn("skill", F.explode_outer("known"))
         scores = (
             lookup_join(mentions, self.rules, ["skill"], "left")
             .groupBy(key, F.when(is_new, F.col("candidate")).alias("candidate"))

@@ -35,6 +35,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def useful_partitions(stored: DataFrame) -> int:
+    """Enough partitions for a scanned or checkpointed frame: as many as it has, and at least one per core."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirescope.session import settings
+from hirescope.session import settings, useful_partitions
 from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
 from hirescope.streaming.batches import read_inbox
@@ -33,8 +33,7 @@ def replay(
     files.make_folder(f"{folder}/inbox")
 
     # A stream keeps one state store per partition and never merges them, so a small archive gets few.
-    useful = max(spark.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
-    partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    partitions = min(useful_partitions(archive), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
     waiting = iter(files.folders(f"{folder}/waiting"))
     for batch_count in batches_per_start:
