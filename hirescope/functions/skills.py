@@ -10,10 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def text_array(values: Iterable[str]) -> Column:
     """The distinct ``values`` as a literal array."""
     return F.lit(list(dict.fromkeys(values))).cast("array<string>")
@@ -25,7 +21,7 @@ def join_slugs(slugs: Column | str = "technology_slugs") -> Column:
 
 
 def tokens(technologies: Column | str = "technologies") -> Column:
-    joined = as_column(technologies)
+    joined = F.col(technologies) if isinstance(technologies, str) else technologies
     # Trimming around the commas stays in generated code, which a lambda per element would not.
     # Most lists hold no space and skip the pattern altogether.
     unpadded = F.when(joined.contains(" "), F.regexp_replace(F.trim(joined), " *, *", ",")).otherwise(joined)

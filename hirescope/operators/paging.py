@@ -39,9 +39,11 @@ def walk_cursors(searches: DataFrame, service: ListingService, max_pages: int =
     page, verdicts = F.when(F.col("status_code") == 200, parse_page("body")), _verdicts(max_pages)
 
     requests, steps = searches.select(*schemas.SEARCH.names).withColumns(first), []
-    while not steps or (len(steps) < max_pages and not requests.isEmpty()):
+    for _ in range(max_pages):
         steps.append(checkpoint(service(requests).withColumn("page", page).withColumns(verdicts).drop("page")))
         requests = steps[-1].where("outcome IS NULL").select(*schemas.SEARCH.names, *onward)
+        if requests.isEmpty():
+            break
     return reduce(DataFrame.unionByName, steps).select(
         "search_id", "page_number", "response_id", "status_code", "fetched_at", "body", "job_count", "outcome"
     )

@@ -58,7 +58,7 @@ def data(request, spark, data_root, tiny_data, tmp_path_factory) -> Iterator[Dat
         return QUERIES[name](session_with(spark, LARGE_DATA_SETTINGS if kind == "awkward" else {}), folder).toArrow()
 
     cases = (item.callspec.params for item in request.session.items if item.originalname == "test_query")
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         running = {case["name"]: pool.submit(run, case["name"]) for case in cases if case["data"] == kind}
         yield Dataset(kind, folder, running)
         pool.shutdown(cancel_futures=True)
