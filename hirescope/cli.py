@@ -96,7 +96,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a query over a folder of input tables."""
+    """Run a query over a lake or a folder of input tables, which it only reads."""
     result = QUERIES[args.name](_spark(), args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--data", required=True, help="a lake, or a folder of input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     command("queries", _queries)
     return parser

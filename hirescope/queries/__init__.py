@@ -1,4 +1,4 @@
-"""Every job and report as a function of ``(spark, data_dir)`` over a folder of input tables.
+"""Every job and report as a function of ``(spark, data_dir)`` over a lake or a folder of input tables.
 
 Those that store tables do so in a new lake in the cluster's shared folder; the inputs are never changed.
 Where SQL can state a query's result, it stands beside the query as ``<NAME>_SQL``, in DuckDB's dialect, over

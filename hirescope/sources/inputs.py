@@ -1,8 +1,12 @@
-"""A folder of input tables, one ``<name>.parquet`` file or folder each."""
+"""A folder of input tables, one ``<name>.parquet`` file or folder each.
+
+The root of a lake serves as such a folder too: its layers stand in for the tables that are not there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import schemas
+from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
 from hirescope.sources.listing_service import RecordedService
 
@@ -16,6 +20,8 @@ INPUT_SCHEMAS = {
     "skill_profiles": schemas.SKILL_PROFILE,
 }
 
+_LAYER_OF = {"raw_pages": "raw", "bronze_jobs": "bronze", "silver_jobs": "silver"}
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,7 +33,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     For jobs that do much work per row, ``spread`` deals a table that would leave most cores idle over all of them.
     A larger table is never shuffled for this.
     """
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    schema = INPUT_SCHEMAS[name]
+    if _is_layer(spark, data_dir, name):
+        rows = getattr(Lake(spark, data_dir), _LAYER_OF[name]).read().select(*schema.names)
+    else:
+        rows = spark.read.schema(schema).parquet(input_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if spread and 2 * rows.rdd.getNumPartitions() < cores else rows
 
@@ -41,8 +51,17 @@ def seeded_lake(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
     lake = Lake.scratch(spark)
     if "raw" in layers:
         lake.raw.land(read_input(spark, data_dir, "raw_pages"))
-    if "bronze" in layers:
-        lake.bronze.adopt(input_path(data_dir, "bronze_jobs"))
-    if "silver" in layers:
-        lake.silver.adopt(input_path(data_dir, "silver_jobs"))
+    for name, table in (("bronze_jobs", lake.bronze), ("silver_jobs", lake.silver)):
+        if _LAYER_OF[name] not in layers:
+            continue
+        if _is_layer(spark, data_dir, name):
+            table.overwrite(read_input(spark, data_dir, name))
+        else:
+            table.adopt(input_path(data_dir, name))
     return lake
+
+
+def _is_layer(spark: SparkSession, data_dir: str, name: str) -> bool:
+    files = Files(spark)
+    in_lake = name in _LAYER_OF and files.exists(f"{data_dir}/{_LAYER_OF[name]}")
+    return in_lake and not files.exists(input_path(data_dir, name))

@@ -2,7 +2,7 @@
 
 from hirescope.cli import main
 from hirescope.queries.index import QUERIES, sql_of
-from hirescope.sources.inputs import input_path
+from hirescope.sources.inputs import input_path, seeded_lake
 from hirescope.streaming.upserts import live_bronze
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import page_body
@@ -39,3 +39,9 @@ def test_queries_are_listed_and_run_by_name(spark, tiny_data, tmp_path, capsys):
 
     main(["query", "market_kpis", "--data", tiny_data, "--output", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(sql_of("market_kpis"), tiny_data))
+
+
+def test_a_query_reads_a_lake_as_it_reads_input_tables(spark, tiny_data):
+    root = seeded_lake(spark, tiny_data, "raw", "bronze", "silver").root
+    for name in ("raw_zone_audit", "layer_reconciliation", "quality_quarantine"):
+        assert_same_rows(QUERIES[name](spark, root), run_sql(sql_of(name), tiny_data))
