@@ -18,6 +18,7 @@ _MOST_SALTED_KEYS = 10_000
 # A stream's keys cannot be counted ahead, so all of them get this many salts.
 _STREAM_SALTS = 32
 _BYTES_PER_VALUE = 16
+_SALTING_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType)
 
 
 @dataclass(frozen=True)
@@ -65,19 +66,33 @@ def lookup_join(
     """Join ``rows`` to ``table`` on ``keys`` without sending all the rows of a hot key to one task.
 
     ``how`` is inner, left, left_semi or left_anti. Null keys match each other unless ``null_safe`` is off.
-    A table too large to broadcast is shuffled, with its rows for the hottest keys copied once per salt.
+    The table is stored and measured; if it is too large to broadcast, the join is a ``salted_join``.
     """
     table = Lookup.of(table)
     if table.fits_broadcast:
         return join_on(rows, F.broadcast(table.frame), keys, how, null_safe=null_safe)
+    return salted_join(rows, table.frame, keys, how, null_safe=null_safe)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = True
+) -> DataFrame:
+    """A shuffled join that deals the ``rows`` of each hot key over many tasks, and copies the table's rows to each.
+
+    The keys of ``rows`` are counted first, so store ``rows`` beforehand if they are costly to compute.
+    """
     if rows.isStreaming:
-        left, right = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table.frame))
+        left, right = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, table))
     else:
-        hot_keys = F.broadcast(_hot_keys(rows, keys))
-        left, right = (join_on(side, hot_keys, keys, "left").fillna(1, "_salts") for side in (rows, table.frame))
-    # Salting by input partition separates even identical rows, and a retried task picks the same salt again.
-    left = left.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+        hot_keys = _hot_keys(rows, keys)
+        if hot_keys.row_count == 0:
+            return join_on(rows, table, keys, how, null_safe=null_safe)
+        salts = F.broadcast(hot_keys.frame)
+        left, right = (join_on(side, salts, keys, "left").fillna(1, "_salts") for side in (rows, table))
+    # The values separate the rows of one partition, the partition separates identical rows, and a retried task
+    # picks the same salts again.
+    values = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, _SALTING_TYPES)]
+    left = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *values), "_salts")).drop("_salts")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return join_on(left, right, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
@@ -94,11 +109,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     """The keys with more rows than one task should get, and over how many tasks to spread each."""
     salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING, _ROWS_PER_SALT)).cast("int")
     hot = rows.groupBy(*keys).agg(salts.alias("_salts")).where("_salts > 1")
-    return checkpoint(hot.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
+    return Lookup.of(hot.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
 
 
 def _column_bytes(field: T.StructField) -> str:

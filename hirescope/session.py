@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: smaller, and later reads pay only for the columns they use."""
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def useful_partitions(stored: DataFrame) -> int:
     """Enough partitions for a scanned or checkpointed frame: as many as it has, and at least one per core."""
     return max(stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
