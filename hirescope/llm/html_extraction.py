@@ -55,8 +55,8 @@ def extract_main_text(
     """Add ``text``: each page's article without menus, headers, footers, adverts, forms, scripts and comments.
 
     Character references are decoded, white space is folded, and blocks are joined in page order by one space.
-    ``sigma`` is the width of the smoothing in lines. A sparse line with over ``max_link_share`` of its text in links
-    is a menu even inside the article.
+    ``sigma`` is the width of the smoothing in lines. Lines with over ``max_link_share`` of their text in links are a
+    menu even inside the article, unless one stands alone amid dense text.
 
     Null or empty markup, and a page that is all chrome, give an empty text. Broken or cut-off markup gives what can
     be read of it, at any length or depth. Rows are parsed alone, without a shuffle, so repeated rows get the same
@@ -88,10 +88,16 @@ def main_text(markup: str, sigma: float = 1.0, max_link_share: float = 0.7) -> s
     chosen = {region for region, score in scores.items() if score >= _RIVAL_SHARE * top or region.continues(best)}
 
     inside = _descendants(chosen, lines) if top else set()
+    content = [
+        (line, is_dense)
+        for line, is_dense in zip(lines, dense)
+        if line.text and line.element in inside and (is_dense or line.element.region in chosen)
+    ]
+    is_link = [False, *(line.link_share > max_link_share for line, _ in content), False]
     return " ".join(
         line.text
-        for line, is_dense in zip(lines, dense)
-        if line.text and line.element in inside and (is_dense or line.link_share <= max_link_share or line.is_heading)
+        for at, (line, is_dense) in enumerate(content, 1)
+        if not is_link[at] or (is_dense or line.is_heading) and not (is_link[at - 1] or is_link[at + 1])
     )
 
 
@@ -145,7 +151,9 @@ class _Element:
             self.main, self.doubt = self, parent.doubt if tag == "article" else None
         in_article = parent.region.tag == "article"
         stands_alone = is_main or self.doubt is self or not in_article and tag in _BLOCKS and tag not in _TEXT_BLOCKS
-        self.region = self if stands_alone else parent.region
+        # A table cell that holds blocks is a column of the layout.
+        in_column = not in_article and parent.tag == "td" and tag in _TEXT_BLOCKS
+        self.region = self if stands_alone else parent if in_column else parent.region
 
     def continues(self, other: "_Element") -> bool:
         """Whether this is another section of the same text as ``other``, or holds the title over it."""
@@ -179,8 +187,9 @@ class _LineParser(HTMLParser):
         self._tags = self._link_chars = self._headings = 0
 
     def read(self, markup: str) -> list[_Line]:
-        # Some versions of the parser reject marked sections that they don't know; browsers read those as comments.
-        self.feed(re.sub(r"<!\[(?!CDATA\[)", "<!", markup))
+        # The parser fails on unknown marked sections, which browsers read as comments, and on endless numbers.
+        markup = re.sub(r"<!\[(?!CDATA\[)", "<!", markup)
+        self.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", markup))
         self.close()
         self._end_line()
         return self._lines
