@@ -22,6 +22,7 @@ class Rule:
 RULES = (
     Rule("n_words", low=10),
     Rule("repeat_word_ratio", high=0.2),
+    Rule("doubled_word_ratio", high=0.3),
     Rule("mean_word_length", low=2.5, high=12),
     Rule("symbol_ratio", high=0.25),
     Rule("exclamation_ratio", high=0.5),
@@ -51,6 +52,7 @@ MEASURES = {
     "n_words": ("n_words", None),
     "mean_word_length": ("word_chars", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "doubled_word_ratio": ("n_doubled_words", "n_words"),
     "symbol_ratio": ("n_symbols", "n_words"),
     "exclamation_ratio": ("n_exclamations", "n_words"),
     "letterless_word_ratio": ("n_letterless_words", "n_words"),
@@ -117,6 +119,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_shouted_words": matches(r"\p{Lu}(?<!\p{L}.)\p{Lu}++(?!\p{L})"),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": _repeat_words(words),
+        "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
@@ -146,7 +149,8 @@ def _repeat_words(words: Column) -> Column:
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     all_differ = let(hashes, lambda values: F.size(F.array_distinct(values)) == F.size(values))
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered))
+    repeats = let(F.sort_array(F.transform(starts, placed)), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(repeats, covered))
 
 
 def _breaks(rule: Rule, counts: Column) -> Column:

@@ -35,6 +35,7 @@ def test_each_kind_of_junk_breaks_its_rule_and_clean_text_none(spark):
     junk = {
         "n_words": "too short to judge",
         "repeat_word_ratio": f"{CLEAN} {CLEAN}",
+        "doubled_word_ratio": " ".join(f"{word} {word}" for word in words),
         "mean_word_length": " ".join(word * 4 for word in words),
         "symbol_ratio": " ".join(f"{word}#" for word in words),
         "exclamation_ratio": "! ".join(words),
