@@ -68,9 +68,10 @@ def find_contamination(
     retrieved = [docs.sparkSession.createDataFrame([], schema).limit(0)]
     for number in range(index_count):
         is_own = F.pmod("item", F.lit(index_count)) == number
-        index = _ItemIndex(tokenized.where(is_own).toArrow(), postings.where(is_own).toArrow())
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        retrieved.append(texts.mapInArrow(partial(_search, shared, passage_words, min_bm25_share, ngram_words), schema))
+        if own_items := tokenized.where(is_own).toArrow():
+            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own_items, postings.where(is_own).toArrow()))
+            search = partial(_search, index, passage_words, min_bm25_share, ngram_words)
+            retrieved.append(texts.mapInArrow(search, schema))
 
     def leaks(part: str) -> Column:
         return (F.col(f"{part}_words") >= min_part_words) & (F.col(f"{part}_overlap") >= min_part_overlap)
