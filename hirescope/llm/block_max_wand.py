@@ -30,7 +30,8 @@ class BlockMaxIndex:
         self._heads = run_starts(self._bases)
         lengths = np.diff(self._heads, append=len(order))
         self._list_maxima = np.repeat(np.maximum.reduceat(self._impacts, self._heads), lengths)
-        blocks = run_starts(self._bases, ranges(np.zeros_like(lengths), lengths) // block_size, self._entries == self._end)
+        place_in_list = ranges(np.zeros_like(lengths), lengths)
+        blocks = run_starts(self._bases, place_in_list // block_size, self._entries == self._end)
         self._block_maxima = np.maximum.reduceat(self._impacts, blocks)
         self._block_keys = np.maximum.reduceat(self._keys, blocks)
 

@@ -109,7 +109,7 @@ def _tokenize_items(items: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), words)
 
     split = items.select("item_id", *(words_of(text_of(part)).alias(part) for part in ("question", "answer")))
-    whole = split.select("item_id", F.size("question").alias("question_words"), F.concat("question", "answer").alias("words"))
+    whole = split.selectExpr("item_id", "size(question) AS question_words", "concat(question, answer) AS words")
     return whole.distinct().where(F.size("words") > 0).select(F.xxhash64(*whole.columns).alias("item"), "*")
 
 
@@ -119,7 +119,8 @@ def _postings(tokenized: DataFrame, part_words: int) -> DataFrame:
     first, last = F.floor(part * length / part_count), F.floor((part + 1) * length / part_count)
     parts = tokenized.withColumn("part_count", F.ceil(length / part_words).cast("int"))
     parts = parts.withColumn("part", F.explode(indices(part_count)))
-    parts = parts.select("item", "part", F.slice("words", (first + 1).cast("int"), (last - first).cast("int")).alias("words"))
+    own_words = F.slice("words", (first + 1).cast("int"), (last - first).cast("int"))
+    parts = parts.select("item", "part", own_words.alias("words"))
     all_parts, mean_length = parts.agg(F.count("*"), F.avg(length)).first()
 
     terms = parts.withColumn("term", F.explode(F.array_distinct("words")))
@@ -130,7 +131,8 @@ def _postings(tokenized: DataFrame, part_words: int) -> DataFrame:
     rarities = terms.groupBy("term").agg(F.log1p((all_parts - holders + 0.5) / (holders + 0.5)).alias("rarity"))
     weight = F.col("saturated") * F.col("rarity")
     impact = weight / F.sum(weight).over(Window.partitionBy("item", "part"))
-    return lookup_join(terms, rarities, ["term"], null_safe=False).select("item", "part", "term", impact.alias("impact"))
+    weighted = lookup_join(terms, rarities, ["term"], null_safe=False)
+    return weighted.select("item", "part", "term", impact.alias("impact"))
 
 
 class _ItemIndex:

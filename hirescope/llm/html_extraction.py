@@ -254,7 +254,8 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
 
 def _is_unread(attributes: dict[str, str | None]) -> bool:
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return is_hidden or attributes.get("role") in _CHROME_ROLES or bool(_INVISIBLE.search(attributes.get("style") or ""))
+    is_invisible = bool(_INVISIBLE.search(attributes.get("style") or ""))
+    return is_hidden or is_invisible or attributes.get("role") in _CHROME_ROLES
 
 
 def _weight(line: _Line, has_main: bool) -> float:

@@ -16,7 +16,8 @@ def read_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(item_id, question, answer)``. An item is stored as one text, whose last sentence is taken as its answer."""
     question = F.regexp_extract("text", r"(?s)^(.*[.?!]\s+)\S", 1)
     answer = F.substr("text", F.length(question) + 1)
-    return read_table(spark, data_dir, "benchmark").select("item_id", question.alias("question"), answer.alias("answer"))
+    items = read_table(spark, data_dir, "benchmark")
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

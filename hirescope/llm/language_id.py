@@ -102,7 +102,8 @@ def fit_language_identifier(
     languages = sorted(sizes)
     if not languages:
         return LanguageIdentifier([], np.zeros(0, int), np.zeros((_SLOTS, 0), np.float32), {})
-    families = np.unique([family_of.get(language, f"only {language}") for language in languages], return_inverse=True)[1]
+    family_names = [family_of.get(language, f"only {language}") for language in languages]
+    families = np.unique(family_names, return_inverse=True)[1]
 
     numbered = rows.withColumn("language", F.array_position(F.lit(languages), F.col("language")).cast("int") - 1)
     rates = F.lit([1.25 * texts_per_language / max(sizes[language], 1) for language in languages])

@@ -160,8 +160,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _most_frequent(word_counts: DataFrame, most: int, min_count: int) -> pa.Table:
     """The words from the lowest count up at which they number ``most`` or fewer, found from a histogram of counts."""
-    eligible = word_counts.where(F.octet_length("word").between(1, _LONGEST_SYMBOL_BYTES) & (F.col("count") >= min_count))
-    histogram = eligible.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(most).toArrow()
+    is_short = F.octet_length("word").between(1, _LONGEST_SYMBOL_BYTES)
+    eligible = word_counts.where(is_short & (F.col("count") >= min_count))
+    by_count = eligible.groupBy("count").agg(F.count("*").alias("words"))
+    histogram = by_count.orderBy(F.desc("count")).limit(most).toArrow()
     fitting = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) <= most]
     is_frequent = F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)
     return eligible.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
@@ -192,7 +194,9 @@ def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel, span: int)
     return counts
 
 
-def _expect(chain: Broadcast, span: int, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expect(
+    chain: Broadcast, span: int, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = 0
     for batch in in_slices(map(partial(_cut_sequences, span), batches), "symbols", _TRAINING_SLICE_BYTES):
         content, offsets = buffers_of(batch["symbols"])

@@ -107,7 +107,9 @@ def _encode(definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch
         yield counted.append_column("ids", binary_array(ids, offsets))
 
 
-def _cut(mixer: DeficitRoundRobin, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    mixer: DeficitRoundRobin, stored_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "ids"):
         queues, ahead, tokens = (batch[name].to_numpy() for name in ("queue", "preceding", "tokens"))
         runs = mixer.place(queues, ahead, tokens)

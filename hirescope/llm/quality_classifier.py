@@ -31,7 +31,9 @@ _CALIBRATION_FOLDS = 5
 
 def _shape_of(byte: int) -> int:
     character = chr(byte) if byte < 128 else "a"
-    return ord("A" if character.isupper() else "a" if character.islower() else "0" if character.isdigit() else character)
+    if character.isalpha():
+        return ord("A" if character.isupper() else "a")
+    return ord("0") if character.isdigit() else byte
 
 
 _SHAPES = np.array([_shape_of(byte) for byte in range(256)], np.uint32)

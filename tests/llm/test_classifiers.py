@@ -56,12 +56,14 @@ def test_held_out_texts_get_their_language(spark, identifier):
 
 def test_copies_and_partitioning_do_not_change_the_model(spark, identifier):
     rows = in_all_languages(range(40), 40)
-    again = fit_language_identifier(documents(spark, rows[::-1] + [rows[0]] * 200).repartition(4), texts_per_language=25)
+    shuffled = documents(spark, rows[::-1] + [rows[0]] * 200).repartition(4)
+    again = fit_language_identifier(shuffled, texts_per_language=25)
     assert all(np.allclose(again.machines[pair], weights) for pair, weights in identifier.machines.items())
 
 
 def test_texts_without_letters_and_models_without_languages_are_undetermined(spark, identifier):
-    rows = with_extras(documents(spark, [(None, None), (1, ""), (1, ""), (2, "12 ½ _ \U0001f680")]), "score", "Lang_Pred")
+    letterless = documents(spark, [(None, None), (1, ""), (1, ""), (2, "12 ½ _ \U0001f680")])
+    rows = with_extras(letterless, "score", "Lang_Pred")
     assert_same_rows(identify_languages(rows, identifier).select("lang_pred", "score"), [("und", 0.0)] * 4)
     assert identify_languages(documents(spark, []), identifier).isEmpty()
     assert fit_language_identifier(documents(spark, [])).predict("words") == ("und", 0.0)

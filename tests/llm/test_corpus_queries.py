@@ -115,7 +115,7 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, folder):
         clean[3],
     ]
     rows = with_extras(documents(spark, clean + odd), "score", "row", "matches", "n_lines", "ids")
-    gone = {"language_id": [20, 21], "line_dedup": [22], "simhash_near_dedup": [3, 24], "benchmark_decontamination": [25]}
+    gone = dict(zip(dict(corpus_pipeline.STAGES), [[20, 21], [22], [3, 24], [25]]))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, rows, folder))
         before, after = (Counter(side.toArrow()["doc_id"].to_pylist()) for side in (rows, kept))

@@ -43,7 +43,8 @@ def test_leaks_are_caught_with_one_index_or_several_and_clean_texts_are_not(spar
         (planted(ITEMS[30][1]), [30]),
         ("Zebra quartz: jinx", [31]),
     ]
-    clean = [*ODD_TEXTS, prose(1, 3_000), planted(" ".join(reversed(whole[6].split()))), planted(whole[7][:40]), "zebra"]
+    scrambled = " ".join(reversed(whole[6].split()))
+    clean = [*ODD_TEXTS, prose(1, 3_000), planted(scrambled), planted(whole[7][:40]), "zebra"]
     cases = [*leaks, *((text, []) for text in clean)]
     docs, items = documents(spark, [text for text, _ in cases]), frame(spark, ITEM_COLUMNS, ITEMS)
 
@@ -58,7 +59,8 @@ def test_leaks_are_caught_with_one_index_or_several_and_clean_texts_are_not(spar
 
 
 def test_an_item_longer_than_an_index_leaves_other_indexes_empty(spark):
-    found = find_contamination(documents(spark, [ITEMS[30][1]]), frame(spark, ITEM_COLUMNS, ITEMS[30:31]), words_per_index=200)
+    items = frame(spark, ITEM_COLUMNS, ITEMS[30:31])
+    found = find_contamination(documents(spark, [ITEMS[30][1]]), items, words_per_index=200)
     assert found.first()["contaminated"]
 
 

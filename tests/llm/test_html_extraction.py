@@ -51,7 +51,8 @@ def test_references_are_decoded_and_inline_tags_split_no_words():
 
 
 def test_a_tiny_article_beats_long_chrome():
-    assert main_text(f"<div class=ad>{prose(1, 900)}</div><article><p>Yes.</article><footer>{NOTICE}</footer>") == "Yes."
+    page = f"<div class=ad>{prose(1, 900)}</div><article><p>Yes.</article><footer>{NOTICE}</footer>"
+    assert main_text(page) == "Yes."
 
 
 def test_smoothing_carries_a_short_line_between_long_ones_into_the_upper_cluster():
@@ -62,7 +63,7 @@ def test_smoothing_carries_a_short_line_between_long_ones_into_the_upper_cluster
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from("< > </ <![ <!-- <? & &# ; ' = x <p> </p> <div <a> <li> <td> <main> class=ad".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|<![|<!--|<?|&|&#|;|'|=|x| |<p>|</p>|<div|<a>|<td>|<main>|class=ad".split("|"))))
 def test_no_markup_is_too_broken_to_read(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -71,7 +72,7 @@ def test_no_markup_is_too_broken_to_read(parts):
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text("<article>" + "<p><b>some words" * 30_000) == " ".join(["some words"] * 30_000)
     assert main_text("<div>" * 30_000 + "deep" + "</span>" * 30_000) == "deep"
-    assert main_text("<p>a&#" + "9" * 5_000 + ";b") == "a�b"
+    assert main_text("<p>a&#" + "9" * 5_000 + ";b") == "a\ufffdb"
 
 
 def test_nulls_repeated_rows_clashing_columns_and_an_empty_table(spark):

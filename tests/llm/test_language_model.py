@@ -40,7 +40,8 @@ def tokens_of(text: str | None) -> list[str]:
 
 def test_scores_equal_those_worked_out_token_by_token(strained):
     training = [*ODD_TEXTS, "x" * 100 + " The THE", *(prose(seed, 30) for seed in range(20))] * 2
-    model = fit_language_model(documents(strained, training), states=3, iterations=1, frequent_words=15, training_span=9)
+    options = {"states": 3, "iterations": 1, "frequent_words": 15, "training_span": 9}
+    model = fit_language_model(documents(strained, training), **options)
     counts = Counter(token for text in training for token in tokens_of(text))
     symbols = {word: number for number, word in enumerate(model.vocabulary.words.to_pylist(), 2)} | {"": 0}
     rare_mass = sum(count + 1 for word, count in counts.items() if word not in symbols) + 1
@@ -66,8 +67,9 @@ def test_training_learns_what_unigrams_cannot(spark):
         return " ".join(random.Random(seed).choices([f"{'abc'[seed % 3]}{number}" for number in range(30)], k=80))
 
     training, held_out = documents(spark, map(topical, range(300))), documents(spark, map(topical, range(300, 330)))
+    sums = "sum(score)", "sum(base_score)"
     totals = [
-        score_texts(held_out, fit_language_model(training, iterations=passes)).groupBy().sum("score", "base_score").first()
+        score_texts(held_out, fit_language_model(training, iterations=passes)).selectExpr(*sums).first()
         for passes in (1, 5)
     ]
     assert totals[1][0] > totals[0][0] and totals[1][0] > 0.9 * totals[1][1]

@@ -54,7 +54,12 @@ def results(rows, **options):
 
 @pytest.mark.parametrize(
     "max_edits, min_chars, lengths",
-    [(1, 20, [19, 20, 23, 31, 32, 33, 63, 64, 65, 200, 1088]), (1, 1, [1, 2, 3, 7, 8, 9]), (2, 5, [5, 12]), (0, 1, [30])],
+    [
+        (1, 20, [19, 20, 23, 31, 32, 33, 63, 64, 65, 200, 1088]),
+        (1, 1, [1, 2, 3, 7, 8, 9]),
+        (2, 5, [5, 12]),
+        (0, 1, [30]),
+    ],
 )
 def test_the_result_equals_brute_force(spark, max_edits, min_chars, lengths):
     texts = edited_texts(lengths)

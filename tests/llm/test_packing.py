@@ -26,7 +26,7 @@ def packed(rows, **options):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_librarys_ids(name):
-    parts = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", "\xa0", " ", "　", "\x1c", "'s", "'", "ll", "é", "日"]
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", "\xa0", "\u2003", "\u3000", "\x1c", "'s", "'", "ll", "é", "日"]
     parts += ["\U0001f680", "the", "1", "!", "<|endoftext|>", "\x00"]
     chance, path = random.Random(5), tokenizer_file(name=name)
     encoder, tokenizer = Encoder(Path(path).read_text(), 1), Tokenizer.from_file(path)
@@ -70,7 +70,7 @@ def test_the_closed_form_equals_serving_the_queues_in_turn(queues, window, packe
 
 def test_pieces_give_back_every_document_and_fill_every_sequence(spark):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(60))]
-    rows = documents(spark, [(number, text, None, [None, "a", "b", "c"][number % 4]) for number, text in enumerate(texts)])
+    rows = documents(spark, [(n, text, None, [None, "a", "b", "c"][n % 4]) for n, text in enumerate(texts)])
     pieces, tokenizer = packed(rows, window=100, max_queues=2), Tokenizer.from_file(tokenizer_file())
 
     ids, sequences = defaultdict(list), defaultdict(list)

@@ -84,7 +84,7 @@ def test_one_row_of_each_group_stays_whatever_its_id(strained):
     rows = [(number, hot) for number in range(70, 10, -1)] + [(None, hot), (5, other), (5, other), (None, unnamed)]
     kept = drop_near_duplicates(with_extras(documents(strained, rows), "document", "first"))
     expected = [(11, hot), (5, other), (None, unnamed)]
-    assert_same_rows(kept.select("doc_id", "text", "document", "first"), [(*row, "document", "first") for row in expected])
+    assert_same_rows(kept.drop("lang", "source", "n_chars"), [(*row, "document", "first") for row in expected])
 
 
 def test_repeated_rows_and_an_empty_table(spark):
