@@ -5,6 +5,7 @@ malformed element costs only that element. Decoded in one step, it would take th
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,24 +14,28 @@ from pyspark.sql.types import StructType
 from hirescope import schemas
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "suspect"}
-_PAGE = "struct<data: array<string>, metadata: struct<next_cursor: string>>"
 
-# Text fields that the service also sends as JSON numbers.
-_NUMERIC_FIELDS = ("id", "min_annual_salary_usd", "max_annual_salary_usd")
+# A body is decoded inside a frame. The frame's field has a name that no body can know, and so none can imitate it.
+_FRAME = f"frame_{uuid4().hex}"
+_PAGE = f"struct<data: array<string>, metadata: struct<next_cursor: string>, {_FRAME}: boolean>"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_EXPONENT_FORM = r"-?\d\.\d+E-?\d+"
 
 
 def parse_page(body: Column | str) -> Column:
-    """A struct of ``data`` (one JSON text per posting) and ``metadata``; null unless ``body`` is one whole object."""
+    """A struct of ``data`` (one text per element) and ``metadata``; null unless ``body`` is one whole object."""
 
     def whole_page(frame: Column) -> Column:
         # Spark reads on past a mistyped field, and past some syntax errors too. The rare text that it marks as
         # suspect is skimmed again without types, which only broken syntax can fail.
         well_formed = frame["suspect"].isNull() | F.from_json(frame["suspect"], "complete boolean", _STRICT)["complete"]
-        return F.when(frame["complete"] & (F.size(frame["pages"]) == 1) & well_formed, F.get(frame["pages"], 0))
+        is_alone = (F.size(frame[_FRAME]) == 2) & F.get(frame[_FRAME], 1)[_FRAME]
+        return F.when(frame["complete"] & is_alone & well_formed, F.get(frame[_FRAME], 0))
 
-    # The flag after the body is reached only if the body neither breaks off nor has anything trailing it.
-    framed = F.concat(F.lit('{"pages":['), body, F.lit('],"complete":true}'))
-    decoded = F.from_json(framed, f"pages array<{_PAGE}>, complete boolean, suspect string", _STRICT)
+    # The flags after the body are reached in their places only if it neither breaks off nor has anything trailing it.
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), body, F.lit(f',{{"{_FRAME}":true}}],"complete":true}}'))
+    decoded = F.from_json(framed, f"{_FRAME} array<{_PAGE}>, complete boolean, suspect string", _STRICT)
     # Passing the result through a lambda keeps Spark from decoding the body once for each field used.
     return F.transform(F.array(decoded), whole_page)[0]
 
@@ -40,39 +45,56 @@ def posting_count(page: Column) -> Column:
     return F.coalesce(F.array_size(page["data"]), F.lit(0))
 
 
-def parse_posting(text: Column | str, fields: Sequence[str]) -> Column:
+def posting_texts(page: Column, body: Column) -> Column:
+    """The ``data`` of a page parsed from ``body``, in which only the elements that are objects begin with ``{"``.
+
+    Spark unquotes an element that is a string, which may hold the text of an object. The rare body in which a string
+    could begin like one is decoded again with all strings emptied, to tell them apart.
+    """
+    may_mislead = body.contains('"{\\') | body.contains('"\\u007')
+    outlines = F.from_json(_outline(body), "data array<string>", _STRICT)["data"]
+    told_apart = F.zip_with(page["data"], outlines, lambda text, outline: F.when(outline != "", text))
+    return F.when(may_mislead, told_apart).otherwise(page["data"])
+
+
+def parse_posting(text: Column, fields: Sequence[str]) -> Column:
     """A struct of these bronze ``fields``. Absent and mistyped fields are null; all others are ignored."""
-    return F.from_json(text, StructType([schemas.BRONZE[name] for name in fields]), _STRICT)
+    schema = StructType([schemas.BRONZE[name] for name in fields])
+    return F.from_json(F.when(text.startswith('{"'), _with_plain_numbers(text)), schema, _STRICT)
+
+
+def field_types(text: Column) -> Column:
+    """The distinct ``(field_name, json_type)`` of a posting's own fields. Nested values are not looked into."""
 
+    def typed(field: Column) -> Column:
+        value = field["value"]
+        json_type = (
+            F.when(value.isNull(), "null")
+            .when(value == "", "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
 
-def posting_columns(posting: Column, text: Column, fields: Sequence[str]) -> list[Column]:
-    """The ``fields`` of ``posting``, which was parsed from ``text``, as bronze columns."""
-    return [
-        (_plain_number(posting[name], name, text) if name in _NUMERIC_FIELDS else posting[name]).alias(name)
-        for name in fields
-    ]
+    fields = F.from_json(F.when(text.startswith('{"'), _outline(text)), "map<string, string>", _STRICT)
+    return F.array_distinct(F.transform(F.map_entries(fields), typed))
 
 
-def _plain_number(value: Column, name: str, text: Column) -> Column:
-    """Undo the exponent form (``1.25E7``) that Spark gives large JSON fractions when it reads them as text."""
-    rewritten = value.contains("E") & text.contains(F.concat(F.lit(f'"{name}":'), value))
-    digits = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(?<=\d)0+\z", "")
-    return F.coalesce(F.when(rewritten, digits), value)
+def _outline(json: Column) -> Column:
+    """``json`` with every string value emptied. Field names stay."""
+    return F.regexp_replace(json, rf'({_STRING}\s*+:)|(?=(")){_STRING}', "$1$2$2")
 
 
-def json_fields(text: Column | str) -> Column:
-    """A map from each field of a JSON object to its value; null for any other JSON."""
-    return F.from_json(text, "map<string, variant>", _STRICT)
+def _with_plain_numbers(text: Column) -> Column:
+    """Undo the exponent form (``1.25E7``) in which Spark has copied very large and very small fractions."""
 
+    def plain(token: Column) -> Column:
+        decimal = F.when(token.rlike(rf"\A{_EXPONENT_FORM}"), token.try_cast("decimal(38,18)"))
+        digits = F.regexp_replace(decimal.try_cast("string"), r"(?<=\d)0+\z", "")
+        is_exact = decimal.cast("double") == token.try_cast("double")
+        return F.when(is_exact, F.concat(F.lit('"'), digits, F.lit('"'))).otherwise(token)
 
-def json_type(value: Column | str) -> Column:
-    """The JSON name of a variant's type: string, number, boolean, array, object or null."""
-    spark_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "ARRAY", "array")
-        .when(spark_type == "OBJECT", "object")
-        .when(spark_type == "VOID", "null")
-        .otherwise("number")
-    )
+    tokens = F.regexp_extract_all(text, F.lit(f"(?s){_STRING}|{_EXPONENT_FORM}|."), 0)
+    return F.when(text.rlike(r"E-?\d+[,}\]]"), F.concat_ws("", F.transform(tokens, plain))).otherwise(text)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope import schemas
@@ -21,12 +21,20 @@ def decode_pages(
 
     A page without postings gives one row with a null position, so a job can load and audit pages from one decoding.
     """
-    parsed = pages.withColumn("page", page_json.parse_page("body")).withColumn("readable", F.col("page").isNotNull())
-    texts = parsed.select(*keep, "readable", F.posexplode_outer("page.data").alias("position", "text"))
+    parsed = pages.withColumn("page", _page_texts()).withColumn("readable", F.col("page").isNotNull())
+    texts = parsed.select(*keep, "readable", F.posexplode_outer("page.texts").alias("position", "text"))
     # A generator fences the parse in: filters and field accesses above it cannot make Spark repeat it.
-    postings = texts.withColumn("posting", F.explode(F.array(page_json.parse_posting("text", fields))))
-    columns = page_json.posting_columns(F.col("posting"), F.col("text"), fields)
-    return postings.select(*keep, "readable", "position", *columns)
+    postings = texts.withColumn("posting", F.explode(F.array(page_json.parse_posting(F.col("text"), fields))))
+    return postings.select(*keep, "readable", "position", "posting.*")
+
+
+def _page_texts() -> Column:
+    """A struct of the ``texts`` of the postings in ``body``; null if that is unreadable."""
+
+    def texts(page: Column) -> Column:
+        return F.when(page.isNotNull(), F.struct(page_json.posting_texts(page, F.col("body")).alias("texts")))
+
+    return F.transform(F.array(page_json.parse_page("body")), texts)[0]
 
 
 def flatten_postings(
@@ -81,12 +89,10 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per ingestion date, how many postings carry each field with each JSON type, and whether bronze knows it."""
-    texts = pages.select(
-        utc_date("fetched_at").alias("ingest_date"), F.explode(page_json.parse_page("body")["data"]).alias("text")
-    )
-    fields = texts.select("ingest_date", F.explode(page_json.json_fields("text")).alias("field_name", "value"))
+    texts = pages.select(utc_date("fetched_at").alias("ingest_date"), F.explode(_page_texts()["texts"]).alias("text"))
     return (
-        fields.groupBy("ingest_date", "field_name", page_json.json_type("value").alias("json_type"))
+        texts.select("ingest_date", F.inline(page_json.field_types(F.col("text"))))
+        .groupBy("ingest_date", "field_name", "json_type")
         .agg(F.count("*").alias("postings"))
         .withColumn("declared", F.col("field_name").isin(schemas.BRONZE.names))
     )
