@@ -2,11 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.times import utc_midnight
 
+# Spark's vectors are indexed by 32-bit integers; by default it would keep far fewer terms than that.
+_ALL_TERMS = 2**31 - 1
+
 
 def posted_before(cutoff: date) -> Column:
     """Whether a row may be learned from. One without a date may not."""
@@ -26,3 +30,11 @@ def words(text: str) -> Column:
 def tagged(tag: str, terms: Column) -> Column:
     """``terms`` marked with where they came from, so that equal words of different columns are different features."""
     return F.transform(terms, lambda term: F.concat(F.lit(f"{tag}="), term))
+
+
+def term_encoder(rows: DataFrame, terms: str, min_rows: int = 1) -> CountVectorizerModel:
+    """Adds ``features``: a 0 or 1 for every one of the ``terms`` that at least ``min_rows`` of ``rows`` hold."""
+    encoder = CountVectorizer(inputCol=terms, outputCol="features", vocabSize=_ALL_TERMS, minDF=min_rows, binary=True)
+    # In order of their names, since Spark leaves the order of equally frequent terms to chance.
+    vocabulary = sorted(encoder.fit(rows).vocabulary) or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=terms, outputCol="features", binary=True)

@@ -1,9 +1,7 @@
 """Estimating the pay of every posting from those that state it."""
 
-import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,47 +9,47 @@ from pyspark.sql import functions as F
 from hirescope import defaults
 from hirescope.functions.numbers import stated_salary
 from hirescope.functions.skills import folded, skills
-from hirescope.models.features import split_by_date, tagged, words
+from hirescope.models.features import split_by_date, tagged, term_encoder, words
 from hirescope.scale.lookup import Lookup
+from hirescope.scale.sequences import exact_quantiles
 
 _CATEGORIES = ("country", "seniority", "employment_status", "work_arrangement")
-# With this many terms the normal equations fit in 4 MB per task and are solved after one pass over the data.
-_MODEL_TERMS = 1000
-_MIN_ROWS_PER_TERM = 10
-# The ridge penalty, as the number of rows' worth of evidence that a term has no effect.
-_PRIOR_ROWS = 10
-# Pay that is further than this factor from the median is taken for an hourly rate or a typing slip.
-_PLAUSIBLE_FACTOR = 8
+# The ridge penalty, as about the number of rows' worth of evidence that a term has no effect.
+_PRIOR_ROWS = 20
 
 
 def estimate_salaries(
-    silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF, fallback: float = 100_000
+    silver: DataFrame,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    fallback: float = 100_000,
+    min_rows_per_term: int = 10,
+    iterations: int = 60,
 ) -> DataFrame:
     """``(job_id, split, salary, estimated_salary, baseline_salary)`` for every row.
 
     The model is a ridge regression of log salary on country, seniority, terms of work, title words and skills,
-    learned from plausible salaries posted before ``cutoff``. The baseline is the median of the training
-    salaries, or ``fallback`` if there are none.
+    with a weight for every term in ``min_rows_per_term`` rows. It is learned from all salaries posted before
+    ``cutoff``, under the Huber loss, so that hourly rates and typing slips have little pull. The baseline is the
+    median of the training salaries, or ``fallback`` if there are none.
     """
     rows = silver.withColumn("salary", stated_salary()).select(
         "job_id", split_by_date("salary", cutoff).alias("split"), "salary", _terms().alias("terms")
     )
-    train = rows.where("split = 'train'")
-    median = train.agg(F.percentile_approx("salary", 0.5)).first()[0] or float(fallback)
-    reach = math.log(_PLAUSIBLE_FACTOR)
-    labelled = train.select(F.log(F.col("salary") / median).alias("label"), "terms")
-    plausible = Lookup.of(labelled.where(F.abs("label") <= reach))
+    train = Lookup.of(rows.where("split = 'train'").select("salary", "terms"))
+    quantiles = {"lowest": 0.0, "median": 0.5, "highest": 1.0}
+    spread = exact_quantiles(train.frame.withColumn("all", F.lit(0)), ["all"], "salary", quantiles).first()
+    median = spread["median"] if spread else float(fallback)
 
-    encoder = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_MODEL_TERMS, minDF=_MIN_ROWS_PER_TERM, binary=True
-    ).fit(plausible.frame)
-    if encoder.vocabulary:
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / plausible.row_count, standardization=False)
-        scored = ridge.fit(encoder.transform(plausible.frame)).transform(encoder.transform(rows))
+    if spread and spread["lowest"] < spread["highest"]:
+        encoder = term_encoder(train.frame, "terms", min_rows_per_term)
+        labelled = encoder.transform(train.frame).withColumn("label", F.log("salary") - F.log(F.lit(median)))
+        penalty = _PRIOR_ROWS / train.row_count
+        regression = LinearRegression(loss="huber", regParam=penalty, standardization=False, maxIter=iterations)
+        scored = regression.fit(labelled).transform(encoder.transform(rows))
     else:
         scored = rows.withColumn("prediction", F.lit(0.0))
 
-    estimate = median * F.exp(F.greatest(F.least("prediction", F.lit(reach)), F.lit(-reach)))
+    estimate = median * F.exp("prediction")
     answers = estimate.alias("estimated_salary"), F.lit(median).alias("baseline_salary")
     return scored.select("job_id", "split", "salary", *answers)
 

@@ -1,36 +1,32 @@
 """Clustering postings into market segments by the skills they ask for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import skills
+from hirescope.models.features import term_encoder
 from hirescope.scale.lookup import Lookup
 from hirescope.scale.ranking import top_per_group
 
-_HASHED_FEATURES = 2**13
-_POINTS_PER_SEED = 20
 
-
-def segment_postings(silver: DataFrame, segments: int = 12, iterations: int = 10, seed: int = 7) -> DataFrame:
+def segment_postings(silver: DataFrame, segments: int = 12, iterations: int = 15, seed: int = 7) -> DataFrame:
     """``(job_id, skills, segment)`` for every row with skills, by k-means over its skills as a vector of 0 and 1.
 
+    Every skill is a dimension of its own, and the first centres are skill sets drawn at random.
     Equal skill sets are learned from once, weighted by their rows, and always share a segment.
     """
     rows = silver.select("job_id", F.sort_array(skills()).alias("skills")).where(F.size("skills") > 0)
-    encoder = HashingTF(inputCol="skills", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    points = Lookup.of(encoder.transform(rows).groupBy("features").count())
+    points = Lookup.of(rows.groupBy("skills").count())
     clusters = min(points.row_count, segments)
     if clusters < 2:
         return rows.withColumn("segment", F.lit(0))
 
-    # Among very few points the parallel seeding can come up short of centres, which Spark does not survive.
-    seeding = "k-means||" if points.row_count >= _POINTS_PER_SEED * clusters else "random"
+    encoder = term_encoder(points.frame, "skills")
     k_means = KMeans(
-        k=clusters, initMode=seeding, maxIter=iterations, seed=seed, weightCol="count", predictionCol="segment"
+        k=clusters, initMode="random", maxIter=iterations, seed=seed, weightCol="count", predictionCol="segment"
     )
-    return k_means.fit(points.frame).transform(encoder.transform(rows)).drop("features")
+    return k_means.fit(encoder.transform(points.frame)).transform(encoder.transform(rows)).drop("features")
 
 
 def segment_report(segmented: DataFrame, length: int = 5) -> DataFrame:

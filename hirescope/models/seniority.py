@@ -13,16 +13,15 @@ from hirescope.functions.skills import folded, text_array
 from hirescope.models.features import split_by_date, tagged, words
 
 _HASHED_FEATURES = 2**15
-# The model's size is features times classes. Labels rarer than this many others are stray spellings.
-_MODEL_CLASSES = 50
 _SMOOTHING = 0.01
 
 
 def predict_seniority(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF) -> DataFrame:
     """``(job_id, split, label, predicted_label, baseline_label)`` for every row.
 
-    The model is naive Bayes over the words of the title and the whole description, learned in one pass from the
-    labelled rows posted before ``cutoff``. The baseline is their commonest label. Without any, both are null.
+    The model is naive Bayes over the words of the title and the whole description, learned in one pass from all
+    labelled rows posted before ``cutoff``, and takes 256 KB per label. The baseline is their commonest label.
+    Without any, both are null.
     """
     terms = F.concat(tagged("title", words("job_title")), words("description"))
     rows = silver.withColumn("label", folded("seniority")).select(
@@ -30,13 +29,13 @@ def predict_seniority(silver: DataFrame, cutoff: date = defaults.TRAINING_CUTOFF
     )
     train = rows.where("split = 'train'")
     by_frequency = train.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(_MODEL_CLASSES)]
+    labels = [row.label for row in by_frequency.collect()]
     classes = text_array(labels)
 
     if labels:
         encoder = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
         bayes = NaiveBayes(labelCol="class", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        numbered = train.withColumn("class", F.array_position(classes, F.col("label")) - 1).where("class >= 0")
+        numbered = train.withColumn("class", F.array_position(classes, F.col("label")) - 1)
         scored = Pipeline(stages=[encoder, bayes]).fit(numbered).transform(rows)
     else:
         scored = rows.withColumn("prediction", F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.skills import skills
 from hirescope.operators.skill_network import skill_counts
 from hirescope.scale.lookup import Lookup, lookup_join
-from hirescope.scale.pairs import count_pairs_in_rows, pairs_in_row
+from hirescope.scale.pairs import pairs_in_row
 from hirescope.session import checkpoint
 
 # A basket holds many small sets, which are cheaper to find again than to store, and few large ones.
@@ -19,8 +19,10 @@ _FIRST_STORED_SIZE = 4
 
 # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all it has counted.
 _SKETCH_ERROR_FACTOR = 3.5
-# The most items that Spark lets one sketch track.
-_MOST_TRACKED_ITEMS = 1_000_000
+# Pairs are dealt by hash over as many sketches of at most this size as the error calls for.
+_ITEMS_PER_SKETCH = 50_000
+# A sketch is sized for this many times its even share of the pairs.
+_SHARD_HEADROOM = 2
 # Tasks' sketches are merged in this many groups first, so the final merge does not grow with the input.
 _SKETCH_GROUPS = 64
 
@@ -70,30 +72,31 @@ def _rows_needed(support: float, total: int) -> int:
     return math.ceil(Fraction(str(support)) * total)
 
 
-def approx_frequent_pairs(silver: DataFrame, min_support: float = 0.005, max_error: float = 0.001) -> DataFrame:
-    """The skill pairs in ``min_support`` of all rows, from a sketch that does not grow with their number.
+def approx_frequent_pairs(
+    silver: DataFrame, min_support: float = 0.005, max_error: float = 0.001, items_per_sketch: int = _ITEMS_PER_SKETCH
+) -> DataFrame:
+    """The skill pairs in ``min_support`` of all rows, from sketches that do not grow with their number.
 
     Counts are too high by at most ``max_error`` of all rows, so no frequent pair is missed, and pairs within
-    that distance of the threshold may slip in. The sketch is sized from the mean number of pairs per row. Should
-    that call for more than a sketch can track, pairs are counted exactly.
+    that distance of the threshold may slip in. The sketches are sized from the mean number of pairs per row.
     """
     if not 0 < max_error <= min_support / 2:
         raise ValueError("max_error must be positive and at most half of min_support")
     size = F.size(skills()).cast("long")
     total, pair_total = silver.agg(F.count("*"), F.sum(size * (size - 1) / 2)).first()
-    tracked = math.ceil(_SKETCH_ERROR_FACTOR * (pair_total or 0) / (max_error * max(total, 1))) + 1
-
-    if tracked > _MOST_TRACKED_ITEMS:
-        counts = count_pairs_in_rows(silver, skills())
-    else:
-        pairs = pairs_in_row(silver, skills()).select(
-            F.concat_ws(",", "first", "second").alias("pair"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group")
-        )
-        sketches = pairs.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
-        # Without a grouping key, Spark would also combine a partition that has no sketch, and fail on it.
-        merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))").select(
-            F.substring_index("item", ",", 1), F.substring_index("item", ",", -1), "count"
-        )
+    all_tracked = _SHARD_HEADROOM * _SKETCH_ERROR_FACTOR * (pair_total or 0) / (max_error * max(total, 1)) + 1
+    shards = math.ceil(all_tracked / items_per_sketch)
+    tracked = math.ceil(all_tracked / shards)
+
+    pairs = pairs_in_row(silver, skills()).select(
+        F.concat_ws(",", "first", "second").alias("pair"),
+        F.pmod(F.xxhash64("first", "second"), F.lit(shards)).alias("shard"),
+        (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"),
+    )
+    sketches = pairs.groupBy("shard", "group").agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"))
+    merged = sketches.groupBy("shard").agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))").select(
+        F.substring_index("item", ",", 1), F.substring_index("item", ",", -1), "count"
+    )
     needed = _rows_needed(min_support, total)
     return counts.toDF("skill_1", "skill_2", "approx_count").where(F.col("approx_count") >= needed)
