@@ -49,8 +49,9 @@ def top_jobs(profiles: DataFrame, silver: DataFrame, length: int = 10) -> DataFr
     """
     jobs = silver.where(F.col("job_id").isNotNull()).select("job_id", F.sort_array(skills()).alias("skills")).distinct()
     # Jobs with equal skills tie for every profile, so only the smallest ids among them can be listed.
-    contenders = top_per_group(jobs, ["skills"], ["job_id"], length)
-    skill_sets = checkpoint(contenders.groupBy("skills").agg(F.collect_list("job_id").alias("job_ids")))
+    contenders = _in_lanes(checkpoint(top_per_group(jobs, ["skills"], ["job_id"], length)))
+    job_ids = F.sort_array(F.collect_list("job_id")).alias("job_ids")
+    skill_sets = checkpoint(contenders.groupBy("skills", "lane").agg(job_ids))
     index = index_profiles(profiles)
 
     covered = checkpoint(_best_jobs(_lacking_at_most(0, skill_sets, index), length))
@@ -100,16 +101,26 @@ def _lacking_at_most(allowed: int, skill_sets: DataFrame, index: Lookup) -> Data
     return compared.where(F.size("lacking") <= allowed)
 
 
+def _in_lanes(jobs: DataFrame) -> DataFrame:
+    """Add a ``lane`` to distinct ``(job_id, skills)`` rows, so that no lane holds a job twice. Most get lane 0."""
+    ends = jobs.groupBy("job_id").agg(F.min("skills").alias("least"), F.max("skills").alias("greatest"))
+    known = lookup_join(jobs, ends.where("least <> greatest"), ["job_id"], "left", null_safe=False)
+    lane = F.expr("CASE WHEN skills = greatest THEN 1 WHEN skills <> least THEN xxhash64(skills) ELSE 0 END")
+    return known.select("job_id", "skills", lane.alias("lane"))
+
+
 def _best_jobs(pairs: DataFrame, length: int) -> DataFrame:
-    """Rank the jobs behind pairs of a profile and a skill set; a job with several skill sets counts by its best."""
-    match_count = F.size(F.array_intersect("skills", "known"))
-    scored = pairs.select("profile_id", "job_ids", match_count.alias("match_count"), F.size("skills").alias("asked"))
-    jobs = scored.select(
-        "profile_id",
-        F.explode("job_ids").alias("job_id"),
-        "match_count",
-        (F.col("match_count") / F.col("asked")).alias("coverage"),
-    )
+    """Rank the jobs behind pairs of a profile and a skill set; a job with several skill sets counts by its best.
+
+    Each set of a lane stands for other jobs, so only a profile's ``length`` best sets per lane can hold a listed job.
+    The rest are cut inside each task, before any shuffle.
+    """
+    match_count = F.size(F.array_intersect("skills", "known")).alias("match_count")
+    scored = pairs.select("profile_id", "lane", "job_ids", match_count, F.size("skills").alias("asked"))
+    scored = scored.withColumn("coverage", F.col("match_count") / F.col("asked"))
+    by_fit = [F.desc("coverage"), F.desc("match_count")]
+    leading = top_per_group(scored, ["profile_id", "lane"], [*by_fit, "job_ids"], length)
+    jobs = leading.select("profile_id", F.explode("job_ids").alias("job_id"), "match_count", "coverage")
     best_rows = newest_per_key(jobs, ["profile_id", "job_id"], ["coverage", "match_count"])
-    ranked = top_per_group(best_rows, ["profile_id"], [F.desc("coverage"), F.desc("match_count"), "job_id"], length)
+    ranked = top_per_group(best_rows, ["profile_id"], [*by_fit, "job_id"], length)
     return ranked.select("profile_id", "rank", "job_id", "match_count", "coverage")

@@ -8,6 +8,7 @@ from hirescope.scale import graphs
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.pairs import count_pairs_in_rows
 from hirescope.scale.totals import row_count
+from hirescope.session import checkpoint
 
 
 def skill_counts(silver: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def skill_counts(silver: DataFrame) -> DataFrame:
 def skill_links(silver: DataFrame, counts: Lookup, min_together: int) -> DataFrame:
     """``(source, target, together, source_jobs, target_jobs)`` in both directions, given ``skill_counts``."""
     pairs = count_pairs_in_rows(silver, skills()).where(F.col("together") >= min_together)
-    links = graphs.both_ways(pairs.toDF("source", "target", "together"))
+    links = graphs.both_ways(checkpoint(pairs.toDF("source", "target", "together")))
     for end in ("source", "target"):
         links = lookup_join(links, counts.renamed(skill=end, job_count=f"{end}_jobs"), [end])
     return links

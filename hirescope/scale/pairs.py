@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.scale.lookup import Lookup, lookup_join
+
 # One tile pairs at most this many items with as many others.
 _ITEMS_PER_BLOCK = 256
 
@@ -23,12 +25,32 @@ def count_pairs_in_rows(rows: DataFrame, items: Column | str) -> DataFrame:
 def count_pairs_in_baskets(rows: DataFrame, basket: str, items: Column, block: int = _ITEMS_PER_BLOCK) -> DataFrame:
     """``(first, second, together)`` where a basket may span rows: its rows with one item times its rows with the other.
 
-    That is what a self-join on ``basket`` would count, but rows are never paired: a basket is first reduced to
-    one tally per item, so a million copies cost no more than one. Only those tallies are put in order, and they
-    number about the square root of the pairs they yield. They are cut into blocks, and a basket of several blocks
-    has its block pairs spread over the cluster.
+    That is what a self-join on ``basket`` would count. The baskets with several rows are found first. All other
+    rows are paired where they are, and are never shuffled. A basket of up to ``block`` items is put into one row and
+    paired likewise, and only a larger one is cut into tiles.
     """
-    tallies = rows.select(basket, F.explode(items).alias("item")).groupBy(basket, "item").count()
+    listed = rows.select(basket, items.alias("items"))
+    sizes = listed.groupBy(basket).agg(F.count("*").alias("rows"), F.sum(F.size("items")).alias("mentions"))
+    repeated = Lookup.of(sizes.where("rows > 1"))
+    single = lookup_join(listed, repeated, [basket], "left_anti", null_safe=False).select("items")
+    small = lookup_join(listed, repeated.where(f"mentions <= {block}"), [basket], "left_semi", null_safe=False)
+    gathered = small.groupBy(basket).agg(F.flatten(F.collect_list("items")).alias("items")).select("items")
+
+    pairs = pairs_in_row(single.union(gathered), "items").where("first <> second").withColumn("together", F.lit(1))
+    large = repeated.where(f"mentions > {block}")
+    if not large.frame.isEmpty():
+        pairs = pairs.union(_tiled_pairs(lookup_join(listed, large, [basket], "left_semi"), basket, block))
+    return pairs.groupBy("first", "second").agg(F.sum("together").alias("together"))
+
+
+def _tiled_pairs(rows: DataFrame, basket: str, block: int) -> DataFrame:
+    """``(first, second, together)`` for each basket, however large.
+
+    Rows are never paired: a basket is first reduced to one tally per item, so a million copies cost no more than
+    one. Only those tallies are put in order, and they number about the square root of the pairs they yield. They are
+    cut into blocks, and a basket of several blocks has its block pairs spread over the cluster.
+    """
+    tallies = rows.select(basket, F.explode("items").alias("item")).groupBy(basket, "item").count()
     in_order = Window.partitionBy(basket).orderBy("item")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = tallies.withColumns(
@@ -54,9 +76,5 @@ def count_pairs_in_baskets(rows: DataFrame, basket: str, items: Column, block: i
         .select(F.explode("firsts").alias("first"), "seconds")
         .select("first", F.explode("seconds").alias("second"))
     )
-    return (
-        pairs_in_row(blocks, "tallies")
-        .unionByName(across_blocks)
-        .groupBy(F.col("first.item").alias("first"), F.col("second.item").alias("second"))
-        .agg(F.sum(F.col("first.count") * F.col("second.count")).alias("together"))
-    )
+    pairs = pairs_in_row(blocks, "tallies").unionByName(across_blocks)
+    return pairs.selectExpr("first.item AS first", "second.item AS second", "first.count * second.count AS together")

@@ -1,6 +1,7 @@
 """Each set's exact nearest neighbours by Jaccard similarity, without comparing all pairs.
 
-Equal sets are handled once, with their items ordered rarest first. Two sets can be similar enough only if they
+Similar sets have similar sizes, so a set first loses the items that no set of about its size shares. Sets that are
+then alike are handled once, with their items ordered rarest first. Two sets can be similar enough only if they
 share an item near the front of both (prefix filtering; Bayardo, Ma and Srikant, 2007), so a set joins one
 *bucket* for each such item, taking along the items after it. A bucket that fits a task is scored there with one
 matrix product, and only each set's best partners leave the task. A crowded bucket is split again by the next
@@ -11,8 +12,10 @@ A bucket ignores the items that its members passed over, so it may underrate a p
 the bucket of a pair's first shared items rates it truly, and offers it or else enough partners that are no worse.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.scale.graphs import both_ways
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.ranking import top_per_group
-from hirescope.session import checkpoint
+from hirescope.session import checkpoint, useful_partitions
 
 _SETS_PER_TASK = 2048
-_LONGEST_ARRAY = 256
+_COLUMNS_PER_PRODUCT = 4096
 # Keeps a bound such as 0.7 * 10 from landing on the wrong side of a whole number.
 _SLACK = 1e-4
 
@@ -34,12 +36,7 @@ _TILE_COLUMNS = ("bucket", "tile", "set", "ids", "size", "rest")
 
 
 def nearest_neighbours(
-    members: DataFrame,
-    count: int,
-    threshold: float,
-    *,
-    sets_per_task: int = _SETS_PER_TASK,
-    longest_array: int = _LONGEST_ARRAY,
+    members: DataFrame, count: int, threshold: float, *, sets_per_task: int = _SETS_PER_TASK
 ) -> DataFrame:
     """``(source, rank, target, similarity)``: each id's ``count`` most similar ids that reach ``threshold``.
 
@@ -48,52 +45,42 @@ def nearest_neighbours(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     members = checkpoint(members.distinct())
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
-    large = Lookup.of(sizes.where(F.col("size") >= threshold * longest_array))
-    ordinary = members
-    if large.row_count:
-        ordinary = lookup_join(members, large.frame.where(F.col("size") > longest_array), ["id"], "left_anti")
-
-    codes = members.groupBy("item").count().orderBy("count", "item").select("item", _numbered("code"))
-    coded = lookup_join(ordinary, codes, ["item"], null_safe=False)
-    arrays = checkpoint(coded.groupBy("id").agg(F.sort_array(F.collect_list("code")).alias("items")))
-
-    pairs = _array_neighbours(arrays, count, threshold, sets_per_task)
-    if large.row_count:
-        candidates = pairs.drop("rank").unionByName(_oversized_pairs(members, large, longest_array, threshold))
-        pairs = top_per_group(candidates, ["source"], [F.desc("similarity"), "target"], count)
-    return pairs.select("source", "rank", "target", "similarity")
+    sizes = members.groupBy("id").agg(F.count("*").cast("int").alias("size"))
+    # The sizes of two similar sets lie in the same class or in adjacent ones.
+    size_class = F.floor(F.log("size") / (_SLACK - math.log(threshold)))
+    sized = lookup_join(members, sizes.withColumn("size_class", size_class), ["id"], null_safe=False)
+    coded = lookup_join(sized, _shared_item_codes(sized), ["item", "size_class"], null_safe=False)
+    arrays = checkpoint(coded.groupBy("id", "size").agg(F.sort_array(F.collect_list("code")).alias("items")))
+    return _array_neighbours(arrays, count, threshold, sets_per_task)
 
 
 def _numbered(name: str) -> Column:
     return F.monotonically_increasing_id().alias(name)
 
 
-def _oversized_pairs(members: DataFrame, large: Lookup, longest_array: int, threshold: float) -> DataFrame:
-    """The pairs with a set too long for one row. Only ``large`` sets can match those, and are joined item by item."""
-    rows = lookup_join(members, large, ["id"]).withColumnRenamed("id", "source")
-    longer = rows.where(F.col("size") > longest_array).withColumnsRenamed({"source": "target", "size": "other"})
-    shared = (
-        lookup_join(rows, longer, ["item"])
-        .where(F.struct("size", "source") < F.struct("other", "target"))
-        .groupBy("source", "target", (F.col("size") + F.col("other")).alias("sizes"))
-        .count()
-    )
-    similarity = (F.col("count") / (F.col("sizes") - F.col("count"))).alias("similarity")
-    return both_ways(shared.select("source", "target", similarity).where(F.col("similarity") >= threshold))
+def _shared_item_codes(sized: DataFrame) -> DataFrame:
+    """``(item, size_class, code)`` where the item has two holders of about that size. Rarer items get lower codes."""
+    by_class = sized.groupBy("item", "size_class").count()
+    holders = F.map_from_entries(F.collect_list(F.struct("size_class", "count"))).alias("holders")
+    items = by_class.groupBy("item").agg(F.sum("count").alias("total"), holders).where("total > 1")
+    coded = items.orderBy("total", "item").select("item", "holders", _numbered("code"))
+    classes = coded.withColumn("size_class", F.explode(F.map_keys("holders")))
+    nearby = sum(F.coalesce(F.col("holders")[F.col("size_class") + step], F.lit(0)) for step in (-1, 0, 1))
+    return classes.where(nearby > 1).select("item", "size_class", "code")
 
 
 def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_task: int) -> DataFrame:
-    """Neighbours among ``(id, items)`` rows: found for the distinct sets, then handed to every id that has the set."""
+    """Neighbours among ``(id, size, items)`` rows: found for the distinct sets, then handed to each of their ids."""
     # One id more than is listed stands for a set, since an id is not its own neighbour.
-    standing = top_per_group(rows, ["items"], ["id"], count + 1).groupBy("items")
+    standing = top_per_group(rows, ["items", "size"], ["id"], count + 1).groupBy("items", "size")
     sets = Lookup.of(standing.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("*", _numbered("set")))
 
-    twins = sets.frame.where(F.size("ids") > 1).select("set", "ids", F.lit(1.0).alias("similarity"))
+    with_twin = F.size("items") / (2 * F.col("size") - F.size("items"))
+    twins = sets.frame.where(F.size("ids") > 1).select("set", "ids", with_twin.alias("similarity"))
     targets = (
         _similar_sets(sets, count, threshold, sets_per_task)
-        .where(F.col("similarity") >= threshold)
         .unionByName(twins)
+        .where(F.col("similarity") >= threshold)
         .withColumn("target", F.explode("ids"))
         .repartition("set")
         .groupBy("set", "target")
@@ -101,10 +88,10 @@ def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_ta
     )
     best = top_per_group(targets, ["set"], [F.desc("similarity"), "target"], count + 1)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "target", "similarity")))
-    lists = best.groupBy("set").agg(in_order.alias("best")).join(sets.frame, "set").select("items", "best")
+    lists = best.groupBy("set").agg(in_order.alias("best")).join(sets.frame, "set").select("items", "size", "best")
 
     others = F.slice(F.filter("best", lambda entry: entry["target"] != F.col("source")), 1, count)
-    listed = lookup_join(rows.withColumnRenamed("id", "source"), lists, ["items"], null_safe=False)
+    listed = lookup_join(rows.withColumnRenamed("id", "source"), lists, ["items", "size"], null_safe=False)
     return listed.select("source", F.posexplode(others).alias("at", "entry")).select(
         "source", (F.col("at") + 1).alias("rank"), "entry.target", "entry.similarity"
     )
@@ -112,16 +99,15 @@ def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_ta
 
 def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int) -> DataFrame:
     """``(set, ids, similarity)``: for each set, the ids of other sets, among them its ``count`` most similar."""
-    size = F.size("items")
     crowded = sets.frame.select(
         "set",
         "ids",
-        size.alias("size"),
+        "size",
         F.array().cast("array<long>").alias("bucket"),
         F.lit(sets.row_count).alias("crowd"),
         F.col("items").alias("rest"),
-        (size - F.ceil(threshold * size - _SLACK)).cast("int").alias("may_skip"),
-    )
+        (F.size("items") - F.ceil(threshold * F.col("size") - _SLACK)).cast("int").alias("may_skip"),
+    ).where("may_skip >= 0")
     tiles, offers = [], []
     while True:
         parts = _split(crowded)
@@ -144,11 +130,21 @@ def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int
         tiles.append(_whole_tiles(parts.where(F.col("crowd").isNull())))
         offers.append(_smallest_sets(crowded, count, threshold))
 
-    by_tile = reduce(DataFrame.unionByName, tiles).groupBy("bucket", "tile")
-    scored = by_tile.applyInArrow(_tile_scorer(count, threshold), "set long, ids array<string>, similarity double")
+    # Tiles are small to shuffle and costly to score; a fixed number of partitions keeps them from being merged.
+    dealt = reduce(DataFrame.unionByName, tiles).repartition(_partitions(sets.frame), "bucket", "tile")
+    # A fixed order of the members makes a retried task break ties in the same way.
+    members = F.sort_array(F.collect_list(F.struct("ids", "set", "size", "rest"))).alias("members")
+    shared = dealt.groupBy("bucket", "tile").agg(members).where(F.size("members") > 1)
+    scored = shared.select(F.size("bucket").alias("depth"), "members").mapInArrow(
+        _tile_scorer(count, threshold), "set long, ids array<string>, similarity double"
+    )
     return reduce(DataFrame.unionByName, offers, scored)
 
 
+def _partitions(sets: DataFrame) -> int:
+    return max(useful_partitions(sets), int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _split(members: DataFrame) -> DataFrame:
     """Put each member into a sub-bucket for every item that could be the next one it shares with a partner."""
     choices = F.posexplode(F.slice("rest", 1, F.col("may_skip") + 1)).alias("skipped", "item")
@@ -191,30 +187,46 @@ def _smallest_sets(members: DataFrame, count: int, threshold: float) -> DataFram
     return pairs.select("set", "ids", (common / (F.col("size") + F.col("other_size") - common)).alias("similarity"))
 
 
-def _tile_scorer(count: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
-    """The function that gives each set of a tile its ``count`` best partners within the tile."""
+def _tile_scorer(count: int, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that gives each set of each tile its ``count`` best partners within the tile."""
     share_needed = threshold / (1 + threshold) - _SLACK
-    result = pa.schema({"set": pa.int64(), "ids": pa.list_(pa.string()), "similarity": pa.float64()})
-
-    def score(tile: pa.Table) -> pa.Table:
-        # A fixed order makes a retried task break ties in the same way.
-        tile = tile.take(pc.sort_indices(pc.list_element(tile["ids"], 0)))
-        rest, sizes, depth = tile["rest"].combine_chunks(), tile["size"].to_numpy(), len(tile["bucket"][0])
-        codes = rest.flatten().dictionary_encode().indices.to_numpy()
-        # Only items that occur twice get a column; the others land in column 0, which is left out of the product.
-        repeated = np.bincount(codes) > 1
-        holds = np.zeros((len(sizes), repeated.sum() + 1), np.float32)
-        holds[rest.value_parent_indices(), (repeated.cumsum() * repeated)[codes]] = 1
-        further = holds[:, 1:] @ holds[:, 1:].T.copy()
-        np.fill_diagonal(further, -np.inf)
 
+    def shared_items(owners: np.ndarray, items: np.ndarray, set_count: int) -> np.ndarray:
+        # Only items that occur twice get a column, and the columns are taken a block at a time.
+        _, codes, copies = np.unique(items, return_inverse=True, return_counts=True)
+        repeated = copies > 1
+        owners, columns = owners[repeated[codes]], (repeated.cumsum() - 1)[codes[repeated[codes]]]
+        shared, width = np.zeros((set_count, set_count), np.float32), int(repeated.sum())
+        for start in range(0, width, _COLUMNS_PER_PRODUCT):
+            holds = np.zeros((set_count, min(_COLUMNS_PER_PRODUCT, width - start)), np.float32)
+            inside = columns // _COLUMNS_PER_PRODUCT == start // _COLUMNS_PER_PRODUCT
+            holds[owners[inside], columns[inside] - start] = 1
+            shared += holds @ holds.T.copy()
+        return shared
+
+    def best_pairs(further: np.ndarray, sizes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+        np.fill_diagonal(further, -np.inf)
         needed = (share_needed * sizes - depth / 2).astype(np.float32)
         source, target = np.divmod(np.flatnonzero(further >= needed[:, None] + needed), len(sizes))
         common = further[source, target].astype(np.float64) + depth
         similarity = common / (sizes[source] + sizes[target] - common)
         by_merit = np.argsort(source - similarity / 2, kind="stable")
         best = by_merit[np.arange(len(source)) - np.searchsorted(source, source) < count]
-        columns = [tile["set"].take(source[best]), tile["ids"].take(target[best]), similarity[best]]
-        return pa.table(columns, schema=result)
+        return source[best], target[best], similarity[best]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, sets, sizes, rests = batch["members"].flatten().flatten()
+            sizes, items = sizes.to_numpy(), rests.flatten().to_numpy()
+            owners = np.repeat(np.arange(len(rests)), pc.list_value_length(rests))
+            bounds = np.append(0, np.cumsum(pc.list_value_length(batch["members"])))
+            found = []
+            tiles = zip(batch["depth"].to_pylist(), pairwise(bounds), pairwise(np.searchsorted(owners, bounds)))
+            for depth, (first, last), (begin, end) in tiles:
+                further = shared_items(owners[begin:end] - first, items[begin:end], last - first)
+                source, target, similarity = best_pairs(further, sizes[first:last], depth)
+                found.append((source + first, target + first, similarity))
+            source, target, similarity = map(np.concatenate, zip(*found))
+            yield pa.record_batch([sets.take(source), ids.take(target), similarity], ["set", "ids", "similarity"])
 
     return score

@@ -35,6 +35,12 @@ def test_salted_join_spreads_identical_rows(strained):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 1600
 
 
+def test_salted_join_spreads_a_key_that_arrives_in_one_partition(strained):
+    rows = strained.range(0, 3200, numPartitions=1).select((F.col("id") * 0).alias("key"), "id")
+    joined = lookup_join(rows, strained.range(3).toDF("key"), ["key"])
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 1600
+
+
 def test_only_a_table_measured_small_is_broadcast(spark):
     session = session_with(spark, {"spark.hirescope.broadcastBytes": "1000"})
     small, large = (Lookup.of(frame(session, "texts array<string>", [(["x" * size],)])) for size in (10, 2000))
@@ -94,16 +100,16 @@ def test_basket_pairs_equal_a_self_join_also_across_blocks(spark):
 
 
 @pytest.mark.parametrize(
-    "vocabulary, lengths, threshold, longest_array",
-    [(10, (1, 5), 0.5, 256), (30, (20, 26), 0.7, 256), (25, (1, 14), 0.3, 6)],
-    ids=["crowded buckets", "long sets that are all alike", "sets too long for a row"],
+    "vocabulary, lengths, threshold",
+    [(10, (1, 5), 0.5), (30, (20, 26), 0.7), (25, (1, 14), 0.3), (400, (260, 300), 0.55)],
+    ids=["crowded buckets", "long sets that are all alike", "mixed lengths", "very long sets"],
 )
-def test_nearest_neighbours_are_exact(spark, vocabulary, lengths, threshold, longest_array):
+def test_nearest_neighbours_are_exact(spark, vocabulary, lengths, threshold):
     chance, items = random.Random(2), [f"i{n}" for n in range(vocabulary)]
     sets = {f"set{n}": set(chance.sample(items, chance.randint(*lengths))) for n in range(250)}
     sets |= {f"copy{n}": sets["set0"] for n in range(120)} | {"alone": {"unique"}}
     members = frame(spark, "id string, item string", [(name, item) for name, held in sets.items() for item in held] * 2)
-    listed = nearest_neighbours(members, 3, threshold, sets_per_task=24, longest_array=longest_array)
+    listed = nearest_neighbours(members, 3, threshold, sets_per_task=24)
     brute_force.assert_nearest(tuples(listed), sets, 3, threshold)
 
 
@@ -111,3 +117,10 @@ def test_partners_that_share_only_a_crowded_core_are_found(spark):
     sets = {f"set{n}": {"a", "b", f"own{n}"} for n in range(40)} | {"core": {"a", "b"}, "half": {"a"}}
     members = frame(spark, "id string, item string", [(name, item) for name, held in sets.items() for item in held])
     brute_force.assert_nearest(tuples(nearest_neighbours(members, 3, 0.5, sets_per_task=8)), sets, 3, 0.5)
+
+
+def test_long_sets_of_rare_items_beside_one_popular_item_are_not_all_paired(spark):
+    items = "explode(transform(sequence(0, 249), n -> string(if(n = 0, -1, pmod(hash(id % 1999, n), 2000000)))))"
+    members = spark.range(2000).selectExpr("string(id) AS id", f"{items} AS item")
+    giant = spark.range(100_000).selectExpr("'giant' AS id", "string(id - 1) AS item")
+    assert_same_rows(nearest_neighbours(members.union(giant), 5, 0.5), [("0", 1, "1999", 1.0), ("1999", 1, "0", 1.0)])
