@@ -1,6 +1,7 @@
 """The command line: ``python -m hirescope --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirescope import defaults, schemas
 from hirescope.operators.paging import title_searches
-from hirescope.plans import incremental, stages
+from hirescope.plans import expiry, incremental, stages
 from hirescope.plans.backfill import backfill_bronze
+from hirescope.plans.reporting import refresh_dashboard
 from hirescope.plans.workflow import Workflow
 from hirescope.queries.index import QUERIES
 from hirescope.sources.catalog import publish_gold_views
@@ -63,7 +65,7 @@ def _bronze(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Load every landed date that has not been backfilled yet."""
+    """Load all landed pages that have not been backfilled yet."""
     backfill_bronze(_lake(args), args.until).orderBy("ingest_date", ascending=False).show()
 
 
@@ -78,12 +80,23 @@ def _catch_up(args: argparse.Namespace) -> None:
 
 
 def _gold(args: argparse.Namespace) -> None:
-    """Rebuild the six reporting tables from silver."""
+    """Rebuild the six reporting tables from silver, or only some of them."""
     lake = _lake(args)
-    stages.publish_gold(lake, profile=args.profile, role=args.role)
+    stages.publish_gold(lake, profile=args.profile, role=args.role, tables=args.tables)
     _publish_views(lake, args)
 
 
+def _dashboard(args: argparse.Namespace) -> None:
+    """Refresh the dashboard's items from the published reporting tables."""
+    refresh_dashboard(_lake(args)).show(truncate=40)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Move old postings from silver to the archive, and rebuild the reporting tables."""
+    expiry.expire_postings(_lake(args), args.before)
+    _gold(args)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job, schema = _STREAM_JOBS[args.job], schemas.PAGE if args.job == "bronze" else schemas.DELIVERY
@@ -97,7 +110,10 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query over a lake or a folder of input tables, which it only reads."""
-    result = QUERIES[args.name](_spark(), args.data)
+    query, options = QUERIES[args.name], {"destination": args.destination} if args.destination else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no destination; use --output to keep its result")
+    result = query(_spark(), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -132,7 +148,7 @@ def _service(args: argparse.Namespace) -> ListingService:
 
 def _publish_views(lake: Lake, args: argparse.Namespace) -> None:
     if args.database:
-        publish_gold_views(lake, args.database, stages.GOLD_TABLES)
+        publish_gold_views(lake, args.database, args.tables)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting.add_argument("--profile", nargs="+", default=defaults.PROFILE, help="skills to compare postings with")
     reporting.add_argument("--role", default=defaults.ROLE, help="title phrase of the role under study")
     reporting.add_argument("--database", help="also publish the tables as views in this catalog database")
+    reporting.set_defaults(tables=stages.GOLD_TABLES)
 
     parser = argparse.ArgumentParser(prog="hirescope", description="Job-posting analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -167,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     command("fetch", _fetch, lake, fetching)
     command("bronze", _bronze, lake).add_argument("--date", type=date.fromisoformat, required=True)
     command("silver", _silver, lake, checking)
-    command("gold", _gold, lake, reporting)
+    command("gold", _gold, lake, reporting).add_argument("--tables", nargs="+", choices=stages.GOLD_TABLES)
+    command("dashboard", _dashboard, lake)
+    command("expire", _expire, lake, reporting).add_argument("--before", type=date.fromisoformat, required=True)
     command("backfill", _backfill, lake).add_argument("--until", type=date.fromisoformat)
     command("catch-up", _catch_up, lake)
 
@@ -185,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="a lake, or a folder of input tables")
+    query.add_argument("--destination", help="lake in which the query replaces the tables that it publishes")
     query.add_argument("--output", help="new folder for the result as Parquet; else the first rows are shown")
     command("queries", _queries)
     return parser

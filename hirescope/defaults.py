@@ -29,5 +29,12 @@ PAGE_SIZE = 25
 MAX_PAGES = 5
 REQUEST_TIMEOUT_SECONDS = 60
 
+# The profile that reports are changed to, and the tables that a change of profile affects.
+REVISED_PROFILE = ("python", "sql", "git", "pandas")
+PROFILE_REPORTS = ("job_matches", "skill_gaps", "recommendations")
+
+# Postings last seen before this UTC date move to the archive.
+EXPIRY_CUTOFF = date(2025, 6, 1)
+
 # Models learn from postings published before this UTC date and are scored on the others.
 TRAINING_CUTOFF = date(2026, 3, 1)

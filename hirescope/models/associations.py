@@ -23,8 +23,8 @@ class SkillRules:
     """How common each skill is, and by how much knowing one skill raises the chance of another.
 
     ``shares`` has ``(skill, job_count, share)``, ``links`` every ``skill_links`` pair, and ``rules`` has
-    ``(skill, candidate, share, gain)`` with the candidate's share. A skill's gains add up to at most the mean
-    length of its postings, so the minimum gain bounds the number of its rules.
+    ``(skill, candidate, share, gain, together, jobs)`` with the candidate's share and the skill's jobs. A skill's
+    gains add up to at most the mean length of its postings, so the minimum gain bounds the number of its rules.
     """
 
     shares: DataFrame
@@ -38,7 +38,12 @@ class SkillRules:
         share = F.col("target_jobs") / total
         gain = (F.col("together") - _CAUTION * F.sqrt("together")) / F.col("source_jobs") - share
         rules = links.select(
-            F.col("source").alias("skill"), F.col("target").alias("candidate"), share.alias("share"), gain.alias("gain")
+            F.col("source").alias("skill"),
+            F.col("target").alias("candidate"),
+            share.alias("share"),
+            gain.alias("gain"),
+            "together",
+            F.col("source_jobs").alias("jobs"),
         )
         shares = counts.frame.withColumn("share", F.col("job_count") / total)
         return cls(shares, links, Lookup.of(rules.where(F.col("gain") >= min_gain)))

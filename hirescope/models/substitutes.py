@@ -11,23 +11,38 @@ from hirescope.operators.skill_fit import numbered_mentions
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.ranking import top_per_group
 
+# A pair must be rarer than expected by this many standard errors, so that a few missed meetings prove nothing.
+_CAUTION = 3.0
 
-def find_substitutes(silver: DataFrame, length: int = 5, min_jobs: int = 10, min_score: float = 0.5) -> DataFrame:
-    """For each skill in ``min_jobs`` rows, up to ``length`` others that keep the same company but seldom its own.
 
-    ``context_similarity`` is the cosine of the two skills' gains for third skills. ``overlap`` is the share of the
-    rarer skill's rows that hold both, which is high for companions. ``score`` is similarity times (1 - overlap).
+def find_substitutes(
+    postings: DataFrame, length: int = 5, min_similarity: float = 0.6, max_meeting_rate: float = 0.5
+) -> DataFrame:
+    """For each skill, up to ``length`` others that keep the same company and yet avoid it.
+
+    ``context_similarity`` is the cosine of the two skills' gains for third skills. Skills that both go with a third
+    should meet in its postings at least by chance, which over the best such companion gives the rows
+    ``expected_together``. Members of one stack reach that or more; substitutes are ``together`` in no more than
+    ``max_meeting_rate`` of it. ``score`` is the similarity times the share of the expected meetings that is missing.
+    A market without substitutes gives no rows.
     """
-    model = SkillRules.fit(silver)
-    rules = model.rules.frame.join(model.shares.where(F.col("job_count") >= min_jobs), "skill", "left_semi")
+    model = SkillRules.fit(postings)
     gains = F.map_from_entries(F.sort_array(F.collect_list(F.struct("candidate", "gain"))))
-    contexts = rules.groupBy("skill").agg(gains.alias("gains"))
+    contexts = model.rules.frame.groupBy("skill").agg(gains.alias("gains"))
     contexts = Lookup.of(contexts.withColumn("square", _dot_product(F.col("gains"), F.col("gains"))))
 
-    # Whatever stands in for a skill is pointed to by that skill's own companions, two rules away.
-    onward = model.rules.select("skill", "candidate").renamed(skill="candidate", candidate="target")
-    pairs = lookup_join(rules, onward, ["candidate"]).select(F.col("skill").alias("source"), "target")
-    pairs = pairs.where("source <> target").distinct().join(model.links, ["source", "target"], "left")
+    # A companion has a bounded number of rules, so pairing what it points to stays small.
+    sources, targets = (
+        model.rules.select("skill", "candidate", "together", "jobs").renamed(candidate=end, together=f"with_{end}")
+        for end in ("source", "target")
+    )
+    through = lookup_join(sources.frame.drop("jobs"), targets, ["skill"]).where("source <> target")
+    by_chance = F.max(F.col("with_source") / F.col("jobs") * F.col("with_target")).alias("expected_together")
+    pairs = through.groupBy("source", "target").agg(by_chance)
+    pairs = pairs.join(model.links.select("source", "target", "together"), ["source", "target"], "left").fillna(0)
+    together, expected = F.col("together"), F.col("expected_together")
+    is_no_accident = expected - together >= _CAUTION * F.sqrt(expected)
+    pairs = pairs.where((together <= max_meeting_rate * expected) & is_no_accident)
     for end in ("source", "target"):
         pairs = lookup_join(pairs, contexts.renamed(skill=end, gains=f"{end}_gains", square=f"{end}_square"), [end])
 
@@ -36,14 +51,12 @@ def find_substitutes(silver: DataFrame, length: int = 5, min_jobs: int = 10, min
         return F.sqrt(F.col(f"{end}_square") - mutual * mutual)
 
     lengths = length_apart_from("source", "target") * length_apart_from("target", "source")
-    scored = pairs.select(
-        F.col("source").alias("skill"),
-        F.col("target").alias("substitute"),
-        F.try_divide(_dot_product(F.col("source_gains"), F.col("target_gains")), lengths).alias("context_similarity"),
-        F.coalesce(F.col("together") / F.least("source_jobs", "target_jobs"), F.lit(0.0)).alias("overlap"),
-    ).withColumn("score", F.col("context_similarity") * (1 - F.col("overlap")))
-    best = top_per_group(scored, ["skill"], [F.desc("score"), "substitute"], length).where(F.col("score") >= min_score)
-    return best.select("skill", "rank", "substitute", "score", "context_similarity", "overlap")
+    similarity = F.try_divide(_dot_product(F.col("source_gains"), F.col("target_gains")), lengths)
+    scored = pairs.withColumn("context_similarity", similarity).where(F.col("context_similarity") >= min_similarity)
+    scored = scored.withColumn("score", F.col("context_similarity") * (1 - together / expected))
+    best = top_per_group(scored, ["source"], [F.desc("score"), "target"], length)
+    measures = "score", "context_similarity", "together", "expected_together"
+    return best.select(F.col("source").alias("skill"), "rank", F.col("target").alias("substitute"), *measures)
 
 
 def _dot_product(one: Column, other: Column) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import join_slugs
@@ -48,11 +48,23 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     repeated = Lookup.of(rows.groupBy(key).count().where("count > 1"))
     suspects = lookup_join(rows, repeated, [key], "left_semi") if repeated.fits_broadcast else rows
+    counts = F.count("*").alias("row_count"), F.count_distinct(_row_digest(rows)).alias("distinct_rows")
+    return suspects.groupBy(key).agg(*counts).where("row_count > 1")
+
+
+def compare_versions(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """One row: ``previous_rows``, ``row_count``, and the ``new_rows`` that equal no previous one, repeats included."""
+    versions = {"previous": previous, "current": current}
+    digests = stack("version", {name: rows.select(_row_digest(rows)).toDF("digest") for name, rows in versions.items()})
+    copies = digests.groupBy("digest").agg(*(F.count_if(F.col("version") == name).alias(name) for name in versions))
+    sums = {"previous_rows": "previous", "row_count": "current", "new_rows": "if(previous = 0, current, 0)"}
+    return copies.agg(*(F.coalesce(F.sum(F.expr(amount)), F.lit(0)).alias(name) for name, amount in sums.items()))
+
+
+def _row_digest(rows: DataFrame) -> Column:
     # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
     values = [(F.col(name) + 0.0).alias(name) if kind == "double" else name for name, kind in rows.dtypes]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), _TO_THE_MICROSECOND), 256))
-    counts = F.count("*").alias("row_count"), F.count_distinct(digest).alias("distinct_rows")
-    return suspects.groupBy(key).agg(*counts).where("row_count > 1")
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _TO_THE_MICROSECOND), 256))
 
 
 def reconcile_layers(bronze: DataFrame, silver: DataFrame) -> DataFrame:

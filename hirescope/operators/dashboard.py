@@ -1,21 +1,22 @@
-"""The figures behind the market dashboard."""
+"""The figures behind the market dashboard. All but ``arrangement_mix`` are read from gold tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.numbers import percentage
-from hirescope.operators import gold
 from hirescope.operators.audits import stack
 from hirescope.scale.ranking import top_per_group
 from hirescope.scale.totals import row_count
 
 
-def market_kpis(silver: DataFrame) -> DataFrame:
+def market_kpis(country_market: DataFrame, skill_demand: DataFrame) -> DataFrame:
     """One row of headline figures: postings, countries, skills and remote postings."""
-    return gold.country_market(silver, ordered=False).agg(
+    return country_market.agg(
         F.coalesce(F.sum("job_count"), F.lit(0)).alias("total_jobs"),
         F.count("country").alias("countries"),
-        row_count(gold.skill_demand(silver, ordered=False)).alias("unique_skills"),
+        row_count(skill_demand).alias("unique_skills"),
         F.coalesce(F.sum("remote_jobs"), F.lit(0)).alias("remote_jobs"),
     )
 
@@ -52,12 +53,12 @@ def top_lists(
     return ranked.select("list_name", "rank", "skill", "paired_skill", "job_count", "demand_percentage")
 
 
-def country_share(silver: DataFrame) -> DataFrame:
+def country_share(country_market: DataFrame) -> DataFrame:
     """Each country's share of the postings, and the remote and hybrid share within it."""
-    return gold.country_market(silver, ordered=False).select(
+    return country_market.select(
         "country",
         "job_count",
-        percentage("job_count", row_count(silver)).alias("share_percentage"),
+        percentage("job_count", country_market.agg(F.sum("job_count")).scalar()).alias("share_percentage"),
         percentage("remote_jobs", "job_count").alias("remote_percentage"),
         percentage("hybrid_jobs", "job_count").alias("hybrid_percentage"),
     )
@@ -69,6 +70,29 @@ def coverage_distribution(job_matches: DataFrame, band_width: int = 10) -> DataF
     return job_matches.groupBy(band.alias("band_start")).agg(F.count("*").alias("job_count"))
 
 
+def all_items(gold: Mapping[str, DataFrame], length: int = 10) -> DataFrame:
+    """``(item, label, paired_label, value, percentage)`` for all eleven items, from the six ``gold`` tables by name."""
+
+    def entries(
+        rows: DataFrame, item: str, label: str, value: str, share: str = "NULL", pair: str = "NULL"
+    ) -> DataFrame:
+        texts = f"{item} AS item", f"string({label}) AS label", f"string({pair}) AS paired_label"
+        return rows.selectExpr(*texts, f"{value} AS value", f"double({share}) AS percentage")
+
+    market = gold["country_market"]
+    headline = market_kpis(market, gold["skill_demand"]).unpivot([], None, "name", "figure")
+    ranked = (gold[name] for name in ("skill_demand", "skill_gaps", "co_occurrence", "recommendations"))
+    leading, bands = top_lists(*ranked, length), coverage_distribution(gold["job_matches"])
+    flagged = market.agg(*(F.coalesce(F.sum(f"{kind}_jobs"), F.lit(0)).alias(kind) for kind in ("remote", "hybrid")))
+    return (
+        entries(headline, "name", "NULL", "figure")
+        .union(entries(leading, "list_name", "skill", "job_count", "demand_percentage", "paired_skill"))
+        .union(entries(country_share(market), "'country_share'", "country", "job_count", "share_percentage"))
+        .union(entries(bands, "'coverage_distribution'", "band_start", "job_count"))
+        .union(entries(flagged.unpivot([], None, "kind", "jobs"), "'work_arrangement'", "kind", "jobs"))
+    )
+
+
 def arrangement_mix(silver: DataFrame) -> DataFrame:
     """The number and share of postings per work arrangement."""
     counts = silver.groupBy("work_arrangement").agg(F.count("*").alias("job_count"))

@@ -41,6 +41,15 @@ def upsert(
     return untouched.unionByName(merged(lookup_join(stored, batch_keys, keys, "left_semi", null_safe=null_safe)))
 
 
+def changes_anything(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> bool:
+    """Whether ``upsert`` would add or alter a row. Only if no key is new are the other columns of ``stored`` read."""
+    known = lookup_join(stored.select(*keys), batch.select(*keys), keys, "left_semi", null_safe=null_safe)
+    if known.distinct().count() < batch.frame.count():
+        return True
+    matched = lookup_join(stored, batch.select(*stored.columns).packed(keys, "_incoming"), keys, null_safe=null_safe)
+    return not matched.where(F.struct(*stored.columns) != F.col("_incoming")).isEmpty()
+
+
 def preview_upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch key, what ``upsert`` would do: insert, update or leave unchanged, and which columns would change."""
     batch = Lookup.of(batch.select(*stored.columns))
@@ -63,9 +72,8 @@ def preview_upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def add_counts(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add signed ``changes`` to a table of counts. A key whose counts all reach zero is dropped."""
-    counts = [name for name in changes.columns if name not in keys]
-    combined = stored.select(*keys, *counts).unionByName(changes)
-    totals = combined.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+def net_counts(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up rows of ``keys`` and signed counts. A key whose counts all come to zero is dropped."""
+    counts = [name for name in signed.columns if name not in keys]
+    totals = signed.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
     return totals.where(" OR ".join(f"`{name}` <> 0" for name in counts))

@@ -1,8 +1,8 @@
 """Replaying the raw zone into bronze."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,46 +14,75 @@ from hirescope.scale.lookup import Lookup
 from hirescope.scale.ranking import newest_per_key
 from hirescope.scale.totals import row_count, with_running_total
 from hirescope.session import checkpoint, run_together
+from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
+from hirescope.sources.raw_zone import Landing
+from hirescope.sources.table import Table
 
-_COUNTS = ("pages", "postings", "batch_rows", "updated", "inserted", "table_rows")
-_LOG = schemas.record(ingest_date=schemas.DATE, **dict.fromkeys(_COUNTS, schemas.LONG))
+_COUNTS = ("pages", "postings", "batch_rows", "updated", "inserted")
+_LOG = schemas.record(ingest_date=schemas.DATE, **dict.fromkeys([*_COUNTS, "table_rows"], schemas.LONG))
 
 
 def backfill_bronze(lake: Lake, until: date | None = None, dates_per_merge: int = 31) -> DataFrame:
-    """Load the landed dates (up to ``until``) that no backfill has loaded yet, and return the log of all loads.
+    """Load the landings (up to the date ``until``) that no backfill has loaded yet, and return the log by date.
 
     Bronze ends up as if ``load_bronze`` had run once per date, oldest first, but it is merged only once per
-    ``dates_per_merge`` dates. Each merge records its dates in the same write, so a stop never applies one twice.
+    ``dates_per_merge`` dates. Pages that land late are loaded too, but never replace a newer copy of a posting; their
+    counts are added to those of their date. The landings of each merge are noted in ``backfills/`` before it starts,
+    and the merge is stamped with that note, so a stop never applies one twice.
     """
-    log = lake.report("backfill_log", _LOG)
-    pending = [day for day in lake.raw.dates() if day <= (until or date.max) and not lake.bronze.has(_stamp([day]))]
-    for start in range(0, len(pending), dates_per_merge):
-        dates = pending[start : start + dates_per_merge]
-        pages = lake.raw.read(dates)
-        daily = checkpoint(_daily_batches(pages))
-        # The log describes bronze before the merge, so it goes first. A repeated attempt replaces its rows.
-        write_log = partial(upsert_into, log, _load_log(pages, daily, lake.bronze.read()), ["ingest_date"])
-        _, batch = run_together(lake.spark, [write_log, partial(Lookup.of, _net_batch(daily))])
-        upsert_into(lake.bronze, batch, ["id"], _stamp(dates))
-    return log.read()
+    files, log, loaded = Files(lake.spark), lake.table("reports/backfill_log", _LOG, _by_date), set()
+    landings = [landing for landing in lake.raw.landings() if landing.day <= (until or date.max)]
+    for number in count():
+        note, stamp = f"{lake.root}/backfills/{number}.json", f"backfill/{number}"
+        if not files.exists(note):
+            pending = [landing for landing in landings if landing not in loaded]
+            if not pending:
+                return log.read()
+            dates = sorted({landing.day for landing in pending})[:dates_per_merge]
+            files.create_json(note, [(day.isoformat(), folder) for day, folder in pending if day in dates])
+        batch = [Landing(date.fromisoformat(day), folder) for day, folder in files.read_json(note)]
+        if not lake.bronze.has(stamp):
+            _merge(lake, log, batch, [landing for landing in loaded if landing.day >= batch[0].day], stamp)
+        loaded.update(batch)
 
 
-def _stamp(dates: Sequence[date]) -> dict[str, int]:
-    return {f"backfill/{day}": 0 for day in dates}
+def _merge(lake: Lake, log: Table, landings: list[Landing], loaded_since: list[Landing], stamp: str) -> None:
+    pages = lake.raw.read_landings(landings)
+    daily = checkpoint(_daily_batches(pages))
+    batch = _net_batch(daily)
+    if loaded_since:
+        batch = _unless_superseded(batch, lake.raw.read_landings(loaded_since))
+    # The log describes bronze before the merge, so it goes first.
+    write_log = partial(log.append, _load_log(pages, daily, lake.bronze.read()).select(*_LOG.names), stamp)
+    _, postings = run_together(lake.spark, [write_log, partial(Lookup.of, batch.select("posting.*"))])
+    upsert_into(lake.bronze, postings, ["id"], stamp)
+
+
+def _by_date(entries: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return entries.groupBy("ingest_date").agg(*sums, F.max("table_rows").alias("table_rows"))
 
 
 def _daily_batches(pages: DataFrame) -> DataFrame:
-    """Per date and id, the number of ``copies`` and the newest as ``posting``."""
+    """Per date and id, the number of ``copies``, and the newest as ``posting`` with its ``recency``."""
     postings = flatten_postings(pages, ["ingest_date", "file_id", "page_number", "fetched_at"])
-    newest = F.max_by(F.struct(*schemas.BRONZE.names), F.struct(*schemas.PAGE_RECENCY))
-    return postings.groupBy("ingest_date", "id").agg(F.count("*").alias("copies"), newest.alias("posting"))
+    recency = F.struct(*schemas.PAGE_RECENCY)
+    newest = F.max(recency).alias("recency"), F.max_by(F.struct(*schemas.BRONZE.names), recency).alias("posting")
+    return postings.groupBy("ingest_date", "id").agg(F.count("*").alias("copies"), *newest)
 
 
 def _net_batch(daily: DataFrame) -> DataFrame:
     """Each id's row of its last date. A null id matches nothing, so every date's row for it is inserted."""
     slots = daily.drop("copies").withColumn("slot", F.when(F.col("id").isNull(), F.col("ingest_date")))
-    return newest_per_key(slots, ["id", "slot"], ["ingest_date"]).select("posting.*")
+    return newest_per_key(slots, ["id", "slot"], ["ingest_date"])
+
+
+def _unless_superseded(batch: DataFrame, loaded_pages: DataFrame) -> DataFrame:
+    """The rows of ``batch`` of which ``loaded_pages`` hold no newer copy."""
+    copies = flatten_postings(loaded_pages, fields=["id"])
+    newest = copies.groupBy("id").agg(F.max(F.struct(*schemas.PAGE_RECENCY)).alias("loaded"))
+    return batch.join(newest, "id", "left").where("loaded IS NULL OR recency > loaded")
 
 
 def _load_log(pages: DataFrame, daily: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hirescope.functions.skills import tokens
 from hirescope.functions.times import parse_time
 from hirescope.operators import cleaning, gold
-from hirescope.plans.merges import add_counts_into, upsert_into
+from hirescope.operators.merge import net_counts
+from hirescope.plans.merges import upsert_into
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.session import run_together
 from hirescope.sources.lake import Lake
@@ -65,14 +66,14 @@ def refresh_skill_demand(lake: Lake, changed: DataFrame, batch_id: str) -> DataF
     Returns each technology's ``previous_count`` and new ``job_count``. The demand table is built from silver if
     there is none yet. After a failure, run again with the same ``batch_id`` before applying another batch.
     """
-    silver, demand, stamp = lake.silver.read(), lake.gold("skill_demand"), {f"refresh/{batch_id}": 0}
+    silver, demand, stamp = lake.silver.read(), lake.gold("skill_demand"), f"refresh/{batch_id}"
     if not demand.exists():
         demand.overwrite(gold.skill_demand(silver, ordered=False))
     before = demand.read().withColumnRenamed("job_count", "previous_count")
 
     batch = Lookup.of(changed)
     # The adjustment is worked out from the rows that the merge replaces, so it must be stored first.
-    add_counts_into(demand, _demand_changes(silver, batch), ["technology"], stamp)
+    demand.overwrite(net_counts(demand.read().unionByName(_demand_changes(silver, batch)), ["technology"]), stamp)
     upsert_into(lake.silver, batch, ["job_id"], stamp)
     return before.join(demand.read(), "technology", "full").fillna(0)
 

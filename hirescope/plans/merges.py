@@ -1,49 +1,30 @@
-"""Merging a batch into a stored table. Only files that hold one of the batch's keys are rewritten."""
+"""Merging a batch into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hirescope.operators.merge import add_counts, upsert
-from hirescope.scale.lookup import Lookup, lookup_join
-from hirescope.sources.table import Stamp, Table
+from hirescope.operators.merge import changes_anything, upsert
+from hirescope.scale.lookup import Lookup
+from hirescope.sources.table import Table
 
 
 def upsert_into(
-    table: Table,
-    batch: DataFrame | Lookup,
-    keys: Sequence[str],
-    stamp: Stamp | None = None,
-    *,
-    null_safe: bool = False,
-    recency: Sequence[str] = (),
+    table: Table, batch: DataFrame | Lookup, keys: Sequence[str], stamp: str | None = None, *, null_safe: bool = False
 ) -> None:
-    """Apply ``hirescope.operators.merge.upsert`` to ``table``, unless it already has ``stamp``."""
+    """Apply ``hirescope.operators.merge.upsert`` to ``table``, unless it already has ``stamp``.
+
+    A batch that changes nothing writes nothing. Any other is one pass over the table, with no shuffle of its rows
+    while the batch or its keys fit a broadcast.
+    """
     if table.has(stamp):
         return
     if not table.exists():
         rows = batch.frame if isinstance(batch, Lookup) else batch
-        table.append(rows.select(*(table.schema or rows.schema).names), stamp)
+        table.overwrite(rows.select(*(table.schema or rows.schema).names), stamp)
         return
-    batch = Lookup.of(batch)
-    table.rewrite(
-        affected=lambda stored: lookup_join(stored, batch.select(*keys), keys, "left_semi", null_safe=null_safe),
-        change=lambda stored: upsert(stored, batch, keys, null_safe=null_safe, recency=recency),
-        stamp=stamp,
-    )
-
-
-def add_counts_into(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    stamp: Stamp,
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> None:
-    """Add signed ``changes`` to a table of counts, once. ``finish`` derives further columns from the new totals."""
-    changes = Lookup.of(changes)
-    table.rewrite(
-        affected=lambda stored: lookup_join(stored, changes.select(*keys), keys, "left_semi"),
-        change=lambda stored: finish(add_counts(stored, changes.frame, keys)),
-        stamp=stamp,
-    )
+    stored, batch = table.read(), Lookup.of(batch)
+    if changes_anything(stored, batch, keys, null_safe=null_safe):
+        table.overwrite(upsert(stored, batch, keys, null_safe=null_safe), stamp)
+    else:
+        table.acknowledge(stamp)

@@ -6,7 +6,7 @@ writes it has already made.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 from typing import Any
@@ -22,7 +22,6 @@ from hirescope.scale.lookup import Lookup
 from hirescope.session import run_together
 from hirescope.sources.lake import Lake
 from hirescope.sources.listing_service import ListingService
-from hirescope.sources.table import Stamp
 
 GOLD_TABLES = ("skill_demand", "country_market", "job_matches", "skill_gaps", "co_occurrence", "recommendations")
 
@@ -36,9 +35,18 @@ class QualityError(RuntimeError):
 
 
 def fetch_pages(
-    lake: Lake, searches: DataFrame, service: ListingService, max_pages: int = defaults.MAX_PAGES
+    lake: Lake,
+    searches: DataFrame,
+    service: ListingService,
+    max_pages: int = defaults.MAX_PAGES,
+    run_id: str | None = None,
 ) -> Summary:
-    """Page through ``searches`` and land every page. Failed searches go to ``reports/failed_searches``."""
+    """Page through ``searches`` and land every page. Failed searches go to ``reports/failed_searches``.
+
+    A run that has landed its pages does not ask the service again, and reports the dates on which it landed them.
+    """
+    if run_id and (landed := lake.raw.resume(run_id)):
+        return landed
     requests = paging.walk_cursors(searches, service, max_pages)
     failed = F.col("outcome").isin(*paging.FAILURES)
     landing_date = F.when(F.col("job_count").isNotNull(), utc_date("fetched_at").cast("string"))
@@ -48,15 +56,10 @@ def fetch_pages(
         F.count("job_count").alias("pages"),
         F.sort_array(F.collect_set(landing_date)).alias("ingest_dates"),
     )
-    summary, *_ = run_together(
-        lake.spark,
-        [
-            totals.first,
-            lambda: lake.raw.land(paging.obtained_pages(requests)),
-            lambda: lake.report("failed_searches").overwrite(paging.search_outcomes(requests).where(failed)),
-        ],
-    )
-    return _logged("fetch", summary.asDict(), troubled=summary["failed_searches"] > 0)
+    report = partial(lake.report("failed_searches").overwrite, paging.search_outcomes(requests).where(failed))
+    summary = run_together(lake.spark, [totals.first, report])[0].asDict()
+    lake.raw.land(paging.obtained_pages(requests), run_id, summary)
+    return _logged("fetch", summary, troubled=summary["failed_searches"] > 0)
 
 
 def report_unreadable_pages(lake: Lake, unreadable: DataFrame, name: str = "unreadable_pages") -> int:
@@ -124,50 +127,63 @@ def _stored_verdicts(lake: Lake) -> Summary:
     return {name: {"violations": violations, "status": status} for name, violations, status in one_per_check}
 
 
+def gold_builders(
+    silver: DataFrame, profile: Sequence[str] = defaults.PROFILE, role: str = defaults.ROLE, unique_ids: bool = False
+) -> dict[str, Callable[[], DataFrame]]:
+    """For each gold table, a function that gives its rows, unordered."""
+    return {
+        "skill_demand": lambda: gold.skill_demand(silver, ordered=False),
+        "country_market": lambda: gold.country_market(silver, ordered=False),
+        "job_matches": lambda: gold.job_matches(silver, profile),
+        "skill_gaps": lambda: gold.skill_gaps(silver, profile, ordered=False),
+        "co_occurrence": lambda: gold.co_occurrence(silver, role, unique_ids=unique_ids, ordered=False),
+        "recommendations": lambda: gold.recommendations(silver, profile, role, ordered=False),
+    }
+
+
 def publish_gold(
     lake: Lake,
     run_id: str | None = None,
     *,
     profile: Sequence[str] = defaults.PROFILE,
     role: str = defaults.ROLE,
+    tables: Collection[str] = GOLD_TABLES,
     unique_ids: bool = False,
     together: bool = True,
 ) -> Summary:
-    """Overwrite the six gold tables from one version of silver, side by side unless ``together`` is off.
+    """Overwrite these gold ``tables`` from one version of silver, side by side unless ``together`` is off.
 
-    ``unique_ids`` promises that no job id is stored twice, which makes counting skill pairs several times cheaper.
+    ``unique_ids`` promises that no job id is stored twice, which saves looking for such ids among the skill pairs.
     """
+    if not tables or not set(tables) <= set(GOLD_TABLES):
+        raise ValueError(f"choose tables among {', '.join(GOLD_TABLES)}")
     silver, stamp = lake.silver.read(), _stamp(run_id, "gold")
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "skill_demand": lambda: gold.skill_demand(silver, ordered=False),
-        "country_market": lambda: gold.country_market(silver, ordered=False),
-        "job_matches": lambda: gold.job_matches(silver, profile),
-        "skill_gaps": lambda: gold.skill_gaps(silver, profile, ordered=False),
-        "co_occurrence": lambda: gold.co_occurrence(silver, role, unique_ids=unique_ids, ordered=False),
-        "recommendations": lambda: gold.rate_gaps(lake.gold("skill_gaps").read(), silver, role),
-    }
+    builders = gold_builders(silver, profile, role, unique_ids)
+    if "skill_gaps" in tables:
+        builders["recommendations"] = lambda: gold.rate_gaps(lake.gold("skill_gaps").read(), silver, role)
 
     def publish(*names: str) -> None:
         for name in names:
-            lake.gold(name).overwrite(builders[name](), stamp)
+            if name in tables and not (table := lake.gold(name)).has(stamp):
+                table.overwrite(builders[name](), stamp)
 
     if together:
-        # Recommendations are read from the stored gaps, so those two go in order.
+        # Recommendations are read from the new gaps, so those two go in order.
         in_order = ("skill_gaps", "recommendations")
         others = (partial(publish, name) for name in GOLD_TABLES if name not in in_order)
         run_together(lake.spark, [partial(publish, *in_order), *others])
     else:
         publish(*GOLD_TABLES)
-    return _logged("gold", dict(gold_counts(lake).collect()))
+    return _logged("gold", dict(gold_counts(lake, tables).collect()))
 
 
-def gold_counts(lake: Lake) -> DataFrame:
+def gold_counts(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> DataFrame:
     """``(table_name, row_count)`` of the stored gold tables."""
-    return audits.table_counts({name: lake.gold(name).read() for name in GOLD_TABLES})
+    return audits.table_counts({name: lake.gold(name).read() for name in tables})
 
 
-def _stamp(run_id: str | None, step: object) -> Stamp | None:
-    return {f"{run_id}/{step}": 0} if run_id else None
+def _stamp(run_id: str | None, step: object) -> str | None:
+    return f"{run_id}/{step}" if run_id else None
 
 
 def _logged(stage: str, summary: Summary, troubled: bool = False) -> Summary:

@@ -33,7 +33,8 @@ class Workflow:
 
     def run(self, searches: DataFrame, service: ListingService) -> dict[str, Summary]:
         """Fetch, then load every date on which pages landed, so that a run across midnight loses nothing."""
-        fetched = self._once("fetch", partial(stages.fetch_pages, self.lake, searches, service, self.max_pages))
+        fetch = partial(stages.fetch_pages, self.lake, searches, service, self.max_pages, self.run_id)
+        fetched = self._once("fetch", fetch)
         return {"fetch": fetched, **self.run_from_raw(map(date.fromisoformat, fetched["ingest_dates"]))}
 
     def run_from_raw(self, ingest_dates: Iterable[date]) -> dict[str, Summary]:

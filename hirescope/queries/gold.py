@@ -1,24 +1,46 @@
-"""The gold tables and the dashboard."""
+"""The gold tables and the dashboard.
+
+A query that publishes replaces its tables in the lake at ``destination``, or makes a new lake if none is named.
+The dashboard's queries read the gold tables where ``data_dir`` is a lake that has them, and else work from silver.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.operators import dashboard, gold
-from hirescope.plans import stages
+from hirescope import defaults
+from hirescope.operators import audits, dashboard, gold
+from hirescope.plans import expiry, reporting, stages
 from hirescope.queries import sql_parts as sql
+from hirescope.session import checkpoint, run_together
 from hirescope.sources.inputs import read_input, seeded_lake
 from hirescope.sources.lake import Lake
 
+_LIST_LENGTH = 10
+
+
+def _built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stages.gold_builders(read_input(spark, data_dir, "silver_jobs"))[name]()
+
 
-def _published(name: str, rows: DataFrame) -> DataFrame:
-    table = Lake.scratch(rows.sparkSession).gold(name)
-    table.overwrite(rows)
+def _published(spark: SparkSession, data_dir: str, name: str, destination: str | None) -> DataFrame:
+    table = Lake.at(spark, destination).gold(name)
+    table.overwrite(_built(spark, data_dir, name))
     return table.read()
 
 
-def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_or_built(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    table = Lake(spark, data_dir).gold(name)
+    return table.read() if table.exists() else _built(spark, data_dir, name)
+
+
+def _for_revised_profile(statement: str) -> str:
+    return statement.replace(sql.PROFILE, sql.text_list(defaults.REVISED_PROFILE))
+
+
+def skill_demand(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish how often each technology is asked for."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    return gold.by_demand(_published("skill_demand", gold.skill_demand(silver, ordered=False)))
+    return gold.by_demand(_published(spark, data_dir, "skill_demand", destination))
 
 
 SKILL_DEMAND_SQL = f"""
@@ -26,10 +48,9 @@ SELECT technology, count(*) AS job_count FROM (SELECT unnest({sql.TOKENS}) AS te
 WHERE technology <> '' GROUP BY technology"""
 
 
-def country_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_market(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the postings, remote postings and hybrid postings of each country."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    return gold.by_demand(_published("country_market", gold.country_market(silver, ordered=False)))
+    return gold.by_demand(_published(spark, data_dir, "country_market", destination))
 
 
 COUNTRY_MARKET_SQL = """
@@ -37,9 +58,9 @@ SELECT country, count(*) AS job_count, count(*) FILTER (remote) AS remote_jobs,
 FROM silver_jobs GROUP BY country"""
 
 
-def job_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_matches(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish each posting's matched and missing skills against the default profile."""
-    return _published("job_matches", gold.job_matches(read_input(spark, data_dir, "silver_jobs")))
+    return _published(spark, data_dir, "job_matches", destination)
 
 
 JOB_MATCHES_SQL = f"""
@@ -52,10 +73,9 @@ SELECT job_id, job_title, company, country,
 FROM (SELECT *, {sql.first_appearances("tokens")} AS once FROM (SELECT *, {sql.TOKENS} AS tokens FROM silver_jobs))"""
 
 
-def skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_gaps(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish how many jobs ask for each technology that the default profile lacks."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    return gold.by_demand(_published("skill_gaps", gold.skill_gaps(silver, ordered=False)))
+    return gold.by_demand(_published(spark, data_dir, "skill_gaps", destination))
 
 
 SKILL_GAPS_SQL = f"""
@@ -64,10 +84,9 @@ FROM (SELECT job_id, unnest({sql.TOKENS}) AS missing_skill FROM silver_jobs)
 WHERE missing_skill <> '' AND missing_skill NOT IN {sql.PROFILE} GROUP BY missing_skill"""
 
 
-def co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_occurrence(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish how often two technologies are asked for together in the default role."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    return gold.by_demand(_published("co_occurrence", gold.co_occurrence(silver, ordered=False)))
+    return gold.by_demand(_published(spark, data_dir, "co_occurrence", destination))
 
 
 CO_OCCURRENCE_SQL = f"""
@@ -76,10 +95,9 @@ SELECT a.token AS skill_1, b.token AS skill_2, count(*) AS job_count
 FROM asked a JOIN asked b ON a.job_id = b.job_id AND a.token < b.token GROUP BY ALL"""
 
 
-def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendations(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the technologies to learn, with their demand relative to the postings for the default role."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    return gold.by_demand(_published("recommendations", gold.recommendations(silver, ordered=False)))
+    return gold.by_demand(_published(spark, data_dir, "recommendations", destination))
 
 
 RECOMMENDATIONS_SQL = f"""
@@ -89,9 +107,9 @@ SELECT missing_skill AS skill, job_count,
 FROM ({SKILL_GAPS_SQL})"""
 
 
-def gold_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_analytics(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish all six gold tables and return their row counts."""
-    lake = seeded_lake(spark, data_dir, "silver")
+    lake = seeded_lake(spark, data_dir, "silver", root=destination)
     stages.publish_gold(lake)
     return stages.gold_counts(lake)
 
@@ -107,7 +125,8 @@ UNION ALL SELECT 'recommendations', count(*) FROM ({RECOMMENDATIONS_SQL})"""
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures."""
-    return dashboard.market_kpis(read_input(spark, data_dir, "silver_jobs"))
+    market, demand = (_stored_or_built(spark, data_dir, name) for name in ("country_market", "skill_demand"))
+    return dashboard.market_kpis(market, demand)
 
 
 MARKET_KPIS_SQL = f"""
@@ -118,9 +137,15 @@ FROM silver_jobs"""
 
 def dashboard_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading skills, gaps, skill pairs and recommendations."""
-    silver = read_input(spark, data_dir, "silver_jobs")
-    builders = gold.skill_demand, gold.skill_gaps, gold.co_occurrence, gold.recommendations
-    return dashboard.top_lists(*(build(silver, ordered=False) for build in builders))
+
+    def leading(name: str) -> DataFrame:
+        return checkpoint(gold.by_demand(_stored_or_built(spark, data_dir, name)).limit(_LIST_LENGTH))
+
+    names = ("skill_demand", "skill_gaps", "co_occurrence")
+    demand, gaps, pairs = run_together(spark, [partial(leading, name) for name in names])
+    stored = Lake(spark, data_dir).gold("recommendations")
+    rated = stored.read() if stored.exists() else gold.rate_gaps(gaps, read_input(spark, data_dir, "silver_jobs"))
+    return dashboard.top_lists(demand, gaps, pairs, rated, _LIST_LENGTH)
 
 
 DASHBOARD_TOP_LISTS_SQL = f"""
@@ -136,7 +161,7 @@ FROM entries QUALIFY rank <= 10"""
 
 def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's share of the market, and how remote or hybrid it is."""
-    return dashboard.country_share(read_input(spark, data_dir, "silver_jobs"))
+    return dashboard.country_share(_stored_or_built(spark, data_dir, "country_market"))
 
 
 COUNTRY_SHARE_SQL = f"""
@@ -148,7 +173,7 @@ FROM ({COUNTRY_MARKET_SQL})"""
 
 def coverage_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per 10-point band of how well the default profile covers them."""
-    return dashboard.coverage_distribution(gold.job_matches(read_input(spark, data_dir, "silver_jobs")))
+    return dashboard.coverage_distribution(_stored_or_built(spark, data_dir, "job_matches"))
 
 
 COVERAGE_DISTRIBUTION_SQL = f"""
@@ -165,3 +190,65 @@ ARRANGEMENT_MIX_SQL = f"""
 SELECT work_arrangement, count(*) AS job_count,
        {sql.percentage("count(*)", "sum(count(*)) OVER ()")} AS share_percentage
 FROM silver_jobs GROUP BY work_arrangement"""
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Publish gold for the revised profile, then refresh all eleven dashboard items from those tables alone."""
+    lake = seeded_lake(spark, data_dir, "silver", root=destination)
+    stages.publish_gold(lake, profile=defaults.REVISED_PROFILE)
+    return reporting.refresh_dashboard(lake)
+
+
+DASHBOARD_REFRESH_SQL = _for_revised_profile(f"""
+SELECT item, NULL::VARCHAR AS label, NULL::VARCHAR AS paired_label, value, NULL::DOUBLE AS percentage
+FROM (UNPIVOT ({MARKET_KPIS_SQL}) ON COLUMNS(*) INTO NAME item VALUE value)
+UNION ALL SELECT list_name, skill, paired_skill, job_count, demand_percentage FROM ({DASHBOARD_TOP_LISTS_SQL})
+UNION ALL SELECT 'country_share', country, NULL, job_count, share_percentage FROM ({COUNTRY_SHARE_SQL})
+UNION ALL SELECT 'coverage_distribution', band_start::VARCHAR, NULL, job_count, NULL FROM ({COVERAGE_DISTRIBUTION_SQL})
+UNION ALL SELECT 'work_arrangement', 'remote', NULL, count(*) FILTER (remote), NULL FROM silver_jobs
+UNION ALL SELECT 'work_arrangement', 'hybrid', NULL, count(*) FILTER (hybrid), NULL FROM silver_jobs""")
+
+
+def report_republish(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replace the published reports that depend on the profile by those for the revised one, and tell what changed."""
+    lake = seeded_lake(spark, data_dir, "silver", root=destination)
+    if unpublished := [name for name in stages.GOLD_TABLES if not lake.gold(name).exists()]:
+        stages.publish_gold(lake, tables=unpublished)
+    return reporting.republish_reports(lake, defaults.PROFILE_REPORTS, defaults.REVISED_PROFILE)
+
+
+_GOLD_SQL = {
+    "skill_demand": SKILL_DEMAND_SQL,
+    "country_market": COUNTRY_MARKET_SQL,
+    "job_matches": JOB_MATCHES_SQL,
+    "skill_gaps": SKILL_GAPS_SQL,
+    "co_occurrence": CO_OCCURRENCE_SQL,
+    "recommendations": RECOMMENDATIONS_SQL,
+}
+REPORT_REPUBLISH_SQL = " UNION ALL ".join(
+    f"""(WITH earlier AS ({statement}), later AS ({_for_revised_profile(statement)})
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM earlier) AS previous_rows, count(*) AS row_count,
+           count(*) FILTER (to_json(later) NOT IN (SELECT to_json(earlier) FROM earlier)) AS new_rows
+    FROM later)"""
+    for name, statement in zip(stages.GOLD_TABLES, _GOLD_SQL)
+)
+
+
+def posting_expiry(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Move old postings from silver to the archive, publish gold from the rest, and count every table's rows."""
+    lake = seeded_lake(spark, data_dir, "silver", root=destination)
+    expiry.expire_postings(lake)
+    stages.publish_gold(lake)
+    postings = {"silver": lake.silver.read(), "archive": expiry.posting_archive(lake).read()}
+    return audits.table_counts(postings).union(stages.gold_counts(lake))
+
+
+_CURRENT_POSTINGS = f"""
+SELECT * EXCLUDE (seen) FROM (SELECT *, coalesce(discovered_at, date_posted) AS seen FROM silver_jobs)
+QUALIFY coalesce(if(job_id IS NULL, seen, max(seen) OVER (PARTITION BY job_id)), 'infinity')
+        >= '{defaults.EXPIRY_CUTOFF} 00:00:00Z'"""
+
+POSTING_EXPIRY_SQL = f"""
+SELECT 'silver' AS table_name, count(*) AS row_count FROM ({_CURRENT_POSTINGS})
+UNION ALL SELECT 'archive', (SELECT count(*) FROM silver_jobs) - count(*) FROM ({_CURRENT_POSTINGS})
+UNION ALL FROM ({sql.over(GOLD_ANALYTICS_SQL, silver_jobs=_CURRENT_POSTINGS)})"""

@@ -8,6 +8,7 @@ from hirescope.functions.page_json import parse_page, posting_count
 from hirescope.operators import pages, paging
 from hirescope.plans import stages
 from hirescope.queries import sql_parts as sql
+from hirescope.session import checkpoint
 from hirescope.sources.inputs import read_input, recorded_service, seeded_lake
 from hirescope.sources.lake import Lake
 
@@ -129,11 +130,11 @@ SELECT by_page.*, count(position) AS postings, count(position) - count(id) AS mi
 FROM by_page LEFT JOIN ({PAGE_POSTINGS_SQL}) USING (ingest_date) GROUP BY ALL"""
 
 
-def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_postings(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """One row for each posting on each readable page. The unreadable pages are reported."""
-    raw_pages = read_input(spark, data_dir, "raw_pages")
-    stages.report_unreadable_pages(Lake.scratch(spark), pages.unreadable_pages(raw_pages))
-    return pages.flatten_postings(raw_pages, keep=["file_id"])
+    decoded = checkpoint(pages.decode_pages(read_input(spark, data_dir, "raw_pages", spread=True)))
+    stages.report_unreadable_pages(Lake.at(spark, destination), decoded.where("NOT readable"))
+    return pages.postings_among(decoded).drop("page_number", "fetched_at")
 
 
 FLATTEN_POSTINGS_SQL = f"SELECT * EXCLUDE (page_number, fetched_at, ingest_date) FROM ({PAGE_POSTINGS_SQL})"

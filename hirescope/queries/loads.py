@@ -3,8 +3,10 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirescope import schemas
+from hirescope.functions.times import utc_date, utc_midnight
 from hirescope.operators import audits, cleaning, feed, merge
 from hirescope.plans import incremental, stages
 from hirescope.plans.backfill import backfill_bronze
@@ -22,9 +24,10 @@ _BRONZE_COLUMNS = ", ".join(schemas.BRONZE.names)
 
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest date of the raw zone into bronze, and return the merged table."""
-    lake = seeded_lake(spark, data_dir, "raw", "bronze")
-    if dates := lake.raw.dates():
-        stages.load_bronze(lake, dates[-1])
+    lake, pages = seeded_lake(spark, data_dir, "bronze"), read_input(spark, data_dir, "raw_pages")
+    if latest := pages.agg(utc_date(F.max("fetched_at"))).first()[0]:
+        lake.raw.land(pages.where(F.col("fetched_at") >= utc_midnight(latest)))
+        stages.load_bronze(lake, latest)
     return lake.bronze.read()
 
 

@@ -1,4 +1,7 @@
-"""Predictions and recommendations. Where a model is held to a baseline, its score goes to the lake's reports."""
+"""Predictions and recommendations.
+
+Where a model is held to a baseline, its predictions and its score replace those in the lake at ``destination``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,31 +11,32 @@ from hirescope.sources.inputs import read_input
 from hirescope.sources.lake import Lake
 
 
-def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimates(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """An estimate of every posting's pay, whether or not it states any."""
     estimates = salary.estimate_salaries(read_input(spark, data_dir, "silver_jobs", spread=True))
-    stored = publish_predictions(Lake.scratch(spark), "salary_estimates", estimates, salary.error_report)
+    stored = publish_predictions(Lake.at(spark, destination), "salary_estimates", estimates, salary.error_report)
     return stored.drop("baseline_salary")
 
 
-def seniority_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def seniority_predictions(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Every posting's seniority as told by its title and description."""
     predictions = seniority.predict_seniority(read_input(spark, data_dir, "silver_jobs", spread=True))
-    stored = publish_predictions(Lake.scratch(spark), "seniority_predictions", predictions, seniority.accuracy_report)
+    lake = Lake.at(spark, destination)
+    stored = publish_predictions(lake, "seniority_predictions", predictions, seniority.accuracy_report)
     return stored.drop("baseline_label")
 
 
-def skill_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_completion(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Ten guesses at the hidden last skill of each newer posting."""
     guesses = associations.complete_skills(read_input(spark, data_dir, "silver_jobs"))
-    stored = publish_predictions(Lake.scratch(spark), "skill_completion", guesses, associations.hit_report)
+    stored = publish_predictions(Lake.at(spark, destination), "skill_completion", guesses, associations.hit_report)
     return stored.drop("baseline_hit")
 
 
-def posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_segments(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Every posting that has skills, in one of twelve market segments."""
     segmented = segments.segment_postings(read_input(spark, data_dir, "silver_jobs"))
-    return publish_predictions(Lake.scratch(spark), "posting_segments", segmented, segments.segment_report)
+    return publish_predictions(Lake.at(spark, destination), "posting_segments", segmented, segments.segment_report)
 
 
 def skill_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +51,16 @@ def profile_skill_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each established skill, the five that most plausibly stand in for it."""
+    """The skills that stand in for each other in the stored postings: same company, but seldom listed together."""
     return substitutes.find_substitutes(read_input(spark, data_dir, "silver_jobs"))
 
 
+def board_skill_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skills that stand in for each other on the job board, whose postings name one tool for each need."""
+    return substitutes.find_substitutes(read_input(spark, data_dir, "board_postings", spread=True))
+
+
 def substitute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each posting's coverage by the default profile when a close alternative earns part of a skill's credit."""
+    """Each posting's coverage by the default profile, with part credit for alternatives learned on the job board."""
     silver = read_input(spark, data_dir, "silver_jobs")
-    return substitutes.credit_substitutes(silver, substitutes.find_substitutes(silver))
+    return substitutes.credit_substitutes(silver, board_skill_substitutes(spark, data_dir))

@@ -81,6 +81,8 @@ DELIVERY = record(record(delivery_id=LONG, fetched_at=INSTANT), BRONZE)
 
 SKILL_PROFILE = record(profile_id=LONG, skills=TEXTS)
 
+BOARD_POSTING = record(posting_id=LONG, date_posted=INSTANT, technologies=TEXT)
+
 # Of two copies of a posting, the newer is the one that is greater in these columns.
 PAGE_RECENCY = ("fetched_at", "page_number", "file_id", "position")
 DELIVERY_RECENCY = ("fetched_at", "delivery_id")

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
 from hirescope.sources.table import Table
 
@@ -15,11 +14,10 @@ def publish_view(table: Table, name: str) -> None:
 
     The table must be one whole folder, as it is after ``overwrite`` or ``compact``.
     """
-    paths = table.data_files()
-    folder = paths[0].rpartition("/")[0] if paths else None
-    if folder is None or Files(table.spark).sizes(folder).keys() != set(paths):
+    folders = table.folders()
+    if len(folders) != 1:
         raise ValueError(f"{table.path} is not one whole folder; compact it first")
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folders[0]}`")
 
 
 def publish_gold_views(lake: Lake, database: str, names: Iterable[str]) -> None:

@@ -21,14 +21,13 @@ class Files:
 
     def folders(self, path: str) -> list[str]:
         """The names of the visible folders directly inside ``path``."""
-        return sorted(name for name, status in self._visible(path) if status.isDirectory())
-
-    def sizes(self, path: str) -> dict[str, int]:
-        """Full path and bytes of each visible file directly inside ``path``, or of ``path`` if it is a file."""
-        return {status.getPath().toString(): status.getLen() for _, status in self._visible(path) if status.isFile()}
+        system, target = self._resolve(path)
+        statuses = system.listStatus(target) if system.exists(target) else []
+        names = (status.getPath().getName() for status in statuses if status.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def qualified(self, path: str) -> str:
-        """``path`` made absolute and given its scheme, as ``sizes`` would spell it."""
+        """``path`` made absolute and given its scheme."""
         system, target = self._resolve(path)
         return system.makeQualified(target).toString()
 
@@ -56,12 +55,6 @@ class Files:
         if not system.rename(self._path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
-    def _visible(self, path: str) -> list[tuple[str, Any]]:
-        system, target = self._resolve(path)
-        statuses = system.listStatus(target) if system.exists(target) else []
-        named = ((status.getPath().getName(), status) for status in statuses)
-        return [(name, status) for name, status in named if not name.startswith(("_", "."))]
-
     def _resolve(self, path: str) -> tuple[Any, Any]:
         target = self._path(path)
         return target.getFileSystem(self._configuration), target

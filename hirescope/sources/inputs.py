@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "silver_jobs": schemas.SILVER,
     "posting_feed": schemas.DELIVERY,
     "skill_profiles": schemas.SKILL_PROFILE,
+    "board_postings": schemas.BOARD_POSTING,
 }
 
 _LAYER_OF = {"raw_pages": "raw", "bronze_jobs": "bronze", "silver_jobs": "silver"}
@@ -46,13 +47,16 @@ def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_input(spark, data_dir, "api_responses"))
 
 
-def seeded_lake(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
-    """A new lake in the shared folder whose ``layers`` (raw, bronze, silver) start as the matching input tables."""
-    lake = Lake.scratch(spark)
-    if "raw" in layers:
+def seeded_lake(spark: SparkSession, data_dir: str, *layers: str, root: str | None = None) -> Lake:
+    """A lake whose ``layers`` (raw, bronze, silver) start as the matching input tables, unless they hold data already.
+
+    It lies at ``root``, or else in a new part of the shared folder.
+    """
+    lake = Lake.at(spark, root)
+    if "raw" in layers and not lake.raw.dates():
         lake.raw.land(read_input(spark, data_dir, "raw_pages"))
     for name, table in (("bronze_jobs", lake.bronze), ("silver_jobs", lake.silver)):
-        if _LAYER_OF[name] not in layers:
+        if _LAYER_OF[name] not in layers or table.exists():
             continue
         if _is_layer(spark, data_dir, name):
             table.overwrite(read_input(spark, data_dir, name))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from hirescope import schemas
 from hirescope.session import shared_folder
 from hirescope.sources.raw_zone import RawZone
-from hirescope.sources.table import Table
+from hirescope.sources.table import Resolver, Table
 
 
 class Lake:
@@ -33,9 +33,14 @@ class Lake:
         """A new, empty lake in the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/hirescope-{uuid4().hex}")
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Lake":
+        """The lake at ``root``, or a new one if the caller names none."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
+    def table(self, name: str, schema: StructType | None = None, resolve: Resolver | None = None) -> Table:
         notify = partial(self._on_write, name) if self._on_write else None
-        return Table(self.spark, f"{self.root}/{name}", schema, notify)
+        return Table(self.spark, f"{self.root}/{name}", schema, resolve, notify)
 
     def gold(self, name: str, schema: StructType | None = None) -> Table:
         return self.table(f"gold/{name}", schema)

@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable
 from datetime import date
+from typing import Any, NamedTuple
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,57 +16,99 @@ from hirescope.sources.files import Files
 
 _DATE_FOLDER = "ingest_date="
 
-# A page's name, from its number and fetch time, and the pattern that takes such a name apart again.
+# A page's name, from its number and fetch time, and the patterns that take its path apart again.
 _PAGE_NAME = "jobs_page_%d_%s.json"
-_PAGE_NAME_PARTS = r"jobs_page_(\d+)_(\d{4}-\d\d-\d\dT)(\d\d-\d\d-\d\dZ)\.json"
+_PAGE_NAME_PARTS = r"jobs_page_(\d+)_(\d{4}-\d\d-\d\dT)(\d\d-\d\d-\d\dZ)\.json$"
+_PAGE_FOLDER = r"([^/]*)/[^/]*$"
+
+
+class Landing(NamedTuple):
+    """The pages of one date that one call of ``RawZone.land`` added."""
+
+    day: date
+    folder: str
 
 
 class RawZone:
-    """Bodies are kept byte for byte, packed into Parquet: a file per page would mean billions of tiny files."""
+    """Bodies are kept byte for byte, packed into Parquet: a file per page would mean billions of tiny files.
+
+    Pages are first written aside. A receipt then settles the landing, and its folders move under their dates.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark)
 
-    def land(self, pages: DataFrame) -> None:
-        """Add ``(file_id, page_number, fetched_at, body)`` rows, and their ``search_id`` if they have one."""
-        search_id = F.col("search_id") if "search_id" in pages.columns else F.lit(None).cast("long")
-        landed = pages.select(
-            *schemas.PAGE.names,
-            search_id.alias("search_id"),
-            F.format_string(_PAGE_NAME, "page_number", utc_file_stamp("fetched_at")).alias("page_name"),
-            utc_date("fetched_at").alias("ingest_date"),
-        )
-        landed.write.partitionBy("ingest_date").mode("append").parquet(self.path)
+    def land(self, pages: DataFrame, run_id: str | None = None, summary: dict[str, Any] | None = None) -> None:
+        """Add ``(file_id, page_number, fetched_at, body)`` rows, and their ``search_id`` if they have one.
+
+        A ``run_id`` lands pages only once, and ``resume`` gives back the ``summary`` that was landed with them.
+        """
+        run_id = run_id or uuid4().hex
+        if not self._files.exists(self._receipt_path(run_id)):
+            search_id = F.col("search_id") if "search_id" in pages.columns else F.lit(None).cast("long")
+            landed = pages.select(
+                *schemas.PAGE.names,
+                search_id.alias("search_id"),
+                F.format_string(_PAGE_NAME, "page_number", utc_file_stamp("fetched_at")).alias("page_name"),
+                utc_date("fetched_at").alias("ingest_date"),
+            )
+            folder = uuid4().hex
+            landed.write.partitionBy("ingest_date").parquet(f"{self.path}/_waiting/{folder}")
+            self._files.create_json(self._receipt_path(run_id), {"folder": folder, "summary": summary or {}})
+        self.resume(run_id)
+
+    def resume(self, run_id: str) -> dict[str, Any] | None:
+        """Finish the landing of ``run_id`` and return its summary; None if that run has landed nothing."""
+        if not self._files.exists(self._receipt_path(run_id)):
+            return None
+        receipt = self._files.read_json(self._receipt_path(run_id))
+        waiting = f"{self.path}/_waiting/{receipt['folder']}"
+        for date_folder in self._files.folders(waiting):
+            self._files.make_folder(f"{self.path}/{date_folder}")
+            self._files.move(f"{waiting}/{date_folder}", f"{self.path}/{date_folder}/{receipt['folder']}")
+        return receipt["summary"]
 
     def dates(self) -> list[date]:
         """The dates that have pages, ascending."""
         names = (name for name in self._files.folders(self.path) if name.startswith(_DATE_FOLDER))
         return [date.fromisoformat(name.removeprefix(_DATE_FOLDER)) for name in names]
 
+    def landings(self, dates: Iterable[date] | None = None) -> list[Landing]:
+        """The landings on ``dates``, or on all dates. Other dates' folders are not even listed."""
+        days = self.dates() if dates is None else dates
+        return [Landing(day, name) for day in days for name in self._files.folders(f"{self.path}/{_DATE_FOLDER}{day}")]
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The pages of ``dates``, or of all dates. Other dates' folders are not even listed."""
-        folders = (f"{self.path}/{_DATE_FOLDER}{day}" for day in (self.dates() if dates is None else dates))
-        present = [folder for folder in folders if self._files.exists(folder)]
-        if not present:
+        """The pages of ``dates``, or of all dates."""
+        return self.read_landings(self.landings(dates))
+
+    def read_landings(self, landings: Iterable[Landing]) -> DataFrame:
+        folders = [f"{self.path}/{_DATE_FOLDER}{day}/{folder}" for day, folder in landings]
+        if not folders:
             return empty_frame(self.spark, schemas.LANDED_PAGE)
-        return self.spark.read.schema(schemas.LANDED_PAGE).option("basePath", self.path).parquet(*present)
+        return self.spark.read.schema(schemas.LANDED_PAGE).option("basePath", self.path).parquet(*folders)
+
+    def _receipt_path(self, run_id: str) -> str:
+        return f"{self.path}/_receipts/{quote(run_id, safe='')}.json"
 
 
 def read_page_files(spark: SparkSession, root: str, ingest_date: date | None = None) -> DataFrame:
     """Read an archive that keeps one multi-line JSON file per page, as rows that ``RawZone.land`` accepts.
 
-    Files lie at ``<root>/<date>/jobs_page_<number>_<time>.json``. A JSON file named otherwise counts as a first
-    page fetched when it was last modified. With ``ingest_date``, only that date's folder is read.
+    Files lie at ``<root>/<date>/jobs_page_<number>_<time>.json``, and each gives a row, also if it is empty. A JSON
+    file named otherwise counts as a first page fetched at the start of its date. With ``ingest_date``, only that
+    date's folder is read. It is an error if there is no such file at all.
     """
-    folder = root if ingest_date is None else f"{root}/{ingest_date}"
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    number, day, clock = (F.regexp_extract("_metadata.file_name", _PAGE_NAME_PARTS, part) for part in (1, 2, 3))
+    # The DataFrame readers pass over empty files, which would hide a failed download.
+    context, pattern = spark.sparkContext, f"{root}/{ingest_date or '????-??-??'}/*.json"
+    files = context.wholeTextFiles(pattern, context.defaultParallelism).toDF("path string, body string")
+    number, day, clock = (F.regexp_extract("path", _PAGE_NAME_PARTS, part) for part in (1, 2, 3))
     named_time = parse_time(F.concat(day, F.translate(clock, "-", ":")))
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.xxhash64("path").alias("file_id"),
         F.coalesce(number.try_cast("int"), F.lit(1)).alias("page_number"),
-        F.coalesce(named_time, "_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
+        F.coalesce(named_time, parse_time(F.regexp_extract("path", _PAGE_FOLDER, 1))).alias("fetched_at"),
+        "body",
     )

@@ -1,177 +1,141 @@
 """Parquet tables whose writes appear all at once and are not applied twice.
 
-Spark cannot overwrite Parquet files that it is reading, and a failed overwrite loses the old rows. So every
-write goes to a new folder, and a small numbered note then lists the files that now make up the table.
+Spark cannot overwrite Parquet files that it is reading, and a failed overwrite loses the old rows. So Spark writes
+a new folder each time, and a numbered marker of constant size then names that folder and the stamp of the write.
 A table takes one writer at a time and any number of readers. No file is ever changed or deleted.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from collections.abc import Callable
+from functools import lru_cache
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirescope.session import empty_frame
 from hirescope.sources.files import Files
 
-# Names a write by who makes it and how far they have got, such as {"<stream id>": 17} or {"<run id>": 0}.
-# It is saved together with the write, and a write whose stamp the table has already reached is skipped.
-Stamp = Mapping[str, int]
-
-_FILE_BYTES = 128 * 1024**2
-# When frequent writes have left more small files than this, the next write packs them together.
-_MOST_SMALL_FILES = 64
-# Up to this size, one file's worth by default, a table is rewritten whole and not searched for the files to rewrite.
-SMALL_TABLE_SETTING = "spark.hirescope.smallTableBytes"
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: StructType | None = None
-    files: dict[str, int] = field(default_factory=dict)
-    stamps: dict[str, int] = field(default_factory=dict)
-
-    def has(self, stamp: Stamp | None) -> bool:
-        return bool(stamp) and all(self.stamps.get(writer, -1) >= step for writer, step in stamp.items())
+# Turns appended rows into what they amount to, such as the newest per key, in the same columns.
+Resolver = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """The table at ``path``. With a ``schema`` it reads as empty before its first write."""
+    """The table at ``path``. With a ``schema`` it reads as empty before its first write.
+
+    A *stamp* names a write, for example by its run or stream batch. A write whose stamp the table has is skipped.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
+        resolve: Resolver | None = None,
         on_write: Callable[[], None] | None = None,
     ):
         self.spark = spark
         self._files = Files(spark)
         self.path = self._files.qualified(path)
-        self._on_write = on_write
-        self._last_seen = _Version(schema=schema)
+        self._declared, self._resolve, self._on_write = schema, resolve, on_write
+        self._last_seen = 0
+        self._marker = lru_cache(lambda number: self._files.read_json(self._marker_path(number)))
+
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        # Markers are numbered without gaps, so strides that double and halve find the last without a listing.
+        stride = 1
+        while stride:
+            if self._files.exists(self._marker_path(self._last_seen + stride)):
+                self._last_seen, stride = self._last_seen + stride, stride * 2
+            else:
+                stride //= 2
+        return self._last_seen
 
     @property
     def schema(self) -> StructType | None:
-        return self._current().schema
+        version = self.version
+        return StructType.fromJson(self._marker(version)["schema"]) if version else self._declared
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.version > 0
 
-    def has(self, stamp: Stamp | None) -> bool:
+    def has(self, stamp: str | None) -> bool:
         """Whether the write with this stamp has been applied."""
-        return self._current().has(stamp)
+        return bool(stamp) and (stamp == self._last_stamp() or self._files.exists(self._receipt_path(stamp)))
+
+    def acknowledge(self, stamp: str | None) -> None:
+        """Count ``stamp`` as applied, for a write that would change nothing."""
+        if stamp:
+            self._files.make_folder(self._receipt_path(stamp))
+
+    def folders(self) -> list[str]:
+        """The folder of the last whole write, and those appended since. All others are no longer needed."""
+        version = self.version
+        numbers = range(self._marker(version)["since"], version + 1) if version else []
+        named = (self._marker(number)["folder"] for number in numbers)
+        return [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in named]
+
+    def entries(self) -> DataFrame:
+        """The stored rows, before they are resolved. Later writes do not change the frame."""
+        schema, folders = self.schema, self.folders()
+        if schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if not folders:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the frame."""
-        version = self._current()
-        return self._scan(version, list(version.files))
-
-    def data_files(self) -> list[str]:
-        return list(self._current().files)
-
-    def unused_files(self) -> list[str]:
-        """Files of earlier versions and failed writes, for the owner's retention policy to remove."""
-        folders = (f"{self.path}/data/{name}" for name in self._files.folders(f"{self.path}/data"))
-        written = {path for folder in folders for path in self._files.sizes(folder)}
-        return sorted(written - set(self.data_files()))
+        return self._resolve(self.entries()) if self._resolve else self.entries()
 
     def adopt(self, parquet_path: str) -> None:
-        """Start the table from existing Parquet data, which is never changed. Only partitioned data is copied."""
-        version = self._current()
-        if version.number:
+        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
+        if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
         if not self._files.exists(parquet_path):
             raise FileNotFoundError(parquet_path)
-        schema = version.schema or self.spark.read.parquet(parquet_path).schema
-        if self._files.folders(parquet_path):
-            self.overwrite(self.spark.read.schema(schema).parquet(parquet_path).select(*schema.names))
-        else:
-            self._publish(version, schema, self._files.sizes(parquet_path), None)
-
-    def overwrite(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        version = self._current()
-        if not version.has(stamp):
-            self._publish(version, rows.schema, self._write(rows), stamp)
-
-    def append(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
-        version = self._current()
-        if not version.has(stamp):
-            self._replace(version, [], rows, stamp)
-
-    def rewrite(
-        self,
-        affected: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-        stamp: Stamp | None = None,
-    ) -> None:
-        """Replace the files that hold ``affected`` rows by ``change`` of all their rows. Other files stay."""
-        version = self._current()
-        if version.has(stamp):
-            return
-        paths = list(version.files)
-        if sum(version.files.values()) > int(self.spark.conf.get(SMALL_TABLE_SETTING, str(_FILE_BYTES))):
-            located = affected(self._scan(version, paths).withColumn("_file", F.col("_metadata.file_name")))
-            names = {unquote(name) for (name,) in located.select("_file").distinct().collect()}
-            paths = [path for path in paths if path.rpartition("/")[2] in names]
-        self._replace(version, paths, change(self._scan(version, paths)), stamp)
+        schema = self._declared or self.spark.read.parquet(parquet_path).schema
+        self._mark(1, 1, self._files.qualified(parquet_path), schema, None)
+
+    def overwrite(self, rows: DataFrame, stamp: str | None = None) -> None:
+        if not self.has(stamp):
+            number = self.version + 1
+            self._mark(number, number, self._write(rows), rows.schema, stamp)
+
+    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
+        """Add ``rows`` as a folder of their own. Nothing that is stored is read or written again."""
+        version, schema = self.version, self.schema or rows.schema
+        if rows.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        if not self.has(stamp):
+            self._mark(version + 1, self._marker(version)["since"] if version else 1, self._write(rows), schema, stamp)
 
     def compact(self) -> None:
-        """Rewrite the same rows into one folder of evenly sized files."""
+        """Rewrite the resolved rows into one folder of evenly sized files."""
         self.overwrite(self.read().hint("rebalance"))
 
-    def _replace(self, version: _Version, paths: list[str], rows: DataFrame, stamp: Stamp | None) -> None:
-        if version.schema and rows.schema.simpleString() != version.schema.simpleString():
-            raise ValueError(f"{self.path} holds {version.schema.simpleString()}, not {rows.schema.simpleString()}")
-        kept = {path: version.files[path] for path in sorted(version.files.keys() - set(paths))}
-        small = [path for path, size in kept.items() if size < _FILE_BYTES // 8]
-        if len(small) > _MOST_SMALL_FILES:
-            file_count = sum(kept.pop(path) for path in small) // _FILE_BYTES + 1
-            rows = rows.unionByName(self._scan(version, small).coalesce(file_count))
-        self._publish(version, rows.schema, kept | self._write(rows), stamp)
-
-    def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
-        if version.schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not paths:
-            return empty_frame(self.spark, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"{self.path}/data/{uuid4().hex}"
-        rows.write.parquet(folder)
-        return self._files.sizes(folder)
-
-    def _publish(self, base: _Version, schema: StructType, files: dict[str, int], stamp: Stamp | None) -> None:
-        version = _Version(base.number + 1, schema, files, {**base.stamps, **(stamp or {})})
-        # The table's own files are noted by relative path, so that its folder can be moved or copied.
-        noted = {path.removeprefix(f"{self.path}/"): size for path, size in files.items()}
-        note = {"schema": schema.jsonValue(), "files": noted, "stamps": version.stamps}
-        self._files.create_json(self._note_path(version.number), note)
-        self._last_seen = version
+    def _write(self, rows: DataFrame) -> str:
+        # The folder is named by a relative path, so that the table can be moved or copied.
+        folder = f"data/{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def _mark(self, number: int, since: int, folder: str, schema: StructType, stamp: str | None) -> None:
+        self.acknowledge(self._last_stamp())
+        marker = {"folder": folder, "since": since, "stamp": stamp, "schema": schema.jsonValue()}
+        self._files.create_json(self._marker_path(number), marker)
         if self._on_write:
             self._on_write()
 
-    def _current(self) -> _Version:
-        # Notes are numbered without gaps, so strides that double and halve find the last without a listing.
-        number, stride = self._last_seen.number, 1
-        while stride:
-            if self._files.exists(self._note_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number != self._last_seen.number:
-            note = self._files.read_json(self._note_path(number))
-            files = {
-                f"{self.path}/{path}" if path.startswith("data/") else path: size
-                for path, size in note["files"].items()
-            }
-            self._last_seen = _Version(number, StructType.fromJson(note["schema"]), files, note["stamps"])
-        return self._last_seen
+    def _last_stamp(self) -> str | None:
+        version = self.version
+        return self._marker(version)["stamp"] if version else None
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.path}/markers/{number:010d}.json"
 
-    def _note_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+    def _receipt_path(self, stamp: str) -> str:
+        return f"{self.path}/applied/{sha256(stamp.encode()).hexdigest()}"

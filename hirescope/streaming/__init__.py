@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each takes a lake and a streaming frame and returns the started query. The result does not depend on how rows are
-split into batches, and a late row always counts, unless a job is given a ``max_lateness`` to bound its state.
+split into batches, and a late row always counts. A batch appends only its own rows, which are resolved on reading.
 Keyword arguments that a job does not name go to ``DataStreamWriter.trigger``, for example ``availableNow=True``
 or ``processingTime="5 minutes"``.
 """

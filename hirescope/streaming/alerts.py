@@ -1,6 +1,5 @@
 """Notices that go out once: a posting is new, or it fits a profile."""
 
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,8 +10,8 @@ from hirescope.operators.feed import identified
 from hirescope.operators.profiles import fitting_profiles, index_profiles
 from hirescope.schemas import INSTANT, INT, LONG, TEXT, record
 from hirescope.sources.lake import Lake
-from hirescope.sources.table import Stamp, Table
-from hirescope.streaming.batches import first_arrivals, for_each_batch
+from hirescope.sources.table import Table
+from hirescope.streaming.batches import append_batches, first_arrivals
 
 
 def announcements(lake: Lake) -> Table:
@@ -28,7 +27,7 @@ def announce_postings(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQ
     """Append each posting to ``announcements`` when the feed first shows it."""
     table = announcements(lake)
     new = first_arrivals(identified(feed).select(*table.schema.names), ["id"])
-    return _append_to(lake, table, "announce_postings", new, trigger)
+    return append_batches(lake, "announce_postings", new, table, trigger)
 
 
 def alert_profiles(
@@ -39,15 +38,4 @@ def alert_profiles(
     asked = identified(feed).select("id", "delivery_id", skills(join_slugs()).alias("skills"))
     fits = fitting_profiles(asked, index_profiles(profiles), min_skills, min_percent)
     new = first_arrivals(fits.select(*table.schema.names), ["profile_id", "id"])
-    return _append_to(lake, table, "alert_profiles", new, trigger)
-
-
-def _append_to(lake: Lake, table: Table, name: str, stream: DataFrame, trigger: Mapping[str, Any]) -> StreamingQuery:
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
-        if table.has(stamp):
-            # The rows are stored, but the keys are remembered only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, stamp)
-
-    return for_each_batch(lake, name, stream, handle, trigger)
+    return append_batches(lake, "alert_profiles", new, table, trigger)

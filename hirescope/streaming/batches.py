@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hirescope.session import settings
 from hirescope.sources.files import Files
 from hirescope.sources.lake import Lake
-from hirescope.sources.table import Stamp
+from hirescope.sources.table import Table
 
 # Remembered keys are never dropped, so they are kept on disk and not on the heap, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -21,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# After this many batches, each table of a job is rebuilt as one folder, which keeps its reads cheap.
+REBUILD_SETTING, _BATCHES_PER_REBUILD = "spark.hirescope.batchesPerRebuild", 100
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``path``, such as a raw zone."""
@@ -31,17 +34,27 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, max_batch_byt
 
 
 def for_each_batch(
-    lake: Lake, name: str, stream: DataFrame, handle: Callable[[DataFrame, Stamp], Any], trigger: Mapping[str, Any]
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], Any],
+    tables: Sequence[Table],
+    trigger: Mapping[str, Any],
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``, calling ``handle`` with each batch and a stamp for its writes.
+    """Start or resume the stream ``name``, calling ``handle`` with each batch and a stamp for its writes to ``tables``.
 
     After a failure Spark offers the unfinished batch again, and tables skip the stamped writes they already have.
     """
     progress = f"{lake.root}/streams/{name}"
+    batches_per_rebuild = int(lake.spark.conf.get(REBUILD_SETTING, str(_BATCHES_PER_REBUILD)))
 
     def stamped(batch: DataFrame, number: int) -> None:
         # Batches count from 0 again under a new progress folder, which also has a new id.
-        handle(batch, {Files(lake.spark).read_json(f"{progress}/metadata")["id"]: number})
+        stream_id = Files(lake.spark).read_json(f"{progress}/metadata")["id"]
+        handle(batch, f"{stream_id}/{number}")
+        if (number + 1) % batches_per_rebuild == 0:
+            for table in tables:
+                table.compact()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(stamped)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if lake.spark.conf.get(key, None) is None}
@@ -49,6 +62,26 @@ def for_each_batch(
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def append_batches(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    table: Table,
+    trigger: Mapping[str, Any],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Append what ``prepare`` makes of each batch of a stateful stream to ``table``, exactly once."""
+
+    def handle(batch: DataFrame, stamp: str) -> None:
+        if table.has(stamp):
+            # The rows are stored, but the state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(prepare(batch), stamp)
+
+    return for_each_batch(lake, name, stream, handle, [table], trigger)
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, in the first batch that holds the key and never again.
 

@@ -1,13 +1,13 @@
 """Each employer's bursts of deliveries, kept current.
 
 A session window would need a watermark, which drops late rows, and cannot count distinct postings. Instead, time
-is cut into *slots* as long as the gap that ends a burst, so that a slot's deliveries always share a burst. Per
-company and slot, a table keeps the first and last time, the deliveries, and the postings by the slot in which each
-was seen before. A burst's distinct postings are those not seen before within it. All of that can be added to, so
-a batch never reads earlier deliveries, and the calendar bounds the rows of even the busiest employer.
+is cut into *slots* as long as the gap that ends a burst, so that a slot's deliveries always share a burst. A batch
+takes back the stored bursts that its new deliveries touch and adds the bursts that they merge into; all others are
+left alone. A merged burst inherits the posting count of its largest part, and only the other parts are counted.
 """
 
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirescope.functions.times import micros, period_number
+from hirescope.operators.merge import net_counts
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.schemas import INSTANT, LONG, TEXT, record
 from hirescope.sources.lake import Lake
-from hirescope.sources.table import Stamp, Table
-from hirescope.streaming.batches import for_each_batch
+from hirescope.sources.table import Table
+from hirescope.streaming.batches import first_arrivals, for_each_batch
 
-_SLOTS = record(company=TEXT, slot=LONG, seen_before=LONG, first=INSTANT, last=INSTANT, deliveries=LONG, jobs=LONG)
+_BURST_KEYS = ["company", "burst_start", "burst_end"]
+_SIGHTINGS = record(company=TEXT, slot=LONG, id=TEXT)
+_JOB_KEYS = ["company", "burst_start", "id"]
 
 
 def live_bursts(lake: Lake) -> Table:
     columns = record(company=TEXT, burst_start=INSTANT, burst_end=INSTANT, deliveries=LONG, job_count=LONG)
-    return lake.table("live/hiring_bursts", columns)
+    return lake.table("live/hiring_bursts", columns, partial(net_counts, keys=_BURST_KEYS))
 
 
 def track_hiring_bursts(
@@ -36,79 +39,76 @@ def track_hiring_bursts(
 
     A late delivery that bridges the gap between two bursts joins them. ``max_gap`` must not change on a restart.
     """
-    bursts, slots = live_bursts(lake), lake.table("live/company_slots", _SLOTS)
-
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
-        changes = Lookup.of(_summed(_slot_changes(batch)))
-
-        def of_batch(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-            return lookup_join(rows, changes.select("company"), ["company"], how)
-
-        slots.rewrite(of_batch, lambda stored: _summed(stored.unionByName(changes.frame)), stamp)
-        rebuilt = _bursts(of_batch(slots.read()), max_gap)
-        bursts.rewrite(of_batch, lambda stored: of_batch(stored, "left_anti").unionByName(rebuilt), stamp)
+    bursts = live_bursts(lake)
+    sightings = lake.table("live/company_sightings", _SIGHTINGS, lambda rows: rows.distinct())
+
+    def handle(batch: DataFrame, stamp: str) -> None:
+        new = Lookup.of(batch.select("company", period_number("fetched_at", max_gap).alias("slot"), "id", "fetched_at"))
+        # The changes are worked out from both tables as they were before the batch, so they must be stored first.
+        if not bursts.has(stamp):
+            bursts.append(_burst_changes(bursts.entries(), sightings.entries(), new, max_gap), stamp)
+        sightings.append(new.frame.drop("fetched_at").dropna().distinct(), stamp)
+
+    deliveries = feed.where(F.col("company").isNotNull()).select("delivery_id", "company", "id", "fetched_at")
+    unseen = first_arrivals(deliveries, deliveries.columns)
+    return for_each_batch(lake, "track_hiring_bursts", unseen, handle, [bursts, sightings], trigger)
+
+
+def _burst_changes(entries: DataFrame, sightings: DataFrame, new: Lookup, max_gap: timedelta) -> DataFrame:
+    """Signed rows for the burst table: the touched bursts negated, and the bursts that replace them."""
+    parts = Lookup.of(_merge_parts(_touched_bursts(entries, new, max_gap), new.frame, max_gap))
+    added = _jobs_beyond_core(parts, sightings, new.frame, max_gap)
+    merged = parts.frame.groupBy("company", "burst_start").agg(
+        F.max("last").alias("burst_end"), F.sum("deliveries").alias("deliveries"), F.max("job_count").alias("job_count")
+    )
+    counted = merged.join(added, ["company", "burst_start"], "left").fillna(0)
+    stored = parts.frame.where("job_count IS NOT NULL")
+    withdrawn = stored.selectExpr("company", "first", "last", "-deliveries", "-job_count")
+    return counted.withColumn("job_count", F.col("job_count") + F.col("added")).drop("added").union(withdrawn)
 
-    return for_each_batch(lake, "track_hiring_bursts", _slots_seen(feed, max_gap), handle, trigger)
 
+def _slots(first: str, last: str, max_gap: timedelta, margin: int = 0) -> Column:
+    return F.explode(F.sequence(period_number(first, max_gap) - margin, period_number(last, max_gap) + margin))
 
-def _slots_seen(feed: DataFrame, max_gap: timedelta) -> DataFrame:
-    """For each delivery and for each posting in a batch, the slots it had been seen in ``before`` and ``after`` it."""
-    as_delivery = F.expr("struct(delivery_id, fetched_at, NULL AS id)")
-    as_posting = F.expr("struct(NULL AS delivery_id, NULL AS fetched_at, id)")
-    sighting = F.struct(period_number("fetched_at", max_gap).alias("slot"), F.current_timestamp().alias("batch"))
-    seen = (
-        feed.where(F.col("company").isNotNull())
-        .select("company", sighting.alias("sighting"), F.inline(F.array(as_delivery, as_posting)))
-        .where("delivery_id IS NOT NULL OR id IS NOT NULL")
-        .groupBy("company", "delivery_id", "fetched_at", "id")
-        .agg(F.collect_set("sighting").alias("sightings"))
-        .withColumn("batch", F.current_timestamp())
-    )
-    earlier = F.filter("sightings", lambda each: each["batch"] != F.col("batch"))
-    sides = {"before": earlier["slot"], "after": F.col("sightings.slot")}
-    return seen.withColumns({name: F.sort_array(F.array_distinct(side)) for name, side in sides.items()})
 
+def _touched_bursts(entries: DataFrame, new: Lookup, max_gap: timedelta) -> DataFrame:
+    """The stored bursts in or beside a slot with new deliveries. Entries are narrowed down before they are netted."""
+    reach = entries.withColumn("slot", _slots("burst_start", "burst_end", max_gap, margin=1))
+    touched = lookup_join(reach, new.select("company", "slot"), ["company", "slot"], "left_semi", null_safe=False)
+    return net_counts(touched, [*_BURST_KEYS, "slot"]).drop("slot").distinct()
 
-def _slot_changes(seen: DataFrame) -> DataFrame:
-    """Signed rows for the slot table: what was counted ``before`` is taken back, and what holds ``after`` is added."""
 
-    def entries(side: str, sign: int) -> Column:
-        def entry(slot: Column, at: Column) -> Column:
-            return F.struct(slot.alias("slot"), F.get(side, at - 1).alias("seen_before"), F.lit(sign).alias("sign"))
+def _merge_parts(touched: DataFrame, new: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The touched bursts and the new deliveries by slot, each with the ``burst_start`` of the burst that it joins.
 
-        return F.transform(side, entry)
+    Only stored bursts have a ``job_count``, and the one with the highest in each merged burst is its core.
+    A company has at most two parts per slot of the calendar.
+    """
+    measures = F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("deliveries")
+    fresh = new.groupBy("company", "slot").agg(*measures).drop("slot")
+    stored = touched.withColumnsRenamed({"burst_start": "first", "burst_end": "last"})
 
-    signed = seen.where("before <> after").select("*", F.inline(F.concat(entries("before", -1), entries("after", 1))))
-    return signed.withColumns(
-        {
-            "first": F.col("fetched_at"),
-            "last": F.col("fetched_at"),
-            "deliveries": F.when(F.col("id").isNull(), F.col("sign")).otherwise(0),
-            "jobs": F.when(F.col("id").isNotNull(), F.col("sign")).otherwise(0),
-        }
+    in_time = Window.partitionBy("company").orderBy("first", "last")
+    last_before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = last_before.isNull() | (F.unix_micros("first") - F.unix_micros(last_before) > micros(max_gap))
+    by_size = Window.partitionBy("company", "burst_start").orderBy(F.desc("job_count"), "first")
+    return (
+        stored.unionByName(fresh, allowMissingColumns=True)
+        .withColumn("burst_start", F.when(opens, F.col("first")))
+        .withColumn("burst_start", F.max("burst_start").over(in_time))
+        .withColumn("is_core", F.col("job_count").isNotNull() & (F.row_number().over(by_size) == 1))
     )
 
 
-def _summed(slots: DataFrame) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("deliveries", "jobs"))
-    times = F.min("first").alias("first"), F.max("last").alias("last")
-    return slots.groupBy("company", "slot", "seen_before").agg(*times, *counts).where("deliveries <> 0 OR jobs <> 0")
+def _jobs_beyond_core(parts: Lookup, sightings: DataFrame, new: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Per merged burst, the postings ``added`` by its other parts to those that its core has counted already."""
+    spans = parts.frame.withColumn("slot", _slots("first", "last", max_gap))
+    slots = Lookup.of(spans.groupBy("company", "slot", "burst_start").agg(F.bool_or("is_core").alias("is_core")))
 
+    def within(rows: DataFrame, condition: str) -> DataFrame:
+        return lookup_join(rows, slots.where(condition), ["company", "slot"], null_safe=False).select(*_JOB_KEYS)
 
-def _bursts(slots: DataFrame, max_gap: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("company").orderBy("slot")
-    last_before = F.max("last").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
-    opens = last_before.isNull() | (F.unix_micros("first") - F.unix_micros(last_before) > micros(max_gap))
-    new_in_burst = F.when(F.col("seen_before") >= F.col("burst"), 0).otherwise(F.col("jobs"))
-    return (
-        slots.withColumn("opening", F.when(opens, F.col("slot")))
-        .withColumn("burst", F.max("opening").over(in_time))
-        .groupBy("company", "burst")
-        .agg(
-            F.min("first").alias("burst_start"),
-            F.max("last").alias("burst_end"),
-            F.sum("deliveries").alias("deliveries"),
-            F.sum(new_in_burst).alias("job_count"),
-        )
-        .drop("burst")
-    )
+    others = Lookup.of(within(new, "true").dropna().union(within(sightings, "NOT is_core")).distinct())
+    counted = lookup_join(within(sightings, "is_core"), others, _JOB_KEYS, "left_semi", null_safe=False)
+    uncounted = others.frame.join(counted.distinct(), _JOB_KEYS, "left_anti")
+    return uncounted.groupBy("company", "burst_start").agg(F.count("*").alias("added"))

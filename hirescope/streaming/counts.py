@@ -1,111 +1,133 @@
-"""Live counts. Each batch works out only what it changes, and adds that to the stored table."""
+"""Live counts. Each batch appends only what it changes, as signed counts, and a read adds those up."""
 
+from collections.abc import Iterator
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirescope.functions.skills import join_slugs, skills
 from hirescope.functions.times import utc_date
 from hirescope.operators.cleaning import clean_postings
-from hirescope.operators.feed import identified, latest_deliveries
+from hirescope.operators.feed import identified
+from hirescope.operators.merge import net_counts
 from hirescope.operators.quality import CLEANED_ROW_RULES, with_status
-from hirescope.plans.merges import add_counts_into, upsert_into
-from hirescope.scale.lookup import Lookup, lookup_join
-from hirescope.schemas import DATE, DELIVERY_RECENCY, INSTANT, LONG, TEXT, TEXTS, record
+from hirescope.schemas import DATE, DELIVERY_RECENCY, INSTANT, LONG, TEXT, record
 from hirescope.sources.lake import Lake
-from hirescope.sources.table import Stamp, Table
-from hirescope.streaming.batches import first_arrivals, for_each_batch
+from hirescope.sources.table import Table
+from hirescope.streaming.batches import append_batches, first_arrivals
+
+_WINDOW_KEYS = ["window_start", "country"]
+_QUALITY_KEYS = ["fetch_date", "check_name"]
 
 
 def live_skill_demand(lake: Lake) -> Table:
-    return lake.table("live/skill_demand", record(skill=TEXT, job_count=LONG))
+    return lake.table("live/skill_demand", record(skill=TEXT, job_count=LONG), partial(net_counts, keys=["skill"]))
 
 
 def live_country_windows(lake: Lake) -> Table:
     counts = dict.fromkeys(("deliveries", "job_count", "remote_jobs", "hybrid_jobs"), LONG)
-    return lake.table("live/country_windows", record(window_start=INSTANT, country=TEXT, **counts))
+    columns = record(window_start=INSTANT, country=TEXT, **counts)
+    return lake.table("live/country_windows", columns, partial(net_counts, keys=_WINDOW_KEYS))
 
 
 def live_quality(lake: Lake) -> Table:
+    def judged(entries: DataFrame) -> DataFrame:
+        return with_status(net_counts(entries.drop("status"), _QUALITY_KEYS), CLEANED_ROW_RULES)
+
     columns = record(fetch_date=DATE, check_name=TEXT, deliveries=LONG, violations=LONG, status=TEXT)
-    return lake.table("live/quality", columns)
+    return lake.table("live/quality", columns, judged)
 
 
 def track_skill_demand(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
-    """Keep in ``live_skill_demand`` the number of postings whose newest delivery asks for each skill."""
-    demand = live_skill_demand(lake)
-    current = lake.table("live/posting_skills", record(id=TEXT, fetched_at=INSTANT, delivery_id=LONG, skills=TEXTS))
-
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
-        newest = Lookup.of(latest_deliveries(batch))
-        # The adjustment is worked out from the rows that the merge replaces, so it must be stored first.
-        add_counts_into(demand, _skill_changes(current.read(), newest), ["skill"], stamp)
-        upsert_into(current, newest, ["id"], stamp, recency=DELIVERY_RECENCY)
-
-    asked = identified(feed).select("id", *DELIVERY_RECENCY, skills(join_slugs()).alias("skills"))
-    return for_each_batch(lake, "track_skill_demand", asked, handle, trigger)
+    """Keep in ``live_skill_demand`` the number of postings whose newest delivery asks for each skill.
 
+    Each posting's newest skills are in Spark's state, so a batch touches only its own postings.
+    """
 
-def _skill_changes(stored: DataFrame, newest: Lookup) -> DataFrame:
-    """Every incoming copy adds its skills; where a copy was stored, the older of the two takes its own away."""
-    contested = lookup_join(stored, newest.packed(["id"], "incoming"), ["id"])
-    older = F.least(F.struct("id", *DELIVERY_RECENCY, "skills"), "incoming")
-    withdrawn = contested.select(older["skills"].alias("skills"), F.lit(-1).alias("change"))
-    signed = newest.frame.select("skills", F.lit(1).alias("change")).unionByName(withdrawn)
-    return signed.withColumn("skill", F.explode("skills")).groupBy("skill").agg(F.sum("change").alias("job_count"))
+    def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Ahead of the shuffle, so that the task of a hot id gets one row per chunk and not all its deliveries.
+        for chunk in chunks:
+            yield chunk.sort_values(["micros", "delivery_id"]).drop_duplicates("id", keep="last")
+
+    def revise(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        names = ("micros", "delivery_id", "listed")
+        newest = max(row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in names)))
+        if not state.exists or newest[:2] > state.get[:2]:
+            withdrawn = state.get[2] if state.exists else ""
+            state.update(newest)
+            yield pd.DataFrame([(withdrawn, newest[2])], columns=["withdrawn", "added"])
+
+    def changes(revisions: DataFrame) -> DataFrame:
+        signed = revisions.select(F.explode(F.create_map(F.lit(-1), "withdrawn", F.lit(1), "added")))
+        mentions = signed.withColumn("skill", F.explode(skills("value")))
+        return mentions.groupBy("skill").agg(F.sum("key").alias("job_count"))
+
+    asked = identified(feed).select(
+        "id", F.unix_micros("fetched_at").alias("micros"), "delivery_id", join_slugs().alias("listed")
+    )
+    revisions = (
+        asked.mapInPandas(thin, asked.schema)
+        .groupBy("id")
+        .applyInPandasWithState(
+            revise, "withdrawn string, added string", asked.drop("id").schema, "update", GroupStateTimeout.NoTimeout
+        )
+    )
+    return append_batches(lake, "track_skill_demand", revisions, live_skill_demand(lake), trigger, changes)
 
 
 def track_country_windows(
-    lake: Lake,
-    feed: DataFrame,
-    length: str = "24 hours",
-    every: str = "6 hours",
-    max_lateness: str | None = None,
-    **trigger: Any,
+    lake: Lake, feed: DataFrame, length: str = "24 hours", every: str = "6 hours", **trigger: Any
 ) -> StreamingQuery:
     """Keep in ``live_country_windows`` the deliveries and distinct postings per country and sliding window.
 
     A distinct count cannot be added to, but the number of members that a window sees for the first time can.
+    The state has one key per delivery, and one per window, country and posting with the batches that first flagged it.
     """
-    table, keys = live_country_windows(lake), ["window_start", "country"]
-    members = {
-        "deliveries": F.col("delivery_id").cast("string"),
-        "job_count": F.col("id"),
-        "remote_jobs": F.when(F.col("remote"), F.col("id")),
-        "hybrid_jobs": F.when(F.col("hybrid"), F.col("id")),
+    window_start, this_batch = F.window("fetched_at", length, every)["start"].alias("window_start"), F.col("batch")
+    flags = {
+        "deliveries": F.col("id").isNull(),
+        "job_count": F.col("id").isNotNull(),
+        "remote_jobs": F.col("remote"),
+        "hybrid_jobs": F.col("hybrid"),
     }
-    windowed = _forgetting(feed, max_lateness).select("*", F.window("fetched_at", length, every))
-    memberships = F.posexplode(F.array(*members.values())).alias("measure", "member")
-    sightings = windowed.select("window", "country", memberships)
+    deliveries = feed.select("country", *DELIVERY_RECENCY)
+    postings = identified(feed).select("country", window_start, "id", "remote", "hybrid")
 
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
-        counts = (F.count_if(F.col("measure") == number).alias(name) for number, name in enumerate(members))
-        changes = batch.withColumn("window_start", F.col("window.start")).groupBy(*keys).agg(*counts)
-        add_counts_into(table, changes, keys, stamp)
+    def is_first(condition: Column) -> Column:
+        return F.min(F.when(condition, this_batch)) == F.max(this_batch)
 
-    unseen = first_arrivals(sightings.where(F.col("member").isNotNull()), sightings.columns)
-    return for_each_batch(lake, "track_country_windows", unseen, handle, trigger)
+    firsts = (
+        deliveries.unionByName(postings, allowMissingColumns=True)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy(*_WINDOW_KEYS, "id", *DELIVERY_RECENCY)
+        .agg(*(is_first(condition).alias(name) for name, condition in flags.items()))
+    )
 
+    def changes(batch: DataFrame) -> DataFrame:
+        # A posting's row is put at the start of its window, and keeps only that one of the windows around it.
+        timed = batch.withColumn("fetched_at", F.coalesce("fetched_at", "window_start")).drop("window_start")
+        windowed = timed.select("*", window_start).where("deliveries OR (id IS NOT NULL AND window_start = fetched_at)")
+        counts = (F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in flags)
+        return net_counts(windowed.select(*_WINDOW_KEYS, *counts), _WINDOW_KEYS)
 
-def monitor_quality(lake: Lake, feed: DataFrame, max_lateness: str | None = None, **trigger: Any) -> StreamingQuery:
+    return append_batches(lake, "track_country_windows", firsts, live_country_windows(lake), trigger, changes)
+
+
+def monitor_quality(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
     """Keep in ``live_quality`` the deliveries, violations and verdict of each check per UTC date."""
-    table, keys = live_quality(lake), ["fetch_date", "check_name"]
-    cleaned = clean_postings(_forgetting(feed, max_lateness), keep=DELIVERY_RECENCY)
     flags = (rule.broken().alias(rule.name) for rule in CLEANED_ROW_RULES)
-    checked = cleaned.select(*DELIVERY_RECENCY, *flags)
+    checked = clean_postings(feed, keep=DELIVERY_RECENCY).select(*DELIVERY_RECENCY, *flags)
 
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
+    def changes(batch: DataFrame) -> DataFrame:
         dated = batch.withColumn("fetch_date", utc_date("fetched_at"))
         results = dated.unpivot("fetch_date", [rule.name for rule in CLEANED_ROW_RULES], "check_name", "broken")
-        counts = results.groupBy(*keys).agg(F.count("*").alias("deliveries"), F.count_if("broken").alias("violations"))
-        add_counts_into(table, counts, keys, stamp, finish=partial(with_status, rules=CLEANED_ROW_RULES))
-
-    return for_each_batch(lake, "monitor_quality", first_arrivals(checked, checked.columns), handle, trigger)
-
+        counts = F.count("*").alias("deliveries"), F.count_if("broken").alias("violations")
+        return with_status(results.groupBy(*_QUALITY_KEYS).agg(*counts), CLEANED_ROW_RULES)
 
-def _forgetting(feed: DataFrame, max_lateness: str | None) -> DataFrame:
-    """With a ``max_lateness`` such as "14 days", older state is dropped, and so are deliveries later than that."""
-    return feed.withWatermark("fetched_at", max_lateness) if max_lateness else feed
+    unseen = first_arrivals(checked, checked.columns)
+    return append_batches(lake, "monitor_quality", unseen, live_quality(lake), trigger, changes)

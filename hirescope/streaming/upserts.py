@@ -1,8 +1,10 @@
 """Keeping the newest copy of each posting as pages and deliveries come in.
 
-The live tables carry the columns that order copies, so that a late, older copy can be told from a newer one.
+A batch appends its newest copies and reads nothing. The live tables carry the columns that order copies, and a read
+picks the newest of each posting, so a late, older copy never wins.
 """
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,23 +15,23 @@ from hirescope import schemas
 from hirescope.operators.cleaning import clean_postings
 from hirescope.operators.feed import identified, latest_deliveries
 from hirescope.operators.pages import decode_pages, postings_among
-from hirescope.plans.merges import upsert_into
 from hirescope.scale.lookup import lookup_join
 from hirescope.scale.ranking import newest_per_key
 from hirescope.schemas import DELIVERY_RECENCY, INSTANT, INT, LONG, PAGE_RECENCY, record
 from hirescope.session import checkpoint, run_together
 from hirescope.sources.lake import Lake
-from hirescope.sources.table import Stamp, Table
+from hirescope.sources.table import Table
 from hirescope.streaming.batches import for_each_batch
 
 
 def live_bronze(lake: Lake) -> Table:
     columns = record(schemas.BRONZE, file_id=LONG, fetched_at=INSTANT, page_number=INT, position=INT)
-    return lake.table("live/bronze", columns)
+    return lake.table("live/bronze", columns, partial(newest_per_key, keys=["id"], recency=PAGE_RECENCY))
 
 
 def live_silver(lake: Lake) -> Table:
-    return lake.table("live/silver", record(schemas.SILVER, delivery_id=LONG, fetched_at=INSTANT))
+    columns = record(schemas.SILVER, delivery_id=LONG, fetched_at=INSTANT)
+    return lake.table("live/silver", columns, partial(newest_per_key, keys=["job_id"], recency=DELIVERY_RECENCY))
 
 
 def ingest_pages(lake: Lake, pages: DataFrame, **trigger: Any) -> StreamingQuery:
@@ -39,7 +41,7 @@ def ingest_pages(lake: Lake, pages: DataFrame, **trigger: Any) -> StreamingQuery
     """
     bronze, bad_pages, bad_postings = live_bronze(lake), lake.table("rejected/pages"), lake.table("rejected/postings")
 
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
+    def handle(batch: DataFrame, stamp: str) -> None:
         decoded = checkpoint(decode_pages(batch))
         postings = postings_among(decoded)
         newest = newest_per_key(identified(postings), ["id"], PAGE_RECENCY)
@@ -47,27 +49,28 @@ def ingest_pages(lake: Lake, pages: DataFrame, **trigger: Any) -> StreamingQuery
         run_together(
             lake.spark,
             [
-                lambda: upsert_into(bronze, newest, ["id"], stamp, recency=PAGE_RECENCY),
+                lambda: bronze.append(newest.select(*bronze.schema.names), stamp),
                 lambda: bad_pages.append(lookup_join(batch, unreadable, ["file_id"], "left_semi"), stamp),
                 lambda: bad_postings.append(postings.where(F.col("id").isNull()), stamp),
             ],
         )
 
-    return for_each_batch(lake, "ingest_pages", pages, handle, trigger)
+    return for_each_batch(lake, "ingest_pages", pages, handle, [bronze, bad_pages, bad_postings], trigger)
 
 
 def upsert_deliveries(lake: Lake, feed: DataFrame, **trigger: Any) -> StreamingQuery:
     """Keep ``live_silver`` current from the feed. Deliveries without an id are set aside in ``rejected/deliveries``."""
     silver, rejected = live_silver(lake), lake.table("rejected/deliveries", schemas.DELIVERY)
 
-    def handle(batch: DataFrame, stamp: Stamp) -> None:
+    def handle(batch: DataFrame, stamp: str) -> None:
         newest = clean_postings(latest_deliveries(identified(batch)), keep=DELIVERY_RECENCY)
         run_together(
             lake.spark,
             [
-                lambda: upsert_into(silver, newest, ["job_id"], stamp, recency=DELIVERY_RECENCY),
+                lambda: silver.append(newest.select(*silver.schema.names), stamp),
                 lambda: rejected.append(batch.where(F.col("id").isNull()), stamp),
             ],
         )
 
-    return for_each_batch(lake, "upsert_deliveries", feed.select(*schemas.DELIVERY.names), handle, trigger)
+    deliveries = feed.select(*schemas.DELIVERY.names)
+    return for_each_batch(lake, "upsert_deliveries", deliveries, handle, [silver, rejected], trigger)

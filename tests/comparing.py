@@ -37,6 +37,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted)
 
 
+def shuffled_rows(computed: DataFrame) -> int:
+    """How many rows all shuffles wrote when the frame was collected."""
+    total, waiting = 0, [computed._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.metrics().contains("shuffleRecordsWritten"):
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        waiting += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+        waiting += [step.children().apply(number) for number in range(step.children().size())]
+    return total
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and not hasattr(value, "isoformat")]
     times = [value.isoformat() for value in row if hasattr(value, "isoformat")]

@@ -10,11 +10,11 @@ from hirescope.sources.lake import Lake
 pytest.register_assert_rewrite("tests.comparing")
 
 # Settings under which a few rows take the paths that very large tables take: no broadcast, salted keys, groups cut
-# into slices, and merges that search for the files to rewrite. The zone shows up any reliance on UTC sessions.
+# into slices, and live tables that are rebuilt on the way. The zone shows up any reliance on UTC sessions.
 LARGE_DATA_SETTINGS = {
     "spark.hirescope.broadcastBytes": "-1",
     "spark.hirescope.rowsPerSalt": "20",
-    "spark.hirescope.smallTableBytes": "0",
+    "spark.hirescope.batchesPerRebuild": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",

@@ -25,11 +25,16 @@ def test_each_stage_runs_alone(lake, tmp_path):
         ["import-pages", str(folder.parent)],
         ["bronze", "--date", "2026-06-24"],
         ["silver"],
-        ["gold", "--profile", "wheat", "--role", "baker"],
+        ["gold"],
+        ["expire", "--before", "2020-01-01"],
+        ["gold", "--profile", "wheat", "--role", "baker", "--tables", "recommendations"],
+        ["dashboard"],
         ["stream", "bronze", "--inbox", lake.raw.path],
     ):
         main([*command, "--lake", lake.root])
     assert_same_rows(lake.gold("recommendations").read(), [("rye", 1, 100.0)])
+    gaps = lake.table("dashboard").read().where("item = 'skill_gaps'")
+    assert_same_rows(gaps.select("label"), [("rye",), ("wheat",)])
     assert_same_rows(live_bronze(lake).read().select("id"), [("1",)])
 
 

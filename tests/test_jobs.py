@@ -8,13 +8,14 @@ import pytest
 
 from hirescope import schemas
 from hirescope.operators import gold
-from hirescope.plans import incremental, quality_gates, stages
+from hirescope.plans import expiry, incremental, quality_gates, reporting, stages
 from hirescope.plans.backfill import backfill_bronze
 from hirescope.plans.workflow import Workflow
 from hirescope.queries import loads
-from hirescope.queries.index import sql_of
+from hirescope.queries.index import QUERIES, sql_of
 from hirescope.queries.sql_parts import over
-from hirescope.sources.inputs import seeded_lake
+from hirescope.sources.files import Files
+from hirescope.sources.inputs import read_input, recorded_service, seeded_lake
 from hirescope.sources.lake import Lake
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import at, delivery, frame, page_body, silver
@@ -42,6 +43,26 @@ def test_a_workflow_stopped_after_every_write_ends_like_one_that_was_not(spark,
     assert stopper.writes == writes
 
 
+def test_a_run_stopped_after_every_file_move_lands_each_page_once(spark, lake, tiny_data, monkeypatch):
+    move, moved = Files.move, Counter()
+
+    def move_and_stop(files: Files, source: str, destination: str) -> None:
+        move(files, source, destination)
+        place = destination.rpartition("/")[0]
+        moved[place] += 1
+        if moved[place] == 1 and any(part in destination for part in ("/raw/", "/failed_searches/", "/fetch.json")):
+            raise Stopped(destination)
+
+    monkeypatch.setattr(Files, "move", move_and_stop)
+    inputs, summaries = (read_input(spark, tiny_data, "job_searches"), recorded_service(spark, tiny_data)), None
+    while summaries is None:
+        with suppress(Stopped):
+            summaries = Workflow(Lake(spark, lake.root), "run-1").run(*inputs)
+    pages = run_sql(sql_of("api_ingestion"), tiny_data)
+    assert_same_rows(lake.raw.read().select("file_id", "ingest_date"), pages.select(["response_id", "ingest_date"]))
+    assert summaries["fetch"]["ingest_dates"] == [day.isoformat() for day in lake.raw.dates()]
+
+
 def test_stages_report_their_findings_and_a_failed_check_can_stop_the_run(spark, lake):
     postings = [{"id": "a"}, {"id": "a", "seniority": "lead"}, {"id": "b", "company": None}]
     body = page_body(*(SOUND | posting for posting in postings))
@@ -82,6 +103,65 @@ def test_a_stopped_backfill_resumes_without_applying_a_date_twice(spark, tiny_da
     assert stopper.writes == writes
 
 
+def test_late_pages_are_backfilled_and_never_replace_newer_postings(spark, lake):
+    def land(file_id: int, time: str, *ids: str) -> None:
+        body = page_body(*({"id": key, "url": time} for key in ids))
+        lake.raw.land(frame(spark, schemas.PAGE, [(file_id, 1, at(f"2026-06-{time}"), body)]))
+
+    land(1, "25T12:00", "kept", "revised")
+    backfill_bronze(lake)
+    land(2, "25T18:00", "revised", "late")
+    land(3, "25T06:00", "kept")
+    land(4, "20T00:00", "kept", "revised", "old")
+    log = backfill_bronze(lake)
+    expected = [("kept", "25T12:00"), ("revised", "25T18:00"), ("late", "25T18:00"), ("old", "20T00:00")]
+    assert_same_rows(lake.bronze.read().select("id", "url"), expected)
+    by_date = [(date(2026, 6, 20), 1, 1), (date(2026, 6, 25), 3, 3)]
+    assert_same_rows(log.select("ingest_date", "pages", "inserted"), by_date)
+
+
+def test_a_stopped_expiry_archives_each_old_row_once_and_keeps_earlier_ones(spark, lake):
+    old, edge = at("2025-05-31T23:59:59"), at("2025-06-01")
+    current = [{"job_id": "revived", "discovered_at": old}, {"job_id": "revived", "date_posted": edge}]
+    current += [{"job_id": "timeless"}, {"discovered_at": edge}, {}]
+    expired = [{"job_id": "old", "discovered_at": old, "date_posted": edge}] * 2 + [{"job_id": "old"}]
+    expired += [{"date_posted": old}, {"job_id": "ancient", "date_posted": at("2020-01-01")}]
+    lake.silver.overwrite(silver(spark, current + expired))
+    expiry.expire_postings(lake, date(2021, 1, 1))
+
+    stopper = StopAfterEachTable()
+    for _ in range(3):
+        with suppress(Stopped):
+            expiry.expire_postings(Lake(spark, lake.root, stopper))
+    assert_same_rows(lake.silver.read(), silver(spark, current))
+    assert_same_rows(expiry.posting_archive(lake).read(), silver(spark, expired))
+    assert stopper.writes == {"silver_archive": 1, "silver": 1}
+
+
+def test_the_dashboard_shows_the_published_profile_and_never_reads_silver(spark, lake):
+    posting = {"job_id": "a", "job_title": "Data Engineer", "technologies": "rye,sql", "remote": True}
+    lake.silver.overwrite(silver(spark, [posting]))
+    stages.publish_gold(lake)
+    reporting.republish_reports(lake, ["recommendations", "job_matches"], ["rye", "oats"])
+    assert [lake.gold(name).version for name in stages.GOLD_TABLES] == [1, 1, 2, 1, 1, 2]
+    lake.silver.overwrite(silver(spark, []))
+
+    items = reporting.refresh_dashboard(lake)
+    assert items.select("item").distinct().count() == 11
+    shown = items.where("item IN ('recommendations', 'work_arrangement')").select("label", "value", "percentage")
+    assert_same_rows(shown, [("sql", 1, 100.0), ("remote", 1, None), ("hybrid", 0, None)])
+    assert_same_rows(QUERIES["market_kpis"](spark, lake.root), [(1, 0, 2, 1)])
+    lists = QUERIES["dashboard_top_lists"](spark, lake.root).where("list_name IN ('skill_gaps', 'recommendations')")
+    assert_same_rows(lists.select("list_name", "skill"), [("skill_gaps", "rye"), ("recommendations", "sql")])
+
+
+def test_a_report_replaces_its_table_at_a_named_destination(spark, lake, tiny_data):
+    for _ in range(2):
+        rows = QUERIES["country_market"](spark, tiny_data, destination=lake.root)
+    assert_same_rows(lake.gold("country_market").read(), rows)
+    assert (lake.gold("country_market").version, lake.gold("skill_demand").version) == (2, 0)
+
+
 def test_only_new_discoveries_are_loaded_and_only_once(spark, lake):
     lake.silver.overwrite(silver(spark, [{"job_id": "stored", "discovered_at": at("2026-06-02T01:00")}] * 2))
     discoveries = [

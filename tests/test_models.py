@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import permutations
 
 import pytest
 
@@ -11,7 +12,7 @@ from hirescope.models.substitutes import credit_substitutes, find_substitutes
 from hirescope.operators import profiles, skill_fit, skill_sets
 from hirescope.plans.scoring import publish_predictions
 from tests import brute_force
-from tests.comparing import assert_same_rows, dicts, tuples
+from tests.comparing import assert_same_rows, dicts, shuffled_rows, tuples
 from tests.rows import at, frame, silver
 
 EARLY, LATE = at("2026-02-28T23:59:59"), at("2026-03-01")
@@ -24,7 +25,7 @@ def paid(job_id: str, posted, amount: float | None, **fields) -> dict:
     return {"job_id": job_id, "date_posted": posted, "min_salary_usd": amount, "max_salary_usd": amount, **fields}
 
 
-def test_salaries_are_learned_from_plausible_earlier_rows_only(spark, lake):
+def test_salaries_are_learned_from_earlier_rows_and_withstand_hourly_rates(spark, lake):
     train = [paid("t", EARLY, 150e3, country="High")] * 200 + [paid("t", EARLY, 50e3, country="Low")] * 200
     hourly = [paid("t", EARLY, 70.0, country="High")] * 20
     later = [paid("later", LATE, 300e3, country="Low")] * 100
@@ -45,6 +46,17 @@ def test_salaries_are_estimated_with_little_or_nothing_to_learn_from(spark, copi
     assert_same_rows(estimates.select("estimated_salary"), [(estimate,)] * (copies + 1))
 
 
+def test_every_informative_term_has_a_weight(spark):
+    rows = [paid("t", EARLY, (40e3, 160e3)[n % 2] + n, technologies=f"s{n % 1200}") for n in range(12_000)]
+    estimates = salary.estimate_salaries(silver(spark, rows).coalesce(2))
+    assert estimates.where("(salary > 100e3) <> (estimated_salary > 80e3)").isEmpty()
+
+
+def test_every_seniority_label_is_learned(spark):
+    rows = [{"date_posted": EARLY, "seniority": f"level{n}", "job_title": f"word{n}"} for n in range(120)] * 2
+    assert seniority.predict_seniority(silver(spark, rows)).where("label <> predicted_label").isEmpty()
+
+
 def test_seniority_is_read_from_the_end_of_a_long_description(spark):
     texts = {"senior": "you mentor others", " JUNIOR": "you learn from others"}
     train = [{"date_posted": EARLY, "seniority": label, "description": text} for label, text in texts.items()] * 5
@@ -67,6 +79,11 @@ def test_segments_follow_the_stacks(spark):
     assert segments.segment_postings(silver(spark, MARKET)).select("segment").distinct().count() == 3
 
 
+def test_very_long_skill_lists_keep_a_dimension_per_skill(spark):
+    lists = [",".join(f"{side}{n}" for n in range(20_000)) for side in "ab"]
+    assert segments.segment_postings(silver(spark, lists)).select("segment").distinct().count() == 2
+
+
 def test_a_steady_rise_is_extended_whatever_came_after_the_cutoff(spark):
     months = [at(f"{2025 + month // 12}-{month % 12 + 1:02}-15") for month in range(2, 15)]
     posted = [month for month, jobs in zip(months, [*range(1, 13), 99]) for _ in range(jobs)]
@@ -97,6 +114,21 @@ def test_rivals_are_substitutes_and_companions_are_not(spark):
     assert_same_rows(credited, [("j000", 1, 0.0, 0.5), ("j001", 0, 0.5, 0.5), ("j002", 0, 0.0, 0.0)])
 
 
+def test_rivals_are_found_among_loose_stacks_and_stack_mates_are_not(spark):
+    chance, rows = random.Random(6), []
+    for stack in "abcd" * 700:
+        mates = [f"{stack}-mate{n}" for n in range(5) if chance.random() < 0.4]
+        rival = [f"{stack}-rival{chance.randrange(3)}"] * (chance.random() < 0.7)
+        rows.append(",".join(mates + rival + ["everywhere"] * (chance.random() < 0.5)))
+    substitutes = find_substitutes(silver(spark, rows).coalesce(2))
+    rivals = [pair for stack in "abcd" for pair in permutations([f"{stack}-rival{n}" for n in range(3)], 2)]
+    assert_same_rows(substitutes.select("skill", "substitute"), rivals)
+
+    asked = silver(spark, ["a-rival1", "a-mate1", "b-rival1"])
+    credited = credit_substitutes(asked, substitutes, ["a-rival0", "a-mate0"])
+    assert_same_rows(credited.select("job_id", "substituted_skills"), [("j000", 1), ("j001", 0), ("j002", 0)])
+
+
 def test_the_learning_path_goes_on_through_steps_that_unlock_nothing(spark):
     path = skill_fit.learning_path(silver(spark, ["known", "known,z", "b,a,c", "a,b,c", ""]), ["known"])
     assert_same_rows(path, [(1, "z", 1, 2), (2, "a", 0, 2), (3, "b", 0, 2), (4, "c", 2, 4)])
@@ -110,12 +142,21 @@ def test_a_job_is_ranked_by_its_best_row(spark):
     assert_same_rows(profiles.top_jobs(people, silver(spark, rows), length=2), expected)
 
 
-def test_frequent_pairs_keep_their_bounds_when_the_sketch_overflows(spark):
+def test_the_pairs_shuffled_for_many_profiles_do_not_grow_with_the_jobs(spark):
+    people = spark.range(10_000).selectExpr("id AS profile_id", "array('common') AS skills")
+    best = profiles.top_jobs(people, silver(spark, [f"common,own{n}" for n in range(200)]), length=2)
+    listings = best.toArrow().group_by("job_id").aggregate([([], "count_all")])
+    assert_same_rows(listings, [("j000", 10_000), ("j001", 10_000)])
+    assert 20_000 <= shuffled_rows(best) <= 200_000
+
+
+@pytest.mark.parametrize("items_per_sketch", [50_000, 200])
+def test_frequent_pairs_keep_their_bounds_when_the_sketches_overflow(spark, items_per_sketch):
     chance = random.Random(3)
     baskets = [{f"s{int(chance.paretovariate(0.25))}" for _ in range(5)} for _ in range(2850)]
     baskets += [{"arrives", "late"}] * 150
     exact = brute_force.pair_counts(baskets)
-    found = skill_sets.approx_frequent_pairs(silver(spark, map(",".join, baskets)), min_support=0.05, max_error=0.025)
+    found = skill_sets.approx_frequent_pairs(silver(spark, map(",".join, baskets)), 0.05, 0.025, items_per_sketch)
     estimates = {(first, second): count for first, second, count in tuples(found)}
 
     assert estimates.keys() >= {pair for pair, count in exact.items() if count >= 150}

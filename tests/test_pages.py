@@ -45,6 +45,35 @@ def test_only_a_whole_json_object_is_readable(spark):
     assert pages.flatten_postings(rows).count() == 1
 
 
+def test_a_body_cannot_close_the_frame_that_it_is_read_in(spark):
+    page = '{"data":[{"id":"a"}]}'
+    rows = page_rows(spark, page + '],"x":[{}', page + '],"complete":true}', page + ",{}", page + ',{}],"x":[1')
+    assert_same_rows(pages.audit_pages(rows), [(date(2026, 6, 24), 4, 4, 0, 0, 0, 0)])
+    assert pages.flatten_postings(rows).isEmpty() and pages.schema_drift(rows).isEmpty()
+
+
+def test_a_string_that_holds_an_object_is_no_posting(spark):
+    rows = page_rows(spark, page_body('{"id": "text"}', {"id": '{"a": 1}'}), r'{"data": ["\u007b\u0022id\": 1}"]}')
+    assert_same_rows(pages.flatten_postings(rows).select("position", "id"), [(0, None), (1, '{"a": 1}'), (0, None)])
+    assert_same_rows(pages.audit_pages(rows), [(date(2026, 6, 24), 2, 0, 0, 3, 2, 1)])
+    assert_same_rows(pages.schema_drift(rows), [(date(2026, 6, 24), "id", "string", 1, True)])
+
+
+def test_a_number_keeps_its_digits_in_every_text_field(spark):
+    posting = {"salary_string": 12500000.5, "technology_slugs": [0.0005, "1.0E7"], "sources": [{"provider": -3e7}]}
+    flat = pages.flatten_postings(page_rows(spark, page_body({**posting, "description": 'a "2.5E9", b'})))
+    expected = [("12500000.5", ["0.0005", "1.0E7"], ["-30000000.0"], 'a "2.5E9", b')]
+    assert_same_rows(flat.select("salary_string", "technology_slugs", "sources.provider", "description"), expected)
+
+
+def test_drift_types_a_postings_own_fields_whatever_lies_below(spark):
+    fields = '"id": "7", "id": "", "a": {"k": 1, "k": 2}, "b": [1], "c": "true", "d": true, "e": 1.5, "f": null'
+    body = '{"data": [{' + fields + "}]}"
+    types = {"id": "string", "a": "object", "b": "array", "c": "string", "d": "boolean", "e": "number", "f": "null"}
+    expected = [(date(2026, 6, 24), name, kind, 1, name == "id") for name, kind in types.items()]
+    assert_same_rows(pages.schema_drift(page_rows(spark, body)), expected)
+
+
 def test_randomly_damaged_pages_are_judged_as_a_strict_parser_judges_them(spark):
     chance = random.Random(4)
 
@@ -101,3 +130,7 @@ def test_an_archive_of_json_files_is_read_by_date(spark, tmp_path):
     one_date = pages.flatten_postings(read_page_files(spark, str(tmp_path), date(2026, 6, 24)))
     assert_same_rows(one_date.select("page_number", "fetched_at", "id"), [(3, at("2026-06-24T08:21:17"), names[0])])
     assert read_page_files(spark, str(tmp_path)).dropna().count() == 2
+
+    (tmp_path / "2026-06-25" / "jobs_page_2_2026-06-25T00-00-01Z.json").touch()
+    audit = pages.audit_pages(read_page_files(spark, str(tmp_path), date(2026, 6, 25)))
+    assert_same_rows(audit, [(date(2026, 6, 25), 2, 1, 0, 1, 0, 1)])

@@ -38,8 +38,8 @@ def test_demand_reads_one_column_and_splits_it_once(postings, plan_of):
     assert (plan.count("split("), steps(plan, "Exchange")) == (1, 1)
 
 
-def test_pairs_need_no_join_and_with_unique_ids_one_shuffle(postings, plan_of):
-    assert steps(plan_of(gold.co_occurrence(postings)), "Join") == 0
+def test_pairs_need_no_window_or_shuffled_join_and_with_unique_ids_one_shuffle(postings, plan_of):
+    assert steps(plan_of(gold.co_occurrence(postings)), "(Window|SortMergeJoin|ShuffledHashJoin)") == 0
     plan = plan_of(gold.co_occurrence(postings, unique_ids=True, ordered=False))
     assert (plan.count("split("), steps(plan, "Exchange"), steps(plan, "Join")) == (1, 1, 0)
 
@@ -48,7 +48,11 @@ def test_the_quality_report_scans_once(postings, plan_of):
     assert steps(plan_of(quality.quality_report(postings)), "Scan") == 1
 
 
-@pytest.mark.parametrize("report", [gold.recommendations, dashboard.country_share, skill_market.rising_skills])
+def country_share(postings: DataFrame) -> DataFrame:
+    return dashboard.country_share(gold.country_market(postings))
+
+
+@pytest.mark.parametrize("report", [gold.recommendations, country_share, skill_market.rising_skills])
 def test_totals_stay_lazy_and_need_no_join(spark, postings, plan_of, report):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     spark.sparkContext.setJobGroup(report.__name__, "building a report")
@@ -64,5 +68,6 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, tiny_data, postings, pla
 @pytest.mark.parametrize("reader", [pages.flatten_postings, pages.to_bronze, pages.audit_pages, pages.schema_drift])
 def test_a_page_and_a_posting_are_each_decoded_once(spark, tiny_data, plan_of, reader):
     plan = plan_of(reader(read_input(spark, tiny_data, "raw_pages")))
-    decodings = re.findall(r"from_json\((?!StructField\(complete,)", plan)
-    assert len(decodings) == 2 and plan.count("from_json(StructField(complete,") == 1
+    assert len(re.findall(r"from_json\((?!StructField\((?:complete|data),)", plan)) == 2
+    # The two further decodings are reached only by suspect bodies.
+    assert plan.count("from_json(StructField(complete,") == plan.count("from_json(StructField(data,") == 1

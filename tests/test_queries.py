@@ -251,13 +251,24 @@ def check_profile_skill_recommender(result, data):
     assert all(skill in market - profiles[profile] for profile, skill in advice)
 
 
+def assert_seldom_together(result: pa.Table, baskets: list[set[str]]) -> None:
+    """Each pair has a companion in whose postings it meets at most half as often as by chance."""
+    together = brute_force.pair_counts(baskets)
+    together.update({(second, first): count for (first, second), count in together.items()})
+    jobs = Counter(skill for basket in baskets for skill in basket)
+    for row in dicts(result):
+        one, other = row["skill"], row["substitute"]
+        by_chance = max(together[one, third] * together[other, third] / jobs[third] for third in jobs)
+        assert row["together"] == together[one, other] <= by_chance / 2 and 0 < row["score"] <= 1 + 1e-9
+
+
 def check_skill_substitutes(result, data):
-    together = brute_force.pair_counts(data.baskets)
-    jobs = Counter(skill for basket in data.baskets for skill in basket)
-    assert result.num_rows or not data.is_large_enough_to_learn_from
-    for skill, rank, substitute, score, similarity, overlap in tuples(result):
-        assert skill != substitute and 1 <= rank <= 5 and 0.5 <= score <= similarity <= 1 + 1e-9
-        assert overlap == together[min(skill, substitute), max(skill, substitute)] / min(jobs[skill], jobs[substitute])
+    assert_seldom_together(result, data.baskets)
+
+
+def check_board_skill_substitutes(result, data):
+    assert_seldom_together(result, [set(skills_of(row["technologies"])) for row in data.rows("board_postings")])
+    assert result.num_rows >= 20 or not data.is_large_enough_to_learn_from
 
 
 def check_substitute_coverage(result, data):

@@ -46,7 +46,7 @@ def test_demand_counts_mentions_in_order_or_postings_when_clean(postings):
 
 def test_country_market_and_headline_figures(postings):
     assert gold.country_market(postings).collect() == [("France", 3, 0, 0), ("Germany", 3, 1, 1), (None, 1, 1, 1)]
-    assert dashboard.market_kpis(postings).collect() == [(7, 2, 6, 2)]
+    assert dashboard.market_kpis(gold.country_market(postings), gold.skill_demand(postings)).collect() == [(7, 2, 6, 2)]
 
 
 def test_matches_count_repeated_and_empty_tokens_unless_clean(postings):

@@ -90,21 +90,49 @@ def test_a_late_violation_changes_an_earlier_days_verdict(stream):
     assert_same_rows(verdicts, [(date(2026, 6, 1), 2, 1, "FAIL"), (date(2026, 9, 1), 1, 0, "PASS")])
 
 
+@pytest.fixture
+def deliver(spark, lake, tmp_path):
+    """Passes one more batch through a job, and returns that batch's report on the state."""
+
+    def run(job, rows) -> dict | None:
+        inbox = str(tmp_path / "inbox")
+        frame(spark, schemas.DELIVERY, rows).coalesce(1).write.parquet(inbox, mode="append")
+        query = job(lake, read_inbox(spark, inbox, schemas.DELIVERY), availableNow=True)
+        query.awaitTermination()
+        return next(iter(query.lastProgress["stateOperators"]), None)
+
+    return run
+
+
+def last_written(table):
+    return table.spark.read.parquet(table.folders()[-1])
+
+
 @pytest.mark.parametrize(
-    "job, table, rows_each, keys_each",
-    [
-        (counts.track_country_windows, counts.live_country_windows, 4, 8),
-        (counts.monitor_quality, counts.live_quality, 6, 1),
-    ],
+    "job, keys",
+    [(counts.track_country_windows, 2 + 4), (bursts.track_hiring_bursts, 2), (counts.track_skill_demand, 1)],
 )
-def test_a_maximum_lateness_bounds_the_state(spark, lake, tmp_path, job, table, rows_each, keys_each):
-    inbox = str(tmp_path / "inbox")
-    monthly = [delivery(month, f"2026-{month:02}-01", "a") for month in (1, 2, 3)]
-    frame(spark, schemas.DELIVERY, monthly).write.parquet(inbox)
-    query = job(lake, read_inbox(spark, inbox, schemas.DELIVERY), max_lateness="7 days", availableNow=True)
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == keys_each
-    assert_same_rows(table(lake).read().select("deliveries"), [(1,)] * 3 * rows_each)
+def test_state_does_not_grow_when_deliveries_are_repeated(deliver, job, keys):
+    rows = [delivery(number, "2026-06-01", "a", company="Acme", remote=True, hybrid=True) for number in (1, 2)]
+    assert [deliver(job, rows * copies)["numRowsTotal"] for copies in (1, 3)] == [keys, keys]
+
+
+def test_a_batch_writes_only_its_own_postings(deliver, lake):
+    deliver(upserts.upsert_deliveries, [delivery(number, "2026-06-01", f"id{number}") for number in range(50)])
+    deliver(upserts.upsert_deliveries, [delivery(99, "2026-06-02", "id7")])
+    assert_same_rows(last_written(upserts.live_silver(lake)).select("job_id"), [("id7",)])
+    assert upserts.live_silver(lake).read().count() == 50
+
+
+def test_a_late_delivery_for_a_hot_employer_touches_only_the_bursts_beside_it(deliver, lake):
+    times = [f"2026-06-{day:02}T{hour:02}:00" for day in range(1, 29) for hour in (0, 12)]
+    history = [delivery(n, time, f"id{n // 2}", company="Hot") for n, time in enumerate(times)]
+    deliver(bursts.track_hiring_bursts, history)
+    deliver(bursts.track_hiring_bursts, [delivery(99, "2026-06-10T06:00", "late", company="Hot")])
+    early, noon = at("2026-06-10"), at("2026-06-10T12:00")
+    changes = [("Hot", early, early, -1, -1), ("Hot", noon, noon, -1, -1), ("Hot", early, noon, 3, 2)]
+    assert_same_rows(last_written(bursts.live_bursts(lake)), changes)
+    assert bursts.live_bursts(lake).read().count() == len(times) - 1
 
 
 def test_a_posting_is_announced_with_the_first_batch_that_holds_it(stream):

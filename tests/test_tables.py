@@ -1,12 +1,13 @@
 """Stored tables, and merging into them."""
 
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.operators.merge import upsert
-from hirescope.plans.merges import add_counts_into, upsert_into
+from hirescope.operators.merge import net_counts, upsert
+from hirescope.plans.merges import upsert_into
 from hirescope.schemas import LONG, TEXT, record
 from hirescope.sources.catalog import merge_into_catalog, publish_view
 from hirescope.sources.table import Table
@@ -44,25 +45,22 @@ def test_upsert_by_recency_ignores_older_rows(spark):
     assert_same_rows(merged, [("a", 5), ("b", 6)])
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(strained, tmp_path):
-    table = Table(strained, str(tmp_path / "a table"), SCHEMA)
-    table.append(rows(strained, ("a", 1), ("b", 1)))
-    untouched = table.data_files()
-    table.append(rows(strained, ("c", 1), ("d", 1)))
-    replaced = sorted(set(table.data_files()) - set(untouched))
+def test_a_batch_that_changes_nothing_writes_nothing(spark, table):
+    table.overwrite(rows(spark, ("a", 1), ("b", None), ("c", 1), ("c", 2), (None, 3)))
+    upsert_into(table, rows(spark, ("a", 1), ("b", None)), ["key"], "idle")
+    upsert_into(table, rows(spark, (None, 3)), ["key"], null_safe=True)
+    assert table.version == 1 and table.has("idle")
 
-    upsert_into(table, rows(strained, ("c", 2), ("e", 2)), ["key"])
-    assert_same_rows(table.read(), [("a", 1), ("b", 1), ("c", 2), ("d", 1), ("e", 2)])
-    assert set(untouched) < set(table.data_files())
-    assert table.unused_files() == replaced
+    upsert_into(table, rows(spark, ("c", 2)), ["key"])
+    upsert_into(table, rows(spark, (None, 3)), ["key"])
+    assert_same_rows(table.read(), [("a", 1), ("b", None), ("c", 2), ("c", 2), (None, 3), (None, 3)])
 
 
-def test_small_files_are_packed_together_by_a_later_write(spark, table):
-    many = spark.range(70, numPartitions=70).selectExpr("'a' AS key", "id AS value")
-    table.append(many)
-    table.append(rows(spark, ("b", 0)))
-    assert len(table.data_files()) <= 2
-    assert_same_rows(table.read(), [("a", n) for n in range(70)] + [("b", 0)])
+def test_a_marker_does_not_grow_with_files_or_earlier_writes(spark, table, tmp_path):
+    for number, files in enumerate([1, 70, 1]):
+        table.append(spark.range(files, numPartitions=files).selectExpr("'a' AS key", "id AS value"), f"batch/{number}")
+    assert len({path.stat().st_size for path in (tmp_path / "a table" / "markers").glob("*.json")}) == 1
+    assert table.read().count() == 72 and all(table.has(f"batch/{number}") for number in range(3))
 
 
 @pytest.mark.parametrize("partitions", [[], ["key"]], ids=["flat", "partitioned"])
@@ -79,15 +77,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.overwrite(rows(spark, ("a", 1)))
     failing = spark.range(8).select(F.lit("b").alias("key"), F.expr("if(id = 7, raise_error('lost'), id) AS value"))
     with pytest.raises(Exception, match="lost"):
-        table.overwrite(failing, {"run": 0})
+        table.overwrite(failing, "run")
     assert_same_rows(Table(spark, table.path).read(), [("a", 1)])
-    assert not table.has({"run": 0})
+    assert not table.has("run")
 
 
 def test_a_stamped_write_is_applied_once(spark, table):
     for number, changes in [(0, [("a", 2), ("b", 1)]), (0, [("a", 2)]), (1, [("a", 3), ("b", -1)]), (0, [("a", 2)])]:
-        add_counts_into(Table(spark, table.path, SCHEMA), rows(spark, *changes), ["key"], {"stream": number})
-    assert_same_rows(table.read(), [("a", 5)])
+        totals = Table(spark, table.path, SCHEMA, partial(net_counts, keys=["key"]))
+        totals.append(rows(spark, *changes), f"stream/{number}")
+    assert_same_rows(totals.read(), [("a", 5)])
+
+    totals.compact()
+    totals.append(rows(spark, ("a", 3)), "stream/1")
+    assert_same_rows(totals.entries(), [("a", 5)])
 
 
 def test_a_frame_keeps_its_version_and_a_copied_folder_is_a_table(spark, table, tmp_path):
@@ -99,16 +102,20 @@ def test_a_frame_keeps_its_version_and_a_copied_folder_is_a_table(spark, table,
 
     assert_same_rows(earlier, [("a", 1)])
     assert_same_rows(copy.read(), [("a", 6)])
-    assert all(path.startswith(copy.path) for path in copy.data_files())
+    assert all(path.startswith(copy.path) for path in copy.folders())
+
 
+def test_a_writer_that_was_overtaken_fails(spark, table, monkeypatch):
+    write = type(rows(spark).write).parquet
 
-def test_a_writer_that_was_overtaken_fails(spark, table):
-    def overtaken(stored):
+    def overtaken(writer, path):
+        monkeypatch.undo()
         Table(spark, table.path).overwrite(rows(spark, ("first", 1)))
-        return stored
+        write(writer, path)
 
+    monkeypatch.setattr(type(rows(spark).write), "parquet", overtaken)
     with pytest.raises(FileExistsError):
-        table.rewrite(lambda stored: stored, overtaken)
+        table.overwrite(rows(spark, ("second", 2)))
     assert_same_rows(table.read(), [("first", 1)])
 
 
