@@ -3,12 +3,14 @@
 Parser events cut a page into lines at block boundaries. Each line's ratio of text to tags is smoothed with a
 Gaussian, and two-means clustering finds the threshold between content and chrome. The elements that hold the dense
 lines are the content regions; they are taken whole, so that an article keeps its headings and short paragraphs.
+Where markup declares what is chrome or article, that weighs a line's text before its ratio is taken.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ _TEXT_BLOCKS = frozenset(
 _BLOCKS = _TEXT_BLOCKS | set("article aside body br center details div footer form hr html main nav section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PAGE_TAGS = ("", "html", "body")
 _HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -39,14 +42,17 @@ _CHROME_WORDS = frozenset(
     "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# What text counts for if a name or a form suggests chrome, or if it lies outside an element declared as main.
-_DOUBTED_WEIGHT = 0.05
-# A region is content if it has this share of the dense text of the best one.
-_RIVAL_SHARE = 0.6
+# What text counts for inside something that looks like chrome, or outside the element declared as main.
+_DOUBTED_WEIGHT = 0.002
+# What a line of the lower cluster adds to its region.
+_SPARSE_WEIGHT = 0.1
+# The shares of the best region's dense text that the title's region needs to be the article, and another to join it.
+_TITLE_SHARE, _RIVAL_SHARE = 0.15, 0.6
 
 
 def extract_main_text(
@@ -74,31 +80,28 @@ def extract_main_text(
 
 def main_text(markup: str, sigma: float = 1.0, max_link_share: float = 0.7) -> str:
     """The main text of one page."""
-    lines = _LineParser().read(markup)
+    elements, lines = _LineParser().read(markup)
     if not any(line.text for line in lines):
         return ""
-    has_main = any(line.text and line.element.main and not line.element.doubt for line in lines)
-    weights = [_weight(line, has_main) for line in lines]
-    dense = upper_cluster(smooth(np.array(weights) / [max(line.tags, 1) for line in lines], sigma))
-
-    scores: Counter[_Element] = Counter()
-    for line, weight, is_dense in zip(lines, weights, dense):
-        scores[line.element.region] += weight * (1 if is_dense else _DOUBTED_WEIGHT)
-    best, top = scores.most_common(1)[0]
-    chosen = {region for region, score in scores.items() if score >= _RIVAL_SHARE * top or region.continues(best)}
-
-    inside = _descendants(chosen, lines) if top else set()
-    content = [
-        (line, is_dense)
-        for line, is_dense in zip(lines, dense)
-        if line.text and line.element in inside and (is_dense or line.element.region in chosen)
-    ]
+    _assign_regions(elements)
+    has_main = any(line.text and line.element.in_main and not line.element.doubt for line in lines)
+    weights = np.array([_weight(line, has_main) for line in lines])
+    dense = upper_cluster(smooth(weights / [max(line.tags, 1) for line in lines], sigma))
+
+    regions = _content_regions(lines, np.where(dense, weights, weights * _SPARSE_WEIGHT))
+    inside = set(regions)
+    for element in elements:
+        if element.parent in inside and element.doubt is not element:
+            inside.add(element)
+    content = [(line, is_dense) for line, is_dense in zip(lines, dense) if line.text and line.element in inside]
     is_link = [False, *(line.link_share > max_link_share for line, _ in content), False]
-    return " ".join(
-        line.text
+    article = [
+        line
         for at, (line, is_dense) in enumerate(content, 1)
+        if is_dense or line.element.region in regions
         if not is_link[at] or (is_dense or line.is_heading) and not (is_link[at - 1] or is_link[at + 1])
-    )
+    ]
+    return " ".join(line.text for line in _with_heading(_trim(article), lines))
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -121,56 +124,60 @@ def upper_cluster(ratios: np.ndarray) -> np.ndarray:
     return upper
 
 
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An element, with what its ancestors say about the text in it.
+    """An element, with what it and its ancestors say about the text in it.
 
-    ``main`` is the nearest declared article, ``doubt`` the nearest element below that which looks like chrome, and
-    ``region`` the element that is kept or dropped together with this one.
+    ``doubt`` is the nearest element around it that looks like chrome, and ``region`` the element that is kept or
+    dropped together with it. Both depend on what the element turns out to hold, and are set after parsing.
     """
 
-    __slots__ = ("tag", "names", "parent", "is_chrome", "in_header", "in_link", "main", "doubt", "region", "children")
-
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: "_Element | None"):
-        self.tag, self.names, self.parent, self.children = tag, attributes.get("class"), parent, set()
-        if parent is None:
-            self.is_chrome = self.in_header = self.in_link = False
-            self.main, self.doubt, self.region = None, None, self
-            return
-        parent.children.add(tag)
+    tag: str
+    names: str | None = None
+    parent: "_Element | None" = None
+    is_chrome: bool = False
+    looks_like_chrome: bool = False
+    in_header: bool = False
+    in_link: bool = False
+    in_main: bool = False
+    in_story: bool = False
+    holds_title: bool = False
+    line_count: int = 0
+    child_tags: set[str] = field(default_factory=set)
+    doubt: "_Element | None" = None
+    region: "_Element | None" = None
+
+    def add_child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
         words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else set()
-        self.is_chrome = parent.is_chrome or tag in _CHROME_TAGS or bool(attributes) and _is_unread(attributes)
-        self.in_header = parent.in_header or tag == "header" or "header" in words
-        self.in_link = parent.in_link or tag == "a"
-
-        is_main = tag in ("article", "main") or attributes.get("role") == "main"
-        self.main, self.doubt = parent.main, parent.doubt
-        if tag == "form" or words & _CHROME_WORDS:
-            self.doubt = self
-            self.is_chrome |= not words.isdisjoint(("comment", "comments"))
-        elif is_main:
-            self.main, self.doubt = self, parent.doubt if tag == "article" else None
-        in_article = parent.region.tag == "article"
-        stands_alone = is_main or self.doubt is self or not in_article and tag in _BLOCKS and tag not in _TEXT_BLOCKS
-        # A table cell that holds blocks is a column of the layout.
-        in_column = not in_article and parent.tag == "td" and tag in _TEXT_BLOCKS
-        self.region = self if stands_alone else parent if in_column else parent.region
-
-    def continues(self, other: "_Element") -> bool:
-        """Whether this is another section of the same text as ``other``, or holds the title over it."""
-        if self.doubt is not other.doubt or other.tag == "article":
-            return False
-        is_twin = self.parent is other.parent and (self.tag, self.names) == (other.tag, other.names)
-        has_title = "h1" in self.children and "h1" not in other.children and self.tag != "body"
-        is_section = is_twin and (self.names is not None or self.tag == "section")
-        return is_section or has_title and other.parent is not None and other.parent in (self, self.parent)
-
-
-@dataclass(slots=True)
+        in_main = self.in_main or tag in ("article", "main") or attributes.get("role") == "main"
+        looks_like_chrome = tag == "form" or not words.isdisjoint(_CHROME_WORDS)
+        is_chrome = tag in _CHROME_TAGS or looks_like_chrome and tag not in _BLOCKS
+        return _Element(
+            tag,
+            attributes.get("class"),
+            self,
+            is_chrome=self.is_chrome or is_chrome or bool(attributes) and _is_unread(attributes),
+            looks_like_chrome=looks_like_chrome,
+            in_header=self.in_header or tag == "header" or "header" in words,
+            in_link=self.in_link or tag == "a",
+            in_main=in_main,
+            in_story=self.in_story or in_main or not words.isdisjoint(_ARTICLE_WORDS),
+        )
+
+    @property
+    def is_container(self) -> bool:
+        """Whether it groups lines. A ``div`` of one line is only a paragraph, and a cell of several is a column."""
+        groups = self.tag == "td" or self.tag in _BLOCKS and self.tag not in _TEXT_BLOCKS
+        return groups and self.line_count > 1
+
+
+@dataclass(slots=True, eq=False)
 class _Line:
     text: str
     tags: int
     link_share: float
     is_heading: bool
+    is_title: bool
     element: _Element
 
 
@@ -179,20 +186,21 @@ class _LineParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._stack = [_Element("", {}, None)]
+        self._elements = [_Element("")]
+        self._stack = self._elements.copy()
         self._open: Counter[str] = Counter()
         self._lines: list[_Line] = []
         self._pieces: list[str] = []
         self._owner: _Element | None = None
         self._tags = self._link_chars = self._headings = 0
 
-    def read(self, markup: str) -> list[_Line]:
+    def read(self, markup: str) -> tuple[list[_Element], list[_Line]]:
         # The parser fails on unknown marked sections, which browsers read as comments, and on endless numbers.
         markup = re.sub(r"<!\[(?!CDATA\[)", "<!", markup)
         self.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", markup))
         self.close()
         self._end_line()
-        return self._lines
+        return self._elements, self._lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _HEAD_CONTENT:
@@ -204,8 +212,10 @@ class _LineParser(HTMLParser):
         if self._stack[-1].tag in _ENDED_BY_SIBLING.get(tag, ()) or self._stack[-1].tag == tag == "a":
             self._close(self._stack[-1].tag)
         self._tags += 1
+        self._stack[-1].child_tags.add(tag)
         if tag not in _VOID:
-            self._stack.append(_Element(tag, dict(attrs), self._stack[-1]))
+            self._elements.append(self._stack[-1].add_child(tag, dict(attrs)))
+            self._stack.append(self._elements[-1])
             self._open[tag] += 1
             self._headings += tag in _HEADINGS
 
@@ -217,9 +227,7 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
-        is_title = self._headings and element.main
-        is_aside = element.doubt and element.doubt.tag not in _BLOCKS
-        if element.is_chrome or is_aside or element.in_header and not is_title:
+        if element.is_chrome or element.in_header and not (self._headings and element.in_story):
             if self._owner is None and not data.isspace():
                 self._add_line("", element)
             return
@@ -243,8 +251,9 @@ class _LineParser(HTMLParser):
 
     def _add_line(self, text: str, element: _Element) -> None:
         link_share = min(self._link_chars / max(len(text), 1), 1.0)
-        self._lines.append(_Line(text, self._tags, link_share, self._headings > 0, element))
+        self._lines.append(_Line(text, self._tags, link_share, self._headings > 0, self._open["h1"] > 0, element))
         self._tags = 0
+        element.line_count += 1
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
@@ -258,28 +267,79 @@ def _is_unread(attributes: dict[str, str | None]) -> bool:
     return is_hidden or is_invisible or attributes.get("role") in _CHROME_ROLES
 
 
-def _weight(line: _Line, has_main: bool) -> float:
-    """The characters of a line that speak for its being content.
+def _assign_regions(elements: list[_Element]) -> None:
+    """Set ``doubt`` and ``region``. A form or a ``sidebar-layout`` that holds the title only wraps the page."""
+    root, *others = elements
+    for element in reversed(others):
+        element.parent.holds_title |= element.holds_title or element.tag in ("h1", "main") and not element.is_chrome
+        element.parent.line_count += element.line_count
+    root.region = root
+    for element in others:
+        outer = element.parent.region
+        element.doubt = element if element.looks_like_chrome and not element.holds_title else element.parent.doubt
+        is_declared = element.tag in ("article", "main") or element.doubt is element
+        element.region = element if is_declared or outer.tag != "article" and element.is_container else outer
 
-    A name such as ``sidebar-layout`` may wrap a whole page, so doubt only rules out the text of the named element's
-    own region, unless that holds the page's title.
-    """
+
+def _weight(line: _Line, has_main: bool) -> float:
+    """The characters of a line that speak for its being content."""
     element = line.element
-    if element.doubt is element.region and "h1" not in element.region.children:
+    if element.doubt is element.region:
         return 0.0
-    weight = len(line.text) * (1 - line.link_share)
-    if has_main and (element.doubt or not element.main):
-        return weight * _DOUBTED_WEIGHT**2
-    return weight * _DOUBTED_WEIGHT if element.doubt else weight
-
-
-def _descendants(regions: set[_Element], lines: list[_Line]) -> set[_Element]:
-    """The elements of ``lines`` that lie in one of the ``regions`` with no doubted element in between."""
-    verdicts: dict[_Element | None, bool] = {None: False} | dict.fromkeys(regions, True)
-    for line in lines:
-        path, element = [], line.element
-        while element not in verdicts:
-            path.append(element)
-            element = None if element.doubt is element else element.parent
-        verdicts.update(dict.fromkeys(path, verdicts[element]))
-    return {element for element, is_inside in verdicts.items() if is_inside}
+    is_doubted = element.doubt or has_main and not element.in_main
+    return len(line.text) * (1 - line.link_share) * (_DOUBTED_WEIGHT if is_doubted else 1)
+
+
+def _content_regions(lines: list[_Line], weights: np.ndarray) -> set[_Element]:
+    """The regions with the most dense text. Where one of fair size follows the title, it alone is the article."""
+    scores: Counter[_Element] = Counter()
+    for line, weight in zip(lines, weights):
+        scores[line.element.region] += weight
+    best, top = scores.most_common(1)[0]
+    if not top:
+        return set()
+    chosen = {region for region, score in scores.items() if score >= _RIVAL_SHARE * top}
+
+    candidates = [line for line in lines if line.text and not line.element.doubt]
+    for title, following in pairwise(candidates):
+        heading, body = title.element.region, following.element.region
+        if title.is_title and _are_adjacent(heading, body) and scores[body] >= _TITLE_SHARE * top:
+            best, chosen = body, {heading, body}
+            if scores[body] >= _RIVAL_SHARE * top:
+                break
+    return chosen | {region for region in scores if _are_sections(region, best)}
+
+
+def _are_adjacent(heading: _Element, body: _Element) -> bool:
+    """Whether two regions are the same, siblings, or one directly in the other, and the first is not the whole page."""
+    return heading is body or heading.tag not in _PAGE_TAGS and bool({heading, heading.parent} & {body, body.parent})
+
+
+def _are_sections(one: _Element, other: _Element) -> bool:
+    """Whether two regions are like parts of one text: siblings with equal names, or nameless ones under its title."""
+    is_alike = (one.parent, one.doubt, one.tag, one.names) == (other.parent, other.doubt, other.tag, other.names)
+    if not is_alike or one.parent is None or one.tag == "article":
+        return False
+    is_under_title = bool(one.parent.child_tags & _HEADINGS) and one.parent.tag not in _PAGE_TAGS
+    return one.names is not None or one.tag == "section" and not other.holds_title or is_under_title
+
+
+def _trim(article: list[_Line]) -> list[_Line]:
+    """Where an article of paragraphs lies directly in the page, drop the one-line boxes before and after it."""
+
+    def is_boxed(element: _Element) -> bool:
+        around = {element.tag, element.parent and element.parent.tag}
+        return element.region.tag in _PAGE_TAGS and not around.isdisjoint(("div", "center"))
+
+    written = [at for at, line in enumerate(article) if not is_boxed(line.element)]
+    if 2 * sum(len(article[at].text) for at in written) <= sum(len(line.text) for line in article):
+        return article
+    return article[written[0] : written[-1] + 1]
+
+
+def _with_heading(article: list[_Line], lines: list[_Line]) -> list[_Line]:
+    """The article, led by the heading just before it unless it has its own."""
+    if not article or article[0].is_heading or article[0].element.region.tag == "article":
+        return article
+    before = [line for line in lines[: lines.index(article[0])] if line.text and not line.element.doubt][-1:]
+    return [line for line in before if line.is_heading and not line.link_share] + article

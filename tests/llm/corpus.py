@@ -20,7 +20,7 @@ SYLLABLES = {
     "ja": "の です ます こと から 日本 し て に を".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "É\xa0é\u2003x \U0001f680 ｚ\x00\x1c y", "a\r\nb\n\n\na\r\n"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "É é\xa0x \U0001f680 ｚ\x00\x1c\u2028y", "a\r\nb\n\na\r\n"]
 
 
 def prose(seed: object, words: int = 60, language: str = "en") -> str:

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hirescope.llm.language_id import fit_language_identifier, identify_languages
 from hirescope.llm.linear_svm import fit_hinge, fit_sigmoid, sigmoid

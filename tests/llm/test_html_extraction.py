@@ -36,6 +36,14 @@ LAYOUTS = {
     "sections": f"<div>{NOTICE}</div>"
     + "<div><div class=t><h1>{}</h1></div><div class=s>{}</div><div class=s>{}</div><div class=s>{}</div>"
     "<div class=s><h2>{}</h2>{}</div><div class=s>{}</div></div>".format(*BLOCKS),
+    "paragraphs as divs": f"<div>{NOTICE}</div><div>{MENU}</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div>"
+    f"<div>{COMMENTS}</div><div>{prose(7, 6)}</div>",
+    "line breaks in a cell": f"<table><tr><td>{MENU}<td>{'<br><br>'.join(BLOCKS)}<td>{NOTICE}</table>",
+    "flat": f"<body><div>{NOTICE}</div>{ARTICLE}<div>{MENU}</div><div>{prose(7, 6)}</div></body>",
+    "a comment longer than the article": f"<div><h1><a href=/>Site</a></h1><p>Motto</p></div><div>{ARTICLE}</div>"
+    f"<div><div><b>name</b><p>{prose(8, 500)}</p></div></div>",
+    "misleading names": f'<div class="sidebar-layout"><article class="post comments-open">{ARTICLE}</article>'
+    f'<div class="sidebar">{prose(8, 500)}</div></div>',
     "cut off": f"<head><title>{NOTICE}</title><div class=ad>{NOTICE}</div><article>{ARTICLE}",
 }
 
