@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hirescope-")
     if context.getCheckpointDir() is None:
@@ -30,6 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package, wherever the session was started from.
+
+    A cluster gets the package from ``--py-files`` or its own installation.
+    """
+    context, folder = spark.sparkContext, Path(__file__).parent
+    is_shared = any(name.rstrip("/").endswith(f"/{folder.name}") for name in context.listFiles)
+    if _is_local(spark) and folder.is_dir() and not is_shared:
+        context.addFile(str(folder), recursive=True)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the loss of any executor."""
     shared_folder(frame.sparkSession)
