@@ -5,10 +5,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirescope.session import share_package
 from hirescope.sources.inputs import input_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, in a session that is ready to run this package's operators on it."""
+    share_package(spark)
     return spark.read.parquet(input_path(data_dir, name))
 
 

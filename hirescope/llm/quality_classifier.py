@@ -86,15 +86,17 @@ def fit_quality_classifier(
         rows = rows.withColumn("is_spare", F.lit(False))
 
     ratios = _log_count_ratios(rows.where(~F.col("is_spare")))
-    # One rate for both classes keeps their proportions, on which the calibration depends.
-    rate = min(min(texts_per_class / count, bytes_per_class / max(size, 1)) for _, count, size, _ in classes)
-    sample = within_budget(rows.where(F.col("draw") < rate), "label", texts_per_class, F.col("size"), bytes_per_class)
+    rates = [min(1.0, texts_per_class / count, bytes_per_class / max(size, 1)) for _, count, size, _ in sorted(classes)]
+    thinned = rows.where(F.col("draw") < F.get(F.lit(rates), "label"))
+    sample = within_budget(thinned, "label", texts_per_class, F.col("size"), bytes_per_class)
     fit = partial(_fit_sample, labelled.sparkSession.sparkContext.broadcast(ratios), cost)
     in_one_task = sample.repartition(1).sortWithinPartitions("draw", "label")
     fitted = in_one_task.mapInArrow(fit, "weights binary, slope double, intercept double").first()
     if fitted is None:
         raise ValueError("the sample is empty; raise texts_per_class and bytes_per_class")
-    return QualityClassifier(ratios, np.frombuffer(fitted.weights), fitted.slope, fitted.intercept)
+    # The classes were drawn at different rates, which has shifted the calibrated odds by their ratio.
+    intercept = fitted.intercept - float(np.log(rates[1] / rates[0]))
+    return QualityClassifier(ratios, np.frombuffer(fitted.weights), fitted.slope, intercept)
 
 
 def classify_quality(
