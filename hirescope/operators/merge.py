@@ -31,7 +31,7 @@ def upsert(
 
     def merged(rows: DataFrame) -> DataFrame:
         matched = lookup_join(rows, batch.packed(keys, "_incoming"), keys, "left", null_safe=null_safe)
-        inserted = join_on(batch.frame, rows.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
+        inserted = new_rows(rows, batch, keys, null_safe=null_safe)
         return matched.select(survivor).select("_row.*").unionByName(inserted)
 
     if batch.fits_broadcast or not batch_keys.fits_broadcast:
@@ -41,13 +41,16 @@ def upsert(
     return untouched.unionByName(merged(lookup_join(stored, batch_keys, keys, "left_semi", null_safe=null_safe)))
 
 
-def changes_anything(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> bool:
-    """Whether ``upsert`` would add or alter a row. Only if no key is new are the other columns of ``stored`` read."""
-    known = lookup_join(stored.select(*keys), batch.select(*keys), keys, "left_semi", null_safe=null_safe)
-    if known.distinct().count() < batch.frame.count():
-        return True
+def altered_rows(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+    """The stored rows to which ``upsert`` would give other values."""
     matched = lookup_join(stored, batch.select(*stored.columns).packed(keys, "_incoming"), keys, null_safe=null_safe)
-    return not matched.where(F.struct(*stored.columns) != F.col("_incoming")).isEmpty()
+    return matched.where(F.struct(*stored.columns) != F.col("_incoming")).drop("_incoming")
+
+
+def new_rows(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
+    """The batch rows that ``upsert`` would add. Only the keys of ``stored`` are read."""
+    rows = batch.frame.select(*stored.columns)
+    return join_on(rows, stored.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
 
 
 def preview_upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

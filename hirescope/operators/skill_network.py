@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.skills import skills
 from hirescope.scale import graphs
 from hirescope.scale.lookup import Lookup, lookup_join
-from hirescope.scale.pairs import count_pairs_in_rows
+from hirescope.scale.pairs import count_pairs_in_rows, pairs_in_row
 from hirescope.scale.totals import row_count
 from hirescope.session import checkpoint
 
@@ -18,8 +18,14 @@ def skill_counts(silver: DataFrame) -> DataFrame:
 
 def skill_links(silver: DataFrame, counts: Lookup, min_together: int) -> DataFrame:
     """``(source, target, together, source_jobs, target_jobs)`` in both directions, given ``skill_counts``."""
-    pairs = count_pairs_in_rows(silver, skills()).where(F.col("together") >= min_together)
-    links = graphs.both_ways(checkpoint(pairs.toDF("source", "target", "together")))
+    pairs = pairs_in_row(silver, skills()).toDF("source", "target")
+    if min_together > 1 and counts.fits_broadcast:
+        # A skill in fewer rows than that has no link, so its pairs need not be shuffled.
+        for end in ("source", "target"):
+            common = counts.where(f"job_count >= {min_together}").renamed(skill=end)
+            pairs = lookup_join(pairs, common, [end], "left_semi", null_safe=False)
+    counted = pairs.groupBy("source", "target").agg(F.count("*").alias("together"))
+    links = graphs.both_ways(checkpoint(counted.where(F.col("together") >= min_together)))
     for end in ("source", "target"):
         links = lookup_join(links, counts.renamed(skill=end, job_count=f"{end}_jobs"), [end])
     return links

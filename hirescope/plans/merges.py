@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hirescope.operators.merge import changes_anything, upsert
+from hirescope.operators.merge import altered_rows, new_rows, upsert
 from hirescope.scale.lookup import Lookup
 from hirescope.sources.table import Table
 
@@ -14,8 +14,8 @@ def upsert_into(
 ) -> None:
     """Apply ``hirescope.operators.merge.upsert`` to ``table``, unless it already has ``stamp``.
 
-    A batch that changes nothing writes nothing. Any other is one pass over the table, with no shuffle of its rows
-    while the batch or its keys fit a broadcast.
+    A batch that alters no stored row writes only its new rows, if it has any. Any other is one pass over the table,
+    with no shuffle of its rows while the batch or its keys fit a broadcast.
     """
     if table.has(stamp):
         return
@@ -24,7 +24,9 @@ def upsert_into(
         table.overwrite(rows.select(*(table.schema or rows.schema).names), stamp)
         return
     stored, batch = table.read(), Lookup.of(batch)
-    if changes_anything(stored, batch, keys, null_safe=null_safe):
+    if not altered_rows(stored, batch, keys, null_safe=null_safe).isEmpty():
         table.overwrite(upsert(stored, batch, keys, null_safe=null_safe), stamp)
+    elif (added := Lookup.of(new_rows(stored, batch, keys, null_safe=null_safe))).row_count:
+        table.append(added.frame, stamp)
     else:
         table.acknowledge(stamp)

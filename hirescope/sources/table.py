@@ -67,8 +67,8 @@ class Table:
 
     def acknowledge(self, stamp: str | None) -> None:
         """Count ``stamp`` as applied, for a write that would change nothing."""
-        if stamp:
-            self._files.make_folder(self._receipt_path(stamp))
+        if stamp and not self._files.exists(self._receipt_path(stamp)):
+            self._files.create_json(self._receipt_path(stamp), stamp)
 
     def folders(self) -> list[str]:
         """The folder of the last whole write, and those appended since. All others are no longer needed."""
@@ -84,8 +84,10 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         if not folders:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        # The first folder may be adopted data with partitions, which Spark cannot read together with other folders.
+        rows = self.spark.read.schema(schema).parquet(folders[0])
+        rows = rows if rows.columns == schema.names else rows.select(*schema.names)
+        return rows.union(self.spark.read.schema(schema).parquet(*folders[1:])) if folders[1:] else rows
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the frame."""
@@ -138,4 +140,4 @@ class Table:
         return f"{self.path}/markers/{number:010d}.json"
 
     def _receipt_path(self, stamp: str) -> str:
-        return f"{self.path}/applied/{sha256(stamp.encode()).hexdigest()}"
+        return f"{self.path}/applied/{sha256(stamp.encode()).hexdigest()}.json"

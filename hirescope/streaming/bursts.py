@@ -73,7 +73,9 @@ def _slots(first: str, last: str, max_gap: timedelta, margin: int = 0) -> Column
 
 def _touched_bursts(entries: DataFrame, new: Lookup, max_gap: timedelta) -> DataFrame:
     """The stored bursts in or beside a slot with new deliveries. Entries are narrowed down before they are netted."""
-    reach = entries.withColumn("slot", _slots("burst_start", "burst_end", max_gap, margin=1))
+    earliest = new.frame.agg(F.timestamp_micros(F.min(F.unix_micros("fetched_at")) - micros(max_gap))).scalar()
+    recent = entries.where(F.col("burst_end") >= earliest)
+    reach = recent.withColumn("slot", _slots("burst_start", "burst_end", max_gap, margin=1))
     touched = lookup_join(reach, new.select("company", "slot"), ["company", "slot"], "left_semi", null_safe=False)
     return net_counts(touched, [*_BURST_KEYS, "slot"]).drop("slot").distinct()
 
@@ -104,6 +106,8 @@ def _jobs_beyond_core(parts: Lookup, sightings: DataFrame, new: DataFrame, max_g
     """Per merged burst, the postings ``added`` by its other parts to those that its core has counted already."""
     spans = parts.frame.withColumn("slot", _slots("first", "last", max_gap))
     slots = Lookup.of(spans.groupBy("company", "slot", "burst_start").agg(F.bool_or("is_core").alias("is_core")))
+    # The bound reaches the scan, which then skips the folders of older batches.
+    sightings = sightings.where(F.col("slot") >= slots.frame.agg(F.min("slot")).scalar())
 
     def within(rows: DataFrame, condition: str) -> DataFrame:
         return lookup_join(rows, slots.where(condition), ["company", "slot"], null_safe=False).select(*_JOB_KEYS)

@@ -54,6 +54,7 @@ def test_a_batch_that_changes_nothing_writes_nothing(spark, table):
     upsert_into(table, rows(spark, ("c", 2)), ["key"])
     upsert_into(table, rows(spark, (None, 3)), ["key"])
     assert_same_rows(table.read(), [("a", 1), ("b", None), ("c", 2), ("c", 2), (None, 3), (None, 3)])
+    assert_same_rows(spark.read.parquet(table.folders()[-1]), [(None, 3)])
 
 
 def test_a_marker_does_not_grow_with_files_or_earlier_writes(spark, table, tmp_path):
@@ -68,8 +69,9 @@ def test_adopted_data_is_left_as_it_is(spark, table, tmp_path, partitions):
     source = str(tmp_path / "source")
     rows(spark, ("a", 1), ("b", 1)).write.parquet(source, partitionBy=partitions)
     table.adopt(source)
+    upsert_into(table, rows(spark, ("b", 1), ("c", 3)), ["key"])
     upsert_into(table, rows(spark, ("a", 2)), ["key"])
-    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 3)])
     assert_same_rows(spark.read.parquet(source).select("key", "value"), [("a", 1), ("b", 1)])
 
 
