@@ -4,6 +4,7 @@ Both steps read hashed character n-grams of the whole text. Families differ so m
 apart. Related languages share most n-grams, so each pair of them gets its own linear support vector machine.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -44,6 +45,8 @@ _SMOOTHING = 0.1
 _MARGIN_SLOPE = 4.0
 # Beside each whole text, excerpts of this many words are learned, so that short texts are recognised too.
 _EXCERPT_WORDS = (2, 8)
+# A language's sample is drawn in this many parts, and one with few texts is not thinned beforehand.
+_SAMPLE_PARTS, _FEW_TEXTS = 16, 200
 _SPACE = ord(" ")
 _IS_ASCII_NON_LETTER = np.array([not chr(code).isalpha() for code in range(128)] + [False])
 
@@ -90,8 +93,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from a sample of at most ``texts_per_language`` distinct whole texts of each language.
 
-    The sample is drawn by a hash of the text, so neither partitioning nor repeated rows change it. Each language's
-    n-gram profile and each pair's machine is fitted in a task of its own. Rows with a null label or without a letter
+    The sample is drawn by a hash of the text, so neither partitioning nor repeated rows change it. Spark sums the
+    n-gram profiles, and each pair's machine is fitted in a task of its own. Rows with a null label or without a letter
     teach nothing; with no other rows, the model answers ``und``. Over ``max_languages`` labels is an error.
     """
     rows = labelled.select(named(label_column).cast("string").alias("language"), text_of(text_column).alias("text"))
@@ -106,16 +109,10 @@ def fit_language_identifier(
     families = np.unique(family_names, return_inverse=True)[1]
 
     numbered = rows.withColumn("language", F.array_position(F.lit(languages), F.col("language")).cast("int") - 1)
-    rates = F.lit([1.25 * texts_per_language / max(sizes[language], 1) for language in languages])
-    # A small budget could leave a language without a draw, so thinning starts only at a safe size.
-    floors = F.lit([100 / max(sizes[language], 1) for language in languages])
-    thinned = numbered.where(F.col("draw") < F.greatest(F.get(rates, "language"), F.get(floors, "language")))
-    sample = top_per_group(thinned.distinct(), ["language"], ["draw"], texts_per_language)
+    sample = _sample(numbered, [sizes[language] for language in languages], texts_per_language)
     schema = "language int, draw double, slots array<int>, strengths array<float>"
     examples = store(sample.mapInArrow(_examples, schema))
-
-    profiles = examples.groupBy("language").applyInPandas(_fit_profile, "language int, log_chances array<float>")
-    log_chances = np.column_stack(profiles.toArrow().to_pandas().sort_values("language")["log_chances"].tolist())
+    log_chances = _fit_profiles(examples, len(languages))
     pairs = [pair for pair in combinations(range(len(languages)), 2) if families[pair[0]] == families[pair[1]]]
     return LanguageIdentifier(languages, families, log_chances, _fit_machines(examples, pairs, cost) if pairs else {})
 
@@ -145,6 +142,15 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.sqrt(counts, dtype=np.float32)
 
 
+def _sample(rows: DataFrame, sizes: list[int], most: int) -> DataFrame:
+    """At most ``most`` distinct texts of each language, given about how many it has."""
+    rates = F.lit([max(1.25 * most, _FEW_TEXTS) / max(size, 1) for size in sizes])
+    parts = min(_SAMPLE_PARTS, max(most // _SAMPLE_PARTS, 1))
+    thinned = rows.where(F.col("draw") < F.get(rates, "language")).distinct()
+    dealt = thinned.withColumn("part", F.pmod(F.hash("draw"), F.lit(parts)))
+    return top_per_group(dealt, ["language", "part"], ["draw"], most // parts)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text"):
         texts = []
@@ -156,12 +162,24 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield owners.append_column("slots", pa.array(slots)).append_column("strengths", pa.array(strengths))
 
 
-def _fit_profile(examples: pd.DataFrame) -> pd.DataFrame:
-    totals = np.full(_SLOTS, _SMOOTHING)
-    for slots, strengths in zip(examples["slots"], examples["strengths"]):
-        totals[slots] += strengths
-    log_chances = np.log(totals / totals.sum()).astype(np.float32)
-    return pd.DataFrame({"language": examples["language"].iloc[:1], "log_chances": [log_chances]})
+def _fit_profiles(examples: DataFrame, language_count: int) -> np.ndarray:
+    """The smoothed log chance of each slot (row) in each language (column)."""
+    partial_sums = examples.mapInArrow(_sum_strengths, "language long, slot long, strength double")
+    summed = partial_sums.groupBy("slot", "language").sum("strength").toArrow()
+    slots, languages, strengths = (column.to_numpy() for column in summed.columns)
+    totals = np.full((_SLOTS, language_count), _SMOOTHING)
+    totals[slots, languages] += strengths
+    return np.log(totals / totals.sum(axis=0)).astype(np.float32)
+
+
+def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_SLOTS))
+    for batch in batches:
+        for language, slots, strengths in zip(batch["language"].to_pylist(), batch["slots"], batch["strengths"]):
+            totals[language][slots.values.to_numpy()] += strengths.values.to_numpy()
+    for language, sums in totals.items():
+        slots = np.flatnonzero(sums)
+        yield pa.record_batch([np.full(len(slots), language), slots, sums[slots]], ["language", "slot", "strength"])
 
 
 def _fit_machines(examples: DataFrame, pairs: list[tuple[int, int]], cost: float) -> dict[tuple[int, int], np.ndarray]:
