@@ -230,7 +230,7 @@ REPORT_REPUBLISH_SQL = " UNION ALL ".join(
     SELECT '{name}' AS table_name, (SELECT count(*) FROM earlier) AS previous_rows, count(*) AS row_count,
            count(*) FILTER (to_json(later) NOT IN (SELECT to_json(earlier) FROM earlier)) AS new_rows
     FROM later)"""
-    for name, statement in zip(stages.GOLD_TABLES, _GOLD_SQL)
+    for name, statement in _GOLD_SQL.items()
 )
 
 

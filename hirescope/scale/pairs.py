@@ -1,12 +1,14 @@
 """Counting which items occur together, without a self-join on the basket."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hirescope.scale.lookup import Lookup, lookup_join
 
 # One tile pairs at most this many items with as many others.
 _ITEMS_PER_BLOCK = 256
+# A basket of at most this many rows is paired in one task.
+_ROWS_TO_GATHER = 16
 
 
 def pairs_in_row(rows: DataFrame, items: Column | str) -> DataFrame:
@@ -26,20 +28,23 @@ def count_pairs_in_baskets(rows: DataFrame, basket: str, items: Column, block: i
     """``(first, second, together)`` where a basket may span rows: its rows with one item times its rows with the other.
 
     That is what a self-join on ``basket`` would count. The baskets with several rows are found first. All other
-    rows are paired where they are, and are never shuffled. A basket of up to ``block`` items is put into one row and
+    rows are paired where they are, and are never shuffled. A basket of a few rows is put into one row and
     paired likewise, and only a larger one is cut into tiles.
     """
-    listed = rows.select(basket, items.alias("items"))
-    sizes = listed.groupBy(basket).agg(F.count("*").alias("rows"), F.sum(F.size("items")).alias("mentions"))
-    repeated = Lookup.of(sizes.where("rows > 1"))
-    single = lookup_join(listed, repeated, [basket], "left_anti", null_safe=False).select("items")
-    small = lookup_join(listed, repeated.where(f"mentions <= {block}"), [basket], "left_semi", null_safe=False)
-    gathered = small.groupBy(basket).agg(F.flatten(F.collect_list("items")).alias("items")).select("items")
-
-    pairs = pairs_in_row(single.union(gathered), "items").where("first <> second").withColumn("together", F.lit(1))
-    large = repeated.where(f"mentions > {block}")
-    if not large.frame.isEmpty():
-        pairs = pairs.union(_tiled_pairs(lookup_join(listed, large, [basket], "left_semi"), basket, block))
+    sizes, largest = rows.groupBy(basket).agg(F.count("*").alias("rows")).where("rows > 1"), Observation()
+    repeated = Lookup.of(sizes.observe(largest, F.max("rows").alias("rows")))
+    has_large = (largest.get["rows"] or 0) > _ROWS_TO_GATHER
+    small = repeated.where(f"rows <= {_ROWS_TO_GATHER}") if has_large else repeated
+
+    def listed(baskets: Lookup, how: str) -> DataFrame:
+        return lookup_join(rows, baskets, [basket], how, null_safe=False).select(basket, items.alias("items"))
+
+    gathered = listed(small, "left_semi").groupBy(basket).agg(F.flatten(F.collect_list("items")))
+    pairs = pairs_in_row(listed(repeated, "left_anti").union(gathered), "items")
+    pairs = pairs.where("first <> second").withColumn("together", F.lit(1))
+    if has_large:
+        large = listed(repeated.where(f"rows > {_ROWS_TO_GATHER}"), "left_semi")
+        pairs = pairs.union(_tiled_pairs(large, basket, block))
     return pairs.groupBy("first", "second").agg(F.sum("together").alias("together"))
 
 
