@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each of the ``STAGES`` is a function of ``(spark, docs, sf_dir)`` over all that the stage before it kept. All but
-the last return the columns they were given, extra ones included, and all accept an empty table. ``run`` writes each
-result as Parquet to the cluster's shared folder, so a lost executor never costs more than part of one stage.
+the last return the columns they were given, extra ones included, whatever their names. All read texts of any length
+whole and accept an empty table. Ties go to the smaller id, with null last, and a repeated row stays repeated until
+the near duplicates go. ``run`` writes each result as Parquet to the cluster's shared folder, so a lost executor
+never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +59,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces, with their token ids, of sequences that each have the corpus's mixture of sources."""
+    """Cut every row into pieces, with their token ids, of sequences that each have the corpus's mixture of sources.
+
+    A null or empty text is just the end id, and rows without a source share a queue.
+    """
     return with_checksums(pack_documents(docs, tokenizer_file(), end_id=END_OF_DOCUMENT_ID, window=SEQUENCE_TOKENS))
 
 
@@ -74,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with the documents and benchmark tables")
+    parser.add_argument("output", help="new folder for the packed pieces as Parquet")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
