@@ -53,7 +53,8 @@ def find_contamination(
     An index of about ``words_per_index`` words is broadcast. More items are dealt over several, each with a scan of
     its own, and scores stay the same. Null texts, questions and answers are empty, and match nothing. Repeated rows
     all get their result, and repeated items count once. With no items all documents are clean, and an empty table
-    stays empty. Texts and items of any length are read whole.
+    stays empty. Texts and items of any length are read whole. Other columns are kept, except those with the name
+    of a result.
     """
     if passage_words < 2 or passage_words % 2 or ngram_words < 1 or min_bm25_share <= 0:
         raise ValueError("passage_words must be even, and it, ngram_words and min_bm25_share positive")

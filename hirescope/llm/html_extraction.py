@@ -66,7 +66,7 @@ def extract_main_text(
 
     Null or empty markup, and a page that is all chrome, give an empty text. Broken or cut-off markup gives what can
     be read of it, at any length or depth. Rows are parsed alone, without a shuffle, so repeated rows get the same
-    text and an empty table stays empty.
+    text and an empty table stays empty. Other columns are kept, except one named ``text``.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -122,6 +122,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, *, text_colum
 
     A null text, or one without a letter, is ``und`` with score 0. A tied vote goes to the larger summed margin, then
     to the first language by name. There is no shuffle: repeated rows agree, and an empty table stays empty.
+    Other columns are kept, except those with the name of a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

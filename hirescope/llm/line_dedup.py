@@ -32,6 +32,7 @@ def deduplicate_lines(
     Blank lines always stay and are not counted. A null text stays null, and a text that loses all lines becomes
     empty. Null ids come last, and equal ids are ordered by a digest of their texts. Rows with the same id and text
     are one document, and all get its result. An empty table stays empty. Long lines are compared whole.
+    Other columns are kept, except those with the name of a count.
     """
     cleaned = _clean(docs, max_edits, min_chars, id_column, text_column)
     counts = {name: F.col(name).cast("long") for name in ("n_lines", "n_exact_repeats", "n_near_repeats")}

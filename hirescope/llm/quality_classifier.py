@@ -105,6 +105,7 @@ def classify_quality(
     """Add ``score``, the chance of label 1 given the whole text, and ``predicted``: 1 from ``threshold`` up, else 0.
 
     A null text is scored as an empty one. There is no shuffle: repeated rows agree, and an empty table stays empty.
+    Other columns are kept, except those with the name of a result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

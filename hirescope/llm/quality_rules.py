@@ -78,7 +78,8 @@ def apply_quality_rules(
     five-word window that the text holds twice. Stop words are matched in lower case or capitalised.
 
     A null text is empty: its counts and ratios are 0. Rows are judged alone, without a shuffle, so repeated rows
-    get the same verdict and an empty table stays empty. A text of n words takes n log n steps.
+    get the same verdict and an empty table stays empty. A text of n words takes n log n steps. A value exactly at a
+    bound passes. Other columns are kept, except those with the name of a result.
     """
     if unknown := {rule.measure for rule in rules} - MEASURES.keys():
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {sorted(MEASURES)}")

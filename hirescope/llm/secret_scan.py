@@ -72,6 +72,7 @@ def scan_secrets(
 
     A null or empty text has no spans. Rows are scanned alone, without a shuffle, so repeated rows get the same
     spans and an empty table stays empty. The work per character does not depend on the length of a run.
+    Other columns are kept, except one named ``secrets``.
     """
 
     def spans(text: Column) -> Column:

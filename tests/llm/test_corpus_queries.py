@@ -129,6 +129,8 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, folder):
     assert all(piece["ids_crc32"] == zlib.crc32(piece["ids"]) for piece in pieces)
 
 
-def test_the_pipeline_accepts_an_empty_corpus(spark, folder):
+def test_the_pipeline_accepts_an_empty_corpus(spark, folder, monkeypatch):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/packed"])
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{folder}/packed").isEmpty()
