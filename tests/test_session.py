@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from hirescope.session import run_together, settings, shared_folder
+from hirescope.session import run_together, settings, share_package, shared_folder
 
 
 def stand_in_session(master: str, configured: str | None) -> Mock:
@@ -16,6 +16,16 @@ def stand_in_session(master: str, configured: str | None) -> Mock:
     return session
 
 
+@pytest.mark.parametrize(
+    "master, files, additions", [("local[4]", [], 1), ("local[4]", ["file:/src/hirescope/"], 0), ("yarn", [], 0)]
+)
+def test_only_a_local_session_is_given_the_package_and_only_once(master, files, additions):
+    session = stand_in_session(master, None)
+    session.sparkContext.listFiles = files
+    share_package(session)
+    assert session.sparkContext.addFile.call_count == additions
+
+
 def test_the_clusters_own_folder_is_used():
     session = stand_in_session("yarn", "hdfs:///shared")
     assert shared_folder(session) == "hdfs:///shared"
