@@ -91,7 +91,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 def test_basket_pairs_equal_a_self_join_also_across_blocks(spark):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot", f"b{n // 2}"]), chance.sample("abcdefghijklmn", chance.randint(0, 5))) for n in range(60)]
+    keys = [chance.choice(["hot", f"b{n // 2}"]) for n in range(60)]
+    rows = [(key, chance.sample("abcdefghijklmn", chance.randint(0, 5))) for key in keys]
     mentions = [(basket, item) for basket, items in rows for item in items]
     expected = Counter((a, b) for one, a in mentions for other, b in mentions if one == other and a < b)
     baskets = frame(spark, "id string, items array<string>", rows)
