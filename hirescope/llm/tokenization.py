@@ -1,9 +1,10 @@
 """Token ids of whole texts, exactly as the ``tokenizers`` library gives them, at a fraction of its cost.
 
-A byte-level tokenizer never joins the end of a word with the white space after it. Texts are cut there, each
-distinct stretch goes through the library once, and all its other occurrences are array lookups.
+A byte-level tokenizer never joins the end of a word with the white space or punctuation after it. Texts are cut
+there, each distinct stretch goes through the library once, and all its other occurrences are array lookups.
 """
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -17,7 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from hirescope.llm.batches import binary_array, buffers_of, offsets_of
 
 _REMEMBERED_BYTES = 48 * 1024**2
-_TEXTS_PER_CALL = 2_000
+_TEXTS_PER_CALL = 200
+_CUT_BEFORE = " \n,."
 
 
 def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
@@ -77,6 +79,8 @@ class Encoder:
 @lru_cache(maxsize=1)
 def worker_encoder(definition: Broadcast, end_id: int) -> Encoder:
     """One encoder for all the tasks of a job that this Python process runs."""
+    # Spark gives a task one core, on which the library's own threads would only contend.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition.value, end_id)
 
 
@@ -88,15 +92,17 @@ def _splits_after_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or any(map(str.isspace, token.content)) for token in added)
+        and not any(token.rstrip or set(token.content) & set(_CUT_BEFORE) for token in added)
     )
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed of UTF-8 bytes that follows a character which is surely not white space."""
+    """Marks in UTF-8 bytes each space or line feed after what is surely no white space, and , or . after a letter."""
     ends = np.zeros(len(content) + 1, bool)
     ends[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))
     # All white space beyond ASCII is two bytes led by C2, or three bytes led by E1, E2 or E3.
     ends[2:-1] &= content[:-2] != 0xC2
     ends[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
+    after_letter = ((content[:-1] | 0x20) - np.uint8(ord("a"))) < 26
+    ends[1:-1] |= after_letter & ((content[1:] == ord(",")) | (content[1:] == ord(".")))
     return ends

@@ -27,7 +27,7 @@ def packed(rows, **options):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_librarys_ids(name):
     parts = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x85", "\xa0", "\u2003", "\u3000", "\x1c", "'s", "'", "ll", "é", "日"]
-    parts += ["\U0001f680", "the", "1", "!", "<|endoftext|>", "\x00"]
+    parts += ["\U0001f680", "the", "1", "!", ",", ".", "Z", "<|endoftext|>", "\x00"]
     chance, path = random.Random(5), tokenizer_file(name=name)
     encoder, tokenizer = Encoder(Path(path).read_text(), 1), Tokenizer.from_file(path)
     for size in (400, 400, 1):
