@@ -64,7 +64,9 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, max_distance, longest_list, id_column, text_column)
     later = groups.where(F.col("document") != F.col("first")).select("document").distinct()
-    once = pack(docs, document=document_key(id_column, text_column)).dropDuplicates(["document"])
+    # With the very type that the stored key has, the join reuses the partitioning and the texts are shuffled once.
+    key = document_key(id_column, text_column).cast(later.schema["document"].dataType)
+    once = pack(docs, document=key).dropDuplicates(["document"])
     return unpack(once.join(later, "document", "left_anti"))
 
 
