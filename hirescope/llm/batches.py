@@ -16,6 +16,13 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = _SLICE
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, last in pairwise([*run_starts(starts_of(lengths) // size), len(batch)]):
             yield batch.slice(first, last - first)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, and so all that their allocators hoard."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

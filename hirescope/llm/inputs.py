@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 from hirescope.session import share_package
 from hirescope.sources.inputs import input_path
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024**2
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for the operators that run Python: workers can import them, and get texts in small batches.
+
+    Every copy of a batch lies outside the executor's heap. A batch size that the session has set is left as it is.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, in a session that is ready to run this package's operators on it."""
-    share_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(input_path(data_dir, name))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.batches import in_slices
+from hirescope.llm.batches import in_slices, release_memory
 from hirescope.llm.columns import attach, named, text_of
 from hirescope.llm.linear_svm import fit_hinge, sigmoid
 from hirescope.llm.ngrams import code_points, count_slots, ngram_slots
@@ -128,6 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, *, text_colum
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
+        release_memory()
         fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
         return pa.array([shared.value.predict(text.as_py()) for text in texts], fields)
 

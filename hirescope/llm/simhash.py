@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from hirescope.llm.batches import release_memory
 from hirescope.llm.columns import document_key, pack, text_of, unpack
 from hirescope.scale.graphs import connected_components
 from hirescope.scale.lookup import Lookup, lookup_join
@@ -81,6 +82,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return simhash(text.cast("binary"))
