@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirescope.llm.columns import pack, unpack
 from hirescope.llm.decontamination import drop_contaminated
-from hirescope.llm.inputs import read_benchmark_items, read_table, tokenizer_file
+from hirescope.llm.inputs import prepare_session, read_benchmark_items, read_table, tokenizer_file
 from hirescope.llm.language_id import UNDETERMINED, fit_language_identifier, identify_languages
 from hirescope.llm.line_dedup import drop_repeated_lines
 from hirescope.llm.packing import pack_documents
@@ -31,6 +31,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts and texts without a letter go. A kept document with a null ``lang`` gets the identified one.
     If no document has a language to learn from, none can be rejected, and all stay.
     """
+    prepare_session(spark)
     model = fit_language_identifier(docs)
     if not model.languages:
         return docs
