@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.scale.lookup import Lookup, join_on, lookup_join
+from hirescope.scale.lookup import Lookup, join_on, selective_join
 
 
 def upsert(
@@ -23,41 +23,34 @@ def upsert(
     unless ``null_safe`` is set. With ``recency``, a stored row yields only to one greater in those columns.
     """
     batch = Lookup.of(batch).select(*stored.columns)
-    incoming, batch_keys = F.col("_incoming"), batch.select(*keys)
+    incoming = F.col("_incoming")
     replaces = incoming.isNotNull()
     if recency:
         replaces &= F.struct(*(incoming[name].alias(name) for name in recency)) > F.struct(*recency)
     survivor = F.when(replaces, incoming).otherwise(F.struct(*stored.columns)).alias("_row")
 
-    def merged(rows: DataFrame) -> DataFrame:
-        matched = lookup_join(rows, batch.packed(keys, "_incoming"), keys, "left", null_safe=null_safe)
-        inserted = new_rows(rows, batch, keys, null_safe=null_safe)
-        return matched.select(survivor).select("_row.*").unionByName(inserted)
-
-    if batch.fits_broadcast or not batch_keys.fits_broadcast:
-        return merged(stored)
-    # The keys often fit a broadcast when the rows do not, which keeps the rows that stay out of the shuffle.
-    untouched = lookup_join(stored, batch_keys, keys, "left_anti", null_safe=null_safe)
-    return untouched.unionByName(merged(lookup_join(stored, batch_keys, keys, "left_semi", null_safe=null_safe)))
+    matched = selective_join(stored, batch.packed(keys, "_incoming"), keys, "left", null_safe=null_safe)
+    return matched.select(survivor).select("_row.*").unionByName(new_rows(stored, batch, keys, null_safe=null_safe))
 
 
 def altered_rows(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
     """The stored rows to which ``upsert`` would give other values."""
-    matched = lookup_join(stored, batch.select(*stored.columns).packed(keys, "_incoming"), keys, null_safe=null_safe)
+    incoming = batch.select(*stored.columns).packed(keys, "_incoming")
+    matched = selective_join(stored, incoming, keys, null_safe=null_safe)
     return matched.where(F.struct(*stored.columns) != F.col("_incoming")).drop("_incoming")
 
 
 def new_rows(stored: DataFrame, batch: Lookup, keys: Sequence[str], *, null_safe: bool = False) -> DataFrame:
-    """The batch rows that ``upsert`` would add. Only the keys of ``stored`` are read."""
-    rows = batch.frame.select(*stored.columns)
-    return join_on(rows, stored.select(*keys).distinct(), keys, "left_anti", null_safe=null_safe)
+    """The batch rows that ``upsert`` would add. Only the keys of ``stored`` are read, and few are shuffled."""
+    known = selective_join(stored.select(*keys), batch.select(*keys), keys, "left_semi", null_safe=null_safe)
+    return join_on(batch.frame.select(*stored.columns), known.distinct(), keys, "left_anti", null_safe=null_safe)
 
 
 def preview_upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch key, what ``upsert`` would do: insert, update or leave unchanged, and which columns would change."""
     batch = Lookup.of(batch.select(*stored.columns))
     values = [name for name in stored.columns if name not in keys]
-    matched = lookup_join(stored, batch.packed(keys, "_incoming"), keys, null_safe=False)
+    matched = selective_join(stored, batch.packed(keys, "_incoming"), keys, null_safe=False)
     changed = [F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("_incoming")[name])), name) for name in values]
     compared = matched.groupBy(*keys).agg(F.count("*").alias("stored_rows"), F.array(*changed).alias("changed"))
 

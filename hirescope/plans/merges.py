@@ -14,8 +14,8 @@ def upsert_into(
 ) -> None:
     """Apply ``hirescope.operators.merge.upsert`` to ``table``, unless it already has ``stamp``.
 
-    A batch that alters no stored row writes only its new rows, if it has any. Any other is one pass over the table,
-    with no shuffle of its rows while the batch or its keys fit a broadcast.
+    A batch that alters no stored row writes only its new rows, if it has any. Any other rewrites the table.
+    No stored row is shuffled while the batch fits a broadcast, and beyond that only those whose key it may hold.
     """
     if table.has(stamp):
         return

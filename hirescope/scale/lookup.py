@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _MOST_SALTED_KEYS = 10_000
 # A stream's keys cannot be counted ahead, so all of them get this many salts.
 _STREAM_SALTS = 32
 _BYTES_PER_VALUE = 16
+# A key sets one bit of a filter word for each of these offsets into its hash.
+_FILTER_BIT_OFFSETS = (40, 46, 52, 58)
 _SALTING_TYPES = (T.NumericType, T.StringType, T.DateType, T.TimestampType)
 
 
@@ -74,6 +77,24 @@ def lookup_join(
     return salted_join(rows, table.frame, keys, how, null_safe=null_safe)
 
 
+def selective_join(
+    rows: DataFrame, table: DataFrame | Lookup, keys: Sequence[str], how: str = "inner", *, null_safe: bool = True
+) -> DataFrame:
+    """A ``lookup_join`` for wide ``rows``, such as whole texts, of which most have no match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows that
+    pass it are shuffled. A left or anti join gets the others from a second scan. The filter stays within the broadcast
+    limit: from tens of millions of keys on it lets more rows pass, which changes the work and never the result.
+    Text keys must have the default, binary collation.
+    """
+    table = Lookup.of(table)
+    if table.fits_broadcast:
+        return lookup_join(rows, table, keys, how, null_safe=null_safe)
+    candidates, unmatched = _screen(rows, table, keys)
+    joined = salted_join(candidates, table.frame, keys, how, null_safe=null_safe)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = True
 ) -> DataFrame:
@@ -109,6 +130,26 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _screen(rows: DataFrame, table: Lookup, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``table``, and those whose key surely is not.
+
+    The filter is a table of numbered 64-bit words, and all bits of a key lie in one word, so one join probes it.
+    """
+    # Equal values of different types hash differently, so both sides hash the type that they widen to.
+    widened = rows.select(*keys).union(table.frame.select(*keys)).schema
+    hashed = F.xxhash64(*(F.col(key).cast(widened[key].dataType) for key in keys))
+    most_words = _setting(rows, BROADCAST_BYTES_SETTING, _BROADCAST_BYTES) // (2 * _BYTES_PER_VALUE)
+    slot = F.pmod(hashed, F.lit(max(min(table.row_count, most_words), 1)))
+    places = (F.shiftrightunsigned(hashed, offset).bitwiseAND(63).cast("int") for offset in _FILTER_BIT_OFFSETS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda earlier, bit: earlier.bitwiseOR(bit), bits)
+
+    words = checkpoint(table.frame.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_word")))
+    probed = rows.join(F.broadcast(words), slot == F.col("_slot"), "left")
+    passes = F.col("_word").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
     """The keys with more rows than one task should get, and over how many tasks to spread each."""
     salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING, _ROWS_PER_SALT)).cast("int")

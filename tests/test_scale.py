@@ -11,12 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hirescope.scale import graphs, pairs, sequences
-from hirescope.scale.lookup import Lookup, lookup_join
+from hirescope.scale.lookup import Lookup, lookup_join, selective_join
 from hirescope.scale.ranking import newest_per_key
 from hirescope.scale.similarity import nearest_neighbours
 from tests import brute_force
-from tests.comparing import assert_same_rows, tuples
-from tests.conftest import session_with
+from tests.comparing import assert_same_rows, shuffled_rows, tuples
+from tests.conftest import LARGE_DATA_SETTINGS, session_with
 from tests.rows import frame
 
 
@@ -41,6 +41,24 @@ def test_salted_join_spreads_a_key_that_arrives_in_one_partition(strained):
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 1600
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("equals, filter_bytes", [("=", "3200"), ("<=>", "3200"), ("<=>", "0")])
+def test_selective_join_gives_the_rows_of_a_plain_join_however_full_its_filter(spark, how, equals, filter_bytes):
+    session = session_with(spark, {**LARGE_DATA_SETTINGS, "spark.hirescope.broadcastBytes": filter_bytes})
+    keys = [*range(-500, 500), *[7, 8, None] * 30]
+    rows = frame(session, "key int, n int", [(key, n) for n, key in enumerate(keys)])
+    table = frame(session, "key long, value int", [(key, n) for n, key in enumerate([*range(-700, 700, 7), 7, None])])
+    plain = rows.join(table.toDF("other", "value"), F.expr(f"key {equals} other"), how).drop("other")
+    assert_same_rows(selective_join(rows, table, ["key"], how, null_safe=equals == "<=>"), plain)
+
+
+def test_selective_join_shuffles_few_rows_without_a_match(spark):
+    session = session_with(spark, {**LARGE_DATA_SETTINGS, "spark.hirescope.broadcastBytes": "3200"})
+    table = session.range(0, 20_000, 100).selectExpr("id", "-id AS value")
+    joined = selective_join(session.range(20_000), table, ["id"], "left")
+    assert len(joined.collect()) == 20_000 and 400 <= shuffled_rows(joined) < 600
+
+
 def test_only_a_table_measured_small_is_broadcast(spark):
     session = session_with(spark, {"spark.hirescope.broadcastBytes": "1000"})
     small, large = (Lookup.of(frame(session, "texts array<string>", [(["x" * size],)])) for size in (10, 2000))

@@ -11,7 +11,7 @@ from hirescope.plans.merges import upsert_into
 from hirescope.schemas import LONG, TEXT, record
 from hirescope.sources.catalog import merge_into_catalog, publish_view
 from hirescope.sources.table import Table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffled_rows
 from tests.conftest import LARGE_DATA_SETTINGS, session_with
 from tests.rows import frame
 
@@ -40,6 +40,16 @@ def test_upsert_takes_nulls_keeps_repeats_and_deletes_nothing(spark, broadcast_b
     assert_same_rows(upsert(once, batch, ["key"], null_safe=True), once)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["9000", "3000", "1500"], ids=["rows fit", "keys fit", "a filter fits"])
+def test_upsert_shuffles_by_the_size_of_the_batch_and_not_of_the_table(spark, broadcast_bytes):
+    session = session_with(spark, {**LARGE_DATA_SETTINGS, "spark.hirescope.broadcastBytes": broadcast_bytes})
+    stored = session.range(20_000).selectExpr("string(id) AS key", "id AS value")
+    batch = session.range(19_950, 20_050).selectExpr("string(id) AS key", "-id AS value")
+    merged = upsert(stored, batch, ["key"])
+    assert sorted(row.value for row in merged.collect()) == [*range(-20_049, -19_949), *range(19_950)]
+    assert shuffled_rows(merged) < 1_000
+
+
 def test_upsert_by_recency_ignores_older_rows(spark):
     merged = upsert(rows(spark, ("a", 5), ("b", 5)), rows(spark, ("a", 4), ("b", 6)), ["key"], recency=["value"])
     assert_same_rows(merged, [("a", 5), ("b", 6)])
