@@ -17,7 +17,7 @@ from hirescope.llm.quality_classifier import classify_quality, fit_quality_class
 from hirescope.llm.quality_rules import COUNTS, apply_quality_rules
 from hirescope.llm.secret_scan import ENTROPY_KIND, SHAPES, scan_secrets
 from hirescope.llm.simhash import near_duplicate_groups
-from hirescope.scale.lookup import lookup_join
+from hirescope.scale.lookup import selective_join
 
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 2048
@@ -108,7 +108,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is of good quality, learned from the labels of all but the ``held_out`` fifth."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality").distinct()
-    model = fit_quality_classifier(lookup_join(docs, labels, ["doc_id"], null_safe=False))
+    model = fit_quality_classifier(selective_join(docs, labels, ["doc_id"], null_safe=False))
     scored = classify_quality(docs, model, threshold=QUALITY_THRESHOLD)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
