@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from hirescope.llm.batches import binary_array, buffers_of, in_slices, offsets_of, owners_of, run_starts, split_words
 from hirescope.llm.block_max_wand import BlockMaxIndex
 from hirescope.llm.columns import document_key, indices, named, pack, text_of, unpack
-from hirescope.scale.lookup import lookup_join
+from hirescope.scale.lookup import lookup_join, selective_join
 from hirescope.session import store
 
 # The usual BM25 constants: saturation of term counts, and strength of the length norm.
@@ -81,7 +81,7 @@ def find_contamination(
         (F.col("overlap") >= min_overlap) | leaks("question") | leaks("answer")
     )
     gathered = verified.groupBy("document").agg(F.collect_set(F.struct("item_id", *_MEASURES)).alias("matches"))
-    judged = lookup_join(keyed, gathered, ["document"], "left", null_safe=False)
+    judged = selective_join(keyed, gathered, ["document"], "left", null_safe=False)
     matches = F.coalesce(F.sort_array("matches"), F.array())
     return unpack(judged, {"matches": matches, "contaminated": F.col("matches").isNotNull()})
 
