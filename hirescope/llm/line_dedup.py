@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.columns import document_key, indices, let, pack, text_of, unpack
-from hirescope.scale.lookup import lookup_join
+from hirescope.scale.lookup import lookup_join, selective_join
 from hirescope.session import store
 
 _WHITE_SPACE = " \t\x0b\f\r"
@@ -122,7 +122,7 @@ def _read_lines(keyed: DataFrame, places: DataFrame) -> DataFrame:
 
         return F.transform("numbers", line_at)
 
-    holders = lookup_join(keyed.select("document", "text"), wanted, ["document"], null_safe=False)
+    holders = selective_join(keyed.select("document", "text"), wanted, ["document"], null_safe=False)
     return store(holders.select(F.inline(let(F.split("text", "\n"), pick))))
 
 
