@@ -19,7 +19,7 @@ from xxhash import xxh64_digest
 from hirescope.llm.batches import release_memory
 from hirescope.llm.columns import document_key, pack, text_of, unpack
 from hirescope.scale.graphs import connected_components
-from hirescope.scale.lookup import Lookup, lookup_join
+from hirescope.scale.lookup import Lookup, lookup_join, selective_join
 from hirescope.session import store
 
 _SEED = 42
@@ -62,13 +62,20 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of ``near_duplicate_groups``: that with the smallest id.
 
     Equal ids are ordered by a digest of their texts. Of rows that agree in both, any one stays.
+    The choice is made on keys alone, so the text of a document that has no duplicate is hardly ever shuffled.
     """
     groups = _groups(docs, shingle_words, max_distance, longest_list, id_column, text_column)
-    later = groups.where(F.col("document") != F.col("first")).select("document").distinct()
-    # With the very type that the stored key has, the join reuses the partitioning and the texts are shuffled once.
-    key = document_key(id_column, text_column).cast(later.schema["document"].dataType)
-    once = pack(docs, document=key).dropDuplicates(["document"])
-    return unpack(once.join(later, "document", "left_anti"))
+    is_later = F.bool_or(F.col("document") != F.col("first")).alias("is_later")
+    verdicts = groups.groupBy("document").agg(is_later, F.count("*").alias("rows"))
+    contested = Lookup.of(verdicts.where("is_later OR rows > 1"))
+    repeated = Lookup.of(contested.frame.where("NOT is_later").select("document"))
+
+    keyed = pack(docs, document=document_key(id_column, text_column))
+    kept = selective_join(keyed, contested.select("document"), ["document"], "left_anti", null_safe=False)
+    if repeated.row_count:
+        copies = selective_join(keyed, repeated, ["document"], "left_semi", null_safe=False)
+        kept = kept.unionByName(copies.dropDuplicates(["document"]))
+    return unpack(kept)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -14,6 +14,7 @@ from hirescope.llm import queries
 from hirescope.llm.inputs import read_benchmark_items
 from hirescope.session import store
 from tests.comparing import assert_same_rows, dicts
+from tests.conftest import session_with
 from tests.llm.corpus import documents, prose, with_extras
 from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_simhash import simhash
@@ -102,7 +103,9 @@ def test_an_items_last_sentence_is_its_answer(spark, folder):
     assert_same_rows(read_benchmark_items(spark, folder), [(1, f"{question}? ", answer), (2, None, None)])
 
 
-def test_each_stage_takes_out_what_it_is_there_for(spark, folder):
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "64"], ids=["broadcast", "screened and shuffled"])
+def test_each_stage_takes_out_what_it_is_there_for(spark, folder, broadcast_bytes):
+    spark = session_with(spark, {"spark.hirescope.broadcastBytes": broadcast_bytes})
     clean = [(n, prose(n, 200, language), language, "web") for n, language in enumerate(["en", "de", "fr"] * 6)]
     odd = [
         (20, None, "en"),

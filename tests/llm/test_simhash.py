@@ -14,7 +14,7 @@ from hirescope.llm.simhash import (
     index_masks,
     near_duplicate_groups,
 )
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, shuffled_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, prose, with_extras, words_of
 from tests.rows import frame
 
@@ -91,3 +91,8 @@ def test_repeated_rows_and_an_empty_table(spark):
     groups = near_duplicate_groups(with_extras(documents(spark, [(3, ""), (3, ""), (None, None)]), "fingerprint"))
     assert_same_rows(groups, [(3, 0, 3), (3, 0, 3), (None, 0, 3)])
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def test_texts_are_not_shuffled_to_drop_their_duplicates(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(number % 40) for number in range(50)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(40)) and shuffled_rows(kept) == 0
