@@ -3,6 +3,9 @@
 Items are indexed in parts no longer than a passage. Every passage of every document is a query, and retrieves each
 part for which it reaches a set share of the part's own BM25 score. Two adjoining passages cover any part, so at a
 share of one half or less an item that a document quotes in full is always retrieved.
+
+A short quote from a long item stays under that share. So each item has one more entry, whose terms are its *phrases*:
+its runs of as many words as make a quote. One phrase is enough to retrieve it.
 """
 
 from collections.abc import Iterator
@@ -25,7 +28,10 @@ from hirescope.session import store
 # The usual BM25 constants: saturation of term counts, and strength of the length norm.
 _K1, _B = 1.2, 0.75
 _QUERY_SLICE_BYTES = 1024**2
+# An odd multiplier with well-mixed bits, for chaining the words of a phrase.
+_CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _MEASURES = ("bm25", "question_overlap", "answer_overlap", "overlap")
+_WORD_COUNTS = ("question_words", "answer_words", "quoted_words")
 _PUNCTUATION_TO_SPACE = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -39,6 +45,7 @@ def find_contamination(
     min_overlap: float = 0.5,
     min_part_overlap: float = 0.8,
     min_part_words: int = 13,
+    quote_words: int = 13,
     words_per_index: int = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -48,37 +55,40 @@ def find_contamination(
     Words are compared without case and punctuation. An item's *overlap* is the share of its words in runs of
     ``ngram_words`` that the document has too; a shorter item must occur whole. A retrieved item matches if that share
     reaches ``min_overlap``, or ``min_part_overlap`` in a question or an answer of at least ``min_part_words`` words.
-    A match is ``(item_id, bm25, question_overlap, answer_overlap, overlap)``, and matches are sorted.
-
-    An index of about ``words_per_index`` words is broadcast. More items are dealt over several, each with a scan of
-    its own, and scores stay the same. Null texts, questions and answers are empty, and match nothing. Repeated rows
-    all get their result, and repeated items count once. With no items all documents are clean, and an empty table
-    stays empty. Texts and items of any length are read whole. Other columns are kept, except those with the name
-    of a result.
+    However long an item is, it also matches if the document has ``quote_words`` of its words in a row.
+    A match is ``(item_id, bm25, question_overlap, answer_overlap, overlap)``, and matches are sorted. ``bm25`` is the
+    best share that a passage reached in a part, or 0 if only a quote retrieved the item.
+
+    An index of about ``words_per_index`` words, at some 250 bytes each, is broadcast. More items are dealt over
+    several, each with a scan of its own, and scores stay the same. Null texts, questions and answers are empty, and
+    match nothing. Repeated rows all get their result, and repeated items count once. With no items all documents are
+    clean, and an empty table stays empty. Texts and items of any length are read whole. Other columns are kept,
+    except those with the name of a result.
     """
-    if passage_words < 2 or passage_words % 2 or ngram_words < 1 or min_bm25_share <= 0:
-        raise ValueError("passage_words must be even, and it, ngram_words and min_bm25_share positive")
+    if passage_words < 2 or passage_words % 2 or min(ngram_words, quote_words) < 1 or min_bm25_share <= 0:
+        raise ValueError("passage_words must be even, and it, ngram_words, quote_words and min_bm25_share positive")
     keyed = pack(docs, document=document_key(id_column, text_column))
     texts = docs.select(document_key(id_column, text_column).alias("document"), text_of(text_column).alias("text"))
     tokenized = store(_tokenize_items(items))
     postings = store(_postings(tokenized, passage_words))
     index_count = -(-(tokenized.agg(F.sum(F.size("words"))).first()[0] or 0) // words_per_index)
 
-    numbers = [T.StructField(name, T.DoubleType()) for name in (*_MEASURES, "question_words", "answer_words")]
+    numbers = [T.StructField(name, T.DoubleType()) for name in (*_MEASURES, *_WORD_COUNTS)]
     schema = T.StructType([texts.schema["document"], tokenized.schema["item_id"], *numbers])
     retrieved = [docs.sparkSession.createDataFrame([], schema).limit(0)]
     for number in range(index_count):
         is_own = F.pmod("item", F.lit(index_count)) == number
         if own_items := tokenized.where(is_own).toArrow():
-            index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own_items, postings.where(is_own).toArrow()))
-            search = partial(_search, index, passage_words, min_bm25_share, ngram_words)
+            index = _ItemIndex(own_items, postings.where(is_own).toArrow(), quote_words, min_bm25_share)
+            shared = docs.sparkSession.sparkContext.broadcast(index)
+            search = partial(_search, shared, passage_words, min_bm25_share, ngram_words)
             retrieved.append(texts.mapInArrow(search, schema))
 
     def leaks(part: str) -> Column:
         return (F.col(f"{part}_words") >= min_part_words) & (F.col(f"{part}_overlap") >= min_part_overlap)
 
     verified = reduce(DataFrame.union, retrieved).where(
-        (F.col("overlap") >= min_overlap) | leaks("question") | leaks("answer")
+        (F.col("overlap") >= min_overlap) | leaks("question") | leaks("answer") | (F.col("quoted_words") > 0)
     )
     gathered = verified.groupBy("document").agg(F.collect_set(F.struct("item_id", *_MEASURES)).alias("matches"))
     judged = selective_join(keyed, gathered, ["document"], "left", null_safe=False)
@@ -137,38 +147,71 @@ def _postings(tokenized: DataFrame, part_words: int) -> DataFrame:
 
 
 class _ItemIndex:
-    """Some items and the inverted index of their parts, with words as term numbers."""
+    """Some items and their inverted index. Words are numbered before phrases, and parts before entries of phrases."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, quote_words: int, phrase_impact: float):
         items, postings = items.sort_by("item"), postings.sort_by([("item", "ascending"), ("part", "ascending")])
         encoded = postings["term"].combine_chunks().dictionary_encode()
         self.terms = encoded.dictionary
         self.item_ids = items["item_id"].combine_chunks()
 
+        lengths = pc.list_value_length(items["words"]).to_numpy()
+        self._question_words, self._quote_words = items["question_words"].to_numpy(), quote_words
+        self._words = pc.index_in(pc.list_flatten(items["words"]), self.terms).to_numpy()
+        self._offsets = offsets_of(lengths)
+
         posting_items = postings["item"].to_numpy()
         firsts = run_starts(posting_items, postings["part"].to_numpy())
-        self.item_of_part = np.searchsorted(items["item"].to_numpy(), posting_items[firsts])
-        parts = owners_of(np.diff(firsts, append=len(postings)))
-        self.parts = BlockMaxIndex(encoded.indices.to_numpy(), parts, postings["impact"].to_numpy())
-
-        self._question_words = items["question_words"].to_numpy()
-        self._words = pc.index_in(pc.list_flatten(items["words"]), self.terms).to_numpy()
-        self._offsets = offsets_of(pc.list_value_length(items["words"]).to_numpy())
+        item_of_part = np.searchsorted(items["item"].to_numpy(), posting_items[firsts])
+        self.part_count, self.item_of_entry = len(firsts), np.append(item_of_part, np.arange(len(items)))
+
+        places, hashes = _phrases(self._words, lengths, quote_words)
+        self._phrase_hashes, phrases = np.unique(hashes, return_inverse=True)
+        phrases, quoted = np.divmod(np.unique(phrases * len(items) + owners_of(lengths)[places]), len(items))
+        self.entries = BlockMaxIndex(
+            np.append(encoded.indices.to_numpy(), len(self.terms) + phrases),
+            np.append(owners_of(np.diff(firsts, append=len(postings))), self.part_count + quoted),
+            np.append(postings["impact"].to_numpy(), np.full(len(phrases), phrase_impact)),
+        )
+
+    def query_terms(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and number of each indexed word or phrase of texts, whose unknown ``words`` are negative."""
+        places, hashes = _phrases(words, lengths, self._quote_words)
+        phrases = np.searchsorted(self._phrase_hashes, hashes)
+        is_known = phrases < np.searchsorted(self._phrase_hashes, hashes, "right")
+        indexed = np.flatnonzero(words >= 0)
+        return np.append(indexed, places[is_known]), np.append(words[indexed], len(self.terms) + phrases[is_known])
 
     def overlaps(self, item: int, document: np.ndarray, ngram_words: int) -> tuple[float, ...]:
-        """The covered shares of the question, the answer and both, then the words of the question and the answer."""
+        """The covered shares of the question, the answer and both, then the numbers that ``_WORD_COUNTS`` names."""
         words, asked = self._words[self._offsets[item] : self._offsets[item + 1]], int(self._question_words[item])
-        width = min(ngram_words, len(words))
-        covered = np.zeros(len(words), bool)
-        if len(document) >= width:
-            runs = np.lib.stride_tricks.sliding_window_view(document, width)
-            familiar = np.convolve(np.isin(document, words), np.ones(width, int), "valid") == width
-            present, listed = set(map(tuple, runs[familiar].tolist())), words.tolist()
-            for start in range(len(words) - width + 1):
-                if tuple(listed[start : start + width]) in present:
-                    covered[start : start + width] = True
+        covered = _covered(words, document, min(ngram_words, len(words)))
         shares = (part.sum() / max(len(part), 1) for part in (covered[:asked], covered[asked:], covered))
-        return *shares, asked, len(words) - asked
+        return *shares, asked, len(words) - asked, _covered(words, document, self._quote_words).sum()
+
+
+def _phrases(words: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and hash of each run of ``width`` known words in one text. A collision only adds a candidate."""
+    unknown, texts = offsets_of(words < 0), owners_of(lengths)
+    starts = np.flatnonzero(unknown[width:] == unknown[:-width])
+    starts = starts[texts[starts] == texts[starts + width - 1]]
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in range(width):
+        hashes = (hashes + words[starts + shift].astype(np.uint64)) * _CHAIN
+    return starts, hashes
+
+
+def _covered(words: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:
+    """Marks the ``words`` that lie in a run of ``width`` which ``document`` has too."""
+    covered = np.zeros(len(words), bool)
+    if min(len(words), len(document)) >= width:
+        runs = np.lib.stride_tricks.sliding_window_view(document, width)
+        familiar = np.convolve(np.isin(document, words), np.ones(width, int), "valid") == width
+        present, listed = set(map(tuple, runs[familiar].tolist())), words.tolist()
+        for start in range(len(words) - width + 1):
+            if tuple(listed[start : start + width]) in present:
+                covered[start : start + width] = True
+    return covered
 
 
 def _search(
@@ -178,11 +221,13 @@ def _search(
     for batch in in_slices(batches, "text", _QUERY_SLICE_BYTES):
         words, lengths = _words(batch["text"])
         terms, offsets = pc.index_in(words, index.terms).fill_null(-1).to_numpy(), offsets_of(lengths)
-        passages, passage_terms, row_of_passage = _passages(terms, lengths, passage_words // 2)
-        hits, parts, scores = index.parts.search(passages, passage_terms, threshold)
+        places, asked = index.query_terms(terms, lengths)
+        passages, passage_terms, row_of_passage = _passages(places, asked, lengths, passage_words // 2)
+        hits, entries, scores = index.entries.search(passages, passage_terms, threshold)
         if not len(hits):
             continue
-        rows, items = row_of_passage[hits], index.item_of_part[parts]
+        rows, items = row_of_passage[hits], index.item_of_entry[entries]
+        scores = np.where(entries < index.part_count, scores, 0.0)
         order = np.lexsort([-scores, items, rows])
         best = order[run_starts(rows[order], items[order])]
         measured = [
@@ -190,16 +235,15 @@ def _search(
             for row, item, score in zip(rows[best], items[best], scores[best])
         ]
         columns = [batch["document"].take(rows[best]), index.item_ids.take(items[best]), *np.array(measured).T]
-        yield pa.record_batch(columns, ["document", "item_id", *_MEASURES, "question_words", "answer_words"])
+        yield pa.record_batch(columns, ["document", "item_id", *_MEASURES, *_WORD_COUNTS])
 
 
-def _passages(terms: np.ndarray, lengths: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _passages(places: np.ndarray, terms: np.ndarray, lengths: np.ndarray, stride: int) -> tuple[np.ndarray, ...]:
     """The distinct ``(passage, term)`` pairs of passages that overlap by half, and the text of each passage."""
     passage_counts = -(-lengths // stride) + 1
-    indexed = np.flatnonzero(terms >= 0)
-    texts = owners_of(lengths)[indexed]
-    earlier = offsets_of(passage_counts)[texts] + (indexed - offsets_of(lengths)[texts]) // stride
-    pairs = earlier << 32 | terms[indexed]
+    texts = owners_of(lengths)[places]
+    earlier = offsets_of(passage_counts)[texts] + (places - offsets_of(lengths)[texts]) // stride
+    pairs = earlier << 32 | terms
     pairs = np.sort(np.concatenate([pairs, pairs + (1 << 32)]))
     pairs = pairs[run_starts(pairs)]
     return pairs >> 32, pairs & (2**32 - 1), owners_of(passage_counts)

@@ -58,6 +58,16 @@ def test_leaks_are_caught_with_one_index_or_several_and_clean_texts_are_not(spar
     assert_same_rows(*(rows.selectExpr("doc_id", "inline(matches)") for rows in (sharded, found)))
 
 
+@pytest.mark.parametrize("quote_words, passage_words", [(13, 32), (30, 16)])
+def test_a_short_quote_is_caught_wherever_it_lies_in_item_and_document(spark, quote_words, passage_words):
+    words = [f"{word}{at}" for at, word in enumerate(prose("quoted", 95).split())]
+    starts = range(len(words) - quote_words + 1)
+    texts = [planted(" ".join(words[at : at + quote_words - short]), 3 * at) for short in (0, 1) for at in starts]
+    items = frame(spark, ITEM_COLUMNS, [(1, " ".join(words[:50]), " ".join(words[50:]))])
+    found = find_contamination(documents(spark, texts), items, quote_words=quote_words, passage_words=passage_words)
+    assert_same_rows(found.where("contaminated").select("doc_id"), [(at,) for at in starts])
+
+
 def test_an_item_longer_than_an_index_leaves_other_indexes_empty(spark):
     items = frame(spark, ITEM_COLUMNS, ITEMS[30:31])
     found = find_contamination(documents(spark, [ITEMS[30][1]]), items, words_per_index=200)
