@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.llm.columns import document_key, indices, let, pack, text_of, unpack
-from hirescope.scale.lookup import lookup_join, selective_join
+from hirescope.scale.lookup import lookup_join, salted_join, selective_join
 from hirescope.session import store
 
 _WHITE_SPACE = " \t\x0b\f\r"
@@ -65,7 +65,9 @@ def _clean(docs: DataFrame, max_edits: int, min_chars: int, id_column: str, text
         F.collect_set(F.when(F.col("is_near"), F.col("number"))).alias("near"),
     )
     original = F.col("row")[text_column]
-    judged = keyed.select("row", "document").join(by_document, "document", "left").withColumn("text", original)
+    # A document's key is hot where one row is repeated very often, as is a null id beside a null text.
+    judged = salted_join(keyed.select("row", "document"), by_document, ["document"], "left", null_safe=False)
+    judged = judged.withColumn("text", original)
     rebuilt = judged.select("row", F.inline(F.array(let(F.split(text_of("text"), "\n"), _rebuild))))
     return rebuilt.withColumn("kept_text", F.when(original.isNotNull(), F.col("kept_text")))
 
@@ -113,7 +115,7 @@ def _sharing_a_half(firsts: DataFrame) -> DataFrame:
 
 
 def _read_lines(keyed: DataFrame, places: DataFrame) -> DataFrame:
-    """``(place, line)`` for each distinct ``(document, number)`` of ``places``."""
+    """``(place, line)`` once for each ``(document, number)`` of ``places``, however often its row is repeated."""
     wanted = places.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
     def pick(lines: Column) -> Column:
@@ -123,7 +125,7 @@ def _read_lines(keyed: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("numbers", line_at)
 
     holders = selective_join(keyed.select("document", "text"), wanted, ["document"], null_safe=False)
-    return store(holders.select(F.inline(let(F.split("text", "\n"), pick))))
+    return store(holders.select(F.inline(let(F.split("text", "\n"), pick))).distinct())
 
 
 def _whole_lines(lines: DataFrame) -> DataFrame:

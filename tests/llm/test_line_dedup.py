@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tests.comparing import assert_same_rows
@@ -73,6 +74,14 @@ def test_hot_lines_and_variants_give_the_same_result_without_broadcasts(strained
     assert_same_rows(results(documents(strained, texts)), by_brute_force(texts, 1, 20))
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(strained):
+    line = prose(1, 20)
+    cleaned = results(documents(strained, [(1, line), *[(2, f"{line}!\nown")] * 600]).repartition(12))
+    placed = cleaned.where("doc_id = 2").withColumn("task", F.spark_partition_id()).collect()
+    assert [tuple(row)[:-1] for row in placed] == [(2, "own", 2, 0, 1)] * 600
+    assert len({row.task for row in placed}) > 1
+
+
 def test_a_very_long_line_and_very_many_lines_are_compared_whole(spark):
     line = prose(1, 30_000)
     texts = [line, line[:-1] + "#", "#" + line[1:-1] + "%", "again\n" * 50_000 + "last"]
