@@ -6,8 +6,12 @@ compared with the earliest of them only, and no group is expanded into pairs.
 
 Variants of all lines would outweigh the corpus. For one edit they are therefore reached from coarse to fine, which
 loses no match: such lines also agree after deleting the half, and after deleting the block, that holds the edit.
+Long lines take the same steps once more as arrays of words, which finds the lines that are one whole word apart.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,49 +20,84 @@ from hirescope.scale.lookup import lookup_join, salted_join, selective_join
 from hirescope.session import store
 
 _WHITE_SPACE = " \t\x0b\f\r"
-_HALF_STEP = 4
-_MIN_BLOCK_CHARS = 32
+
+
+@dataclass(frozen=True)
+class _Unit:
+    """What an edit changes: a character of a string, or a word of an array. ``part`` counts from 1."""
+
+    length: Callable[[Column], Column]
+    part: Callable[[Column, Column, Column], Column]
+    are_within: Callable[[Column, Column], Column]
+    max_edits: int
+    half_step: int
+    min_block: int
+
+    def head(self, line: Column, size: Column) -> Column:
+        return self.part(line, F.lit(1), size)
+
+    def tail(self, line: Column, length: Column, size: Column) -> Column:
+        return self.part(line, length - size + 1, size)
 
 
 def deduplicate_lines(
-    docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    *,
+    max_edits: int = 1,
+    min_chars: int = 20,
+    min_words: int = 10,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Remove repeated lines from every text, and add ``n_lines``, ``n_exact_repeats`` and ``n_near_repeats``.
 
     Lines end at ``\\n`` and are ordered by document id, then by position. A line goes if an earlier one, kept or not,
     is equal to it, or if both have ``min_chars`` characters and their Levenshtein distance is ``max_edits`` or less.
     Beyond one edit a line has about ``length ** max_edits`` variants, which suits titles and log lines only.
+    Unless ``max_edits`` is 0, a line also goes if it and an earlier one have ``min_words`` words, and are the same
+    but for white space and at most one inserted, deleted or replaced word.
 
     Blank lines always stay and are not counted. A null text stays null, and a text that loses all lines becomes
     empty. Null ids come last, and equal ids are ordered by a digest of their texts. Rows with the same id and text
     are one document, and all get its result. An empty table stays empty. Long lines are compared whole.
     Other columns are kept, except those with the name of a count.
     """
-    cleaned = _clean(docs, max_edits, min_chars, id_column, text_column)
+    cleaned = _clean(docs, max_edits, min_chars, min_words, id_column, text_column)
     counts = {name: F.col(name).cast("long") for name in ("n_lines", "n_exact_repeats", "n_near_repeats")}
     return unpack(cleaned, {text_column: F.col("kept_text"), **counts})
 
 
 def drop_repeated_lines(
-    docs: DataFrame, *, max_edits: int = 1, min_chars: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    *,
+    max_edits: int = 1,
+    min_chars: int = 20,
+    min_words: int = 10,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """As ``deduplicate_lines``, but nothing changes besides the text: no counts are added."""
-    return unpack(_clean(docs, max_edits, min_chars, id_column, text_column), {text_column: F.col("kept_text")})
+    cleaned = _clean(docs, max_edits, min_chars, min_words, id_column, text_column)
+    return unpack(cleaned, {text_column: F.col("kept_text")})
 
 
-def _clean(docs: DataFrame, max_edits: int, min_chars: int, id_column: str, text_column: str) -> DataFrame:
+def _clean(
+    docs: DataFrame, max_edits: int, min_chars: int, min_words: int, id_column: str, text_column: str
+) -> DataFrame:
     """Each packed row with its ``kept_text`` and its counts of lines."""
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     keyed = pack(docs, document=document_key(id_column, text_column), text=text_of(text_column))
-    firsts = store(_first_occurrences(keyed, min_chars))
+    firsts = store(_first_occurrences(keyed, min_chars, min_words))
     verdicts = firsts.select("document", "number", F.lit(False).alias("is_near"))
     if max_edits:
-        if max_edits == 1:
-            windows = _shared_blocks(_read_lines(keyed, _sharing_a_half(firsts)))
-        else:
-            windows = _whole_lines(_read_lines(keyed, firsts.where(F.col("halves").isNotNull())))
-        verdicts = verdicts.unionByName(_near_repeats(windows, max_edits).withColumn("is_near", F.lit(True)))
+        places = _sharing_a_half(firsts) if max_edits == 1 else firsts.where(F.size("halves") > 0)
+        lines = _read_lines(keyed, places)
+        spelled, characters = lines.where(F.length("line") >= min_chars), _characters(max_edits)
+        worded = lines.withColumn("line", _words_of(F.col("line"))).where(F.size("line") >= min_words)
+        windows = _shared_blocks(spelled, characters) if max_edits == 1 else _whole_lines(spelled)
+        near = _near_repeats(windows, characters).union(_near_repeats(_shared_blocks(worded, _words()), _words()))
+        verdicts = verdicts.unionByName(near.withColumn("is_near", F.lit(True)))
 
     by_document = verdicts.groupBy("document").agg(
         F.collect_list(F.when(~F.col("is_near"), F.col("number"))).alias("firsts"),
@@ -72,6 +111,29 @@ def _clean(docs: DataFrame, max_edits: int, min_chars: int, id_column: str, text
     return rebuilt.withColumn("kept_text", F.when(original.isNotNull(), F.col("kept_text")))
 
 
+def _characters(max_edits: int = 1) -> _Unit:
+    def are_within(one: Column, other: Column) -> Column:
+        return F.levenshtein(one, other, max_edits) >= 0
+
+    return _Unit(F.length, F.substring, are_within, max_edits, half_step=4, min_block=32)
+
+
+def _words() -> _Unit:
+    def common_start(one: Column, other: Column) -> Column:
+        agreeing = F.zip_with(one, other, lambda word, facing: word.eqNullSafe(facing))
+        return F.array_position(F.array_append(agreeing, False), False) - 1
+
+    def are_within(one: Column, other: Column) -> Column:
+        common = common_start(one, other) + common_start(F.reverse(one), F.reverse(other))
+        return F.greatest(F.size(one), F.size(other)) - F.least(common, F.size(one), F.size(other)) <= 1
+
+    return _Unit(F.size, F.slice, are_within, max_edits=1, half_step=2, min_block=8)
+
+
+def _words_of(line: Column) -> Column:
+    return F.array_remove(F.split(line, f"[{_WHITE_SPACE}]"), "")
+
+
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_WHITE_SPACE)) == ""
 
@@ -86,20 +148,30 @@ def _pair_lengths(length: Column) -> Column:
     return F.array(length, length + 1)
 
 
-def _first_occurrences(keyed: DataFrame, min_chars: int) -> DataFrame:
-    """``(document, number, halves)`` for the earliest occurrence of each line; a task sends on one row per line."""
+def _halves(line: Column, unit: _Unit, min_length: int) -> Column:
+    """Hashes of both ends of a line, one of which any line within one edit has too. A short line has none."""
 
     def half_size(length: Column) -> Column:
-        return F.floor(length / (2 * _HALF_STEP)).cast("int") * _HALF_STEP
+        return F.floor(length / (2 * unit.half_step)).cast("int") * unit.half_step
+
+    def hashes(length: Column) -> Column:
+        def both_ends(size: Column) -> Column:
+            head, tail = unit.head(line, size), unit.tail(line, length, size)
+            return F.array(F.xxhash64(F.lit("head"), head), F.xxhash64(F.lit("tail"), tail))
+
+        sizes = F.array_distinct(F.transform(_pair_lengths(length), half_size))
+        return F.when(length >= min_length, F.flatten(F.transform(sizes, both_ends))).otherwise(F.array())
 
-    def both_ends(size: Column) -> Column:
-        head, tail = F.left("line", size), F.substring("line", F.col("length") - size + 1, size)
-        return F.array(F.xxhash64(F.lit("head"), head), F.xxhash64(F.lit("tail"), tail))
+    return let(unit.length(line), hashes)
 
+
+def _first_occurrences(keyed: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """``(document, number, halves)`` for the earliest occurrence of each line; a task sends on one row per line."""
+    line = F.col("line")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(~_is_blank(F.col("line"))).withColumn("length", F.length("line"))
-    sizes = F.array_distinct(F.transform(_pair_lengths(F.col("length")), half_size))
-    halves = F.when(F.col("length") >= min_chars, F.flatten(F.transform(sizes, both_ends)))
+    lines = lines.where(~_is_blank(line))
+    word_halves = let(_words_of(line), lambda words: _halves(words, _words(), min_words))
+    halves = F.concat(_halves(line, _characters(), min_chars), word_halves)
     occurrences = lines.select(*_digests("line"), F.struct("document", "number", halves.alias("halves")).alias("at"))
     return occurrences.groupBy("digest", "check").agg(F.min("at").alias("first")).select("first.*")
 
@@ -132,34 +204,35 @@ def _whole_lines(lines: DataFrame) -> DataFrame:
     return lines.select("place", *_digests(F.lit("")), F.col("line").alias("window"))
 
 
-def _shared_blocks(lines: DataFrame) -> DataFrame:
+def _shared_blocks(lines: DataFrame, unit: _Unit) -> DataFrame:
     """``(place, digest, check, window)`` for each block of a line around which another line has the same text.
 
-    Blocks have about √length characters, which keeps the hashing of a very long line far from quadratic.
+    Blocks have about √length units, which keeps the hashing of a very long line far from quadratic.
     """
     longer, size, start = F.col("longer"), F.col("size"), F.col("block") * F.col("size")
-    sized = lines.withColumn("length", F.length("line")).withColumn("longer", F.explode(_pair_lengths(F.col("length"))))
-    sized = sized.withColumn("size", F.greatest(F.lit(_MIN_BLOCK_CHARS), F.sqrt(longer).cast("int")))
+    line, length = F.col("line"), F.col("length")
+    sized = lines.withColumn("length", unit.length(line)).withColumn("longer", F.explode(_pair_lengths(length)))
+    sized = sized.withColumn("size", F.greatest(F.lit(unit.min_block), F.sqrt(longer).cast("int")))
     blocks = sized.withColumn("block", F.explode(indices(F.ceil(longer / size).cast("int"))))
 
     after = F.greatest(longer - start - size, F.lit(0))
-    end = F.col("length") - after
-    around = F.concat(F.left("line", start), F.substring("line", end + 1, after))
-    window = F.substring("line", start + 1, end - start).alias("window")
+    around = F.concat(unit.head(line, start), unit.tail(line, length, after))
+    window = unit.part(line, start + 1, length - after - start).alias("window")
     return store(_with_company(blocks.select("place", *_digests(longer, "block", around), window), "digest"))
 
 
-def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(windows: DataFrame, unit: _Unit) -> DataFrame:
     """``(document, number)`` of the lines that share a variant with an earlier line, and are verified to be close.
 
     Equal text before and after two windows adds nothing to their distance, so the windows alone are compared.
     """
     variants = windows.select(F.struct("*").alias("line"), F.col("digest").alias("key"), F.col("window").alias("rest"))
-    for _ in range(max_edits):
-        gaps = variants.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("rest"))))
-        gaps = gaps.withColumn("end", F.explode(F.sequence("start", F.least(F.col("start") + 1, F.length("rest")))))
-        key, rest = F.xxhash64("key", F.left("rest", "start")), F.substr("rest", F.col("end") + 1)
-        variants = gaps.select("line", key.alias("key"), rest.alias("rest"))
+    rest, length = F.col("rest"), unit.length(F.col("rest"))
+    for _ in range(unit.max_edits):
+        gaps = variants.withColumn("start", F.explode(F.sequence(F.lit(0), length)))
+        gaps = gaps.withColumn("end", F.explode(F.sequence("start", F.least(F.col("start") + 1, length))))
+        key, after = F.xxhash64("key", unit.head(rest, F.col("start"))), unit.part(rest, F.col("end") + 1, length)
+        variants = gaps.select("line", key.alias("key"), after.alias("rest"))
     variants = variants.select(F.xxhash64("key", "rest").alias("variant"), "line")
 
     shared = store(_with_company(variants, "variant"))
@@ -167,7 +240,7 @@ def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:
     return (
         lookup_join(shared, earliest, ["variant"], null_safe=False)
         .where("earliest.place < line.place AND earliest.digest = line.digest AND earliest.check = line.check")
-        .where(F.levenshtein("line.window", "earliest.window", max_edits) >= 0)
+        .where(unit.are_within(F.col("line.window"), F.col("earliest.window")))
         .select("line.place.*")
     )
 

@@ -81,7 +81,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one edit."""
+    """Every document without the lines that repeat an earlier line, exactly or but for one character or word."""
     cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_exact_repeats", "n_near_repeats")
 

@@ -1,6 +1,7 @@
 """Line deduplication against a comparison of every line with all earlier ones."""
 
 import random
+from collections.abc import Sequence
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras, words_of
 
 
-def within(one: str, other: str, edits: int) -> bool:
+def within(one: Sequence[str], other: Sequence[str], edits: int) -> bool:
     while one and other and one[0] == other[0]:
         one, other = one[1:], other[1:]
     if not one or not other or not edits:
@@ -18,6 +19,13 @@ def within(one: str, other: str, edits: int) -> bool:
     return any(within(*rests, edits - 1) for rests in ((one[1:], other), (one, other[1:]), (one[1:], other[1:])))
 
 
+def are_near(one: str, other: str, max_edits: int, min_chars: int) -> bool:
+    if min(len(one), len(other)) >= min_chars and within(one, other, max_edits):
+        return True
+    words = words_of(one), words_of(other)
+    return max_edits > 0 and min(map(len, words)) >= 10 and within(*words, 1)
+
+
 def by_brute_force(texts: list[str | None], max_edits: int, min_chars: int) -> list[tuple]:
     earlier, results = set(), []
     for number, text in enumerate(texts):
@@ -29,7 +37,7 @@ def by_brute_force(texts: list[str | None], max_edits: int, min_chars: int) -> l
                 continue
             if line in earlier:
                 exact += 1
-            elif any(min(len(line), len(other)) >= min_chars and within(line, other, max_edits) for other in earlier):
+            elif any(are_near(line, other, max_edits, min_chars) for other in earlier):
                 near += 1
             else:
                 kept.append(line)
@@ -69,6 +77,24 @@ def test_the_result_equals_brute_force(spark, max_edits, min_chars, lengths):
     assert any(near for *_, near in expected) == bool(max_edits)
 
 
+def test_a_long_line_goes_if_one_word_is_replaced_inserted_or_deleted_anywhere(spark):
+    # The lines and their edits are made up for the test.
+    cases = []
+    for length in (11, 15, 16, 17, 57, 81):
+        for at in range(length + 1):
+            for added, removed in ((["changed"], 1), (["changed"], 0), ([], 1)):
+                words = prose(len(cases), length).split()
+                if at + removed <= length:
+                    cases.append((words, words[:at] + added + words[at + removed :], True))
+    nine, ten, twice, spaced = (prose("bounds " * length, length).split() for length in (9, 10, 30, 12))
+    cases += [(nine, ["changed", *nine[1:]], False), (ten, ["changed", *ten[1:]], True)]
+    cases += [(twice, ["both", "changed", *twice[2:]], False), (spaced, [f"{word}\t" for word in spaced], True)]
+    texts = [" ".join(words) for *pair, _ in cases for words in pair]
+    gone = [goes for *_, is_near in cases for goes in (False, is_near)]
+    expected = [(at, "" if goes else texts[at], 1, 0, int(goes)) for at, goes in enumerate(gone)]
+    assert_same_rows(results(documents(spark, texts)), expected)
+
+
 def test_hot_lines_and_variants_give_the_same_result_without_broadcasts(strained):
     texts = [f"one line that all documents have\nthis is page number {chr(256 + n)} of many" for n in range(90)]
     assert_same_rows(results(documents(strained, texts)), by_brute_force(texts, 1, 20))
