@@ -7,7 +7,7 @@ Where markup declares what is chrome or article, that weighs a line's text befor
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import pairwise
@@ -43,6 +43,7 @@ _CHROME_WORDS = frozenset(
     "related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_BODY_WORDS = frozenset("body content text".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASSES = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,17 +89,19 @@ def main_text(markup: str, sigma: float = 1.0, max_link_share: float = 0.7) -> s
     weights = np.array([_weight(line, has_main) for line in lines])
     dense = upper_cluster(smooth(weights / [max(line.tags, 1) for line in lines], sigma))
 
-    regions = _content_regions(lines, np.where(dense, weights, weights * _SPARSE_WEIGHT))
+    core, regions = _content_regions(lines, np.where(dense, weights, weights * _SPARSE_WEIGHT))
+    continued = _other_parts(core, elements, lines, weights, dense) if regions else set()
     inside = set(regions)
     for element in elements:
         if element.parent in inside and element.doubt is not element:
             inside.add(element)
+    inside.update(line.element for line in continued)
     content = [(line, is_dense) for line, is_dense in zip(lines, dense) if line.text and line.element in inside]
     is_link = [False, *(line.link_share > max_link_share for line, _ in content), False]
     article = [
         line
         for at, (line, is_dense) in enumerate(content, 1)
-        if is_dense or line.element.region in regions
+        if is_dense or line.element.region in regions or line in continued
         if not is_link[at] or (is_dense or line.is_heading) and not (is_link[at - 1] or is_link[at + 1])
     ]
     return " ".join(line.text for line in _with_heading(_trim(article), lines))
@@ -180,6 +183,10 @@ class _Line:
     is_title: bool
     element: _Element
 
+    @property
+    def is_bare_link(self) -> bool:
+        return self.link_share == 1 and not self.is_heading
+
 
 class _LineParser(HTMLParser):
     """Turns parser events into lines. Chrome gives lines too, with its tags and without its text."""
@@ -290,14 +297,14 @@ def _weight(line: _Line, has_main: bool) -> float:
     return len(line.text) * (1 - line.link_share) * (_DOUBTED_WEIGHT if is_doubted else 1)
 
 
-def _content_regions(lines: list[_Line], weights: np.ndarray) -> set[_Element]:
-    """The regions with the most dense text. Where one of fair size follows the title, it alone is the article."""
+def _content_regions(lines: list[_Line], weights: np.ndarray) -> tuple[_Element, set[_Element]]:
+    """The article's core and the regions chosen with it: one of fair size after the title, or else the densest."""
     scores: Counter[_Element] = Counter()
     for line, weight in zip(lines, weights):
         scores[line.element.region] += weight
     best, top = scores.most_common(1)[0]
     if not top:
-        return set()
+        return best, set()
     chosen = {region for region, score in scores.items() if score >= _RIVAL_SHARE * top}
 
     candidates = [line for line in lines if line.text and not line.element.doubt]
@@ -307,7 +314,59 @@ def _content_regions(lines: list[_Line], weights: np.ndarray) -> set[_Element]:
             best, chosen = body, {heading, body}
             if scores[body] >= _RIVAL_SHARE * top:
                 break
-    return chosen | {region for region in scores if _are_sections(region, best)}
+    return best, chosen | {region for region in scores if _are_sections(region, best)}
+
+
+def _other_parts(
+    core: _Element, elements: list[_Element], lines: list[_Line], weights: np.ndarray, dense: np.ndarray
+) -> set[_Line]:
+    """The lines of an article that lie in other containers than its ``core``, from the title on.
+
+    Where markup declares a container to be content, it belongs if it has dense text, or text under a heading.
+    Without such a hint, it must be a sibling that rivals the core in size, or the title and lead just before it.
+    """
+    if core.tag == "article" or core.tag in _PAGE_TAGS:
+        return set()
+    outer = core if core.in_main else core.parent
+    while outer.parent and (outer.parent.in_story or not outer.in_main and outer.line_count == core.line_count):
+        outer = outer.parent
+    branches = {outer: outer} if outer.in_story else {}
+    for element in elements:
+        if element.parent is outer or element.parent in branches:
+            branches[element] = branches.get(element.parent, element)
+    parts: dict[_Element, list[int]] = defaultdict(list)
+    for at, line in enumerate(lines):
+        element = line.element
+        if line.text and element in branches and not element.doubt and element.in_main == core.in_main:
+            parts[element.region if element.region in branches else branches[element]].append(at)
+    own = [at for at, line in enumerate(lines) if line.text and line.element.region is core]
+    rival_size = _RIVAL_SHARE * weights[own].sum()
+
+    def is_declared(part: _Element) -> bool:
+        branch = branches.get(part, part)
+        is_named = not _name_words({"class": branch.names}).isdisjoint(_BODY_WORDS)
+        return outer.in_story or branch.in_story or branch.tag == "section" or is_named
+
+    start = own[0]
+    if not core.holds_title and (is_declared(core) or not lines[start].is_heading):
+        earlier = [places for places in parts.values() if places[0] < start]
+        leading = [at for places in (earlier if outer.in_story else earlier[-1:]) for at in places if at < start]
+        start = max((at for at in leading if lines[at].is_title and not lines[at].link_share), default=start)
+
+    def belongs(part: _Element, places: list[int]) -> bool:
+        first, written = lines[places[0]], [at for at in places if weights[at] and not lines[at].is_heading]
+        if part is outer:
+            return True
+        # Another article, another column, or a comment under the link to its author.
+        if part.tag in ("article", "td") or part.parent is not core.parent and first.is_bare_link:
+            return False
+        if start in places:
+            return True
+        if is_declared(part):
+            return bool(written) and (first.is_heading or dense[written].any())
+        return part.parent is outer and weights[places].sum() >= rival_size
+
+    return {lines[at] for part, places in parts.items() if belongs(part, places) for at in places if at >= start}
 
 
 def _are_adjacent(heading: _Element, body: _Element) -> bool:

@@ -53,6 +53,34 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{LAYOUTS[layout]}") == " ".join(BLOCKS)
 
 
+SPLIT_LAYOUTS = {
+    "sections": "<section>{}</section><section>{}</section>",
+    "intro and body": "<div class=intro>{}</div><div class=body>{}</div>",
+    "wrapped body": "<div class=intro>{}</div><div class=body><div>{}</div></div>",
+    "nameless": "<div>{}</div><div>{}</div>",
+}
+
+
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("paragraphs", [1, 2, 5, 20])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_split_over_sibling_containers_is_whole(layout, paragraphs, around):
+    lead, rest = prose("lead", 50), [prose(n) for n in range(paragraphs)]
+    article = SPLIT_LAYOUTS[layout].format(f"<h1>A title</h1><p>{lead}</p>", "".join(f"<p>{p}</p>" for p in rest))
+    content = around.format(f"{article}<div class=related><p>{NOTICE}<p>{NOTICE}</div><div>{COMMENTS}</div>")
+    page = f"<body><div>{NOTICE}</div><div>{MENU}</div>{content}<footer>{NOTICE}</footer></body>"
+    assert main_text(page) == " ".join(["A title", lead, *rest])
+
+
+def test_sections_of_any_size_follow_the_one_with_the_title_and_a_list_of_links_does_not():
+    page = (
+        "<main><section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>"
+        "<div><h2>{}</h2><p>{}</p></div><section><h2>Last</h2><p>{}</p></section>".format(*BLOCKS)
+        + f"<section><h2>More</h2>{MENU}</section></main>"
+    )
+    assert main_text(page) == " ".join([*BLOCKS[:-1], "Last", BLOCKS[-1]])
+
+
 def test_references_are_decoded_and_inline_tags_split_no_words():
     page = "<p> a&amp;b\n\t&lt;i&gt; caf&eacute; &#x1F680; un<b>believ</b>able <a href=x>link</a>, end<br>next</p>"
     assert main_text(page) == "a&b <i> café \U0001f680 unbelievable link, end next"
