@@ -35,10 +35,13 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{24,}"),
 )
 
-# Hexadecimal, base 32 and both base 64 alphabets. Each bar lies under what nearly all random strings reach.
+# Hexadecimal, digits with letters of one case, and both base 64 alphabets, which have a second window for short keys.
+# Each bar lies under what nearly all random strings reach.
 CHARACTER_CLASSES = (
     CharacterClass("0-9A-Fa-f", window=20, min_bits=3.0),
     CharacterClass("0-9A-Z", window=20, min_bits=3.4),
+    CharacterClass("0-9a-z", window=20, min_bits=3.4),
+    CharacterClass("0-9A-Za-z+/_-", window=20, min_bits=3.6),
     CharacterClass("0-9A-Za-z+/_-", window=24, min_bits=3.9),
 )
 
