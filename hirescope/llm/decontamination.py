@@ -6,9 +6,13 @@ share of one half or less an item that a document quotes in full is always retri
 
 A short quote from a long item stays under that share. So each item has one more entry, whose terms are its *phrases*:
 its runs of as many words as make a quote. One phrase is enough to retrieve it.
+
+An altered quote can miss both, as the changed word may carry much of the score. So each *unit* that is verified, be it
+an item, its question or its answer, has an entry of its n-grams too. A whole document is the query for these, and
+retrieves a unit if the n-grams that they share could cover enough of it. No match is therefore lost in retrieval.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -19,7 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope.llm.batches import binary_array, buffers_of, in_slices, offsets_of, owners_of, run_starts, split_words
+from hirescope.llm.batches import (
+    binary_array,
+    buffers_of,
+    in_slices,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    split_words,
+)
 from hirescope.llm.block_max_wand import BlockMaxIndex
 from hirescope.llm.columns import document_key, indices, named, pack, text_of, unpack
 from hirescope.scale.lookup import lookup_join, selective_join
@@ -53,13 +66,13 @@ def find_contamination(
     """Add the ``matches`` with ``items`` of ``(item_id, question, answer)``, and ``contaminated`` if there are any.
 
     Words are compared without case and punctuation. An item's *overlap* is the share of its words in runs of
-    ``ngram_words`` that the document has too; a shorter item must occur whole. A retrieved item matches if that share
+    ``ngram_words`` that the document has too; a shorter item must occur whole. An item matches if that share
     reaches ``min_overlap``, or ``min_part_overlap`` in a question or an answer of at least ``min_part_words`` words.
     However long an item is, it also matches if the document has ``quote_words`` of its words in a row.
     A match is ``(item_id, bm25, question_overlap, answer_overlap, overlap)``, and matches are sorted. ``bm25`` is the
-    best share that a passage reached in a part, or 0 if only a quote retrieved the item.
+    best share that a passage reached in a part, or 0 if only phrases or n-grams retrieved the item.
 
-    An index of about ``words_per_index`` words, at some 250 bytes each, is broadcast. More items are dealt over
+    An index of about ``words_per_index`` words, a few hundred bytes each, is broadcast. More items are dealt over
     several, each with a scan of its own, and scores stay the same. Null texts, questions and answers are empty, and
     match nothing. Repeated rows all get their result, and repeated items count once. With no items all documents are
     clean, and an empty table stays empty. Texts and items of any length are read whole. Other columns are kept,
@@ -76,10 +89,12 @@ def find_contamination(
     numbers = [T.StructField(name, T.DoubleType()) for name in (*_MEASURES, *_WORD_COUNTS)]
     schema = T.StructType([texts.schema["document"], tokenized.schema["item_id"], *numbers])
     retrieved = [docs.sparkSession.createDataFrame([], schema).limit(0)]
+    units = partial(_units, min_overlap, min_part_overlap, min_part_words)
     for number in range(index_count):
         is_own = F.pmod("item", F.lit(index_count)) == number
         if own_items := tokenized.where(is_own).toArrow():
-            index = _ItemIndex(own_items, postings.where(is_own).toArrow(), quote_words, min_bm25_share)
+            own_postings = postings.where(is_own).toArrow()
+            index = _ItemIndex(own_items, own_postings, units, quote_words, ngram_words, min_bm25_share)
             shared = docs.sparkSession.sparkContext.broadcast(index)
             search = partial(_search, shared, passage_words, min_bm25_share, ngram_words)
             retrieved.append(texts.mapInArrow(search, schema))
@@ -146,10 +161,23 @@ def _postings(tokenized: DataFrame, part_words: int) -> DataFrame:
     return weighted.select("item", "part", "term", impact.alias("impact"))
 
 
+def _units(
+    min_overlap: float, min_part_overlap: float, min_part_words: int, lengths: np.ndarray, asked: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """For each item, and each long question or answer: its item, start, length, and the covered words it needs."""
+    starts, sizes = offsets_of(lengths)[:-1], np.concatenate([lengths, asked, lengths - asked])
+    kinds, items = np.divmod(np.arange(len(sizes)), len(lengths))
+    needed = np.maximum(np.floor(sizes * np.where(kinds == 0, min_overlap, min_part_overlap)), 1)
+    is_verified = (kinds == 0) | (sizes >= min_part_words)
+    return tuple(values[is_verified] for values in (items, np.r_[starts, starts, starts + asked], sizes, needed))
+
+
 class _ItemIndex:
-    """Some items and their inverted index. Words are numbered before phrases, and parts before entries of phrases."""
+    """Some items and their inverted index. Words, phrases and n-grams are numbered in turn, as are their entries."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table, quote_words: int, phrase_impact: float):
+    def __init__(
+        self, items: pa.Table, postings: pa.Table, units: Callable, quote_words: int, ngram_words: int, threshold: float
+    ):
         items, postings = items.sort_by("item"), postings.sort_by([("item", "ascending"), ("part", "ascending")])
         encoded = postings["term"].combine_chunks().dictionary_encode()
         self.terms = encoded.dictionary
@@ -163,15 +191,26 @@ class _ItemIndex:
         posting_items = postings["item"].to_numpy()
         firsts = run_starts(posting_items, postings["part"].to_numpy())
         item_of_part = np.searchsorted(items["item"].to_numpy(), posting_items[firsts])
-        self.part_count, self.item_of_entry = len(firsts), np.append(item_of_part, np.arange(len(items)))
+        item_of_unit, starts, sizes, needed = units(lengths, self._question_words)
+        self.part_count, self.item_of_entry = len(firsts), np.r_[item_of_part, np.arange(len(items)), item_of_unit]
 
         places, hashes = _phrases(self._words, lengths, quote_words)
         self._phrase_hashes, phrases = np.unique(hashes, return_inverse=True)
         phrases, quoted = np.divmod(np.unique(phrases * len(items) + owners_of(lengths)[places]), len(items))
+
+        places, hashes = _phrases(self._words[ranges(starts, sizes)], sizes, ngram_words)
+        self._ngram_hashes, ngrams = np.unique(hashes, return_inverse=True)
+        self._ngram_words, self._first_ngram = ngram_words, len(self.terms) + len(self._phrase_hashes)
+        pairs, repeats = np.unique(ngrams * len(sizes) + owners_of(sizes)[places], return_counts=True)
+        ngrams, holders = np.divmod(pairs, len(sizes))
+        # An n-gram covers at most its own words. Half a word of slack keeps rounding from losing a unit.
+        coverage = threshold * ngram_words * repeats / (needed[holders] - 0.5)
+
+        parts = owners_of(np.diff(firsts, append=len(postings)))
         self.entries = BlockMaxIndex(
-            np.append(encoded.indices.to_numpy(), len(self.terms) + phrases),
-            np.append(owners_of(np.diff(firsts, append=len(postings))), self.part_count + quoted),
-            np.append(postings["impact"].to_numpy(), np.full(len(phrases), phrase_impact)),
+            np.r_[encoded.indices.to_numpy(), len(self.terms) + phrases, self._first_ngram + ngrams],
+            np.r_[parts, self.part_count + quoted, self.part_count + len(items) + holders],
+            np.r_[postings["impact"].to_numpy(), np.full(len(phrases), threshold), coverage],
         )
 
     def query_terms(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,6 +221,13 @@ class _ItemIndex:
         indexed = np.flatnonzero(words >= 0)
         return np.append(indexed, places[is_known]), np.append(words[indexed], len(self.terms) + phrases[is_known])
 
+    def query_ngrams(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``(text, term)`` pairs of the indexed n-grams of texts."""
+        places, hashes = _phrases(words, lengths, self._ngram_words)
+        ngrams = pc.index_in(pa.array(hashes), pa.array(self._ngram_hashes)).fill_null(-1).to_numpy()
+        pairs = np.unique(owners_of(lengths)[places[ngrams >= 0]].astype(np.int64) << 32 | ngrams[ngrams >= 0])
+        return pairs >> 32, self._first_ngram + (pairs & (2**32 - 1))
+
     def overlaps(self, item: int, document: np.ndarray, ngram_words: int) -> tuple[float, ...]:
         """The covered shares of the question, the answer and both, then the numbers that ``_WORD_COUNTS`` names."""
         words, asked = self._words[self._offsets[item] : self._offsets[item + 1]], int(self._question_words[item])
@@ -223,10 +269,12 @@ def _search(
         terms, offsets = pc.index_in(words, index.terms).fill_null(-1).to_numpy(), offsets_of(lengths)
         places, asked = index.query_terms(terms, lengths)
         passages, passage_terms, row_of_passage = _passages(places, asked, lengths, passage_words // 2)
-        hits, entries, scores = index.entries.search(passages, passage_terms, threshold)
+        texts, ngrams = index.query_ngrams(terms, lengths)
+        queries, row_of_query = np.r_[passages, len(row_of_passage) + texts], np.r_[row_of_passage, : len(lengths)]
+        hits, entries, scores = index.entries.search(queries, np.r_[passage_terms, ngrams], threshold)
         if not len(hits):
             continue
-        rows, items = row_of_passage[hits], index.item_of_entry[entries]
+        rows, items = row_of_query[hits], index.item_of_entry[entries]
         scores = np.where(entries < index.part_count, scores, 0.0)
         order = np.lexsort([-scores, items, rows])
         best = order[run_starts(rows[order], items[order])]

@@ -68,6 +68,18 @@ def test_a_short_quote_is_caught_wherever_it_lies_in_item_and_document(spark, qu
     assert_same_rows(found.where("contaminated").select("doc_id"), [(at,) for at in starts])
 
 
+def test_an_altered_quote_is_caught_although_the_changed_words_carry_the_score(spark):
+    # The items are made up for the test: they share all their words but the one in the middle of each side.
+    def side(kind: str, middle: str) -> str:
+        return " ".join(middle if at == 6 else f"{kind}{at}" for at in range(13))
+
+    items = frame(spark, ITEM_COLUMNS, [(n, side("ask", f"topic{n}"), side("say", f"fact{n}")) for n in range(20)])
+    scattered = [planted(" ".join(f"{kind}{at}" for at in range(7, 12))) for kind in ("ask", "say")]
+    leaks = [side("ask", "other"), side("say", "other"), " ".join([*scattered, "say0 say1 say2 say3"])]
+    found = find_contamination(documents(spark, [*map(planted, leaks), " ".join(scattered)]), items)
+    assert_same_rows(found.selectExpr("doc_id", "size(matches)"), [(0, 20), (1, 20), (2, 20), (3, 0)])
+
+
 def test_an_item_longer_than_an_index_leaves_other_indexes_empty(spark):
     items = frame(spark, ITEM_COLUMNS, ITEMS[30:31])
     found = find_contamination(documents(spark, [ITEMS[30][1]]), items, words_per_index=200)
