@@ -114,11 +114,12 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, folder, broadcast_byte
         (23, f"{clean[1][1]}x\n{prose(23, 200, 'de')}", None),
         (24, clean[2][1].replace(" ", "  "), "fr"),
         (25, f"{prose(25)} {ITEM}", "en"),
+        (27, clean[5][1].replace(" ", "\n", 2), "fr"),
         (None, prose(26), "en"),
         clean[3],
     ]
     rows = with_extras(documents(spark, clean + odd), "score", "row", "matches", "n_lines", "ids")
-    gone = dict(zip(dict(corpus_pipeline.STAGES), [[20, 21], [22], [3, 24], [25]]))
+    gone = dict(zip(dict(corpus_pipeline.STAGES), [[20, 21], [22, 24], [3, 27], [25]]))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, rows, folder))
         before, after = (Counter(side.toArrow()["doc_id"].to_pylist()) for side in (rows, kept))
