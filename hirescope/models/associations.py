@@ -1,5 +1,6 @@
 """Association rules between skills, used to complete skill lists and to advise profiles."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from hirescope.session import checkpoint, useful_partitions
 
 # A pair's count is lowered by this many standard errors, so that a few chance meetings make no rule.
 _CAUTION = 1.5
+# A task holds the scores of all its rows' candidates in memory, so it gets about this many gains to add up.
+_GAINS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -54,15 +57,7 @@ class SkillRules:
         A skill scores its share plus the gains from everything known. ``suggested`` lists the best as
         ``(negated_score, skill)``; ``popular`` lists the commonest unknown skills likewise, as a baseline.
         """
-        is_new = ~F.array_contains("known", F.col("candidate"))
-        # Partitioning by row first keeps the many candidates of each row out of the shuffle. The number is given
-        # because Spark would size the partitions by the few bytes that go in.
-        mentions = rows.repartition(useful_partitions(rows), key).withColumn("skill", F.explode_outer("known"))
-        scores = (
-            lookup_join(mentions, self.rules, ["skill"], "left")
-            .groupBy(key, F.when(is_new, F.col("candidate")).alias("candidate"))
-            .agg((F.max("share") + F.sum("gain")).alias("score"))
-        )
+        scores = self._gains(rows, key).groupBy(key, "candidate").agg((F.max("share") + F.sum("gain")).alias("score"))
         entry = F.when(F.col("candidate").isNotNull(), _ranked("score", "candidate"))
         by_rule = scores.groupBy(key).agg(F.slice(F.sort_array(F.collect_list(entry)), 1, length).alias("by_rule"))
 
@@ -80,6 +75,27 @@ class SkillRules:
             .drop("head", "by_rule")
         )
 
+    def _gains(self, rows: DataFrame, key: str) -> DataFrame:
+        """``(key, candidate, share, gain)`` for each rule of each known skill, partitioned by ``key``.
+
+        The candidate is null where it is known already or no rule applies.
+        """
+        skill = F.explode_outer("known").alias("skill")
+        candidate = F.when(~F.array_contains("known", F.col("candidate")), F.col("candidate")).alias("candidate")
+
+        def apply_rules(asking: DataFrame) -> DataFrame:
+            matched = lookup_join(asking.select(key, "known", skill), self.rules, ["skill"], "left")
+            return matched.select(key, candidate, "share", "gain")
+
+        # The gains are counted first, because Spark would size the partitions by the few bytes that go in.
+        mentions = lookup_join(rows.select(skill).groupBy("skill").count(), self.rules, ["skill"], "left")
+        gains = mentions.agg(F.sum("count")).first()[0] or 0
+        partitions = max(useful_partitions(rows), math.ceil(gains / _GAINS_PER_TASK))
+        if self.rules.fits_broadcast:
+            # A broadcast join keeps the partitions, so the many candidates of each row stay out of the shuffle.
+            return apply_rules(rows.repartition(partitions, key))
+        return apply_rules(rows).repartition(partitions, key)
+
 
 def _ranked(score: str, skill: str) -> Column:
     """A struct that sorts by score descending, then by skill."""

@@ -5,6 +5,7 @@ from datetime import date
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope import schemas
 from hirescope.models import associations, forecast, salary, segments, seniority
@@ -13,6 +14,7 @@ from hirescope.operators import profiles, skill_fit, skill_sets
 from hirescope.plans.scoring import publish_predictions
 from tests import brute_force
 from tests.comparing import assert_same_rows, dicts, shuffled_rows, tuples
+from tests.conftest import LARGE_DATA_SETTINGS, session_with
 from tests.rows import at, frame, silver
 
 EARLY, LATE = at("2026-02-28T23:59:59"), at("2026-03-01")
@@ -106,6 +108,20 @@ def test_completion_suggests_only_what_it_was_trained_on(spark):
     assert_same_rows(associations.complete_skills(silver(spark, ["a,b,c"])).select("suggestions", "hit"), [([], False)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"], ids=["broadcast rules", "shuffled rules"])
+def test_rows_with_many_rules_are_scored_in_more_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(associations, "_GAINS_PER_TASK", 9000, raising=False)
+    session = session_with(spark, {**LARGE_DATA_SETTINGS, "spark.hirescope.broadcastBytes": broadcast_bytes})
+    *known, missing = stack = [f"s{n}" for n in range(16)]
+    rules = associations.SkillRules.fit(silver(session, [",".join(stack)] * 30 + ["other"] * 70))
+    total = 200 * spark.sparkContext.defaultParallelism
+    advised = rules.suggest(session.range(total, numPartitions=1).withColumn("known", F.lit(known)), "id", 1)
+    tasks = advised.groupBy(F.spark_partition_id(), "suggested.skill").count().collect()
+    assert sum(rows for _, suggested, rows in tasks if suggested == [missing]) == total
+    # Each row has 15 times 15 gains, so a task should get about 40 rows.
+    assert max(rows for *_, rows in tasks) < 80
+
+
 def test_rivals_are_substitutes_and_companions_are_not(spark):
     substitutes = find_substitutes(silver(spark, MARKET))
     assert_same_rows(substitutes.select("skill", "substitute", "score"), [("aws", "gcp", 1.0), ("gcp", "aws", 1.0)])
