@@ -3,10 +3,14 @@
 Similar sets have similar sizes, so a set first loses the items that no set of about its size shares. Sets that are
 then alike are handled once, with their items ordered rarest first. Two sets can be similar enough only if they
 share an item near the front of both (prefix filtering; Bayardo, Ma and Srikant, 2007), so a set joins one
-*bucket* for each such item, taking along the items after it. A bucket that fits a task is scored there with one
-matrix product, and only each set's best partners leave the task. A crowded bucket is split again by the next
-shared item, and so on. Its members are also offered its smallest sets, which are at least as similar as any
-partner that shares nothing further. So sets of bounded length cost a bounded amount each.
+*bucket* for each such item, taking along the items after it. A small bucket is scored with one matrix product.
+A larger one is split again by the next shared item, and so on. Its members are also offered its smallest sets,
+which are at least as similar as any partner that shares nothing further. So sets of bounded length cost a bounded
+amount each.
+
+Every split multiplies a set's copies, and more sets need more splits. So Spark splits only *crowded* buckets, whose
+sets are too many or too long for one task. The others are split inside their task, without a further shuffle, and
+only each set's best partners leave the task.
 
 A bucket ignores the items that its members passed over, so it may underrate a pair. The result is still exact:
 the bucket of a pair's first shared items rates it truly, and offers it or else enough partners that are no worse.
@@ -15,20 +19,25 @@ the bucket of a pair's first shared items rates it truly, and offers it or else
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.ranking import top_per_group
 from hirescope.session import checkpoint, useful_partitions
 
-_SETS_PER_TASK = 2048
+# The largest bucket that a task splits by itself.
+_SETS_PER_TASK = 2**20
+_SETS_PER_PRODUCT = 2048
 _COLUMNS_PER_PRODUCT = 4096
+# Pairing this many sets with their whole bucket is cheaper than splitting it.
+_FEW_SETS = 256
+_SETS_PER_PARTITION = 50_000
 # Keeps a bound such as 0.7 * 10 from landing on the wrong side of a whole number.
 _SLACK = 1e-4
 
@@ -44,11 +53,11 @@ def nearest_neighbours(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    members = checkpoint(members.distinct())
-    sizes = members.groupBy("id").agg(F.count("*").cast("int").alias("size"))
+    held = checkpoint(members.where("id IS NOT NULL").groupBy("id").agg(F.collect_set("item").alias("items")))
     # The sizes of two similar sets lie in the same class or in adjacent ones.
     size_class = F.floor(F.log("size") / (_SLACK - math.log(threshold)))
-    sized = lookup_join(members, sizes.withColumn("size_class", size_class), ["id"], null_safe=False)
+    sized = held.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    sized = sized.withColumn("size_class", size_class)
     coded = lookup_join(sized, _shared_item_codes(sized), ["item", "size_class"], null_safe=False)
     arrays = checkpoint(coded.groupBy("id", "size").agg(F.sort_array(F.collect_list("code")).alias("items")))
     return _array_neighbours(arrays, count, threshold, sets_per_task)
@@ -58,6 +67,10 @@ def _numbered(name: str) -> Column:
     return F.monotonically_increasing_id().alias(name)
 
 
+def _each_id() -> Column:
+    return F.explode("ids").alias("target")
+
+
 def _shared_item_codes(sized: DataFrame) -> DataFrame:
     """``(item, size_class, code)`` where the item has two holders of about that size. Rarer items get lower codes."""
     by_class = sized.groupBy("item", "size_class").count()
@@ -76,13 +89,12 @@ def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_ta
     sets = Lookup.of(standing.agg(F.sort_array(F.collect_list("id")).alias("ids")).select("*", _numbered("set")))
 
     with_twin = F.size("items") / (2 * F.col("size") - F.size("items"))
-    twins = sets.frame.where(F.size("ids") > 1).select("set", "ids", with_twin.alias("similarity"))
+    twins = sets.frame.where(F.size("ids") > 1).select("set", _each_id(), with_twin.alias("similarity"))
     targets = (
         _similar_sets(sets, count, threshold, sets_per_task)
         .unionByName(twins)
         .where(F.col("similarity") >= threshold)
-        .withColumn("target", F.explode("ids"))
-        .repartition("set")
+        .repartition(_partitions(sets), "set")
         .groupBy("set", "target")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -98,7 +110,7 @@ def _array_neighbours(rows: DataFrame, count: int, threshold: float, sets_per_ta
 
 
 def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int) -> DataFrame:
-    """``(set, ids, similarity)``: for each set, the ids of other sets, among them its ``count`` most similar."""
+    """``(set, target, similarity)``: for each set, ids of other sets, among them its ``count`` most similar."""
     crowded = sets.frame.select(
         "set",
         "ids",
@@ -111,9 +123,7 @@ def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int
     tiles, offers = [], []
     while True:
         parts = _split(crowded)
-        measures = F.count("*").alias("part"), F.avg(F.size("rest")).alias("items_left")
-        sized = parts.groupBy("parent", "crowd", "bucket").agg(*measures)
-        crowded_parts = Lookup.of(sized.where(F.col("part") > sets_per_task))
+        crowded_parts = Lookup.of(_crowded_parts(parts, sets_per_task))
         if not crowded_parts.row_count:
             tiles.append(_whole_tiles(parts))
             break
@@ -121,7 +131,7 @@ def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int
         futile = Lookup.of(_futile_splits(crowded_parts.frame))
         if futile.row_count:
             unsplit = lookup_join(crowded, futile.renamed(parent="bucket"), ["bucket"], "left_semi")
-            tiles.append(_block_tiles(unsplit, sets_per_task))
+            tiles.append(_block_tiles(unsplit, min(sets_per_task, _SETS_PER_PRODUCT)))
             parts = lookup_join(parts, futile, ["parent"], "left_anti")
 
         new_crowds = crowded_parts.select("bucket", "part").renamed(part="crowd")
@@ -130,19 +140,24 @@ def _similar_sets(sets: Lookup, count: int, threshold: float, sets_per_task: int
         tiles.append(_whole_tiles(parts.where(F.col("crowd").isNull())))
         offers.append(_smallest_sets(crowded, count, threshold))
 
-    # Tiles are small to shuffle and costly to score; a fixed number of partitions keeps them from being merged.
-    dealt = reduce(DataFrame.unionByName, tiles).repartition(_partitions(sets.frame), "bucket", "tile")
-    # A fixed order of the members makes a retried task break ties in the same way.
-    members = F.sort_array(F.collect_list(F.struct("ids", "set", "size", "rest"))).alias("members")
-    shared = dealt.groupBy("bucket", "tile").agg(members).where(F.size("members") > 1)
-    scored = shared.select(F.size("bucket").alias("depth"), "members").mapInArrow(
-        _tile_scorer(count, threshold), "set long, ids array<string>, similarity double"
+    name = F.concat_ws(",", F.array_append("bucket", F.col("tile")).cast("array<string>"))
+    named = reduce(DataFrame.unionByName, tiles).withColumns({"tile": name, "depth": F.size("bucket")}).drop("bucket")
+    # Members come in the order of their ids, so that every task breaks ties in the same way.
+    tile = Window.partitionBy("tile").orderBy("ids").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scored = (
+        named.repartition(_partitions(sets), "tile")
+        .withColumn("members", F.count("*").over(tile))
+        .where("members > 1")
+        .sortWithinPartitions("tile", "ids")
+        .mapInArrow(_tile_scorer(count, threshold), "set long, target string, similarity double")
     )
     return reduce(DataFrame.unionByName, offers, scored)
 
 
-def _partitions(sets: DataFrame) -> int:
-    return max(useful_partitions(sets), int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _partitions(sets: Lookup) -> int:
+    """Tiles and partners are small to shuffle and costly to work on, so their partitions follow the number of sets."""
+    configured = int(sets.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(useful_partitions(sets.frame), configured, math.ceil(sets.row_count / _SETS_PER_PARTITION))
 
 
 def _split(members: DataFrame) -> DataFrame:
@@ -157,6 +172,19 @@ def _split(members: DataFrame) -> DataFrame:
     return members.select("*", choices).withColumns(moved).drop("skipped", "item")
 
 
+def _crowded_parts(parts: DataFrame, sets_per_task: int) -> DataFrame:
+    """The buckets with more sets than a task takes, or with so many long ones that pairing them would hold it up."""
+    sized = parts.groupBy("parent", "crowd", "bucket").agg(
+        F.count("*").alias("part"),
+        F.avg(F.size("rest")).alias("items_left"),
+        F.count_if(F.size("rest") > math.log2(sets_per_task)).alias("long_sets"),
+    )
+    part = F.col("part")
+    mostly_long = (part > _SETS_PER_PRODUCT) & (F.col("items_left") > F.log2(part))
+    many_long = F.pow("long_sets", 2) > part * _SETS_PER_PRODUCT
+    return sized.where((part > sets_per_task) | mostly_long | many_long)
+
+
 def _futile_splits(crowded_parts: DataFrame) -> DataFrame:
     """The buckets of long sets that are all much alike, which would split into ever more parts, each hardly smaller."""
     no_saving = F.sum(F.pow(F.col("part") / F.col("crowd"), 2)) >= 1
@@ -184,49 +212,136 @@ def _smallest_sets(members: DataFrame, count: int, threshold: float) -> DataFram
     smallest = top_per_group(short, ["bucket"], ["size", "ids"], count + 1)
     offered = smallest.select("bucket", F.col("set").alias("other"), F.col("size").alias("other_size"), "ids")
     pairs = lookup_join(short.drop("ids"), offered, ["bucket"], null_safe=False).where("set <> other")
-    return pairs.select("set", "ids", (common / (F.col("size") + F.col("other_size") - common)).alias("similarity"))
+    similarity = common / (F.col("size") + F.col("other_size") - common)
+    return pairs.select("set", _each_id(), similarity.alias("similarity"))
 
 
 def _tile_scorer(count: int, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function that gives each set of each tile its ``count`` best partners within the tile."""
-    share_needed = threshold / (1 + threshold) - _SLACK
-
-    def shared_items(owners: np.ndarray, items: np.ndarray, set_count: int) -> np.ndarray:
-        # Only items that occur twice get a column, and the columns are taken a block at a time.
-        _, codes, copies = np.unique(items, return_inverse=True, return_counts=True)
-        repeated = copies > 1
-        owners, columns = owners[repeated[codes]], (repeated.cumsum() - 1)[codes[repeated[codes]]]
-        shared, width = np.zeros((set_count, set_count), np.float32), int(repeated.sum())
-        for start in range(0, width, _COLUMNS_PER_PRODUCT):
-            holds = np.zeros((set_count, min(_COLUMNS_PER_PRODUCT, width - start)), np.float32)
-            inside = columns // _COLUMNS_PER_PRODUCT == start // _COLUMNS_PER_PRODUCT
-            holds[owners[inside], columns[inside] - start] = 1
-            shared += holds @ holds.T.copy()
-        return shared
-
-    def best_pairs(further: np.ndarray, sizes: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        np.fill_diagonal(further, -np.inf)
-        needed = (share_needed * sizes - depth / 2).astype(np.float32)
-        source, target = np.divmod(np.flatnonzero(further >= needed[:, None] + needed), len(sizes))
-        common = further[source, target].astype(np.float64) + depth
-        similarity = common / (sizes[source] + sizes[target] - common)
-        by_merit = np.argsort(source - similarity / 2, kind="stable")
-        best = by_merit[np.arange(len(source)) - np.searchsorted(source, source) < count]
-        return source[best], target[best], similarity[best]
+
+    def spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners = np.repeat(np.arange(len(starts)), lengths)
+        return owners, np.arange(len(owners)) + (starts + lengths - lengths.cumsum())[owners]
+
+    def blocks(places: np.ndarray) -> list[np.ndarray]:
+        return [places[start : start + _SETS_PER_PRODUCT] for start in range(0, len(places), _SETS_PER_PRODUCT)]
+
+    class Tile:
+        """The best partners found so far. A bucket within it is ``(sets, where their further items start, depth)``."""
+
+        def __init__(self, sizes: pa.Array, rests: pa.Array):
+            lengths = pc.list_value_length(rests).to_numpy()
+            self.sizes, self.items, self.ends = sizes.to_numpy() * 1.0, rests.flatten().to_numpy(), lengths.cumsum()
+            self.partners, self.similarity = np.zeros((len(sizes), count), np.int32), np.zeros((len(sizes), count))
+            self.starts = self.ends - lengths
+
+        def search(self, depth: int) -> None:
+            waiting = [(np.arange(len(self.sizes)), self.starts, depth)]
+            while waiting:
+                waiting += reversed(self.split(waiting.pop()))
+
+        def bar(self, sets: np.ndarray) -> np.ndarray:
+            """The similarity that a new partner must reach."""
+            return np.maximum(self.similarity[sets, -1], threshold)
+
+        def split(self, bucket: tuple) -> list[tuple]:
+            """Score what is cheap to score of the bucket, and return the sub-buckets that remain."""
+            sets, starts, depth = bucket
+            sizes, ends = self.sizes[sets], self.ends[sets]
+            left, needed = ends - starts, self.bar(sets) * sizes - _SLACK
+            # A set that has passed over too many items to better its partners serves only as a partner of others.
+            seekers = np.flatnonzero(depth + left >= needed)
+            if len(seekers) <= _FEW_SETS:
+                self.compare(bucket, seekers, np.arange(len(sets)))
+                return []
+
+            may_skip = depth + left - np.ceil(threshold * sizes - _SLACK).astype(np.int64)
+            owners, at = spans(starts, np.minimum(may_skip + 1, left))
+            by_item = np.argsort(self.items[at], kind="stable")
+            owners, at = owners[by_item], at[by_item]
+            firsts = np.flatnonzero(np.diff(self.items[at], prepend=-1))
+            parts = np.diff(firsts, append=len(at))
+            if np.square(parts / len(sets)).sum() >= 1 and left.mean() > math.log2(len(sets)):
+                self.compare(bucket, seekers, np.arange(len(sets)))
+                return []
+
+            smallest = np.sort(np.argsort(sizes, kind="stable")[: count + 1])
+            self.compare(bucket, np.flatnonzero(depth >= needed), smallest)
+            # Several tiny sub-buckets share one product.
+            seeking, large = depth + ends[owners] - at >= needed[owners], parts > _FEW_SETS // 2
+            tiny = np.flatnonzero(~large & (parts > 1))
+            for pack in np.split(tiny, np.flatnonzero(np.diff(parts[tiny].cumsum() // _FEW_SETS)) + 1):
+                _, inside = spans(firsts[pack], parts[pack])
+                self.compare(bucket, np.unique(owners[inside[seeking[inside]]]), np.unique(owners[inside]))
+            remaining = map(slice, firsts[large], (firsts + parts)[large])
+            return [(sets[owners[part]], at[part] + 1, depth + 1) for part in remaining]
+
+        def compare(self, bucket: tuple, seekers: np.ndarray, others: np.ndarray) -> None:
+            """Offer ``others`` to ``seekers``; both are ascending places in the bucket."""
+            sets, _, depth = bucket
+            for rows, columns in product(blocks(seekers), blocks(others)):
+                sources, targets = sets[rows], sets[columns]
+                common = self.shared_items(bucket, rows, columns) + depth
+                common[np.intersect1d(rows, columns, assume_unique=True, return_indices=True)[1:]] = 0
+                either = np.add.outer(self.sizes[sources], self.sizes[targets])
+                either -= common
+                self.keep_best(sources, targets, np.divide(common, either, out=either))
+
+        def shared_items(self, bucket: tuple, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            sets, starts, _ = bucket
+            both, places = np.unique(np.concatenate([rows, columns]), return_inverse=True)
+            owners, at = spans(starts[both], self.ends[sets[both]] - starts[both])
+            # Only items that occur twice get a slot, and the slots are taken a block at a time.
+            _, codes, copies = np.unique(self.items[at], return_inverse=True, return_counts=True)
+            repeated = copies > 1
+            owners, slots = owners[repeated[codes]], (repeated.cumsum() - 1)[codes[repeated[codes]]]
+            shared, width = np.zeros((len(rows), len(columns)), np.float32), int(repeated.sum())
+            for start in range(0, width, _COLUMNS_PER_PRODUCT):
+                holds = np.zeros((len(both), min(_COLUMNS_PER_PRODUCT, width - start)), np.float32)
+                inside = slots // _COLUMNS_PER_PRODUCT == start // _COLUMNS_PER_PRODUCT
+                holds[owners[inside], slots[inside] - start] = 1
+                shared += holds[places[: len(rows)]] @ holds[places[len(rows) :]].T
+            return shared
+
+        def keep_best(self, sources: np.ndarray, targets: np.ndarray, rated: np.ndarray) -> None:
+            gaining = rated.max(axis=1) >= self.bar(sources)
+            sources, rated = sources[gaining], rated[gaining]
+            rows = np.arange(len(sources))[:, None]
+            partners, similarity = [self.partners[sources]], [self.similarity[sources]]
+            for _ in range(min(count, len(targets))):
+                best = rated.argmax(axis=1, keepdims=True)
+                partners.append(targets[best])
+                similarity.append(rated[rows, best])
+                rated[rows, best] = 0
+            partners, similarity = np.hstack(partners), np.hstack(similarity)
+            # A partner that is found again keeps only its best rating.
+            by_partner = np.lexsort((-similarity, partners))
+            partners, similarity = partners[rows, by_partner], similarity[rows, by_partner]
+            similarity[:, 1:][partners[:, 1:] == partners[:, :-1]] = 0
+            best = np.argsort(-similarity, kind="stable")[:, :count]
+            self.partners[sources], self.similarity[sources] = partners[rows, best], similarity[rows, best]
+
+    def best_ids(members: pa.RecordBatch, sets: np.ndarray, partners: np.ndarray, rated: np.ndarray) -> pa.RecordBatch:
+        found = np.nonzero(rated >= threshold)
+        ids = members["ids"].take(partners[found])
+        pair = pc.list_parent_indices(ids).to_numpy()
+        source = sets[found[0][pair]]
+        offers = pa.record_batch([source, ids.flatten(), rated[found][pair]], ["set", "target", "similarity"])
+        by_merit = offers.sort_by([("set", "ascending"), ("similarity", "descending"), ("target", "ascending")])
+        best = by_merit.filter(np.arange(len(source)) - np.searchsorted(source, source) < count)
+        return pa.record_batch([members["set"].take(best["set"]), *best.columns[1:]], best.schema.names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ids, sets, sizes, rests = batch["members"].flatten().flatten()
-            sizes, items = sizes.to_numpy(), rests.flatten().to_numpy()
-            owners = np.repeat(np.arange(len(rests)), pc.list_value_length(rests))
-            bounds = np.append(0, np.cumsum(pc.list_value_length(batch["members"])))
-            found = []
-            tiles = zip(batch["depth"].to_pylist(), pairwise(bounds), pairwise(np.searchsorted(owners, bounds)))
-            for depth, (first, last), (begin, end) in tiles:
-                further = shared_items(owners[begin:end] - first, items[begin:end], last - first)
-                source, target, similarity = best_pairs(further, sizes[first:last], depth)
-                found.append((source + first, target + first, similarity))
-            source, target, similarity = map(np.concatenate, zip(*found))
-            yield pa.record_batch([sets.take(source), ids.take(target), similarity], ["set", "ids", "similarity"])
+        pieces = (
+            batch[first:last]
+            for batch in filter(len, batches)
+            for first, last in pairwise([0, *pc.run_end_encode(batch["tile"]).run_ends.to_pylist()])
+        )
+        for _, run in groupby(pieces, lambda piece: piece["tile"][0].as_py()):
+            (members,) = pa.Table.from_batches(run).combine_chunks().to_batches()
+            tile = Tile(members["size"], members["rest"])
+            tile.search(members["depth"][0].as_py())
+            for sets in blocks(np.arange(len(members))):
+                yield best_ids(members, sets, tile.partners[sets], tile.similarity[sets])
 
     return score

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hirescope.scale import graphs, pairs, sequences
+from hirescope.scale import graphs, pairs, sequences, similarity
 from hirescope.scale.lookup import Lookup, lookup_join, selective_join
 from hirescope.scale.ranking import newest_per_key
 from hirescope.scale.similarity import nearest_neighbours
@@ -143,3 +143,40 @@ def test_long_sets_of_rare_items_beside_one_popular_item_are_not_all_paired(spar
     members = spark.range(2000).selectExpr("string(id) AS id", f"{items} AS item")
     giant = spark.range(100_000).selectExpr("'giant' AS id", "string(id - 1) AS item")
     assert_same_rows(nearest_neighbours(members.union(giant), 5, 0.5), [("0", 1, "1999", 1.0), ("1999", 1, "0", 1.0)])
+
+
+def test_a_dense_market_is_shuffled_once_per_leading_item(spark):
+    chance, total = random.Random(3), 12_000
+    held = [(n, [str(n)], 8, sorted(chance.sample(range(22), 8))) for n in range(total)]
+    sets = Lookup.of(frame(spark, "set long, ids array<string>, size int, items array<long>", held))
+    offers = similarity._similar_sets(sets, 3, 0.5, similarity._SETS_PER_TASK)
+    # A set goes to five buckets and gets at most three partners back from each.
+    assert 3 * total <= len(offers.collect()) <= 15 * total and shuffled_rows(offers) == 5 * total
+
+
+@pytest.mark.parametrize(
+    "vocabulary, lengths, threshold",
+    [(10, (1, 6), 0.5), (30, (20, 26), 0.7), (60, (1, 9), 0.3), (8, (1, 8), 1.0)],
+    ids=["short sets", "long sets that are all alike", "rare items", "equal sets only"],
+)
+def test_buckets_split_inside_a_task_give_the_best_ids(spark, monkeypatch, vocabulary, lengths, threshold):
+    monkeypatch.setattr(similarity, "_FEW_SETS", 8)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    chance, items = random.Random(4), [f"i{n}" for n in range(vocabulary)]
+    sets = {f"set{n}": set(chance.sample(items, chance.randint(*lengths))) for n in range(600)}
+    members = frame(session, "id string, item string", [(name, item) for name, held in sets.items() for item in held])
+    expected = []
+    for name, held in sets.items():
+        rated = sorted((-len(held & sets[other]) / len(held | sets[other]), other) for other in sets if other != name)
+        best = [(other, -negated) for negated, other in rated[:3] if -negated >= threshold]
+        expected += [(name, rank, *partner) for rank, partner in enumerate(best, 1)]
+    assert_same_rows(nearest_neighbours(members, 3, threshold), expected)
+
+
+def test_many_long_sets_are_not_left_to_one_task(spark):
+    groups = [("short", 30_000, 4), ("long", 3000, 15), ("few long", 100, 40), ("few long", 30_000, 4)]
+    groups += [("many long", 10_000, 30), ("many long", 30_000, 2)]
+    parts = frame(spark, "bucket string, sets int, items int", groups).selectExpr(
+        "'' AS parent", "0 AS crowd", "bucket", "sequence(1, items) AS rest", "explode(sequence(1, sets))"
+    )
+    assert_same_rows(similarity._crowded_parts(parts, 100_000).select("bucket"), [("long",), ("many long",)])
