profile_top_jobs: find a job's rarest skill within its row

Symptom: Ranking jobs for profiles spilled to disk once the postings ran into millions.
Evidence: To find each skill list's rarest skill, tasks made a row per skill, each with a copy of the whole list, and sorted them back together. That stage wrote 77 of the 222 MB shuffled, and was the only one to spill on larger data.
Fix: A list is ordered within its row, by a bounded list of the skills that most profiles know. The order only decides which skill is looked up, so results are unchanged. profile_next_skills shares the step.
Effect: at 1 GB of input CPU 559 -> 404 s, shuffle 2.20 -> 1.46 GB, spill 0.80 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1496 -> 1248 s, shuffle 12.55 -> 8.37 GB, spill 3.90 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 573 -> 452 s, shuffle 2.20 -> 1.46 GB, spill 0.80 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,11 +7,15 @@ may lack at most m of a posting's skills, it must know one of any m + 1 of them,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import listed_skills, skills
+from hirescope.functions.skills import listed_skills, skills, text_array
 from hirescope.scale.lookup import Lookup, lookup_join
 from hirescope.scale.ranking import newest_per_key, top_per_group
 from hirescope.session import checkpoint
 
+# Any skill beyond this many has under a hundredth of a percent of the index, and counts as rare.
+# That decides only which skills are looked up, never the result.
+_MOST_RANKED_SKILLS = 10_000
+
 
 def index_profiles(profiles: DataFrame) -> Lookup:
     """``(profile_id, known, skill)``: a row for each skill that a profile knows, carrying all that it knows."""
@@ -92,15 +96,29 @@ def _lone_skills(profiles: DataFrame, demand: DataFrame, length: int) -> DataFra
 
 def _lacking_at_most(allowed: int, skill_sets: DataFrame, index: Lookup) -> DataFrame:
     """Each distinct skill set with the profiles that know part of it and are ``lacking`` at most ``allowed``."""
-    holders = index.frame.groupBy("skill").agg(F.count("*").alias("holders"))
-    mentions = lookup_join(skill_sets.withColumn("skill", F.explode("skills")), holders, ["skill"], "left")
     # Probing with the skills that the fewest profiles know finds the same pairs among far fewer candidates.
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "skill")))["skill"]
-    probed = mentions.groupBy(*skill_sets.columns).agg(F.slice(rarest_first, 1, allowed + 1).alias("rarest"))
-    compared = overlaps(probed, index, F.col("rarest")).withColumn("lacking", F.array_except("skills", "known"))
+    rarest = F.slice(_rarest_first(index), 1, allowed + 1)
+    compared = overlaps(skill_sets, index, rarest).withColumn("lacking", F.array_except("skills", "known"))
     return compared.where(F.size("lacking") <= allowed)
 
 
+def _rarest_first(index: Lookup) -> Column:
+    """A row's ``skills`` in order of how many profiles know them, to within a factor of two.
+
+    They are sorted within the row. Joining them to their counts would make each task regroup all its rows' skills.
+    """
+    holders = index.frame.groupBy("skill").agg(F.count("*").alias("holders"))
+    common = holders.orderBy(F.desc("holders"), "skill").limit(_MOST_RANKED_SKILLS)
+    tiers = common.groupBy(F.floor(F.log2("holders"))).agg(F.collect_list("skill")).collect()
+
+    def with_tier(skill: Column) -> Column:
+        found = (F.when(skill.isin(names), tier) for tier, names in sorted(tiers, reverse=True))
+        return F.struct(F.coalesce(*found, F.lit(-1)).alias("tier"), skill.alias("skill"))
+
+    # Spark would compute a nullable result twice, the first time only to check it for null.
+    return F.coalesce(F.sort_array(F.transform("skills", with_tier))["skill"], text_array([]))
+
+
 def _in_lanes(jobs: DataFrame) -> DataFrame:
     """Add a ``lane`` to distinct ``(job_id, skills)`` rows, so that no lane holds a job twice. Most get lane 0."""
     ends = jobs.groupBy("job_id").agg(F.min("skills").alias("least"), F.max("skills").alias("greatest"))

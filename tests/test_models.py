@@ -158,6 +158,25 @@ def test_a_job_is_ranked_by_its_best_row(spark):
     assert_same_rows(profiles.top_jobs(people, silver(spark, rows), length=2), expected)
 
 
+@pytest.mark.parametrize("ranked_skills", [1, 100])
+def test_profiles_match_odd_rows_however_few_skills_are_ranked(spark, monkeypatch, ranked_skills):
+    monkeypatch.setattr(profiles, "_MOST_RANKED_SKILLS", ranked_skills, raising=False)
+    jobs = [("x", "a, b,a"), ("x", "a, b,a"), ("x", "c"), (None, "a"), ("", "b,z"), ("y", ""), ("w", None), ("v", "A")]
+    postings = silver(spark, [{"job_id": key, "technologies": listed} for key, listed in jobs])
+    people = frame(spark, schemas.SKILL_PROFILE, [(1, ["a", " b ", "c", None]), (2, ["b", "b", ""]), (3, None)])
+    expected = [(1, 1, "x", 2, 1.0), (1, 2, "", 1, 0.5), (2, 1, "", 1, 0.5), (2, 2, "x", 1, 0.5)]
+    assert_same_rows(profiles.top_jobs(people, postings, length=2), expected)
+    assert_same_rows(profiles.top_jobs(people, postings, length=1), expected[::2])
+    assert_same_rows(profiles.next_skills(people.where("profile_id = 2"), postings, length=1), [(2, 1, "a", 3, 3)])
+
+
+def test_the_skills_that_the_fewest_profiles_know_are_looked_up_first(spark):
+    people = frame(spark, schemas.SKILL_PROFILE, enumerate([["a", "b", "c"], ["a", "b"], ["a"], ["a"]]))
+    asked = frame(spark, "skills array<string>", [(["a", "b", "c", "unknown"],)])
+    ordered = asked.select(profiles._rarest_first(profiles.index_profiles(people)))
+    assert_same_rows(ordered, [(["unknown", "c", "b", "a"],)])
+
+
 def test_the_pairs_shuffled_for_many_profiles_do_not_grow_with_the_jobs(spark):
     people = spark.range(10_000).selectExpr("id AS profile_id", "array('common') AS skills")
     best = profiles.top_jobs(people, silver(spark, [f"common,own{n}" for n in range(200)]), length=2)

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from hirescope.operators import cleaning, dashboard, feed, gold, pages, quality, skill_market
+from hirescope.functions.skills import skills
+from hirescope.operators import cleaning, dashboard, feed, gold, pages, profiles, quality, skill_market
 from hirescope.sources.inputs import read_input
 
 
@@ -44,6 +45,14 @@ def test_pairs_need_no_window_or_shuffled_join_and_with_unique_ids_one_shuffle(p
     assert (plan.count("split("), steps(plan, "Exchange"), steps(plan, "Join")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("allowed", [0, 1])
+def test_skill_sets_meet_profiles_without_being_sorted_or_regrouped(spark, tiny_data, postings, plan_of, allowed):
+    index = profiles.index_profiles(read_input(spark, tiny_data, "skill_profiles"))
+    plan = plan_of(profiles._lacking_at_most(allowed, postings.select(skills().alias("skills")), index))
+    assert steps(plan, "(Sort|Aggregate)") == 0 and "hashpartitioning" not in plan
+    assert plan.count("sort_array(") == 1
+
+
 def test_the_quality_report_scans_once(postings, plan_of):
     assert steps(plan_of(quality.quality_report(postings)), "Scan") == 1
 
